@@ -1,0 +1,26 @@
+"""What Spark knows about the size of a DataFrame before computing it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that a shuffle of the rows starts with."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate, which for a stored table is the size of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are under the session's threshold for broadcasting a side of a join."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= threshold
+
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal a small input out to all cores ahead of costly per-row work. A large one has enough splits already."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if fits_broadcast(rows) else rows
