@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +42,7 @@ def segment(participant_profiles: DataFrame, segments: int = 4) -> DataFrame:
     stored, counts = materialize_and_measure(participant_profiles, "profiles", participants=F.count("*"))
     if not counts["participants"]:
         return stored.withColumn("segment", F.lit(0))
-    points = stored.withColumn("features", F.array(*stored.drop("participant_id").columns))
+    points = stored.withColumn("features", array_to_vector(F.array(*stored.drop("participant_id").columns)))
     model = KMeans(k=segments, seed=0, maxIter=100, tol=1e-3).fit(points)
     numbers = np.argsort(np.argsort([center.sum() for center in model.clusterCenters()]))
     number = F.get(F.lit(numbers.tolist()), F.col("prediction"))
