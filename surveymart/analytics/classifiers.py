@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from surveymart.functions.dates import timestamp_literal
 from surveymart.functions.parsing import flag, is_true
 from surveymart.functions.text import fold
 from surveymart.plans.submissions import answer_list, latest_comments, latest_versions, single_number
-from surveymart.storage.scratch import materialize_and_measure
+from surveymart.storage.scratch import materialize_and_measure, scratch_folder
 
 # A word, with any apostrophes in it, or a single symbol such as an emoji.
 _TOKEN = r"[\p{L}\p{N}'’]+|\p{So}"
@@ -79,5 +79,8 @@ def _rate_later_rows(rows: DataFrame, rate_from: datetime, hasher: HashingTF, pr
 
     examples = hashed.where(is_example).select("features", F.col("label").cast("double").alias("outcome"))
     learner = LogisticRegression(labelCol="outcome", standardization=False, tol=1e-4)
-    model = learner.setRegParam(1 / (prior_variance * counts["examples"])).fit(examples)
+    # A freshly fitted model holds on to its training data and session, which must not be sent to tasks with it.
+    folder = scratch_folder(rows.sparkSession, "model")
+    learner.setRegParam(1 / (prior_variance * counts["examples"])).fit(examples).save(folder)
+    model = LogisticRegressionModel.load(folder)
     return model.transform(later).withColumn("estimate", vector_to_array(F.col("probability"))[1])

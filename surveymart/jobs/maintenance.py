@@ -1,4 +1,4 @@
-"""Housekeeping between loads: keeping staged batches, removing repeated facts and linking repeated questions."""
+"""Housekeeping between loads: keeping staged batches, typing options, linking questions and repairing facts."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surveymart.functions.dates import leading_date
-from surveymart.functions.text import person_key, words_only
+from surveymart.functions.text import fold, person_key, words_only
 from surveymart.operators.distinct import distinct_spellings
 from surveymart.operators.joins import lookup_join
 from surveymart.plans import lookups
@@ -14,6 +14,7 @@ from surveymart.plans.staging import with_load_time
 from surveymart.schemas import (
     DATE,
     DIM_QUESTION,
+    DIM_RESPONSE_ITEM,
     DIM_SURVEY,
     FACT_RESPONSE,
     LONG,
@@ -63,6 +64,19 @@ def dedupe_facts(warehouse: Warehouse, settings: LoadSettings) -> DataFrame:
     return warehouse.read(counted_facts)
 
 
+def type_options(warehouse: Warehouse, types: DataFrame) -> None:
+    """Fill in the response type of untyped answer options, from rows of ``response_orig`` and ``response_type``.
+
+    A load adds new options without a type, and leaves out every question that has only such options until they are
+    typed. Options that have a type keep it, and a text that is given several types gets a row for each.
+    """
+    items = warehouse.read(DIM_RESPONSE_ITEM)
+    given = distinct_spellings(types.select(fold("response_orig"), "response_type").toDF("text", "new_type").dropna())
+    untyped_text = F.when(F.isnull("response_type"), fold("response_orig"))
+    typed = lookup_join(items, given, {"text": untyped_text}, "left")
+    warehouse.replace(DIM_RESPONSE_ITEM, typed.withColumn("response_type", F.coalesce("response_type", "new_type")))
+
+
 def link_common_questions(warehouse: Warehouse, settings: LoadSettings) -> DataFrame:
     """Give the feed's questions their cleaned text, and one common key to all that share it. Returns those rows."""
     cleaned = _feed_questions(warehouse, settings).withColumn("question_cleaned", words_only("question"))
