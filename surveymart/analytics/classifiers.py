@@ -26,20 +26,24 @@ def assistance_risk(submissions: DataFrame, rate_from: datetime) -> DataFrame:
     The model learns from earlier submissions that were asked, and looks at nothing but the answers.
     """
 
-    def signals(answer: Column) -> Column:
-        rating = F.coalesce(flag(answer["is_favorable"]).cast("string"), F.lit("unrated"))
-        return F.array(
-            rating,
-            F.concat_ws("|", F.lit("dimension"), fold(answer["dimension"]), rating),
-            F.concat_ws("|", F.lit("number"), single_number(answer["choices"]), rating),
-            F.concat_ws("|", F.lit("question"), answer["question_id"], rating),
+    def reading(answer: Column) -> Column:
+        return F.struct(
+            answer["question_id"].alias("question"),
+            fold(answer["dimension"]).alias("dimension"),
+            single_number(answer["choices"]).alias("number"),
+            flag(answer["is_favorable"]).cast("string").alias("rating"),
         )
 
+    def signals(answer: Column) -> Column:
+        """The answer's rating in three contexts, so that the model can weigh each of them."""
+        contexts = ("question", "dimension", "number")
+        return F.array(*[F.concat_ws("|", F.lit(name), answer[name], answer["rating"]) for name in contexts])
+
     label = F.when(is_true("needs_assistance_asked"), flag("needs_assistance")).alias("label")
-    answers = answer_list("question_id", "dimension", "is_favorable", "choices").alias("answers")
+    answers = F.transform(answer_list("question_id", "dimension", "is_favorable", "choices"), reading)
     tokens = F.coalesce(F.flatten(F.transform("answers", signals)), F.array())
-    rows = latest_versions(submissions, label, answers).withColumn("tokens", tokens).drop("answers")
-    rated = _rate_later_rows(rows, rate_from, HashingTF(numFeatures=1 << 13), prior_variance=0.05)
+    rows = latest_versions(submissions, label, answers.alias("answers")).withColumn("tokens", tokens).drop("answers")
+    rated = _rate_later_rows(rows, rate_from, HashingTF(numFeatures=1 << 13))
     return rated.select("id", "label", F.col("estimate").alias("risk"))
 
 
@@ -57,15 +61,14 @@ def comment_tone(submissions: DataFrame, rate_from: datetime) -> DataFrame:
     )
     paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(comments)
     rows = paired.withColumn("tokens", F.concat("words", "pairs")).drop("words", "pairs")
-    rated = _rate_later_rows(rows, rate_from, HashingTF(numFeatures=1 << 16, binary=True), prior_variance=0.1)
+    rated = _rate_later_rows(rows, rate_from, HashingTF(numFeatures=1 << 16, binary=True))
     return rated.select("id", "answer_index", "label", F.col("estimate").alias("tone"))
 
 
-def _rate_later_rows(rows: DataFrame, rate_from: datetime, hasher: HashingTF, prior_variance: float) -> DataFrame:
+def _rate_later_rows(rows: DataFrame, rate_from: datetime, hasher: HashingTF) -> DataFrame:
     """Fit a logistic regression of ``label`` on hashed ``tokens`` to the earlier rows, and apply it to the later ones.
 
-    Hashing fixes the size of the model, whatever the vocabulary. The penalty is a normal prior on each coefficient,
-    so it matters less the more there is to learn from.
+    Hashing fixes the size of the model, whatever the vocabulary.
     """
     is_later = F.col("received_at") >= timestamp_literal(rate_from)
     is_example = ~is_later & F.isnotnull("label")
@@ -78,9 +81,8 @@ def _rate_later_rows(rows: DataFrame, rate_from: datetime, hasher: HashingTF, pr
         return later.withColumn("estimate", F.lit((counts["positive"] + 1) / (counts["examples"] + 2)))
 
     examples = hashed.where(is_example).select("features", F.col("label").cast("double").alias("outcome"))
-    learner = LogisticRegression(labelCol="outcome", standardization=False, tol=1e-4)
     # A freshly fitted model holds on to its training data and session, which must not be sent to tasks with it.
     folder = scratch_folder(rows.sparkSession, "model")
-    learner.setRegParam(1 / (prior_variance * counts["examples"])).fit(examples).save(folder)
+    LogisticRegression(labelCol="outcome", regParam=0.1, tol=1e-3).fit(examples).save(folder)
     model = LogisticRegressionModel.load(folder)
     return model.transform(later).withColumn("estimate", vector_to_array(F.col("probability"))[1])

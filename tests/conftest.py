@@ -7,8 +7,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from surveymart.jobs.load import run_load
+from surveymart.schemas import ALL_TABLES
 from surveymart.session import build_session
+from surveymart.settings import SNAPSHOT
+from surveymart.sources.tables import trial_warehouse
 from surveymart.storage.warehouse import Warehouse
+from tests import small_district
 from tests.awkward_tables import awkward_tables
 from tests.helpers import write_tables
 
@@ -17,13 +22,19 @@ from tests.helpers import write_tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
     # The tests run many tiny jobs, for which the optimizing compiler costs more than it saves.
-    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    java_options = [
+        "-XX:TieredStopAtLevel=1",
+        "-XX:ReservedCodeCacheSize=512m",
+        "-XX:+UseParallelGC",
+        "-XX:+UseTransparentHugePages",
+        f"-Dderby.stream.error.file={scratch / 'derby.log'}",
+    ]
     session = build_session(
         "surveymart-tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": f"{java_options} -Dderby.stream.error.file={scratch / 'derby.log'}",
+            "spark.driver.extraJavaOptions": " ".join(java_options),
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "8",
@@ -55,3 +66,22 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def district(spark: SparkSession, tmp_path: Path) -> Warehouse:
+    """The small district's warehouse before its first load."""
+    return small_district.new_warehouse(spark, tmp_path)
+
+
+@pytest.fixture(scope="session")
+def first_load(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Warehouse:
+    warehouse = small_district.new_warehouse(spark, tmp_path_factory.mktemp("district"))
+    run_load(warehouse, small_district.feed(spark, small_district.submissions()), SNAPSHOT)
+    return warehouse
+
+
+@pytest.fixture
+def loaded(spark: SparkSession, first_load: Warehouse) -> Warehouse:
+    """A copy of the small district's warehouse after its first load, which the test may change."""
+    return trial_warehouse(spark, first_load.root, ALL_TABLES)
