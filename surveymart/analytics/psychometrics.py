@@ -23,7 +23,7 @@ def reliability(submissions: DataFrame) -> DataFrame:
     the submissions that answered all of them.
     """
     scale = ["pulse_window_id", "dimension"]
-    patterns = materialize(_answer_patterns(submissions, scale), "patterns")
+    patterns = materialize(_answer_patterns(submissions), "patterns").where(F.array_size("answered") > 0)
     items = (
         patterns.select(*scale, "count", F.explode("answered").alias("question"))
         .groupBy(*scale, "question")
@@ -63,19 +63,29 @@ def reliability(submissions: DataFrame) -> DataFrame:
     )
 
 
-def _answer_patterns(submissions: DataFrame, scale: list[str]) -> DataFrame:
-    """How many submissions answered which of a dimension's questions, and which of those favorably."""
-    rated = (
-        latest_answers(submissions, ["pulse_window_id"], answer_list("dimension", "question_id", "is_favorable"))
-        .withColumn("is_favorable", flag("is_favorable"))
+def _answer_patterns(submissions: DataFrame) -> DataFrame:
+    """Which of a dimension's questions were answered, which of those favorably, and by how many submissions.
+
+    A questionnaire can be filled in only so many ways, so equal submissions are counted before they are taken apart.
+    """
+
+    def questions_rated(*ratings: bool) -> Column:
+        def if_rated(answer: Column) -> Column:
+            belongs = (answer["dimension"] == F.col("dimension")) & flag(answer["is_favorable"]).isin(*ratings)
+            return F.when(belongs, answer["question_id"])
+
+        return F.array_distinct(F.array_compact(F.transform("answers", if_rated)))
+
+    answers = answer_list("dimension", "question_id", "is_favorable").alias("answers")
+    return (
+        latest_versions(submissions, "pulse_window_id", answers)
+        .groupBy("pulse_window_id", "answers")
+        .count()
+        .withColumn("dimension", F.explode(F.array_distinct("answers.dimension")))
         .dropna()
+        .withColumns({"answered": questions_rated(True, False), "favorable": questions_rated(True)})
+        .drop("answers")
     )
-    favorable_question = F.when(F.col("is_favorable"), F.col("question_id"))
-    sheets = rated.groupBy("id", *scale).agg(
-        F.sort_array(F.collect_set("question_id")).alias("answered"),
-        F.sort_array(F.collect_set(favorable_question)).alias("favorable"),
-    )
-    return sheets.groupBy(*scale, "answered", "favorable").count()
 
 
 def correlations(submissions: DataFrame, min_submissions: int = 10) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from surveymart.catalog import QUERIES
 from surveymart.jobs import load, maintenance, merge, publish, retract
-from surveymart.schemas import ALL_TABLES, FEED_PAGES, SUBMISSIONS
+from surveymart.schemas import ALL_TABLES, FEED_PAGES, STAGING, SUBMISSIONS
 from surveymart.session import build_session
 from surveymart.settings import LoadSettings
 from surveymart.sources.fetch import fetch_pages, http_fetcher
@@ -101,12 +101,15 @@ class _Commands:
 
     def backfill(self) -> Report:
         """Build the whole history of a new warehouse from the submission archive."""
-        archive = self.spark.read.schema(SUBMISSIONS.schema).parquet(self.options.archive)
-        return _load_report(load.backfill(self.warehouse, archive, self.settings))
+        return _load_report(load.backfill(self.warehouse, self._archive(), self.settings))
 
     def merge_facts(self) -> None:
         """Upsert the staged answers into the fact table."""
-        merge.merge_facts(self.warehouse, self.settings)
+        merge.merge_facts(self.warehouse, self.warehouse.read(STAGING), self.settings)
+
+    def merge_arrivals(self) -> None:
+        """Upsert the archive's late and edited submissions, which the weekly load passes over."""
+        merge.merge_arrivals(self.warehouse, self._archive(), self.settings, self.options.since)
 
     def merge_submissions(self) -> None:
         """Upsert the feed's submissions into the table of current submissions."""
@@ -153,6 +156,9 @@ class _Commands:
         """List the folders that no table refers to any more."""
         return {"folders": self.warehouse.unused_folders()}
 
+    def _archive(self) -> DataFrame:
+        return self.spark.read.schema(SUBMISSIONS.schema).parquet(self.options.archive)
+
     def _pages(self, request: FeedRequest) -> DataFrame:
         if self.options.pages:
             return self.spark.read.schema(FEED_PAGES.schema).parquet(self.options.pages)
@@ -217,6 +223,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_Commands.link_questions)
     command(_Commands.type_options).add_argument("file", help="CSV file with a header line")
 
+    options = command(_Commands.merge_arrivals, archive)
+    options.add_argument("--since", type=datetime.fromisoformat, required=True, help="earliest time of arrival")
+
     options = command(_Commands.stream)
     options.add_argument("name", choices=_STREAMS)
     options.add_argument("source", help="Parquet folder in which the input arrives")

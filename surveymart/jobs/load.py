@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from surveymart.functions.dates import timestamp_literal
 from surveymart.operators.sizing import spread_if_small
 from surveymart.plans import staging, star
-from surveymart.plans.submissions import latest_versions
+from surveymart.plans.submissions import latest_submissions
 from surveymart.schemas import (
     DIM_QUESTION,
     DIM_RESPONDENT,
@@ -27,7 +27,6 @@ from surveymart.schemas import (
     DIM_SURVEY,
     FACT_RESPONSE,
     QUARANTINED_ROWS,
-    RAW_SUBMISSION,
     STAGING,
     STAR_TABLES,
     Table,
@@ -58,13 +57,13 @@ class Load:
     """A load and how far it has come. This is all that a restart needs, and it is stored in the warehouse.
 
     Attributes:
-        query_date: The cursor that the batch was extracted from, or ``None`` for a full extract.
+        request: What the feed was asked for, or ``None`` if the batch came from elsewhere.
         appended: What was added to each star table so far, by table name.
     """
 
     settings: LoadSettings
     batch: Part
-    query_date: str | None = None
+    request: FeedRequest | None = None
     quarantined_rows: int = 0
     appended: Mapping[str, Part] = field(default_factory=dict)
     complete: bool = False
@@ -74,6 +73,11 @@ class Load:
         """The outcome of a run that found no input."""
         return cls(settings, Part(STAGING.name, folder="", rows=0), complete=True)
 
+    @property
+    def query_date(self) -> str | None:
+        """The cursor that the batch was extracted from, if there was one."""
+        return self.request.after if self.request else None
+
     @property
     def rows_written(self) -> dict[str, int]:
         """The number of rows staged, and appended to each star table."""
@@ -97,6 +101,7 @@ def last_load(warehouse: Warehouse) -> Load | None:
     nested = {
         "settings": LoadSettings.from_json(note["settings"]),
         "batch": Part(**note["batch"]),
+        "request": FeedRequest(**note["request"]) if note["request"] else None,
         "appended": {name: Part(**part) for name, part in note["appended"].items()},
     }
     return Load(**(note | nested))
@@ -110,11 +115,11 @@ def run_load(warehouse: Warehouse, extract: Extractor, settings: LoadSettings, *
     full extract, finishing it is all that a repeated full reload does.
     """
     resumed = resume_load(warehouse)
-    if resumed and full_reload and resumed.query_date is None:
+    if resumed and full_reload and resumed.request == FeedRequest():
         return resumed
-    query_date = None if full_reload else staging.next_query_date(warehouse.read(STAGING))
-    log.info("extracting %s", f"responses from {query_date} on" if query_date else "all responses")
-    return load_submissions(warehouse, extract(FeedRequest(after=query_date)), settings, query_date=query_date)
+    request = FeedRequest(after=None if full_reload else staging.next_query_date(warehouse.read(STAGING)))
+    log.info("extracting %s", f"responses from {request.after} on" if request.after else "all responses")
+    return load_submissions(warehouse, extract(request), settings, request=request)
 
 
 def write_batch(warehouse: Warehouse, submissions: DataFrame) -> tuple[Part, Part]:
@@ -125,6 +130,7 @@ def write_batch(warehouse: Warehouse, submissions: DataFrame) -> tuple[Part, Par
 
 def replace_staging(warehouse: Warehouse, submissions: DataFrame) -> Part:
     """Make the submissions' valid rows the staging table without loading them. With none, staging stays."""
+    _require_no_open_load(warehouse)
     batch, invalid = write_batch(warehouse, submissions)
     warehouse.commit(add=[batch, invalid], remove=warehouse.parts(STAGING) if batch.rows else [])
     return batch
@@ -135,7 +141,7 @@ def load_submissions(
     submissions: DataFrame,
     settings: LoadSettings,
     *,
-    query_date: str | None = None,
+    request: FeedRequest | None = None,
     notes: Mapping[str, Any] | None = None,
 ) -> Load:
     """Stage nested submissions and load them. If none gives a valid row, staging and the star schema stay.
@@ -145,7 +151,7 @@ def load_submissions(
     _require_no_open_load(warehouse)
     batch, invalid = write_batch(warehouse, submissions)
     log.info("staged %d rows and quarantined %d", batch.rows, invalid.rows)
-    load = Load(settings, batch, query_date, invalid.rows)
+    load = Load(settings, batch, request, invalid.rows)
     if not batch.rows:
         warehouse.commit(add=[invalid], notes=notes)
         return replace(load, complete=True)
@@ -180,8 +186,7 @@ def backfill(warehouse: Warehouse, archive: DataFrame, settings: LoadSettings) -
     """Build the whole history from the last version of every archived submission, in a warehouse without facts."""
     if warehouse.parts(FACT_RESPONSE):
         raise ValueError(f"{warehouse.root} already holds facts, which a backfill would duplicate")
-    current = latest_versions(archive, *[name for name in RAW_SUBMISSION.names if name != "id"])
-    return load_submissions(warehouse, current, replace(settings, look_back_weeks=None))
+    return load_submissions(warehouse, latest_submissions(archive), replace(settings, look_back_weeks=None))
 
 
 def describe_appended(warehouse: Warehouse, load: Load) -> DataFrame:

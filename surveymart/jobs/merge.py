@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from surveymart.functions.dates import timestamp_literal
 from surveymart.functions.text import person_key
+from surveymart.jobs.load import write_batch
 from surveymart.operators.distinct import distinct_spellings, one_per_key
 from surveymart.operators.joins import skew_safe_join
 from surveymart.plans import lookups, star
-from surveymart.plans.submissions import latest_versions
+from surveymart.plans.lookups import WINDOW_COLUMNS
+from surveymart.plans.submissions import latest_submissions
 from surveymart.schemas import (
     DIM_QUESTION,
     DIM_RESPONDENT,
+    DIM_RESPONSE_ITEM,
     DIM_SURVEY,
+    DIMENSIONS,
     FACT_RESPONSE,
     INT,
     LONG,
@@ -35,12 +41,12 @@ QUARANTINED_SUBMISSIONS = Table(
 )
 
 
-def merge_facts(warehouse: Warehouse, settings: LoadSettings) -> DataFrame:
+def merge_facts(warehouse: Warehouse, staged: DataFrame, settings: LoadSettings) -> DataFrame:
     """Make the staged answers the only facts of their respondent and question, for surveys of any age.
 
     Returns the merged fact table with a ``merge_action`` of ``inserted``, ``replaced`` or ``kept`` on each row.
     """
-    staged, before = warehouse.read(STAGING), warehouse.read(FACT_RESPONSE)
+    before = warehouse.read(FACT_RESPONSE)
     surveys = lookups.staged_surveys(warehouse.read(DIM_SURVEY), staged)
     questions = warehouse.read(DIM_QUESTION)
     respondents = warehouse.read(DIM_RESPONDENT).select("survey_key", person_key("respondent_key").alias("respondent_key"))
@@ -69,10 +75,28 @@ def merge_facts(warehouse: Warehouse, settings: LoadSettings) -> DataFrame:
     return merged.unionByName(_kept_rows(warehouse, FACT_RESPONSE, added))
 
 
+def merge_arrivals(warehouse: Warehouse, archive: DataFrame, settings: LoadSettings, since: datetime) -> DataFrame:
+    """Upsert whatever reached the archive from ``since`` on, which catches what the weekly load's cursor passed over.
+
+    That includes late and edited submissions, answers to surveys beyond the look-back, and pulses that end together
+    with a loaded survey. Staging and its cursor are left alone. Returns the fact table as ``merge_facts`` does.
+    """
+    arrived = archive.where(F.col("received_at") >= timestamp_literal(since))
+    batch, invalid = write_batch(warehouse, latest_submissions(arrived))
+    warehouse.commit(add=[invalid])
+    # A row that lacks one of these can never become a fact, and would add dimension rows again on every run.
+    staged = warehouse.read(STAGING, [batch]).dropna(subset=[*WINDOW_COLUMNS, "participant_id", "responses_stem"])
+    settings = replace(settings, match_survey_names=True)
+    for table in DIMENSIONS:
+        rows = staged.dropna(subset=["choice"]) if table == DIM_RESPONSE_ITEM else staged
+        warehouse.append(table, star.new_rows(table, rows, warehouse.read, settings))
+    return merge_facts(warehouse, staged, settings)
+
+
 def start_current_submissions(warehouse: Warehouse, archive: DataFrame) -> Part:
     """Fill the table of current submissions with the last version of everything in the archive."""
-    latest = latest_versions(archive, *[name for name in RAW_SUBMISSION_FIELDS if name != "id"])
-    return warehouse.replace(CURRENT_SUBMISSIONS, latest.withColumnRenamed("received_at", "version_at"))
+    current = latest_submissions(archive).withColumnRenamed("received_at", "version_at")
+    return warehouse.replace(CURRENT_SUBMISSIONS, current)
 
 
 def merge_submissions(warehouse: Warehouse, pages: DataFrame) -> DataFrame:

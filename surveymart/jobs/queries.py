@@ -14,9 +14,10 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surveymart.audits.batch import proposed_response_types
 from surveymart.functions.dates import timestamp_literal
 from surveymart.jobs import load, maintenance, merge, retract
-from surveymart.jobs.load import Load, LoadStopped
+from surveymart.jobs.load import LoadStopped
 from surveymart.plans import star
 from surveymart.schemas import (
     DIM_QUESTION,
@@ -181,7 +182,21 @@ def backfill_star(spark: SparkSession, location: str, settings: LoadSettings = S
 
 def merge_facts(spark: SparkSession, location: str, settings: LoadSettings = SNAPSHOT) -> DataFrame:
     """Upsert the staged answers into the fact table, and return it with what happened to each row."""
-    return merge.merge_facts(trial_warehouse(spark, location, [STAGING, *STAR_TABLES]), settings)
+    warehouse = trial_warehouse(spark, location, STAR_TABLES)
+    return merge.merge_facts(warehouse, read_table(spark, location, STAGING), settings)
+
+
+def merge_late_arrivals(spark: SparkSession, location: str, settings: LoadSettings = SNAPSHOT) -> DataFrame:
+    """Upsert the last week's arrivals, however old their answers, and count each survey's facts by what happened."""
+    warehouse = trial_warehouse(spark, location, _LOAD_TABLES)
+    archive = read_table(spark, location, SUBMISSIONS)
+    return (
+        merge.merge_arrivals(warehouse, archive, settings, since=settings.as_of - timedelta(weeks=1))
+        .join(warehouse.read(DIM_QUESTION), "question_key", "left")
+        .join(warehouse.read(DIM_SURVEY), "survey_key", "left")
+        .groupBy("survey_name", "window_end", "merge_action")
+        .agg(F.count("*").alias("facts"))
+    )
 
 
 def merge_changed_submissions(spark: SparkSession, location: str) -> DataFrame:
@@ -214,6 +229,15 @@ def dedupe_facts(spark: SparkSession, location: str, settings: LoadSettings = SN
     return maintenance.dedupe_facts(trial_warehouse(spark, location, STAR_TABLES), settings)
 
 
+def apply_response_types(spark: SparkSession, location: str, min_agreement: float = 0.9) -> DataFrame:
+    """Add the staged batch's new options, type those whose questions leave little doubt, and return all options."""
+    warehouse, _ = _append_table(spark, location, DIM_RESPONSE_ITEM, SNAPSHOT)
+    proposals = proposed_response_types(warehouse.read(STAGING), warehouse.read(DIM_RESPONSE_ITEM))
+    agreed = proposals.where(F.col("votes") >= min_agreement * F.col("total_votes"))
+    maintenance.type_options(warehouse, agreed.select("choice", "proposed_type").toDF("response_orig", "response_type"))
+    return warehouse.read(DIM_RESPONSE_ITEM)
+
+
 def link_common_questions(spark: SparkSession, location: str, settings: LoadSettings = SNAPSHOT) -> DataFrame:
     """Link equally worded questions across surveys, and show how far each link reaches."""
     warehouse = trial_warehouse(spark, location, STAR_TABLES)

@@ -7,11 +7,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from surveymart.jobs.load import Extractor, Load, resume_load, run_load
+from surveymart.jobs.load import Extractor, Load, load_submissions, resume_load
 from surveymart.plans import lookups
 from surveymart.schemas import DIM_QUESTION, DIM_RESPONDENT, DIM_SURVEY, FACT_RESPONSE, Table
 from surveymart.session import side_by_side
 from surveymart.settings import LoadSettings
+from surveymart.sources.pages import FeedRequest
 from surveymart.storage.warehouse import Part, Warehouse
 
 log = logging.getLogger(__name__)
@@ -52,7 +53,10 @@ def retract_recent(warehouse: Warehouse, settings: LoadSettings) -> dict[str, in
 def rerun(warehouse: Warehouse, extract: Extractor, settings: LoadSettings) -> tuple[dict[str, int], Load]:
     """Retract the recent surveys and load them afresh. Returns the rows removed per table, and the load.
 
-    The reload is a full one, because some answers to those surveys lie before the cursor.
+    The reload is a full one, because some answers to those surveys lie before the cursor. The feed is asked first,
+    so that nothing is removed while it cannot be reached.
     """
+    everything = FeedRequest()
+    submissions = extract(everything)
     removed = retract_recent(warehouse, settings)
-    return removed, run_load(warehouse, extract, settings, full_reload=True)
+    return removed, load_submissions(warehouse, submissions, settings, request=everything)

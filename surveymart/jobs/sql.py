@@ -6,6 +6,7 @@ each load derives the next five from them.
 
 from __future__ import annotations
 
+from surveymart.audits.sql import INFER_RESPONSE_TYPES
 from surveymart.functions.sql import fold, leading_date, person
 from surveymart.plans import sql as steps
 from surveymart.plans.sql import ANSWER_CTES, IS_FEED_SURVEY, LOOK_BACK_START, staged_rows
@@ -32,7 +33,7 @@ fact_0 AS (FROM fact_response ANTI JOIN (FROM dim_question JOIN recent USING (su
 """
 
 
-def _load(run: int, batch: str, ended_after: str = LOOK_BACK_START) -> str:
+def _load(run: int, batch: str, ended_after: str = LOOK_BACK_START, is_loaded: str = steps.ENDS_WITH_IT) -> str:
     old = {name: f"{name}_{run - 1}" for name in _STAR}
     new = {name: f"{name}_{run}" for name in _STAR}
     staged = f"batch_{run}"
@@ -42,7 +43,7 @@ def _load(run: int, batch: str, ended_after: str = LOOK_BACK_START) -> str:
         return f"SELECT {highest} + row_number() OVER () AS {name}_key, * FROM ({rows})"
 
     added = {
-        "survey": numbered("survey", steps.new_surveys(staged, old["survey"])),
+        "survey": numbered("survey", steps.new_surveys(staged, old["survey"], is_loaded)),
         "respondent": steps.new_respondents(staged, new["survey"], old["respondent"]),
         "item": steps.new_items(staged, old["item"]),
         "question": numbered("question", steps.new_questions(staged, new["survey"], new["item"], old["question"])),
@@ -170,16 +171,33 @@ SELECT survey_name, audience, window_start, window_end, school_year,
 FROM survey_1 s
 """
 
-MERGE_FACTS = f"""
-WITH fresh AS (
-    SELECT {person("respondent_key")} AS person, question_key, min(response_orig) AS response_orig
-    FROM ({steps.new_facts("staged_responses", "dim_survey", "dim_question", "dim_respondent", _ANY_TIME)})
-    GROUP BY 1, 2, {fold("response_orig")}
-),
-stored AS (SELECT *, {person("respondent_key")} AS person FROM fact_response)
-SELECT * EXCLUDE (person), 'kept' AS merge_action FROM stored ANTI JOIN fresh USING (person, question_key)
-UNION ALL SELECT *, 'replaced' FROM fresh SEMI JOIN stored USING (person, question_key)
-UNION ALL SELECT *, 'inserted' FROM fresh ANTI JOIN stored USING (person, question_key)
+
+def _merged(candidates: str) -> str:
+    return f"""
+    WITH fresh AS (
+        SELECT {person("respondent_key")} AS person, question_key, min(response_orig) AS response_orig
+        FROM ({candidates})
+        GROUP BY 1, 2, {fold("response_orig")}
+    ),
+    stored AS (SELECT *, {person("respondent_key")} AS person FROM fact_response)
+    SELECT * EXCLUDE (person), 'kept' AS merge_action FROM stored ANTI JOIN fresh USING (person, question_key)
+    UNION ALL SELECT *, 'replaced' FROM fresh SEMI JOIN stored USING (person, question_key)
+    UNION ALL SELECT *, 'inserted' FROM fresh ANTI JOIN stored USING (person, question_key)
+    """
+
+
+MERGE_FACTS = _merged(steps.new_facts("staged_responses", "dim_survey", "dim_question", "dim_respondent", _ANY_TIME))
+
+_ARRIVALS = f"""
+FROM ({staged_rows(f"(FROM latest WHERE received_at >= {LOOK_BACK_START})")})
+WHERE pulse_name || participant_id || responses_stem IS NOT NULL AND pulse_window_end_date IS NOT NULL
+"""
+
+MERGE_LATE_ARRIVALS = f"""
+WITH {ANSWER_CTES}, {_AS_GIVEN}, {_load(1, _ARRIVALS, _ANY_TIME, is_loaded=steps.IS_ITS_SURVEY)}
+SELECT survey_name, window_end, merge_action, count(*) AS facts
+FROM ({_merged("FROM new_fact_1")}) LEFT JOIN question_1 USING (question_key) LEFT JOIN survey_1 USING (survey_key)
+GROUP BY ALL
 """
 
 MERGE_CHANGED_SUBMISSIONS = f"""
@@ -208,6 +226,12 @@ FROM staged_responses
 GROUP BY 1
 """
 
+APPLY_RESPONSE_TYPES = f"""
+SELECT i.* REPLACE (coalesce(response_type, proposed_type) AS response_type)
+FROM (FROM dim_response_item UNION ALL {steps.DIM_RESPONSE_ITEM}) i
+LEFT JOIN ({INFER_RESPONSE_TYPES}) ON choice = {fold("response_orig")} AND votes >= 0.9::DOUBLE * total_votes
+"""
+
 _FEED_QUESTIONS = f"SELECT q.* FROM dim_question q JOIN dim_survey USING (survey_key) WHERE {IS_FEED_SURVEY}"
 
 DEDUPE_FACTS = f"""

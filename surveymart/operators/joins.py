@@ -22,7 +22,8 @@ JoinKeys = Mapping[str, ColumnOrName]
 HOT_KEY_COUNT = 200
 HOT_KEY_SAMPLE = 0.01
 
-_ROW_PRESERVING = ("inner", "left", "left_semi", "left_anti")
+# In these joins, copies of an unmatched lookup row do not reach the result.
+_SALTABLE = ("inner", "left", "left_semi", "left_anti")
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: JoinKeys, how: str = "inner") -> DataFrame:
@@ -37,23 +38,28 @@ def skew_safe_join(
 ) -> DataFrame:
     """``lookup_join`` for a lookup that grows with the data, where one key may hold much of ``rows``.
 
-    A lookup that is small enough is broadcast, and then no key is hot. Otherwise the rows of the most frequent keys
-    are spread over all tasks, each of which gets a copy of the lookup's rows for those keys.
+    While either side is small enough to broadcast, no key can overload a task. Beyond that, the rows of the most
+    frequent keys are spread over all tasks, each of which gets a copy of the lookup's rows for those keys.
 
     Args:
         key_source: Where to look for the frequent keys, if that is cheaper than computing ``rows`` once more. It
             only affects the balance of the join, never its result.
     """
-    if how not in _ROW_PRESERVING:
-        raise ValueError(f"how must be one of {_ROW_PRESERVING}, not {how!r}")
-    if not fits_broadcast(lookup):
-        lookup = materialize(lookup, "lookup")
+    if how not in _SALTABLE:
+        raise ValueError(f"how must be one of {_SALTABLE}, not {how!r}")
+    if fits_broadcast(lookup) or fits_broadcast(rows):
+        return lookup_join(rows, lookup, keys, how)
+    # Estimates of computed rows are far too high. Stored, the lookup is judged by its real size.
+    lookup = materialize(lookup, "lookup")
     if fits_broadcast(lookup):
         return lookup_join(rows, lookup, keys, how)
+    return _salted_join(rows, lookup, keys, how, rows if key_source is None else key_source)
+
 
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: JoinKeys, how: str, key_source: DataFrame) -> DataFrame:
     # The two sides must hash alike, so the rows' keys are hashed in the lookup's types.
     row_hash = F.xxhash64(*[as_column(value).try_cast(lookup.schema[name].dataType) for name, value in keys.items()])
-    hot = _frequent_values(rows if key_source is None else key_source, row_hash)
+    hot = _frequent_values(key_source, row_hash)
     salts = shuffle_partitions(rows)
     # The input partition is a salt that separates even identical rows, and that a retried task reproduces.
     salted = rows.withColumn("_salt", F.when(row_hash.isin(hot), F.spark_partition_id() % salts).otherwise(0))

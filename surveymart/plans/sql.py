@@ -21,6 +21,7 @@ LOOK_BACK_START = "TIMESTAMP '2024-01-28 06:00:00'"
 
 IS_FEED_SYSTEM = f"{fold('source_system')} = 'pulsefeed'"
 IS_FEED_SURVEY = f"{IS_FEED_SYSTEM} AND {fold('category')} = 'pulse'"
+ENDS_WITH_IT = f"{IS_FEED_SYSTEM} AND window_end = b.pulse_window_end_date"
 IS_ITS_SURVEY = f"{IS_FEED_SURVEY} AND window_end = b.pulse_window_end_date AND {same('survey_name', 'b.pulse_name')}"
 IS_ITS_ITEM = f"{same('response_orig', 'b.choice')} AND sentiment = b.responses_is_favorable::INT"
 IS_ITS_QUESTION = f"q.survey_key = b.survey_key AND {same('q.question', 'b.responses_stem')}"
@@ -57,12 +58,12 @@ def keyed(batch: str, surveys: str) -> str:
     return f"(SELECT b.*, survey_key FROM {batch} b LEFT JOIN {surveys} ON {IS_ITS_SURVEY})"
 
 
-def new_surveys(batch: str, surveys: str) -> str:
+def new_surveys(batch: str, surveys: str, is_loaded: str = ENDS_WITH_IT) -> str:
     return f"""
     SELECT min(pulse_name) AS survey_name, min(pulse_respondent_type) AS audience, 'PulseFeed' AS source_system,
         {school_year("pulse_window_end_date")} AS school_year, pulse_window_start_date AS window_start,
         pulse_window_end_date AS window_end, 0 AS currently_active, 'Pulse' AS category
-    FROM {batch} b ANTI JOIN {surveys} v ON {IS_FEED_SYSTEM} AND v.window_end = b.pulse_window_end_date
+    FROM {batch} b ANTI JOIN {surveys} ON {is_loaded}
     GROUP BY {fold("pulse_name")}, {fold("pulse_respondent_type")}, pulse_window_start_date, pulse_window_end_date
     """
 
@@ -239,10 +240,7 @@ JOIN_LEFT_RESPONSE_ITEM = f"""
 SELECT {_ANSWER}, response_type FROM staged_responses b LEFT JOIN dim_response_item ON {IS_ITS_ITEM}
 """
 
-ANTI_JOIN_SURVEY = f"""
-SELECT {_ANSWER}, {_WINDOW}
-FROM staged_responses ANTI JOIN dim_survey ON {IS_FEED_SYSTEM} AND window_end = pulse_window_end_date
-"""
+ANTI_JOIN_SURVEY = f"SELECT {_ANSWER}, {_WINDOW} FROM staged_responses b ANTI JOIN dim_survey ON {ENDS_WITH_IT}"
 
 ANTI_JOIN_RESPONDENT = f"""
 SELECT {_ANSWER}, survey_key, participant_id FROM {_KEYED} b ANTI JOIN dim_respondent r ON {IS_ITS_RESPONDENT}

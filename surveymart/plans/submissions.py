@@ -17,7 +17,12 @@ from surveymart.operators.distinct import one_per_key
 
 def latest_versions(submissions: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """``id``, ``received_at`` and the given columns of each submission's last version."""
-    return one_per_key(submissions.select("id", "received_at", *columns), ["id"], ["received_at"], last=True)
+    return latest_submissions(submissions.select("id", "received_at", *columns))
+
+
+def latest_submissions(submissions: DataFrame) -> DataFrame:
+    """Each submission's last version, whole."""
+    return one_per_key(submissions, ["id"], ["received_at"], last=True)
 
 
 def earliest_versions(submissions: DataFrame, *columns: ColumnOrName) -> DataFrame:

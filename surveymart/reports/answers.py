@@ -50,33 +50,31 @@ def distribution(facts: DataFrame, questions: DataFrame) -> DataFrame:
 def options_picked_together(facts: DataFrame, questions: DataFrame) -> DataFrame:
     """The pairs of a multi-select question's options that at least two respondents both picked, with their lift.
 
-    A shared account can pile up write-ins without limit, so the account with the most picks is never paired up.
-    Every reported pair has a second respondent who brings it in, and that account is then added by lookup.
+    A shared account can pile up write-ins without limit. Options that nobody else gave cannot be in such a pair and
+    are dropped first. And the account with the most picks is never paired up at all: every reported pair has a
+    second respondent who brings it in, and that account is then added by lookup.
     """
     multi_select = questions.where(fold("response_type") == MULTI_SELECT)
     picks = materialize(_picks(facts.join(multi_select, "question_key", "left_semi")).dropna(), "picks")
-    per_question = (
-        picks.groupBy("question_key", "person")
-        .count()
-        .groupBy("question_key")
-        .agg(F.count("*").alias("respondents"), F.max_by("person", F.struct("count", "person")).alias("busiest"))
-    )
-    picks = skew_safe_join(picks, per_question, {"question_key": "question_key"})
-    by_busiest = F.col("person") == F.col("busiest")
-    options = picks.groupBy("question_key", "choice", "respondents").agg(
-        F.count("*").alias("count"), F.bool_or(by_busiest).alias("by_busiest")
-    )
+    options = materialize(_shared_options(picks), "options")
+    shared_picks = skew_safe_join(picks, options, {"question_key": "question_key", "choice": "choice"})
     entry = F.struct(F.col("choice").alias("item"), F.lit(1).alias("value"))
-    baskets = picks.where(~by_busiest).groupBy("question_key", "person").agg(F.collect_list(entry).alias("entries"))
+    baskets = (
+        shared_picks.where(F.col("person") != F.col("busiest"))
+        .groupBy("question_key", "person")
+        .agg(F.collect_list(entry).alias("entries"))
+    )
+
+    def side(letter: str) -> DataFrame:
+        names = {"choice": f"item_{letter}", "count": f"count_{letter}", "busiest_has": f"busiest_has_{letter}"}
+        return options.drop("busiest").withColumnsRenamed(names)
 
-    first = options.toDF("question_key", "item_a", "respondents", "count_a", "busiest_has_a")
-    second = options.drop("respondents").toDF("question_key", "item_b", "count_b", "busiest_has_b")
     together = F.col("others") + (F.col("busiest_has_a") & F.col("busiest_has_b")).cast("int")
     lift = together.cast("double") * F.col("respondents") / (F.col("count_a").cast("double") * F.col("count_b"))
     return (
         pair_sums(baskets, "question_key", "entries", {"others": (0, 0)})
-        .join(first, ["question_key", "item_a"])
-        .join(second, ["question_key", "item_b"])
+        .join(side("a"), ["question_key", "item_a"])
+        .join(side("b").drop("respondents"), ["question_key", "item_b"])
         .where(together >= 2)
         .select(
             "question_key",
@@ -90,6 +88,22 @@ def options_picked_together(facts: DataFrame, questions: DataFrame) -> DataFrame
     )
 
 
+def _shared_options(picks: DataFrame) -> DataFrame:
+    """The options that several respondents gave, each with its question's number of respondents and busiest one."""
+    per_question = (
+        picks.groupBy("question_key", "person")
+        .count()
+        .groupBy("question_key")
+        .agg(F.count("*").alias("respondents"), F.max_by("person", F.struct("count", "person")).alias("busiest"))
+    )
+    return (
+        skew_safe_join(picks, per_question, {"question_key": "question_key"})
+        .groupBy("question_key", "choice", "respondents", "busiest")
+        .agg(F.count("*").alias("count"), F.bool_or(F.col("person") == F.col("busiest")).alias("busiest_has"))
+        .where(F.col("count") > 1)
+    )
+
+
 def codebook(questions: DataFrame) -> DataFrame:
     """The question at each ``place``, from 0, of its survey's answer sheets."""
     survey = Window.partitionBy("survey_key")

@@ -173,6 +173,7 @@ DIM_QUESTION = Table(
 FACT_RESPONSE = Table("fact_response", struct(respondent_key=TEXT, question_key=LONG, response_orig=TEXT))
 
 # In load order: each table refers only to those before it.
-STAR_TABLES = (DIM_SURVEY, DIM_RESPONDENT, DIM_RESPONSE_ITEM, DIM_QUESTION, FACT_RESPONSE)
+DIMENSIONS = (DIM_SURVEY, DIM_RESPONDENT, DIM_RESPONSE_ITEM, DIM_QUESTION)
+STAR_TABLES = (*DIMENSIONS, FACT_RESPONSE)
 LOOKUP_TABLES = (STUDENTS, SCHOOLS)
 ALL_TABLES = (FEED_PAGES, SUBMISSIONS, STAGING, *LOOKUP_TABLES, *STAR_TABLES)

@@ -54,12 +54,11 @@ def land_pages(warehouse: Warehouse, pages: DataFrame, every: str | None = None)
 
     def apply_batch(batch: DataFrame, progress: Progress) -> None:
         landed = history_of(warehouse.read(LANDED_PAGES), batch.select(*PAGE_KEY))
-        fresh = batch.join(landed, list(PAGE_KEY), "left_anti")
-        submissions = unpack_pages(distinct_pages(fresh)).withColumn("response_date", leading_date("responded_at"))
+        fresh = distinct_pages(batch).join(landed, list(PAGE_KEY), "left_anti")
         outputs = {
-            SUBMISSION_ARCHIVE: submissions,
-            QUARANTINED_PAGES: newly_unreadable(warehouse, fresh),
-            LANDED_PAGES: fresh.select(*PAGE_KEY).distinct(),
+            SUBMISSION_ARCHIVE: unpack_pages(fresh).withColumn("response_date", leading_date("responded_at")),
+            QUARANTINED_PAGES: newly_unreadable(warehouse, batch),
+            LANDED_PAGES: fresh,
         }
         writes = [partial(warehouse.write, table, rows) for table, rows in outputs.items()]
         warehouse.commit(add=side_by_side(warehouse.spark, writes), notes=progress)

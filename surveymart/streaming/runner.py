@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from surveymart.operators.joins import skew_safe_join
 from surveymart.schemas import Table
 from surveymart.storage.warehouse import Warehouse
 
@@ -64,4 +65,4 @@ def history_of(stored: DataFrame, keys: DataFrame) -> DataFrame:
 
     Narrowing the history this way first lets a small batch be broadcast, so that the history is never shuffled.
     """
-    return stored.join(keys.distinct(), keys.columns, "left_semi")
+    return skew_safe_join(stored, keys.distinct(), {name: name for name in keys.columns}, "left_semi")
