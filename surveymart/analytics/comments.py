@@ -63,7 +63,8 @@ def tag_topics(submissions: DataFrame, min_comments: int = 3) -> DataFrame:
     comments = materialize(comments, "comments")
     stop_words = [word for language in STOP_WORD_LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(language)]
     phrases = _phrases("comment_text", [*stop_words, *filler_words(comments)])
-    mentions = materialize(comments.select("id", "answer_index", "dimension", F.explode(phrases).alias("topic")), "topics")
+    mentions = comments.select("id", "answer_index", "dimension", F.explode(phrases).alias("topic"))
+    mentions = materialize(mentions, "mentions")
 
     strongest = F.when(F.isnotnull("dimension"), F.struct("count", "dimension"))
     topics = (
@@ -100,13 +101,13 @@ def filler_words(comments: DataFrame) -> list[str]:
     usual = uses.groupBy("dimension").agg(F.sum("count").alias("usual")).withColumn("usual", F.col("usual") / all_uses)
     entropy = usual.agg(-F.sum(F.col("usual") * F.log("usual"))).scalar()
 
-    share = F.col("share")
+    divergence = F.sum(F.col("share") * F.log(F.col("share") / F.col("usual")))
     by_chance = (F.count("*") - 1) / (2 * F.sum("count"))
     filler = (
         uses.withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("word")))
         .join(usual, "dimension")
         .groupBy("word")
-        .agg(F.sum("count").alias("uses"), (F.sum(share * F.log(share / F.col("usual"))) - by_chance).alias("divergence"))
+        .agg(F.sum("count").alias("uses"), (divergence - by_chance).alias("divergence"))
         .where(F.col("uses") >= _MIN_FILLER_SHARE * all_uses)
         .where(F.col("divergence") < _MAX_FILLER_INFORMATION * entropy)
     )

@@ -18,8 +18,8 @@ def people(submissions: DataFrame) -> DataFrame:
     identifiers = F.array(
         F.when(is_digits("state_id"), F.col("state_id")), F.when(F.col("email").contains("@"), F.lower(F.trim("email")))
     )
-    known = submissions.where(F.isnotnull("participant_id"))
-    held = materialize(known.select(participant(), F.explode(identifiers).alias("identifier")).distinct(), "identifiers")
+    held = submissions.select(participant(), F.explode(identifiers).alias("identifier"))
+    held = materialize(held.where(F.isnotnull("participant_id")).distinct(), "identifiers")
 
     # Tying the holders of an identifier to the first of them connects them all without pairing them up.
     shared = (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from surveymart.functions.parsing import flag
 from surveymart.functions.text import is_digits
 from surveymart.operators.cooccurrence import pair_sums
-from surveymart.plans.submissions import answer_list, latest_answers, latest_versions, single_number
+from surveymart.plans.submissions import answer_list, latest_versions, single_number
 from surveymart.storage.scratch import materialize
 
 _ROUNDING_NOISE = 1e-9

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from surveymart.functions.parsing import flag, is_true
 from surveymart.functions.text import is_digits
 from surveymart.operators.joins import skew_safe_join
+from surveymart.operators.sizing import shuffle_partitions
 from surveymart.operators.tasks import send_with_tasks
 from surveymart.plans.submissions import answer_list, latest_answers, participant
 from surveymart.storage.scratch import materialize, materialize_and_measure
@@ -27,6 +28,7 @@ send_with_tasks(__name__)
 
 # How many passes Anderson acceleration looks back on.
 _MEMORY = 6
+_CELLS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -61,14 +63,16 @@ def current_answers(submissions: DataFrame) -> DataFrame:
 
 def fit(answers: DataFrame, tolerance: float = 0.005, max_passes: int = 200) -> RaschFit:
     """Fit the model to the rated answers, until no log-odds lies further than about ``tolerance`` from the optimum."""
-    cells = (
+    counted = (
         answers.where(is_digits("question_id"))
         .dropna(subset=["participant_id", "is_favorable"])
         .groupBy("participant_id", "question_id")
         .agg(F.count("*").alias("observations"), F.count_if("is_favorable").alias("favorable"))
-        .repartition("participant_id")
-        .persist()
     )
+    counted, size = materialize_and_measure(counted, "cells", cells=F.count("*"))
+    # Every pass reuses this partitioning, which adaptive execution therefore cannot fit to the data.
+    partitions = min(shuffle_partitions(counted), size["cells"] // _CELLS_PER_TASK + 1)
+    cells = counted.repartition(partitions, "participant_id").persist()
     try:
         questions = _fit_eases(cells, tolerance, max_passes)
         schema = "participant_id string, observations bigint, favorable bigint, trait double"
@@ -140,8 +144,9 @@ def _evaluate(cells: DataFrame, trial: DataFrame) -> tuple[DataFrame, dict[str,
     ``curvature`` is the second derivative when one ease moves alone, and ``stiffness`` that when all move together
     and the traits give way. The gradient over the stiffness bounds the distance to the optimum.
     """
-    terms = ("gradient", "curvature", "stiffness", "objective")
-    priors = {"gradient": -F.col("ease"), "curvature": F.lit(1), "stiffness": F.lit(1), "objective": -F.col("ease") ** 2 / 2}
+    ease = F.col("ease")
+    prior_terms = {"gradient": -ease, "curvature": 1, "stiffness": 1, "objective": -ease * ease / 2}
+    terms = list(prior_terms)
     totals = (
         _sheets(cells, trial)
         .mapInArrow(_question_terms, "question_id string, " + ", ".join(f"{name} double" for name in terms))
@@ -151,7 +156,7 @@ def _evaluate(cells: DataFrame, trial: DataFrame) -> tuple[DataFrame, dict[str,
     residual = F.col("gradient") / F.col("stiffness")
     state = (
         totals.join(trial.drop(*terms), "question_id")
-        .withColumns({name: F.col(name) + priors[name] for name in terms})
+        .withColumns({name: F.col(name) + prior_terms[name] for name in terms})
         .withColumn("residuals", _remembered("residuals", residual))
     )
     earlier = [F.get("residuals", age) for age in range(_MEMORY)]

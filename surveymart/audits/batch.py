@@ -74,7 +74,9 @@ def fact_outcomes(
     )
 
 
-def dropped_respondents(staged: DataFrame, students: DataFrame, schools: DataFrame, settings: LoadSettings) -> DataFrame:
+def dropped_respondents(
+    staged: DataFrame, students: DataFrame, schools: DataFrame, settings: LoadSettings
+) -> DataFrame:
     """The participants whom the roster and school lookups keep out of the warehouse, and the rows lost with them."""
     standing = (
         roster.with_school(roster.with_student_id(students), schools, "left")
@@ -113,7 +115,8 @@ def scale_disagreements(
 ) -> DataFrame:
     """Per question, how often its stored scale scores an answer against the feed's own verdict."""
     answers = staged.groupBy(*WINDOW_COLUMNS, "responses_stem", "choice", "responses_is_favorable").count()
-    keyed = lookups.with_question_key(lookups.with_survey_key(answers, lookups.feed_surveys(surveys, settings)), questions)
+    keyed = lookups.with_survey_key(answers, lookups.feed_surveys(surveys, settings))
+    keyed = lookups.with_question_key(keyed, questions)
     typed = keyed.join(questions.select("question_key", "response_type"), "question_key")
     disagrees = F.col("sentiment") != sentiment("responses_is_favorable")
     return (

@@ -37,7 +37,10 @@ def page_statuses(pages: DataFrame) -> DataFrame:
     ends = counted.where(F.col("records") == 0).groupBy("extract_id").agg(F.min(number).alias("end_page"))
     ordered = with_previous_number(counted, "previous_page", group="extract_id", number="page_number")
     status = (
-        F.when(number > end, "stale").when(number == end, "end").when(F.isnull("records"), "unreadable").otherwise("data")
+        F.when(number > end, "stale")
+        .when(number == end, "end")
+        .when(F.isnull("records"), "unreadable")
+        .otherwise("data")
     )
     return skew_safe_join(ordered, ends, {"extract_id": "extract_id"}, "left", key_source=counted).select(
         *PAGE_KEY,
@@ -52,10 +55,8 @@ def page_statuses(pages: DataFrame) -> DataFrame:
 def field_kinds(pages: DataFrame) -> DataFrame:
     """How often each field of the feed's objects has each JSON kind, how often it is absent, and if it is declared."""
     shapes = materialize(_object_shapes(pages), "shapes")
-    choices = shapes.where(F.col("object_level") == "answer").select(
-        F.lit("choice").alias("object_level"), F.explode(_objects(_members("shape")["choices"])).alias("shape"), "objects"
-    )
-    shapes = shapes.unionByName(choices)
+    answers = shapes.where(F.col("object_level") == "answer")
+    shapes = shapes.union(answers.select(F.lit("choice"), F.explode(_objects(_members("shape")["choices"])), "objects"))
 
     first_character = F.substring("value", 1, 1)
     kinds = [F.when(first_character == start, kind) for start, kind in _KINDS.items()]
@@ -123,13 +124,14 @@ def invalid_values(submissions: DataFrame) -> DataFrame:
 
 def _findings(fields: Mapping[str, DataType], parent: str, answer_index: Column, choice_index: Column) -> Column:
     """Null if all typed fields of a level are valid, else an entry for each, with a ``raw_value`` where it is not."""
-    rejected = {name: is_rejected(parent + name, parse(parent + name, kind)) for name, kind in typed_fields(fields).items()}
+    raw = {name: F.col(parent + name) for name in typed_fields(fields)}
+    rejected = {name: is_rejected(value, parse(value, fields[name])) for name, value in raw.items()}
     entries = [
         F.struct(
             answer_index.alias("answer_index"),
             choice_index.alias("choice_index"),
             F.lit(name).alias("field_name"),
-            F.when(failed, F.col(parent + name)).alias("raw_value"),
+            F.when(failed, raw[name]).alias("raw_value"),
         )
         for name, failed in rejected.items()
     ]

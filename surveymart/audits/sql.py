@@ -128,7 +128,8 @@ WITH numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS row_id FROM sta
 outcomes AS (
     SELECT pulse_window_id,
         count(*) FILTER (q.survey_key = r.survey_key AND pulse_window_end_date > {LOOK_BACK_START}) AS facts,
-        CASE WHEN count(b.survey_key) = 0 THEN 'no_survey' WHEN pulse_window_end_date <= {LOOK_BACK_START} THEN 'too_old'
+        CASE WHEN count(b.survey_key) = 0 THEN 'no_survey'
+            WHEN pulse_window_end_date <= {LOOK_BACK_START} THEN 'too_old'
             WHEN count(q.question_key) = 0 THEN 'no_question' WHEN facts = 0 THEN 'no_respondent'
             WHEN facts = 1 THEN 'loaded' ELSE 'multiplied' END AS outcome
     FROM {keyed("numbered", "dim_survey")} b

@@ -15,7 +15,9 @@ from surveymart.schemas import DEMOGRAPHICS, DIM_QUESTION, DIM_RESPONDENT, DIM_S
 from surveymart.settings import LoadSettings
 
 
-def duplicate_keys(surveys: DataFrame, questions: DataFrame, respondents: DataFrame, settings: LoadSettings) -> DataFrame:
+def duplicate_keys(
+    surveys: DataFrame, questions: DataFrame, respondents: DataFrame, settings: LoadSettings
+) -> DataFrame:
     """The natural keys that a dimension holds more than once. Each extra row multiplies the facts loaded."""
 
     def repeated(table: Table, rows: DataFrame, text: Column, qualifier: str) -> DataFrame:

@@ -69,7 +69,11 @@ class _Commands:
     def attach(self) -> None:
         """Start or refresh tables from existing Parquet files, without copying them."""
         source = open_tables(self.spark, self.options.folder)
-        self.warehouse.attach({_TABLES[name]: source.paths(_TABLES[name]) for name in self.options.tables})
+        paths = {_TABLES[name]: source.paths(_TABLES[name]) for name in self.options.tables}
+        for table, found in paths.items():
+            if missing := set(table.schema.names) - set(self.spark.read.parquet(*found).columns):
+                raise ValueError(f"{table.name} lacks the columns {sorted(missing)}")
+        self.warehouse.attach(paths)
 
     def load(self) -> Report:
         """Extract from the feed, replace staging and append to the star schema."""

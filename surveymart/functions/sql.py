@@ -48,7 +48,8 @@ def parsed(raw: str, kind: DataType) -> str:
         return raw
     if kind == FLAG:
         return flag(text)
-    shape, target = (f"{_DATE}([ T]{_TIME})?", "TIMESTAMP") if kind == TIMESTAMP else ("[+-]?[0-9]+", kind.simpleString())
+    shape = f"{_DATE}([ T]{_TIME})?" if kind == TIMESTAMP else "[+-]?[0-9]+"
+    target = "TIMESTAMP" if kind == TIMESTAMP else kind.simpleString()
     return f"(CASE WHEN regexp_full_match({text}, '{shape}') THEN try_cast({text} AS {target}) END)"
 
 

@@ -40,8 +40,8 @@ def archive_staging(warehouse: Warehouse, settings: LoadSettings) -> Part:
     The history holds one batch per ``as_of``, so archiving again replaces that batch and no other.
     """
     archived, run = warehouse.note(_ARCHIVE_NOTE) or {}, settings.as_of.isoformat()
-    stamped = with_load_time(warehouse.read(STAGING), settings).withColumn("response_date", leading_date("responded_at"))
-    batch = warehouse.write(STAGING_HISTORY, stamped)
+    stamped = with_load_time(warehouse.read(STAGING), settings)
+    batch = warehouse.write(STAGING_HISTORY, stamped.withColumn("response_date", leading_date("responded_at")))
     earlier = [part for part in warehouse.parts(STAGING_HISTORY) if part.folder == archived.get(run)]
     warehouse.commit(add=[batch], remove=earlier, notes={_ARCHIVE_NOTE: {**archived, run: batch.folder}})
     return batch

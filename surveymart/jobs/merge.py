@@ -15,6 +15,7 @@ from surveymart.operators.distinct import distinct_spellings, one_per_key
 from surveymart.operators.joins import skew_safe_join
 from surveymart.plans import lookups, star
 from surveymart.plans.lookups import WINDOW_COLUMNS
+from surveymart.plans.scoring import person
 from surveymart.plans.submissions import latest_submissions
 from surveymart.schemas import (
     DIM_QUESTION,
@@ -47,34 +48,48 @@ def merge_facts(warehouse: Warehouse, staged: DataFrame, settings: LoadSettings)
     Returns the merged fact table with a ``merge_action`` of ``inserted``, ``replaced`` or ``kept`` on each row.
     """
     before = warehouse.read(FACT_RESPONSE)
-    surveys = lookups.staged_surveys(warehouse.read(DIM_SURVEY), staged)
-    questions = warehouse.read(DIM_QUESTION)
-    respondents = warehouse.read(DIM_RESPONDENT).select("survey_key", person_key("respondent_key").alias("respondent_key"))
-    answers = star.new_facts(staged, surveys, questions, respondents.distinct(), replace(settings, look_back_weeks=None))
-    added = warehouse.write(FACT_RESPONSE, distinct_spellings(answers, case_sensitive=["respondent_key"]))
+    added = warehouse.write(FACT_RESPONSE, _distinct_answers(warehouse, staged, settings))
     fresh = warehouse.read(FACT_RESPONSE, [added])
+    question_keys = warehouse.read(DIM_QUESTION).select("question_key")
+    touched = question_keys.join(fresh.select("question_key").distinct(), "question_key", "left_semi")
 
-    # Facts of other questions are copied over, or left alone, without ever being shuffled.
-    touched = questions.select("question_key").join(fresh.select("question_key").distinct(), "question_key", "left_semi")
-    pair = {"question_key": "question_key", "person": person_key("respondent_key")}
-
-    def of_touched(facts: DataFrame, how: str = "left_semi") -> DataFrame:
-        return facts.join(touched, "question_key", how)
-
-    def pairs(facts: DataFrame) -> DataFrame:
-        return facts.select("question_key", pair["person"].alias("person")).distinct()
+    def of_touched_questions(facts: DataFrame) -> DataFrame:
+        return facts.join(touched, "question_key", "left_semi")
 
     if added.rows:
-        affected = warehouse.parts_holding(FACT_RESPONSE, of_touched)
+        affected = warehouse.parts_holding(FACT_RESPONSE, of_touched_questions)
         old = warehouse.read(FACT_RESPONSE, affected)
-        kept = of_touched(old, "left_anti").unionByName(skew_safe_join(of_touched(old), pairs(fresh), pair, "left_anti"))
-        warehouse.commit(add=[warehouse.write(FACT_RESPONSE, kept), added], remove=affected)
-
-    replaced = pairs(of_touched(before)).withColumn("merge_action", F.lit("replaced"))
-    merged = skew_safe_join(fresh, replaced, pair, "left").fillna({"merge_action": "inserted"})
+        # Facts of other questions are copied over without ever being shuffled.
+        other_questions = old.join(touched, "question_key", "left_anti")
+        other_respondents = _match_pairs(of_touched_questions(old), _pairs(fresh), "left_anti")
+        survivors = warehouse.write(FACT_RESPONSE, other_questions.unionByName(other_respondents))
+        warehouse.commit(add=[survivors, added], remove=affected)
+
+    replaced = _pairs(of_touched_questions(before)).withColumn("merge_action", F.lit("replaced"))
+    merged = _match_pairs(fresh, replaced, "left").fillna({"merge_action": "inserted"})
     return merged.unionByName(_kept_rows(warehouse, FACT_RESPONSE, added))
 
 
+def _distinct_answers(warehouse: Warehouse, staged: DataFrame, settings: LoadSettings) -> DataFrame:
+    respondents = warehouse.read(DIM_RESPONDENT).withColumn("respondent_key", person_key("respondent_key"))
+    answers = star.new_facts(
+        staged,
+        lookups.staged_surveys(warehouse.read(DIM_SURVEY), staged),
+        warehouse.read(DIM_QUESTION),
+        respondents.select("survey_key", "respondent_key").distinct(),
+        replace(settings, look_back_weeks=None),
+    )
+    return distinct_spellings(answers, case_sensitive=["respondent_key"])
+
+
+def _pairs(facts: DataFrame) -> DataFrame:
+    return facts.select("question_key", person()).distinct()
+
+
+def _match_pairs(facts: DataFrame, pairs: DataFrame, how: str) -> DataFrame:
+    return skew_safe_join(facts, pairs, {"question_key": "question_key", "person": person_key("respondent_key")}, how)
+
+
 def merge_arrivals(warehouse: Warehouse, archive: DataFrame, settings: LoadSettings, since: datetime) -> DataFrame:
     """Upsert whatever reached the archive from ``since`` on, which catches what the weekly load's cursor passed over.
 
@@ -114,7 +129,8 @@ def merge_submissions(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
         .join(stored, "id", "left")
         .where(F.isnull("stored_at") | (F.col("fetched_at") > F.col("stored_at")))
         .join(warehouse.read(QUARANTINED_SUBMISSIONS).select(*place), place, "left_anti")
-        .select(*place, *RAW_SUBMISSION_FIELDS, F.col("fetched_at").alias("version_at"), F.isnotnull("id").alias("valid"))
+        .select(*place, *RAW_SUBMISSION_FIELDS, F.col("fetched_at").alias("version_at"))
+        .withColumn("valid", F.isnotnull("id"))
     )
     added, rejected = warehouse.write_split(changes, "valid", CURRENT_SUBMISSIONS, QUARANTINED_SUBMISSIONS)
     fresh = warehouse.read(CURRENT_SUBMISSIONS, [added])

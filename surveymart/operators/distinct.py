@@ -24,7 +24,9 @@ def distinct_spellings(rows: DataFrame, case_sensitive: Collection[str] = (), co
     forms = [(person_key if name in case_sensitive else fold)(name).alias(f"_form_{name}") for name in texts]
     size = count_as or "_rows"
     groups = rows.groupBy(*others, *forms).agg(*[F.min(name).alias(name) for name in texts], F.count("*").alias(size))
-    return groups.select(*rows.columns, *([count_as] if count_as else []))
+    # The minimum of a text takes a sort, so callers first drop exact repeats by hashing. The optimizer would remove
+    # that step as redundant if nothing here depended on the count.
+    return groups.where(F.col(size) > 0).select(*rows.columns, *([count_as] if count_as else []))
 
 
 def one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, last: bool) -> DataFrame:

@@ -203,7 +203,8 @@ def join_left_cast_key(spark: SparkSession, location: str) -> DataFrame:
 def join_left_range(spark: SparkSession, location: str) -> DataFrame:
     """Each roster entry with every school whose grade band holds it, or nulls if there is none."""
     placed = roster.with_school(*read_tables(spark, location, STUDENTS, SCHOOLS), "left")
-    return placed.select("system_student_id", "school_key_most_recent", "grade_level_numeric", "school_id", "school_name")
+    student = ["system_student_id", "school_key_most_recent", "grade_level_numeric"]
+    return placed.select(*student, "school_id", "school_name")
 
 
 def join_left_response_item(spark: SparkSession, location: str) -> DataFrame:

@@ -42,7 +42,7 @@ def flat_rows(submissions: str, *also: str) -> str:
     columns = [*SUBMISSION_FIELDS, *also, *[f"a.{name} AS {ANSWER_PREFIX}{name}" for name in ANSWER_FIELDS]]
     return f"""
     SELECT {", ".join(columns)}, c.*
-    FROM (SELECT *, unnest(a.choices) AS c FROM (SELECT * EXCLUDE (responses), unnest(responses) AS a FROM {submissions}))
+    FROM (SELECT *, unnest(a.choices) AS c FROM (SELECT *, unnest(responses) AS a FROM {submissions}))
     """
 
 

@@ -18,7 +18,7 @@ MULTI_SELECT = "multi-select"
 def scored_responses(
     facts: DataFrame, questions: DataFrame, respondents: DataFrame, items: DataFrame, surveys: DataFrame
 ) -> DataFrame:
-    """Exactly one wide row per fact. Of several rows for one respondent, the first by school and demographics counts."""
+    """Exactly one wide row per fact. Of several rows for a respondent, the first by school and demographics counts."""
     attributes = ["school_id", *DEMOGRAPHICS]
     nulls_last = F.struct(*[part for name in attributes for part in (F.isnull(name), F.col(name))])
     profiles = (

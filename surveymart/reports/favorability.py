@@ -36,7 +36,12 @@ def school_ranking(facts: DataFrame, questions: DataFrame, respondents: DataFram
 
 
 def lowest_questions(
-    facts: DataFrame, questions: DataFrame, respondents: DataFrame, items: DataFrame, count: int = 3, min_scored: int = 5
+    facts: DataFrame,
+    questions: DataFrame,
+    respondents: DataFrame,
+    items: DataFrame,
+    count: int = 3,
+    min_scored: int = 5,
 ) -> DataFrame:
     """Each school's least favorable questions in each survey, among those with enough answers to go by."""
     lowest_first = Window.partitionBy("survey_key", "school_id").orderBy("favorable_rate", "question_key")
@@ -62,10 +67,11 @@ def school_trend(
 ) -> DataFrame:
     """Each school's favorability in each window of a pulse, beside that of its previous window."""
     windows = lookups.feed_surveys(surveys, settings).withColumn("survey_name", fold("survey_name"))
-    dated = questions.join(windows.select("survey_key", "survey_name", "window_end").dropna(), "survey_key")
+    windows = windows.select("survey_key", "survey_name", "window_end").dropna()
     in_time = Window.partitionBy("survey_name", "school_id").orderBy("window_end")
     return (
-        _at_schools(respondent_scores(facts, dated, items, "survey_name", "window_end"), respondents)
+        _at_schools(respondent_scores(facts, lookups.of_surveys(questions, windows), items), respondents)
+        .join(windows, "survey_key")
         .groupBy("survey_name", "school_id", "window_end")
         .agg(*favorability())
         .drop("favorable")

@@ -42,7 +42,10 @@ def doubtful_submissions(submissions: DataFrame, min_identical: int = 6) -> Data
     numbers = F.filter(F.transform("responses.choices", single_number), lambda number: is_digits(number))
     straight_lined = (length("numbers") >= min_identical) & (F.array_min("numbers") == F.array_max("numbers"))
     verdict = F.struct(
-        participant(), "pulse_window_id", length("numbers").alias("single_answers"), straight_lined.alias("straight_lined")
+        participant(),
+        "pulse_window_id",
+        length("numbers").alias("single_answers"),
+        straight_lined.alias("straight_lined"),
     )
     current = (
         submissions.withColumn("numbers", numbers)
@@ -51,7 +54,9 @@ def doubtful_submissions(submissions: DataFrame, min_identical: int = 6) -> Data
         .agg(F.max_by("verdict", "received_at").alias("verdict"), F.min("received_at").alias("first_received_at"))
         .select("id", "verdict.*", "first_received_at")
     )
-    numbered = with_place_in_group(current, "attempt", ["participant_id", "pulse_window_id"], ["first_received_at", "id"])
+    numbered = with_place_in_group(
+        current, "attempt", group=["participant_id", "pulse_window_id"], order=["first_received_at", "id"]
+    )
     identified = F.isnotnull("participant_id") & (F.col("pulse_window_id") != "")
     return (
         numbered.withColumn("attempt", F.when(identified, F.col("attempt")))

@@ -84,7 +84,7 @@ def favorability_drops(submissions: DataFrame, min_rated: int = 3) -> DataFrame:
         .withColumn("score", F.col("favorable") / F.col("rated"))
     )
     in_order = Window.partitionBy(*_SERIES).orderBy("window_number")
-    # The shares are compared cross-multiplied, because a fall of exactly one half can round either way.
+    # The shares are compared cross-multiplied, because floats can miss a fall of exactly one half.
     favorable, rated, favorable_before, rated_before = (
         F.col(name).cast("decimal(17, 0)") for name in ("favorable", "rated", "before.favorable", "before.rated")
     )

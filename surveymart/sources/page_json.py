@@ -24,7 +24,7 @@ _EMPTY_ARRAY = r"\A[ \t\r\n]*\[[ \t\r\n]*\][ \t\r\n]*\z"
 
 # A bare number that Spark would spell differently when it reads it as text, such as 1.50, 1e3 or -0.
 _FRAGILE_NUMBER = r"(?:-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?|-0)(?=\s*[,}])"
-_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_JSON_STRING = r'"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"'
 _UP_TO_FRAGILE_NUMBER = rf'\G((?:[^":]++|{_JSON_STRING}|:(?!\s*{_FRAGILE_NUMBER}))*+:\s*)({_FRAGILE_NUMBER})'
 
 

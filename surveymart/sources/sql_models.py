@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from surveymart.schemas import ALL_TABLES, Table
 from surveymart.storage.warehouse import Warehouse
@@ -25,7 +25,7 @@ def evaluate_model(warehouse: Warehouse, model: str | Path, parameters: Mapping[
     The query sees the warehouse's tables under their names, ``parameters`` as ``:name``, and the function
     ``school_year(moment, start_month)``. It runs in a session of its own, so the caller's views are not touched.
     """
-    session = warehouse.spark.newSession()
+    session = _separate_session(warehouse.spark)
     tables = Warehouse(session, warehouse.root)
     for table in ALL_TABLES:
         tables.read(table).createTempView(table.name)
@@ -43,3 +43,11 @@ def append_model(
     result = evaluate_model(warehouse, model, parameters)
     table = next((table for table in ALL_TABLES if table.name == table_name), Table(table_name, result.schema))
     return warehouse.read(table, [warehouse.append(table, result.select(*table.schema.names).to(table.schema))])
+
+
+def _separate_session(spark: SparkSession) -> SparkSession:
+    """A session with the same configuration but its own views and functions."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session

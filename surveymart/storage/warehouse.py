@@ -96,7 +96,8 @@ class Warehouse:
         folder = self._new_folder(table)
         counted = Observation()
         rows = balance_for_write(rows.select(*table.schema.names), table.divided_by)
-        rows.observe(counted, F.count("*").alias("rows")).write.parquet(self._path(folder), partitionBy=table.divided_by)
+        rows = rows.observe(counted, F.count("*").alias("rows"))
+        rows.write.parquet(self._path(folder), partitionBy=table.divided_by)
         return Part(table.name, folder, counted.get["rows"])
 
     def write_split(self, rows: DataFrame, flag: str, if_true: Table, if_false: Table) -> tuple[Part, Part]:
@@ -166,8 +167,10 @@ class Warehouse:
     def unused_folders(self) -> list[str]:
         """Folders that no table or note refers to. They can be expired once no running job reads or writes them."""
         in_use = json.dumps([[part.folder for part in self._parts], self._notes])
-        written = files.matches(self.spark, f"{self.root}/*/write=*")
-        return [folder for folder in written if folder.rsplit("/", 1)[1] not in in_use]
+        halves = files.matches(self.spark, f"{self.root}/*/write=*/*={{true,false}}")
+        split = {half.rpartition("/")[0] for half in halves}
+        whole = [folder for folder in files.matches(self.spark, f"{self.root}/*/write=*") if folder not in split]
+        return [folder for folder in whole + halves if folder[folder.rindex("write=") :] not in in_use]
 
     def _new_folder(self, table: Table) -> str:
         return f"{table.name}/write={uuid4().hex}"

@@ -63,8 +63,8 @@ class _Maker:
         return self.mostly(self.pick(word, word.upper()), "", f" {word} ", "yes", chance=0.05)
 
     def number(self, value: Any) -> str | None:
-        odd = ["", " ", f"00{value}", f" {value} ", f"+{value}", f"{value}.0", f"{value}\n", "9" * 19, "2147483648", "٣"]
-        return self.mostly(str(value), *odd, chance=0.04)
+        respelled = [f"00{value}", f" {value} ", f"+{value}", f"{value}.0", f"{value}\n"]
+        return self.mostly(str(value), "", " ", *respelled, "9" * 19, "2147483648", "٣", chance=0.04)
 
     def person(self) -> str | None:
         person = self.pick(*PEOPLE)
@@ -200,14 +200,15 @@ class _Maker:
         }
 
     def questions(self) -> list[Row]:
-        asked = [(survey, question) for survey in (1, 2, 4, 5, 7, 99, None) for question in QUESTIONS[:5] + QUESTIONS[6:]]
+        loaded, scales = QUESTIONS[:5] + QUESTIONS[6:], ("Likert", "Likert-Reverse")
+        asked = [(survey, question) for survey in (1, 2, 4, 5, 7, 99, None) for question in loaded]
         return [
             {
                 "question_key": 2 * key,
                 "survey_key": survey,
                 "question": self.spelled(stem),
                 "question_domain": self.spelled(dimension),
-                "response_type": self.spelled("Multi-Select" if number == "5" else self.pick("Likert", "Likert-Reverse")),
+                "response_type": self.spelled("Multi-Select" if number == "5" else self.pick(*scales)),
             }
             for key, (survey, (number, stem, dimension)) in enumerate(asked[:2] + asked)
         ]

@@ -29,7 +29,7 @@ def test_from_page_files_to_a_report(spark, run, tmp_path):
     seed = write_tables(tmp_path / "seed", {table: lookup_rows(table) for table in LOOKUPS})
 
     run("attach", warehouse, seed, "students", "schools", "dim_response_item")
-    report = run("load", warehouse, "--page-files", extract.parent, "--as-of", "2024-02-04T06:00", "--settings", settings)
+    report = run("load", warehouse, "--page-files", extract.parent, "--as-of", "2024-02-04", "--settings", settings)
     assert list(report["rows_written"].values()) == [8, 2, 4, 2, 3, 5]
 
     run("query", warehouse, "next_query_date", "--output", tmp_path / "freshness")

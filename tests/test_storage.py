@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import shutil
-from collections import Counter
 from datetime import date
 from types import SimpleNamespace
 
@@ -32,7 +31,7 @@ def test_a_table_can_be_replaced_by_rows_computed_from_it(spark, warehouse):
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     warehouse.append(NUMBERS, spark.range(3))
-    failing = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("boom")).alias("id"))
+    failing = spark.range(100).selectExpr("if(id < 99, id, raise_error('boom')) AS id")
     with pytest.raises(Exception, match="boom"):
         warehouse.replace(NUMBERS, failing)
     assert stored(warehouse) == [0, 1, 2]
@@ -60,6 +59,14 @@ def test_a_delete_rewrites_only_the_folders_that_it_touches(spark, warehouse):
     assert warehouse.unused_folders() == [f"{warehouse.root}/{recent.folder}"]
 
 
+def test_each_half_of_a_split_write_is_released_on_its_own(spark, warehouse):
+    rows = spark.range(5).withColumn("even", F.col("id") % 2 == 0)
+    even, odd = warehouse.write_split(rows, "even", NUMBERS, Table("odd_numbers", NUMBERS.schema))
+    warehouse.commit(add=[even])
+    assert (even.rows, odd.rows, stored(warehouse)) == (3, 2, [0, 2, 4])
+    assert warehouse.unused_folders() == [f"{warehouse.root}/{odd.folder}"]
+
+
 def test_compaction_merges_the_small_folders(spark, warehouse):
     parts = [warehouse.append(NUMBERS, spark.range(size)) for size in (1, 4, 2)]
     warehouse.compact(NUMBERS, max_parts=2)
