@@ -44,7 +44,7 @@ def checked_rows(submissions: DataFrame) -> DataFrame:
     rows = _parse_fields(explode_records(rows, ANSWER_PREFIX + "choices"), CHOICE_FIELDS)
 
     rejected = {name: is_rejected(_raw(name), name) for name in typed_fields(STAGED_FIELDS)}
-    invalid_fields = F.array_compact(F.array(*[F.when(failed, name) for name, failed in rejected.items()]))
+    invalid_fields = F.split(F.concat_ws(",", *[F.when(failed, name) for name, failed in rejected.items()]), ",")
     raw_values = F.map_from_arrays(F.lit(list(rejected)), F.array(*map(_raw, rejected)))
     return rows.withColumn("valid", ~reduce(operator.or_, rejected.values())).select(
         *STAGED_FIELDS,

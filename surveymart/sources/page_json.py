@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
@@ -18,6 +20,8 @@ from surveymart.schemas import (
     text_fields,
 )
 
+PLAIN_VALUE = "[0-9A-Za-z-]*"
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 _EMPTY_ARRAY = r"\A[ \t\r\n]*\[[ \t\r\n]*\][ \t\r\n]*\z"
@@ -34,34 +38,27 @@ def is_end_page(body: ColumnOrName) -> Column:
     return ~body.contains("{") & body.rlike(_EMPTY_ARRAY)
 
 
-def record_count(body: ColumnOrName) -> Column:
-    """The number of submissions on the page, or null if the body is not a well-formed array of objects."""
-    return F.array_size(strict_records(body, struct(id=TEXT)))
-
-
-def strict_records(body: ColumnOrName, record: DataType) -> Column:
-    """The body's objects as values of type ``record``; null unless all of the body is an array of such objects.
+def may_hold(body: ColumnOrName, field: str, test: Callable[[Column], Column]) -> Column:
+    """False only if no value of ``field`` on the page passes the test, judged by a text search without parsing.
 
-    On its own, ``from_json`` takes a lone object for an array and ignores whatever follows the first value. Inside
-    a frame, either mistake breaks the parse.
+    The test sees the leading run of letters, digits and hyphens of each value. A page that spells plain characters
+    as escapes cannot be searched like this, and always passes.
     """
-    framed = F.concat(F.lit('{"values":['), body, F.lit('],"complete":true}'))
-    frame = struct(values=ArrayType(ArrayType(record)), complete=FLAG, error=TEXT)
+    body = as_column(body)
+    starts = F.regexp_extract_all(body, F.lit(rf'"{field}"\s*:\s*"?({PLAIN_VALUE})'))
+    return F.exists(starts, test) | body.rlike(r"\\u00[2-7]")
 
-    def unwrap(parsed: Column) -> Column:
-        records = F.get(parsed["values"], 0)
-        whole = parsed["error"].isNull() & parsed["complete"] & (F.array_size(parsed["values"]) == 1)
-        return F.when(whole & F.forall(records, F.isnotnull), records)
 
-    # Going through a one-element array makes Spark parse once, however many fields of the result are used.
-    return F.get(F.transform(F.array(F.from_json(framed, frame, _STANDARD_JSON)), unwrap), 0)
+def record_count(body: ColumnOrName) -> Column:
+    """The number of submissions on the page, or null if the body is not a well-formed array of objects."""
+    return F.array_size(_strict_records(body, struct(id=TEXT)))
 
 
 def submissions_in(body: ColumnOrName) -> Column:
     """The page's nested submissions with every leaf as text, as written; null if the page is unreadable."""
 
     def read(text: Column) -> Column:
-        regular = strict_records(text, RAW_SUBMISSION)
+        regular = _strict_records(text, RAW_SUBMISSION)
         return F.coalesce(regular, F.when(record_count(text).isNotNull(), _read_level_by_level(text)))
 
     return F.get(F.transform(F.array(_quote_fragile_numbers(as_column(body))), read), 0)
@@ -73,6 +70,24 @@ def with_strings_replaced(body: ColumnOrName, word: str) -> Column:
     return F.regexp_replace(body, up_to_value, f'$1"{word}"')
 
 
+def _strict_records(body: ColumnOrName, record: DataType) -> Column:
+    """The body's objects as values of type ``record``; null unless all of the body is an array of such objects.
+
+    On its own, ``from_json`` takes a lone object for an array and ignores whatever follows the first value. Inside
+    a frame, either mistake breaks the parse.
+    """
+    framed = F.concat(F.lit('{"values":['), body, F.lit('],"complete":true}'))
+    frame = struct(values=ArrayType(ArrayType(record)), complete=FLAG, error=TEXT)
+
+    def unwrap(parsed: Column) -> Column:
+        records = F.get(parsed["values"], 0)
+        whole = parsed["error"].isNull() & parsed["complete"] & (F.array_size(parsed["values"]) == 1)
+        return F.when(whole & F.forall(records, F.isnotnull), records)
+
+    # Going through a one-element array makes Spark parse once, however many fields of the result are used.
+    return F.get(F.transform(F.array(F.from_json(framed, frame, _STANDARD_JSON)), unwrap), 0)
+
+
 def _quote_fragile_numbers(body: Column) -> Column:
     quoted = F.regexp_replace(body, _UP_TO_FRAGILE_NUMBER, '$1"$2"')
     return F.when(body.rlike(rf":\s*{_FRAGILE_NUMBER}"), quoted).otherwise(body)

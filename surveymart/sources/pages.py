@@ -7,7 +7,10 @@ An extract is one pull of the feed: pages 0, 1, ... and then an empty array. Lan
 from __future__ import annotations
 
 import logging
+import operator
+import re
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 from surveymart.functions.dates import leading_date
 from surveymart.operators.joins import skew_safe_join
 from surveymart.schemas import QUARANTINED_PAGES
-from surveymart.sources.page_json import is_end_page, record_count, submissions_in
+from surveymart.sources.page_json import PLAIN_VALUE, is_end_page, may_hold, record_count, submissions_in
 from surveymart.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -40,14 +43,24 @@ class FeedRequest:
 
     def matches(self) -> Column:
         """The request as a condition on submissions that have already landed."""
-        condition = F.lit(True)
-        for name, value in self.parameters().items():
-            if name == "after":
-                condition &= leading_date("responded_at") >= F.lit(value).cast("date")
-            else:
-                condition &= F.col(name) == value
+        condition = F.lit(True) if self.after is None else self._is_late_enough(F.col("responded_at"))
+        for field, wanted in self._ids().items():
+            condition &= F.col(field) == wanted
         return condition
 
+    def may_match_page(self) -> Column:
+        """A cheap condition on ``body`` that every page with a matching submission meets."""
+        condition = F.lit(True) if self.after is None else may_hold("body", "responded_at", self._is_late_enough)
+        for field, wanted in self._ids().items():
+            condition &= may_hold("body", field, F.lit(re.match(PLAIN_VALUE, wanted)[0]).eqNullSafe)
+        return condition
+
+    def _ids(self) -> dict[str, str]:
+        return {field: wanted for field, wanted in self.parameters().items() if field != "after"}
+
+    def _is_late_enough(self, responded_at: Column) -> Column:
+        return leading_date(responded_at) >= F.lit(self.after).cast("date")
+
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """Pages that were saved as ``<folder>/<extract_id>/<page_number>.json``."""
@@ -74,14 +87,9 @@ def unreadable_pages(pages: DataFrame) -> DataFrame:
     return distinct_pages(pages.where(record_count("body").isNull()))
 
 
-def pages_before_end(pages: DataFrame) -> DataFrame:
-    """The pages below their extract's first empty one. Neither a gap nor an unreadable page ends an extract."""
-    ends = pages.where(is_end_page("body")).groupBy("extract_id").agg(F.min("page_number").alias("end_page"))
-    return (
-        skew_safe_join(pages, ends, {"extract_id": "extract_id"}, "left")
-        .where(F.isnull("end_page") | (F.col("page_number") < F.col("end_page")))
-        .drop("end_page")
-    )
+def extract_ends(pages: DataFrame) -> DataFrame:
+    """Each finished extract's first empty page as ``end_page``. Neither a gap nor an unreadable page ends one."""
+    return pages.where(is_end_page("body")).groupBy("extract_id").agg(F.min("page_number").alias("end_page"))
 
 
 def unpack_pages(pages: DataFrame) -> DataFrame:
@@ -91,9 +99,16 @@ def unpack_pages(pages: DataFrame) -> DataFrame:
     return records.select(*place, "record_index", "submission.*")
 
 
-def read_submissions(pages: DataFrame, request: FeedRequest = FeedRequest()) -> DataFrame:
-    """The submissions that paging through each extract would return for the request. Repeats stay."""
-    return unpack_pages(distinct_pages(pages_before_end(pages))).where(request.matches())
+def read_submissions(pages: DataFrame, *requests: FeedRequest) -> DataFrame:
+    """The submissions that paging through each extract would return: all, or those that any request selects.
+
+    Pages that cannot hold a match, which for a weekly load is nearly all of them, are neither shuffled nor parsed.
+    """
+    requests = requests or (FeedRequest(),)
+    candidates = pages.where(reduce(operator.or_, map(FeedRequest.may_match_page, requests)))
+    candidates = skew_safe_join(candidates, extract_ends(pages), {"extract_id": "extract_id"}, "left", key_source=pages)
+    current = candidates.where(F.isnull("end_page") | (F.col("page_number") < F.col("end_page")))
+    return unpack_pages(distinct_pages(current)).where(reduce(operator.or_, map(FeedRequest.matches, requests)))
 
 
 def extract_pages(warehouse: Warehouse, pages: DataFrame, request: FeedRequest = FeedRequest()) -> DataFrame:

@@ -46,7 +46,7 @@ def scan_pulse_filter(
 ) -> DataFrame:
     """The submissions that each of several named requests selects. The pages are parsed once for all of them."""
     selected_by = F.array(*[F.when(request.matches(), name) for name, request in requests.items()])
-    submissions = read_submissions(read_table(spark, location, FEED_PAGES))
+    submissions = read_submissions(read_table(spark, location, FEED_PAGES), *requests.values())
     return submissions.select(F.explode(selected_by).alias("request"), *_SUMMARY).where(F.isnotnull("request"))
 
 

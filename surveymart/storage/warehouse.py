@@ -40,11 +40,13 @@ class Part:
     """One immutable folder of a table's rows.
 
     ``folder`` is relative to the warehouse root. For files that were attached it is a URI, and ``rows`` is unknown.
+    A ``divided`` folder has one subfolder per value of a column.
     """
 
     table: str
     folder: str
     rows: int | None = None
+    divided: bool = False
 
 
 class Warehouse:
@@ -73,14 +75,16 @@ class Warehouse:
 
     def read(self, table: Table, parts: Iterable[Part] | None = None) -> DataFrame:
         """The table's rows, or only those in ``parts``. Later commits do not change the DataFrame."""
-        chosen = self.parts(table) if parts is None else parts
-        paths = [self._path(part.folder) for part in chosen if part.rows != 0]
-        if not paths:
+        chosen = [part for part in (self.parts(table) if parts is None else parts) if part.rows != 0]
+        if not chosen:
             return self.spark.range(1).select(F.lit(None).cast(table.schema).alias("row")).select("row.*").limit(0)
-        reader = self.spark.read.schema(table.schema)
-        if table.divided_by:
-            return reader.option("basePath", self._path(table.name)).parquet(*paths).select(*table.schema.names)
-        return reader.parquet(*paths)
+        scans = []
+        if plain := [self._path(part.folder) for part in chosen if not part.divided]:
+            scans.append(self.spark.read.schema(table.schema).parquet(*plain))
+        if divided := [self._path(part.folder) for part in chosen if part.divided]:
+            reader = self.spark.read.schema(table.schema).option("basePath", self._path(table.name))
+            scans.append(reader.parquet(*divided).select(*table.schema.names))
+        return reduce(DataFrame.unionByName, scans)
 
     def parts_holding(self, table: Table, select: Callable[[DataFrame], DataFrame]) -> list[Part]:
         """The parts that a change to the selected rows has to rewrite; all others can stay as they are."""
@@ -98,7 +102,7 @@ class Warehouse:
         rows = balance_for_write(rows.select(*table.schema.names), table.divided_by)
         rows = rows.observe(counted, F.count("*").alias("rows"))
         rows.write.parquet(self._path(folder), partitionBy=table.divided_by)
-        return Part(table.name, folder, counted.get["rows"])
+        return Part(table.name, folder, counted.get["rows"], divided=bool(table.divided_by))
 
     def write_split(self, rows: DataFrame, flag: str, if_true: Table, if_false: Table) -> tuple[Part, Part]:
         """Write parts of two tables in one pass over the rows, choosing by a boolean column that is never null."""

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from surveymart.functions.dates import leading_date
 from surveymart.jobs.load import Load, load_submissions, resume_load
-from surveymart.schemas import DATE, INT, LONG, QUARANTINED_PAGES, RAW_SUBMISSION_FIELDS, TIMESTAMP, Table, struct
+from surveymart.schemas import DATE, INT, LONG, QUARANTINED_PAGES, SUBMISSIONS, Table, struct
 from surveymart.session import side_by_side
 from surveymart.settings import LoadSettings
 from surveymart.sources.pages import PAGE_KEY, distinct_pages, newly_unreadable, unpack_pages
@@ -16,16 +17,9 @@ from surveymart.storage.warehouse import Warehouse
 from surveymart.streaming.runner import Progress, history_of, run_stream
 
 LANDED_PAGES = Table("landed_pages", struct(extract_id=LONG, page_number=INT))
-SUBMISSION_ARCHIVE = Table(
-    "submission_archive",
-    struct(
-        extract_id=LONG,
-        page_number=INT,
-        record_index=INT,
-        fetched_at=TIMESTAMP,
-        **RAW_SUBMISSION_FIELDS,
-        response_date=DATE,
-    ),
+# The submission archive that the reports read, together with the page that each submission came from.
+SUBMISSION_ARCHIVE = replace(
+    SUBMISSIONS.with_columns(extract_id=LONG, page_number=INT, record_index=INT, response_date=DATE),
     divided_by="response_date",
 )
 
@@ -55,8 +49,9 @@ def land_pages(warehouse: Warehouse, pages: DataFrame, every: str | None = None)
     def apply_batch(batch: DataFrame, progress: Progress) -> None:
         landed = history_of(warehouse.read(LANDED_PAGES), batch.select(*PAGE_KEY))
         fresh = distinct_pages(batch).join(landed, list(PAGE_KEY), "left_anti")
+        submissions = unpack_pages(fresh).withColumnRenamed("fetched_at", "received_at")
         outputs = {
-            SUBMISSION_ARCHIVE: unpack_pages(fresh).withColumn("response_date", leading_date("responded_at")),
+            SUBMISSION_ARCHIVE: submissions.withColumn("response_date", leading_date("responded_at")),
             QUARANTINED_PAGES: newly_unreadable(warehouse, batch),
             LANDED_PAGES: fresh,
         }

@@ -32,7 +32,7 @@ def stream_land_pages(spark: SparkSession, location: str) -> DataFrame:
         F.count("*").alias("records"),
         F.count_distinct("id").alias("submissions"),
         F.sum(length("responses.question_id")).alias("answers"),
-        F.max("fetched_at").alias("last_fetched_at"),
+        F.max("received_at").alias("last_fetched_at"),
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from surveymart.operators.joins import skew_safe_join
 from surveymart.schemas import Table
+from surveymart.storage import files
 from surveymart.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -20,6 +21,8 @@ Progress = Mapping[str, Any]
 
 def read_arrivals(spark: SparkSession, table: Table, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files at ``path``, present and future, as a stream under the table's declared schema."""
+    if files.last_match(spark, path) is None:
+        raise FileNotFoundError(path)
     reader = spark.readStream.schema(table.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

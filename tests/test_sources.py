@@ -90,6 +90,22 @@ def test_an_extract_ends_at_its_first_empty_page_and_quarantines_bad_ones_once(s
     assert bag(warehouse.read(QUARANTINED_PAGES), "extract_id", "page_number", "body") == Counter([(1, 1, "<html>")])
 
 
+@pytest.mark.parametrize(
+    "wanted", [FeedRequest(after="2024-01-29"), FeedRequest(pulse_id="12"), FeedRequest("é 1", pulse_window_id="1.50")]
+)
+def test_skipping_pages_unparsed_loses_no_match(spark, wanted):
+    bodies = [
+        '[{"pulse_id": 120, "responded_at": "2024-01-28 23:59:59"}, {"responded_at": "2024-02-30"}]',
+        '[{"pulse_id"\n: 12, "responded_at" : "2024-01-29T00:00:00"}, {"responded_at": null}]',
+        r'[{"pulse_id": "1\u0032", "responded\u005fat": "2024-02-01"}]',
+        r'[{"pulse_id": "\u00e9 1", "pulse_window_id": 1.50}]',
+    ]
+    pages = frame(spark, FEED_PAGES, [page(number, body) for number, body in enumerate(bodies)])
+    found = bag(read_submissions(pages, wanted), "page_number", "record_index")
+    assert found and found == bag(read_submissions(pages).where(wanted.matches()), "page_number", "record_index")
+    assert (0,) not in bag(pages.where(wanted.may_match_page()), "page_number")
+
+
 def test_page_files_are_placed_by_their_names(spark, tmp_path):
     (tmp_path / "7").mkdir()
     for number, body in {0: '[\n{"id": "a"}\n]', 2: "[]", 10: '[{"id": "stale"}]'}.items():
