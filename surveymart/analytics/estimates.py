@@ -59,7 +59,7 @@ def arrival_delay(submissions: DataFrame, percentiles: Sequence[int] = (50, 90,
     )
 
 
-def favorability_intervals(submissions: DataFrame, resamples: int = 4000, min_participants: int = 30) -> DataFrame:
+def favorability_intervals(submissions: DataFrame, resamples: int = 2000, min_participants: int = 30) -> DataFrame:
     """Each window's favorability with a 95% bootstrap interval, resampling whole participants.
 
     Participants with the same numbers of answers and of favorable ones are interchangeable. A window is therefore

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from surveymart.audits.batch import proposed_response_types
 from surveymart.functions.dates import timestamp_literal
-from surveymart.jobs import load, maintenance, merge, retract
+from surveymart.jobs import load, maintenance, merge, retract, summaries
 from surveymart.jobs.load import LoadStopped
 from surveymart.plans import star
 from surveymart.schemas import (
@@ -89,26 +89,26 @@ def load_fact_response(spark: SparkSession, location: str, settings: LoadSetting
 def load_star_schema(spark: SparkSession, location: str, settings: LoadSettings = SNAPSHOT) -> DataFrame:
     """Load the staged batch into all five star tables, and list what was appended."""
     warehouse = trial_warehouse(spark, location, [STAGING, *_LOAD_TABLES])
-    return load.describe_appended(warehouse, load.load_staging(warehouse, settings))
+    return summaries.describe_appended(warehouse, load.load_staging(warehouse, settings))
 
 
 def load_full_reload(spark: SparkSession, location: str, settings: LoadSettings = SNAPSHOT) -> DataFrame:
     """Stage and load every landed page, and list what was written."""
     warehouse = trial_warehouse(spark, location, _LOAD_TABLES)
     done = load.run_load(warehouse, _landed_pages(warehouse, location), settings, full_reload=True)
-    return load.describe_load(warehouse, done)
+    return summaries.describe_load(warehouse, done)
 
 
 def load_incremental(spark: SparkSession, location: str, settings: LoadSettings = SNAPSHOT) -> DataFrame:
     """Stage and load the landed responses that are newer than staging, and list what was written."""
     warehouse = trial_warehouse(spark, location, [STAGING, *_LOAD_TABLES])
-    return load.describe_load(warehouse, load.run_load(warehouse, _landed_pages(warehouse, location), settings))
+    return summaries.describe_load(warehouse, load.run_load(warehouse, _landed_pages(warehouse, location), settings))
 
 
 def agg_load_counts(spark: SparkSession, location: str, settings: LoadSettings = SNAPSHOT) -> DataFrame:
     """Run the weekly load, and count the rows written to each table and its size afterwards."""
     warehouse = trial_warehouse(spark, location, [STAGING, *_LOAD_TABLES])
-    return load.count_rows(warehouse, load.run_load(warehouse, _landed_pages(warehouse, location), settings))
+    return summaries.count_rows(warehouse, load.run_load(warehouse, _landed_pages(warehouse, location), settings))
 
 
 def load_weekly_series(
@@ -125,7 +125,7 @@ def load_weekly_series(
         def extract(request: FeedRequest) -> DataFrame:
             return archive.where(F.col("received_at") < timestamp_literal(as_of)).where(request.matches())
 
-        return load.count_rows(warehouse, load.run_load(warehouse, extract, replace(settings, as_of=as_of)))
+        return summaries.count_rows(warehouse, load.run_load(warehouse, extract, replace(settings, as_of=as_of)))
 
     return reduce(DataFrame.union, [run(weeks_ago) for weeks_ago in reversed(range(weeks))])
 
@@ -169,7 +169,7 @@ def rerun_last_week(spark: SparkSession, location: str, settings: LoadSettings =
     """Retract the recent surveys, reload every landed page, and list what the reload wrote."""
     warehouse = trial_warehouse(spark, location, _LOAD_TABLES)
     _, done = retract.rerun(warehouse, _landed_pages(warehouse, location), settings)
-    return load.describe_load(warehouse, done)
+    return summaries.describe_load(warehouse, done)
 
 
 def backfill_star(spark: SparkSession, location: str, settings: LoadSettings = SNAPSHOT) -> DataFrame:
@@ -177,7 +177,7 @@ def backfill_star(spark: SparkSession, location: str, settings: LoadSettings = S
     warehouse = trial_warehouse(spark, location, LOOKUP_TABLES)
     warehouse.append(DIM_RESPONSE_ITEM, read_table(spark, location, DIM_RESPONSE_ITEM))
     load.backfill(warehouse, read_table(spark, location, SUBMISSIONS), settings)
-    return star.survey_sizes(*map(warehouse.read, (DIM_SURVEY, DIM_RESPONDENT, DIM_QUESTION, FACT_RESPONSE)))
+    return summaries.survey_sizes(warehouse)
 
 
 def merge_facts(spark: SparkSession, location: str, settings: LoadSettings = SNAPSHOT) -> DataFrame:

@@ -6,6 +6,7 @@ No join in this library carries a broadcast hint. Spark broadcasts a side only w
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -18,9 +19,10 @@ from surveymart.storage.scratch import materialize
 # A column of the lookup -> the expression over the rows that it has to equal.
 JoinKeys = Mapping[str, ColumnOrName]
 
-# How many of the most frequent keys are salted. Any other key holds less than 1/200 of the rows.
-HOT_KEY_COUNT = 200
-HOT_KEY_SAMPLE = 0.01
+# Hot keys are looked for in a sample, and at most this many are salted; adaptive execution splits what skew is left.
+# Both figures affect only how evenly a join is spread. Every row is joined.
+_HOT_KEY_SAMPLE = 0.01
+_MAX_HOT_KEYS = 200
 
 # In these joins, copies of an unmatched lookup row do not reach the result.
 _SALTABLE = ("inner", "left", "left_semi", "left_anti")
@@ -38,11 +40,11 @@ def skew_safe_join(
 ) -> DataFrame:
     """``lookup_join`` for a lookup that grows with the data, where one key may hold much of ``rows``.
 
-    While either side is small enough to broadcast, no key can overload a task. Beyond that, the rows of the most
-    frequent keys are spread over all tasks, each of which gets a copy of the lookup's rows for those keys.
+    While either side is small enough to broadcast, no key can overload a task. Beyond that, the rows of each hot key
+    are spread over several tasks, each of which gets a copy of the lookup's rows for that key.
 
     Args:
-        key_source: Where to look for the frequent keys, if that is cheaper than computing ``rows`` once more. It
+        key_source: Where to look for the hot keys, if that is cheaper than computing ``rows`` once more. It
             only affects the balance of the join, never its result.
     """
     if how not in _SALTABLE:
@@ -59,18 +61,26 @@ def skew_safe_join(
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: JoinKeys, how: str, key_source: DataFrame) -> DataFrame:
     # The two sides must hash alike, so the rows' keys are hashed in the lookup's types.
     row_hash = F.xxhash64(*[as_column(value).try_cast(lookup.schema[name].dataType) for name, value in keys.items()])
-    hot = _frequent_values(key_source, row_hash)
-    salts = shuffle_partitions(rows)
+    salts = _salts_of_hot_keys(key_source, row_hash)
+    if not salts:
+        return lookup_join(rows, lookup, keys, how)
+    salts_by_hash = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
+
+    def salt_count(key_hash: Column) -> Column:
+        return F.when(key_hash.isin(list(salts)), salts_by_hash[key_hash]).otherwise(1)
+
     # The input partition is a salt that separates even identical rows, and that a retried task reproduces.
-    salted = rows.withColumn("_salt", F.when(row_hash.isin(hot), F.spark_partition_id() % salts).otherwise(0))
-    last_salt = F.when(F.xxhash64(*keys).isin(hot), salts - 1).otherwise(0)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salt_count(row_hash))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count(F.xxhash64(*keys)) - 1)))
     return lookup_join(salted, copies, {**keys, "_salt": "_salt"}, how).drop("_salt")
 
 
-def _frequent_values(rows: DataFrame, value: Column) -> list[int]:
-    counts = rows.sample(HOT_KEY_SAMPLE, seed=0).groupBy(value.alias("value")).count()
-    return [row["value"] for row in counts.orderBy(F.desc("count")).take(HOT_KEY_COUNT)]
+def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
+    """For each key with more rows than an average task gets, into how many pieces of a quarter that size to cut it."""
+    counts = rows.sample(_HOT_KEY_SAMPLE, seed=0).select(key_hash.alias("key")).rollup("key").count()
+    largest = dict(counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
+    per_task = largest.pop(None, 0) / shuffle_partitions(rows)
+    return {key: math.ceil(4 * count / per_task) for key, count in largest.items() if count > per_task}
 
 
 def band_join(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from surveymart.operators.joins import lookup_join
+from surveymart.operators.joins import lookup_join, skew_safe_join
 from surveymart.storage.scratch import materialize
 
 
@@ -40,7 +40,7 @@ def with_place_in_group(rows: DataFrame, name: str, group: Sequence[str], order:
     )
     numbered = sliced.withColumn(name, F.row_number().over(Window.partitionBy(*group, "_slice").orderBy(*order)))
     return (
-        lookup_join(numbered, carried, {"group": F.struct(*group), "_slice": "_slice"}, "left")
+        skew_safe_join(numbered, carried, {"group": F.struct(*group), "_slice": "_slice"}, "left", key_source=sliced)
         .withColumn(name, F.col(name) + F.coalesce("_carried", F.lit(0)))
         .drop("_slice", "_carried")
     )

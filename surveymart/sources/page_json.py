@@ -21,6 +21,7 @@ from surveymart.schemas import (
 )
 
 PLAIN_VALUE = "[0-9A-Za-z-]*"
+_ESCAPED_PLAIN_CHARACTER = r"\\u00(?:2[dD]|3[0-9]|[4-7])"
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
@@ -28,6 +29,7 @@ _EMPTY_ARRAY = r"\A[ \t\r\n]*\[[ \t\r\n]*\][ \t\r\n]*\z"
 
 # A bare number that Spark would spell differently when it reads it as text, such as 1.50, 1e3 or -0.
 _FRAGILE_NUMBER = r"(?:-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?|-0)(?=\s*[,}])"
+# Matching from the end of the last match, and stepping over whole strings, keeps a replacement out of the texts.
 _JSON_STRING = r'"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"'
 _UP_TO_FRAGILE_NUMBER = rf'\G((?:[^":]++|{_JSON_STRING}|:(?!\s*{_FRAGILE_NUMBER}))*+:\s*)({_FRAGILE_NUMBER})'
 
@@ -46,7 +48,7 @@ def may_hold(body: ColumnOrName, field: str, test: Callable[[Column], Column]) -
     """
     body = as_column(body)
     starts = F.regexp_extract_all(body, F.lit(rf'"{field}"\s*:\s*"?({PLAIN_VALUE})'))
-    return F.exists(starts, test) | body.rlike(r"\\u00[2-7]")
+    return F.exists(starts, test) | body.rlike(_ESCAPED_PLAIN_CHARACTER)
 
 
 def record_count(body: ColumnOrName) -> Column:
@@ -61,7 +63,7 @@ def submissions_in(body: ColumnOrName) -> Column:
         regular = _strict_records(text, RAW_SUBMISSION)
         return F.coalesce(regular, F.when(record_count(text).isNotNull(), _read_level_by_level(text)))
 
-    return F.get(F.transform(F.array(_quote_fragile_numbers(as_column(body))), read), 0)
+    return _evaluate_once(_quote_fragile_numbers(as_column(body)), read)
 
 
 def with_strings_replaced(body: ColumnOrName, word: str) -> Column:
@@ -84,8 +86,12 @@ def _strict_records(body: ColumnOrName, record: DataType) -> Column:
         whole = parsed["error"].isNull() & parsed["complete"] & (F.array_size(parsed["values"]) == 1)
         return F.when(whole & F.forall(records, F.isnotnull), records)
 
-    # Going through a one-element array makes Spark parse once, however many fields of the result are used.
-    return F.get(F.transform(F.array(F.from_json(framed, frame, _STANDARD_JSON)), unwrap), 0)
+    return _evaluate_once(F.from_json(framed, frame, _STANDARD_JSON), unwrap)
+
+
+def _evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, by way of a one-element array so that ``value`` is computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def _quote_fragile_numbers(body: Column) -> Column:

@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveymart.jobs.load import Load, describe_load
+from surveymart.jobs.load import Load
+from surveymart.jobs.summaries import describe_load
 from surveymart.plans.submissions import length
 from surveymart.schemas import FEED_PAGES, LOOKUP_TABLES, STAR_TABLES, SUBMISSIONS, Table
 from surveymart.settings import SNAPSHOT, LoadSettings
