@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from surveymart.functions.dates import timestamp_literal
 from surveymart.functions.parsing import flag, is_true
-from surveymart.functions.text import fold
-from surveymart.plans.submissions import answer_list, latest_comments, latest_versions, single_number
+from surveymart.plans.submissions import answer_list, latest_comments, latest_versions, single_numbers
 from surveymart.storage.scratch import materialize_and_measure, scratch_folder
 
 # A word, with any apostrophes in it, or a single symbol such as an emoji.
@@ -25,24 +24,15 @@ def assistance_risk(submissions: DataFrame, rate_from: datetime) -> DataFrame:
 
     The model learns from earlier submissions that were asked, and looks at nothing but the answers.
     """
+    label = F.when(is_true("needs_assistance_asked"), flag("needs_assistance")).alias("label")
+    answers = answer_list("question_id", "dimension", "is_favorable", number=single_numbers()).alias("answers")
 
-    def reading(answer: Column) -> Column:
-        return F.struct(
-            answer["question_id"].alias("question"),
-            fold(answer["dimension"]).alias("dimension"),
-            single_number(answer["choices"]).alias("number"),
-            flag(answer["is_favorable"]).cast("string").alias("rating"),
-        )
-
-    def signals(answer: Column) -> Column:
-        """The answer's rating in three contexts, so that the model can weigh each of them."""
-        contexts = ("question", "dimension", "number")
-        return F.array(*[F.concat_ws("|", F.lit(name), answer[name], answer["rating"]) for name in contexts])
+    def signal(subject: str, verdict: str) -> Column:
+        return F.transform("answers", lambda answer: F.lower(F.concat_ws("|", answer[subject], answer[verdict])))
 
-    label = F.when(is_true("needs_assistance_asked"), flag("needs_assistance")).alias("label")
-    answers = F.transform(answer_list("question_id", "dimension", "is_favorable", "choices"), reading)
-    tokens = F.coalesce(F.flatten(F.transform("answers", signals)), F.array())
-    rows = latest_versions(submissions, label, answers.alias("answers")).withColumn("tokens", tokens).drop("answers")
+    # Dimensions carry what was learned over to questions that the earlier submissions did not have.
+    tokens = F.coalesce(F.concat(signal("question_id", "number"), signal("dimension", "is_favorable")), F.array())
+    rows = latest_versions(submissions, label, answers).withColumn("tokens", tokens).drop("answers")
     rated = _rate_later_rows(rows, rate_from, HashingTF(numFeatures=1 << 13))
     return rated.select("id", "label", F.col("estimate").alias("risk"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from surveymart.functions.parsing import flag
 from surveymart.functions.text import is_digits
 from surveymart.operators.cooccurrence import pair_sums
-from surveymart.plans.submissions import answer_list, latest_versions, single_number
+from surveymart.plans.submissions import answer_list, latest_versions, single_numbers
 from surveymart.storage.scratch import materialize
 
 _ROUNDING_NOISE = 1e-9
@@ -91,15 +91,14 @@ def _answer_patterns(submissions: DataFrame) -> DataFrame:
 def correlations(submissions: DataFrame, min_submissions: int = 10) -> DataFrame:
     """Pearson's correlation between the numbers chosen on every two single-choice questions of a pulse."""
 
-    def entry(question: Column, choices: Column) -> Column:
-        number = single_number(choices)
+    def entry(question: Column, number: Column) -> Column:
         usable = is_digits(question) & is_digits(number, at_most=3)
         return F.when(usable, F.struct(question.alias("item"), number.try_cast("int").alias("value")))
 
     def is_greatest_of_question(current: Column, place: Column) -> Column:
         return ~current["item"].eqNullSafe(F.get("entries", place + 1)["item"])
 
-    entries = F.sort_array(F.array_compact(F.zip_with("responses.question_id", "responses.choices", entry)))
+    entries = F.sort_array(F.array_compact(F.zip_with("responses.question_id", single_numbers(), entry)))
     sheets = (
         latest_versions(submissions, "pulse_id", entries.alias("entries"))
         .where(F.isnotnull("pulse_id"))

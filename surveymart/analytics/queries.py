@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from surveymart.analytics import classifiers, comments, estimates, identities, psychometrics, rasch, segments, weights
-from surveymart.schemas import DIM_RESPONDENT, STUDENTS, SUBMISSIONS
+from surveymart.schemas import DIM_RESPONDENT, STUDENTS, SUBMISSION_NUMBERS, SUBMISSIONS
 from surveymart.sources.tables import read_table, read_tables, trial_warehouse
 from surveymart.storage.scratch import materialize
 
@@ -22,7 +22,7 @@ def scale_reliability(spark: SparkSession, location: str) -> DataFrame:
 
 def question_correlations(spark: SparkSession, location: str) -> DataFrame:
     """The correlation of every two questions in a pulse, which reveals redundant and reverse-worded ones."""
-    return psychometrics.correlations(read_table(spark, location, SUBMISSIONS))
+    return psychometrics.correlations(read_table(spark, location, SUBMISSION_NUMBERS))
 
 
 def approx_participant_reach(spark: SparkSession, location: str) -> DataFrame:
@@ -75,7 +75,7 @@ def impute_skipped_answers(spark: SparkSession, location: str) -> DataFrame:
 
 def predict_assistance_need(spark: SparkSession, location: str, rate_from: datetime = _RATE_FROM) -> DataFrame:
     """The likely need for assistance behind each recent submission, also where the question was not asked."""
-    return classifiers.assistance_risk(read_table(spark, location, SUBMISSIONS), rate_from)
+    return classifiers.assistance_risk(read_table(spark, location, SUBMISSION_NUMBERS), rate_from)
 
 
 def classify_comment_tone(spark: SparkSession, location: str, rate_from: datetime = _RATE_FROM) -> DataFrame:

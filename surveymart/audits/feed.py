@@ -17,7 +17,7 @@ from surveymart.functions.text import has_content
 from surveymart.operators.joins import skew_safe_join
 from surveymart.operators.numbering import with_previous_number
 from surveymart.plans.staging import typed_fields
-from surveymart.plans.submissions import answer_list, choice_count, latest_versions, length
+from surveymart.plans.submissions import answer_list, choice_count, choice_counts, latest_versions
 from surveymart.schemas import ANSWER_FIELDS, CHOICE_FIELDS, RAW_ANSWER, RAW_CHOICE, RAW_SUBMISSION, SUBMISSION_FIELDS
 from surveymart.sources.page_json import record_count, with_strings_replaced
 from surveymart.sources.pages import PAGE_KEY, distinct_pages
@@ -103,48 +103,42 @@ def _objects(json_array: Column) -> Column:
 
 
 def invalid_values(submissions: DataFrame) -> DataFrame:
-    """Every raw value that staging could not type, once per version, with its place in the submission."""
-    above = F.lit(-1)
-    answer, choice = F.col("answer_index"), F.col("choice_index")
-    rows = (
-        submissions.withColumn("in_submission", _findings(SUBMISSION_FIELDS, "", above, above))
-        .select("*", F.posexplode_outer("responses").alias("answer_index", "answer"))
-        .withColumn("in_answer", _findings(ANSWER_FIELDS, "answer.", answer, above))
-        .select("*", F.posexplode_outer("answer.choices").alias("choice_index", "choice"))
-        .withColumn("in_choice", _findings(CHOICE_FIELDS, "choice.", answer, choice))
-    )
-    levels = ("in_submission", "in_answer", "in_choice")
-    return (
-        rows.where(F.coalesce(*levels).isNotNull())
-        .select("id", "received_at", F.inline(F.flatten(F.array_compact(F.array(*levels)))))
-        .where(F.isnotnull("raw_value"))
-        .distinct()
-    )
+    """Every raw value that staging could not type, once per version, with its place in the submission.
+
+    Each level is checked on its own and reads only its own fields. The index of a level below the value is -1.
+    """
+    version = ["id", "received_at"]
+    answers = F.posexplode(answer_list(*typed_fields(ANSWER_FIELDS))).alias("answer_index", "answer")
+    choice_lists = F.posexplode("responses.choices").alias("answer_index", "choices")
+    choices = F.posexplode("choices").alias("choice_index", "picked")
+    levels = [
+        _rejected_values(submissions, SUBMISSION_FIELDS),
+        _rejected_values(submissions.select(*version, answers).select("*", "answer.*"), ANSWER_FIELDS),
+        _rejected_values(
+            submissions.select(*version, choice_lists).select("*", choices).select("*", "picked.*"), CHOICE_FIELDS
+        ),
+    ]
+    return reduce(DataFrame.union, levels).distinct()
 
 
-def _findings(fields: Mapping[str, DataType], parent: str, answer_index: Column, choice_index: Column) -> Column:
-    """Null if all typed fields of a level are valid, else an entry for each, with a ``raw_value`` where it is not."""
-    raw = {name: F.col(parent + name) for name in typed_fields(fields)}
-    rejected = {name: is_rejected(value, parse(value, fields[name])) for name, value in raw.items()}
-    entries = [
-        F.struct(
-            answer_index.alias("answer_index"),
-            choice_index.alias("choice_index"),
-            F.lit(name).alias("field_name"),
-            F.when(failed, raw[name]).alias("raw_value"),
-        )
-        for name, failed in rejected.items()
-    ]
-    return F.when(reduce(operator.or_, rejected.values()), F.array(*entries))
+def _rejected_values(rows: DataFrame, fields: Mapping[str, DataType]) -> DataFrame:
+    rejected = {name: is_rejected(name, parse(name, kind)) for name, kind in typed_fields(fields).items()}
+    indexes = [name if name in rows.columns else F.lit(-1).alias(name) for name in ("answer_index", "choice_index")]
+    return (
+        rows.where(reduce(operator.or_, rejected.values()))
+        .select("id", "received_at", *indexes, *[F.when(rejected[name], F.col(name)).alias(name) for name in rejected])
+        .unpivot(["id", "received_at", "answer_index", "choice_index"], list(rejected), "field_name", "raw_value")
+        .dropna()
+    )
 
 
 def unanswered(submissions: DataFrame) -> DataFrame:
     """What flattening drops from each submission's last version: answers without a choice, and empty submissions."""
 
     def if_dropped(answer: Column) -> Column:
-        return F.when(length(answer["choices"]) == 0, answer.dropFields("choices"))
+        return F.when(answer["choices"] == 0, answer)
 
-    dropped = F.transform(answer_list("question_id", "stem", "comment", "skipped", "choices"), if_dropped)
+    dropped = F.transform(answer_list("question_id", "stem", "comment", "skipped", choices=choice_counts()), if_dropped)
     latest = latest_versions(submissions, "pulse_window_id", "participant_id", dropped.alias("dropped"))
     reason = (
         F.when(F.isnull("place"), "no_answers")

@@ -18,6 +18,7 @@ from surveymart.schemas import (
     SCHOOLS,
     STAGING,
     STUDENTS,
+    SUBMISSION_NUMBERS,
     SUBMISSIONS,
 )
 from surveymart.settings import SNAPSHOT, LoadSettings
@@ -41,12 +42,12 @@ def validate_submissions(spark: SparkSession, location: str) -> DataFrame:
 
 def staging_unanswered(spark: SparkSession, location: str) -> DataFrame:
     """Skipped questions, comment-only answers and empty submissions, none of which reach staging."""
-    return feed.unanswered(read_table(spark, location, SUBMISSIONS))
+    return feed.unanswered(read_table(spark, location, SUBMISSION_NUMBERS))
 
 
 def audit_cursor_gap(spark: SparkSession, location: str, settings: LoadSettings = SNAPSHOT) -> DataFrame:
     """Submissions that arrived or changed since the run a week ago, but lie before the next run's cursor."""
-    submissions, staged = read_tables(spark, location, SUBMISSIONS, STAGING)
+    submissions, staged = read_tables(spark, location, SUBMISSION_NUMBERS, STAGING)
     return feed.missed_by_cursor(submissions, next_query_date(staged), last_run=settings.as_of - timedelta(weeks=1))
 
 

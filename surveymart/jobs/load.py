@@ -15,7 +15,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from surveymart.operators.sizing import spread_if_small
+from surveymart.operators.sizing import reads_little, spread_over_cores
 from surveymart.plans import staging, star
 from surveymart.plans.submissions import latest_submissions
 from surveymart.schemas import (
@@ -122,7 +122,7 @@ def run_load(warehouse: Warehouse, extract: Extractor, settings: LoadSettings, *
 
 def write_batch(warehouse: Warehouse, submissions: DataFrame) -> tuple[Part, Part]:
     """Flatten and type submissions in one pass. Returns the valid and the invalid rows, neither committed yet."""
-    checked = staging.checked_rows(spread_if_small(submissions))
+    checked = staging.checked_rows(spread_over_cores(submissions) if reads_little(submissions) else submissions)
     return warehouse.write_split(checked, "valid", if_true=STAGING, if_false=QUARANTINED_ROWS)
 
 

@@ -12,7 +12,7 @@ from surveymart.functions.dates import timestamp_literal
 from surveymart.functions.text import person_key
 from surveymart.jobs.load import write_batch
 from surveymart.operators.distinct import distinct_spellings, one_per_key
-from surveymart.operators.joins import skew_safe_join
+from surveymart.operators.joins import lookup_join, skew_safe_join
 from surveymart.plans import lookups, star
 from surveymart.plans.lookups import WINDOW_COLUMNS
 from surveymart.plans.scoring import person
@@ -121,12 +121,13 @@ def merge_submissions(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     merged table with a ``merge_action`` of ``inserted``, ``updated`` or ``kept`` on each row.
     """
     place = ["extract_id", "page_number", "record_index"]
-    stored = warehouse.read(CURRENT_SUBMISSIONS).select("id", F.col("version_at").alias("stored_at"))
-    # A submission without an id is keyed by its place, so that each of them reaches the quarantine.
-    fetched = extract_pages(warehouse, pages).withColumn("stand_in", F.when(F.isnull("id"), F.struct(*place)))
+    # A submission without an id is keyed by its place, so that each reaches the quarantine and none piles up on null.
+    by_id = F.concat(F.lit("id "), "id")
+    fetched = extract_pages(warehouse, pages).withColumn("key", F.coalesce(by_id, F.concat_ws(" ", *place)))
+    stored = warehouse.read(CURRENT_SUBMISSIONS).select(by_id.alias("key"), F.col("version_at").alias("stored_at"))
     changes = (
-        one_per_key(fetched, ["id", "stand_in"], ["fetched_at", *place], last=True)
-        .join(stored, "id", "left")
+        one_per_key(fetched, ["key"], ["fetched_at", *place], last=True)
+        .join(stored, "key", "left")
         .where(F.isnull("stored_at") | (F.col("fetched_at") > F.col("stored_at")))
         .join(warehouse.read(QUARANTINED_SUBMISSIONS).select(*place), place, "left_anti")
         .select(*place, *RAW_SUBMISSION_FIELDS, F.col("fetched_at").alias("version_at"))
@@ -141,7 +142,7 @@ def merge_submissions(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
         warehouse.commit(add=[rejected])
 
     action = F.when(F.isnull("stored_at"), "inserted").otherwise("updated")
-    merged = fresh.join(stored, "id", "left").withColumn("merge_action", action).drop("stored_at")
+    merged = lookup_join(fresh, stored, {"key": by_id}, "left").withColumn("merge_action", action).drop("stored_at")
     return merged.unionByName(_kept_rows(warehouse, CURRENT_SUBMISSIONS, added))
 
 

@@ -42,8 +42,7 @@ def pair_sums(lists: DataFrame, group: str, entries: str, sums: Powers) -> DataF
     columns = {group: lists.schema[group].dataType.simpleString(), "item_a": item_type, "item_b": item_type}
     schema = ", ".join(f"`{name}` {kind}" for name, kind in (columns | dict.fromkeys(sums, "bigint")).items())
     return (
-        lists.where(F.array_size(entries) > 1)
-        .select(group, entries)
+        lists.select(group, entries)
         .mapInArrow(partial(_sum_batches, sums=dict(sums), names=[*columns, *sums], max_cells=_MAX_CELLS), schema)
         .groupBy(*columns)
         .agg(*[F.sum(name).alias(name) for name in sums])
@@ -56,8 +55,10 @@ def _sum_batches(
     for batch in batches:
         groups, lists = batch.columns
         entries = lists.flatten()
+        if not len(entries):
+            continue
         vocabulary = pc.unique(entries.field("item")).sort()
-        rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        rows = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
         items = pc.index_in(entries.field("item"), vocabulary).to_numpy()
         values = entries.field("value").to_numpy()
 

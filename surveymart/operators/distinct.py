@@ -33,5 +33,5 @@ def one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, l
     """For each key, the whole row that comes first or last by the ``order`` columns."""
     pick = F.max_by if last else F.min_by
     others = F.struct(*[name for name in rows.columns if name not in keys])
-    picked = rows.groupBy(*keys).agg(pick(others, F.struct(*order)).alias("_row"))
+    picked = rows.groupBy(*keys).agg(pick(others, F.struct(*order) if len(order) > 1 else order[0]).alias("_row"))
     return picked.select(*[name if name in keys else f"_row.{name}" for name in rows.columns])

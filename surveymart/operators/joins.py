@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveymart.functions.text import ColumnOrName, as_column
-from surveymart.operators.sizing import fits_broadcast, shuffle_partitions
+from surveymart.operators.sizing import fits_broadcast, reads_little, shuffle_partitions
 from surveymart.storage.scratch import materialize
 
 # A column of the lookup -> the expression over the rows that it has to equal.
@@ -49,7 +49,7 @@ def skew_safe_join(
     """
     if how not in _SALTABLE:
         raise ValueError(f"how must be one of {_SALTABLE}, not {how!r}")
-    if fits_broadcast(lookup) or fits_broadcast(rows):
+    if fits_broadcast(lookup) or reads_little(rows):
         return lookup_join(rows, lookup, keys, how)
     # Estimates of computed rows are far too high. Stored, the lookup is judged by its real size.
     lookup = materialize(lookup, "lookup")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
 
@@ -10,17 +11,29 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which for a stored table is the size of its files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the optimizer's estimate of the rows is under the session's threshold for broadcasting them."""
+    return _bytes(_plan(rows)) <= _broadcast_threshold(rows)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are under the session's threshold for broadcasting a side of a join."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
+def reads_little(rows: DataFrame) -> bool:
+    """Whether all the inputs behind the rows are together under that threshold, so that one task could manage them."""
+    inputs = _plan(rows).collectLeaves()
+    return sum(_bytes(inputs.apply(place)) for place in range(inputs.size())) <= _broadcast_threshold(rows)
+
+
+def spread_over_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """One partition per core. For a small input, which Spark would leave to one task however costly its rows are."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def _plan(rows: DataFrame) -> JavaObject:
+    return rows._jdf.queryExecution().optimizedPlan()
+
+
+def _bytes(plan: JavaObject) -> int:
+    return int(plan.stats().sizeInBytes())
 
 
-def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly per-row work. A large one has enough splits already."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if fits_broadcast(rows) else rows
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -30,9 +30,13 @@ def earliest_versions(submissions: DataFrame, *columns: ColumnOrName) -> DataFra
     return one_per_key(submissions.select("id", "received_at", *columns), ["id"], ["received_at"], last=False)
 
 
-def answer_list(*fields: str) -> Column:
-    """The submission's answers, cut down to the given fields in a way that lets Parquet skip the others."""
-    return F.arrays_zip(*[F.col(f"responses.{name}").alias(name) for name in fields])
+def answer_list(*fields: str, **per_answer: Column) -> Column:
+    """The submission's answers, cut down to the given fields in a way that lets Parquet skip the others.
+
+    ``per_answer`` adds fields from lists with one element for each answer.
+    """
+    lists = {name: F.col(f"responses.{name}") for name in fields} | per_answer
+    return F.arrays_zip(*[values.alias(name) for name, values in lists.items()])
 
 
 def latest_answers(submissions: DataFrame, columns: Sequence[ColumnOrName], answers: Column) -> DataFrame:
@@ -66,10 +70,14 @@ def length(items: ColumnOrName) -> Column:
     return F.coalesce(F.array_size(items), F.lit(0))
 
 
+def choice_counts() -> Column:
+    """For each of the submission's answers, its number of choices."""
+    return F.transform("responses.choices", length)
+
+
 def choice_count() -> Column:
     """The number of choices over all of the submission's answers, which is its number of flat rows."""
-    total = F.aggregate("responses.choices", F.lit(0), lambda count, choices: count + length(choices))
-    return F.coalesce(total, F.lit(0))
+    return F.coalesce(F.aggregate(choice_counts(), F.lit(0), lambda total, count: total + count), F.lit(0))
 
 
 def rating_count(favorable: bool) -> Column:
@@ -77,6 +85,6 @@ def rating_count(favorable: bool) -> Column:
     return length(F.filter("responses.is_favorable", lambda rating: flag(rating) == favorable))
 
 
-def single_number(choices: Column) -> Column:
-    """The ``number`` text of an answer with exactly one choice, else null."""
-    return F.when(F.array_size(choices) == 1, F.get(choices, 0)["number"])
+def single_numbers() -> Column:
+    """For each of the submission's answers, the ``number`` text of its choice if it has exactly one, else null."""
+    return F.transform("responses.choices", lambda choices: F.when(F.array_size(choices) == 1, choices[0]["number"]))

@@ -18,6 +18,7 @@ from surveymart.schemas import (
     FACT_RESPONSE,
     SCHOOLS,
     STUDENTS,
+    SUBMISSION_NUMBERS,
     SUBMISSIONS,
 )
 from surveymart.settings import SNAPSHOT, LoadSettings
@@ -115,9 +116,9 @@ def comment_digest(spark: SparkSession, location: str, output: str | None = None
 
 def question_skip_rates(spark: SparkSession, location: str) -> DataFrame:
     """Which questions respondents skip, and where they stop."""
-    return response_quality.skip_rates(read_table(spark, location, SUBMISSIONS))
+    return response_quality.skip_rates(read_table(spark, location, SUBMISSION_NUMBERS))
 
 
 def flag_doubtful_submissions(spark: SparkSession, location: str) -> DataFrame:
     """Retakes and straight-lined submissions, which distort a window's results."""
-    return response_quality.doubtful_submissions(read_table(spark, location, SUBMISSIONS))
+    return response_quality.doubtful_submissions(read_table(spark, location, SUBMISSION_NUMBERS))

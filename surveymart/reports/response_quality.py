@@ -2,36 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surveymart.functions.parsing import is_true
 from surveymart.functions.text import is_digits
 from surveymart.operators.numbering import with_place_in_group
-from surveymart.plans.submissions import answer_list, latest_answers, length, participant, single_number
+from surveymart.plans.submissions import answer_list, choice_counts, latest_answers, length, participant, single_numbers
 
 
 def skip_rates(submissions: DataFrame) -> DataFrame:
     """Per window and question, how often it was shown, skipped, answered, and the last one reached."""
-
-    def outcome(answer: Column) -> Column:
-        return F.struct(
-            answer["question_id"].alias("question_id"),
-            is_true(answer["skipped"]).alias("skipped"),
-            (length(answer["choices"]) > 0).alias("answered"),
-        )
-
-    outcomes = F.transform(answer_list("question_id", "skipped", "choices"), outcome)
+    answers = answer_list("question_id", "skipped", choices=choice_counts())
+    skipped = F.count_if(is_true("skipped"))
     last_index = (length("responses.question_id") - 1).alias("last_index")
     return (
-        latest_answers(submissions, ["pulse_window_id", last_index], outcomes)
+        latest_answers(submissions, ["pulse_window_id", last_index], answers)
         .groupBy("pulse_window_id", "question_id")
         .agg(
             F.count("*").alias("shown"),
-            F.count_if("skipped").alias("skipped"),
-            F.count_if("answered").alias("answered"),
+            skipped.alias("skipped"),
+            F.count_if(F.col("choices") > 0).alias("answered"),
             F.count_if(F.col("answer_index") == F.col("last_index")).alias("ended_here"),
-            (F.count_if("skipped") / F.count("*")).alias("skip_rate"),
+            (skipped / F.count("*")).alias("skip_rate"),
             F.avg("answer_index").alias("mean_place"),
         )
     )
@@ -39,7 +32,7 @@ def skip_rates(submissions: DataFrame) -> DataFrame:
 
 def doubtful_submissions(submissions: DataFrame, min_identical: int = 6) -> DataFrame:
     """Submissions that retake a window, or that give the same number to all of at least ``min_identical`` questions."""
-    numbers = F.filter(F.transform("responses.choices", single_number), lambda number: is_digits(number))
+    numbers = F.filter(single_numbers(), lambda number: is_digits(number))
     straight_lined = (length("numbers") >= min_identical) & (F.array_min("numbers") == F.array_max("numbers"))
     verdict = F.struct(
         participant(),

@@ -91,8 +91,8 @@ class Table:
     divided_by: str | None = field(default=None, compare=False)
 
     def with_columns(self, **fields: DataType) -> Table:
-        """The same table, read with further columns that some of its files hold."""
-        return replace(self, schema=StructType([*self.schema, *struct(**fields)]))
+        """The same table, with columns added or declared differently."""
+        return replace(self, schema=struct(**{column.name: column.dataType for column in self.schema} | fields))
 
 
 # The feed sends the same field bare or quoted, so every leaf is read as text and typed later.
@@ -103,6 +103,10 @@ RAW_SUBMISSION = struct(**RAW_SUBMISSION_FIELDS)
 
 FEED_PAGES = Table("feed_pages", struct(extract_id=LONG, page_number=INT, fetched_at=TIMESTAMP, body=TEXT))
 SUBMISSIONS = Table("pulse_submissions", struct(**RAW_SUBMISSION_FIELDS, received_at=TIMESTAMP))
+# The same table with each choice cut down to its number. Spark does not prune fields two lists deep by itself.
+SUBMISSION_NUMBERS = SUBMISSIONS.with_columns(
+    responses=ArrayType(struct(**text_fields(ANSWER_FIELDS), choices=ArrayType(struct(number=TEXT))))
+)
 STAGING = Table("staged_responses", struct(**STAGED_FIELDS))
 
 QUARANTINED_PAGES = Table("quarantined_pages", FEED_PAGES.schema)

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from surveymart.operators.sizing import reads_little, spread_over_cores
+
 
 def balance_for_write(rows: DataFrame, divided_by: str | None) -> DataFrame:
     """Bring each subfolder's rows together, so that small ones get one file and a hot one gets many writers."""
-    return rows.hint("rebalance", divided_by) if divided_by else rows
+    if not divided_by:
+        return rows
+    return spread_over_cores(rows, divided_by) if reads_little(rows) else rows.hint("rebalance", divided_by)
 
 
 def export(rows: DataFrame, folder: str, divided_by: str | None = None) -> DataFrame:

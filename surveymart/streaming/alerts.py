@@ -23,10 +23,8 @@ def track_alerts(warehouse: Warehouse, submissions: DataFrame, every: str | None
     """Keep one alert per submission that ever asked for assistance, marked withdrawn if its last version does not."""
 
     def apply_batch(batch: DataFrame, progress: Progress) -> None:
-        request = F.when(is_true("needs_assistance"), F.struct(*_CONTACT_FIELDS)).alias("request")
         known = history_of(warehouse.read(ALERT_VERSIONS), batch.select("id"))
-        unseen = batch.select("id", "received_at", request).distinct().join(known, ["id", "received_at"], "left_anti")
-        versions = warehouse.write(ALERT_VERSIONS, unseen)
+        versions = warehouse.write(ALERT_VERSIONS, batch.distinct().join(known, ["id", "received_at"], "left_anti"))
 
         alerts = warehouse.write(ASSISTANCE_ALERTS, _alerts(known.union(warehouse.read(ALERT_VERSIONS, [versions]))))
         changed = warehouse.read(ASSISTANCE_ALERTS, [alerts]).select("id")
@@ -35,7 +33,8 @@ def track_alerts(warehouse: Warehouse, submissions: DataFrame, every: str | None
         warehouse.compact(ALERT_VERSIONS)
         warehouse.compact(ASSISTANCE_ALERTS)
 
-    run_stream(warehouse, "assistance_alerts", submissions, apply_batch, every)
+    request = F.when(is_true("needs_assistance"), F.struct(*_CONTACT_FIELDS)).alias("request")
+    run_stream(warehouse, "assistance_alerts", submissions.select("id", "received_at", request), apply_batch, every)
 
 
 def _alerts(versions: DataFrame) -> DataFrame:

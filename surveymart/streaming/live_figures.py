@@ -44,8 +44,7 @@ def track_question_favorability(warehouse: Warehouse, submissions: DataFrame, ev
     """Keep each question's share of favorable answers current, counting the last version of every submission."""
 
     def apply_batch(batch: DataFrame, progress: Progress) -> None:
-        version = F.struct("pulse_window_id", answer_list("question_id", "is_favorable").alias("answers"))
-        entries = _write_entries(warehouse, RATING_LEDGER, batch, version, last=True)
+        entries = _write_entries(warehouse, RATING_LEDGER, batch, last=True)
         changes = (
             _signed(warehouse.read(RATING_LEDGER, [entries]))
             .select("pulse_window_id", "sign", F.inline("answers"))
@@ -56,7 +55,8 @@ def track_question_favorability(warehouse: Warehouse, submissions: DataFrame, ev
         totals = totals.where(F.col("rated") > 0).withColumn("favorable_rate", F.col("favorable") / F.col("rated"))
         _commit(warehouse, RATING_LEDGER, entries, QUESTION_FAVORABILITY, totals, progress)
 
-    run_stream(warehouse, "question_favorability", submissions, apply_batch, every)
+    version = F.struct("pulse_window_id", answer_list("question_id", "is_favorable").alias("answers"))
+    run_stream(warehouse, "question_favorability", _versions(submissions, version), apply_batch, every)
 
 
 def track_window_progress(warehouse: Warehouse, submissions: DataFrame, every: str | None = None) -> None:
@@ -64,12 +64,7 @@ def track_window_progress(warehouse: Warehouse, submissions: DataFrame, every: s
     measures = ["submissions", "participants", "late_submissions"]
 
     def apply_batch(batch: DataFrame, progress: Progress) -> None:
-        dated = batch.withColumn("response_date", leading_date("responded_at"))
-        late = F.col("received_at").cast("date") > F.col("response_date")
-        # A visit is one participant's activity on one day. As a struct it joins even where a field is null.
-        version = F.struct(F.struct(*_DAY, participant()).alias("visit"), late.alias("late"))
-        entries = _write_entries(warehouse, PROGRESS_LEDGER, dated, version, last=False)
-
+        entries = _write_entries(warehouse, PROGRESS_LEDGER, batch, last=False)
         visits = _visit_counts(_signed(warehouse.read(PROGRESS_LEDGER, [entries])))
         earlier = history_of(_signed(warehouse.read(PROGRESS_LEDGER)), visits.select("visit"))
         before = F.zeroifnull("before")
@@ -82,7 +77,15 @@ def track_window_progress(warehouse: Warehouse, submissions: DataFrame, every: s
         totals = _adjusted(warehouse.read(WINDOW_PROGRESS), changes, list(_DAY), measures)
         _commit(warehouse, PROGRESS_LEDGER, entries, WINDOW_PROGRESS, totals.where(F.col("submissions") > 0), progress)
 
-    run_stream(warehouse, "window_progress", submissions, apply_batch, every)
+    dated = submissions.withColumn("response_date", leading_date("responded_at"))
+    late = F.col("received_at").cast("date") > F.col("response_date")
+    # A visit is one participant's activity on one day. As a struct it joins even where a field is null.
+    version = F.struct(F.struct(*_DAY, participant()).alias("visit"), late.alias("late"))
+    run_stream(warehouse, "window_progress", _versions(dated, version), apply_batch, every)
+
+
+def _versions(submissions: DataFrame, version: Column) -> DataFrame:
+    return submissions.select("id", "received_at", version.alias("counted"))
 
 
 def _visit_counts(signed: DataFrame) -> DataFrame:
@@ -90,18 +93,17 @@ def _visit_counts(signed: DataFrame) -> DataFrame:
     return signed.groupBy("visit").agg(F.sum("sign").alias("submissions"), F.sum(late).alias("late_submissions"))
 
 
-def _write_entries(warehouse: Warehouse, ledger: Table, batch: DataFrame, version: Column, *, last: bool) -> Part:
+def _write_entries(warehouse: Warehouse, ledger: Table, batch: DataFrame, *, last: bool) -> Part:
     """Ledger entries for the batch's versions that are later (or earlier) than any that counted before."""
 
     def counting(versions: DataFrame) -> DataFrame:
         return one_per_key(versions, ["id"], ["received_at"], last=last)
 
-    offered = counting(batch.select("id", "received_at", version.alias("counted")))
     stored = history_of(warehouse.read(ledger).drop("displaced"), batch.select("id"))
     standing = counting(stored).withColumnsRenamed({"received_at": "standing_at", "counted": "displaced"})
     new, old = F.col("received_at"), F.col("standing_at")
     displaces = old.isNull() | (new > old if last else new < old)
-    return warehouse.write(ledger, offered.join(standing, "id", "left").where(displaces))
+    return warehouse.write(ledger, counting(batch).join(standing, "id", "left").where(displaces))
 
 
 def _signed(entries: DataFrame) -> DataFrame:

@@ -20,10 +20,10 @@ Progress = Mapping[str, Any]
 
 
 def read_arrivals(spark: SparkSession, table: Table, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files at ``path``, present and future, as a stream under the table's declared schema."""
+    """The Parquet files at or below ``path``, present and future, as a stream under the table's declared schema."""
     if files.last_match(spark, path) is None:
         raise FileNotFoundError(path)
-    reader = spark.readStream.schema(table.schema)
+    reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses a path that names a single file, but takes the same path written as a pattern.
@@ -42,6 +42,8 @@ def run_stream(
 
     With ``every``, such as ``"30 seconds"``, keep running and look for new arrivals at that interval. The stream's
     checkpoint lies inside the warehouse, so that the two are copied and restored together.
+
+    Spark reads every column of ``arrivals`` whatever ``apply_batch`` uses, so select the needed ones beforehand.
     """
     note = f"stream:{name}"
 
