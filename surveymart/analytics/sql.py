@@ -159,3 +159,9 @@ SELECT pulse_window_id, {person("participant_id")} AS participant_id, a.question
     {_RATING}::INT AS score
 FROM answers WHERE score IS NOT NULL
 """
+
+SKIPPED_ANSWERS = f"""
+WITH {ANSWER_CTES}
+SELECT pulse_window_id, {person("participant_id")} AS participant_id, a.question_id
+FROM answers WHERE {flag("a.skipped")} AND {_RATING} IS NULL
+"""

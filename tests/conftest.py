@@ -35,7 +35,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": " ".join(java_options),
-            "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving time exposes any result that depends on the zone.

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import shutil
+import tempfile
 from datetime import date
 from types import SimpleNamespace
 
@@ -95,12 +96,36 @@ def test_an_export_never_overwrites(spark, tmp_path):
         export(spark.range(1), str(tmp_path))
 
 
-def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
-    assert scratch_folder(spark, "step").startswith(spark.conf.get("spark.checkpoint.dir"))
+class FakeContext:
+    """Just enough of a Spark context to stand in for a deployment."""
+
+    applicationId = "app"
+
+    def __init__(self, master):
+        self.master, self.folder = master, None
+
+    def getCheckpointDir(self):
+        return self.folder
+
+    def setCheckpointDir(self, folder):
+        self.folder = folder
+
+
+def deployment(master, conf):
+    return SimpleNamespace(sparkContext=FakeContext(master), conf=conf)
+
+
+def test_scratch_space_lies_in_the_shared_checkpoint_folder():
+    cluster = deployment("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert scratch_folder(cluster, "step").startswith("hdfs:///shared/surveymart/app/step-")
+
+
+def test_a_local_session_without_a_shared_folder_gets_one(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    assert scratch_folder(deployment("local[2]", {}), "step").startswith(str(tmp_path))
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
-    context = SimpleNamespace(master=master, applicationId="app", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "step")
+        scratch_folder(deployment(master, {}), "step")
