@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from surveymart.functions.parsing import flag, is_true
 from surveymart.functions.text import is_digits
 from surveymart.operators.joins import skew_safe_join
-from surveymart.operators.sizing import shuffle_partitions
 from surveymart.operators.tasks import send_with_tasks
 from surveymart.plans.submissions import answer_list, latest_answers, participant
+from surveymart.sizing import shuffle_partitions
 from surveymart.storage.scratch import materialize, materialize_and_measure
 
 send_with_tasks(__name__)

@@ -15,7 +15,6 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from surveymart.operators.sizing import reads_little, spread_over_cores
 from surveymart.plans import staging, star
 from surveymart.plans.submissions import latest_submissions
 from surveymart.schemas import (
@@ -31,6 +30,7 @@ from surveymart.schemas import (
 )
 from surveymart.session import side_by_side
 from surveymart.settings import LoadSettings
+from surveymart.sizing import reads_little, spread_over_cores
 from surveymart.sources.pages import FeedRequest
 from surveymart.storage.warehouse import Part, Warehouse
 

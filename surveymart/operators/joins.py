@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveymart.functions.text import ColumnOrName, as_column
-from surveymart.operators.sizing import fits_broadcast, reads_little, shuffle_partitions
+from surveymart.sizing import fits_broadcast, reads_little, shuffle_partitions
 from surveymart.storage.scratch import materialize
 
 # A column of the lookup -> the expression over the rows that it has to equal.

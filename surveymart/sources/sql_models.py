@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from pathlib import Path
+from importlib.resources import files
+from importlib.resources.abc import Traversable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from surveymart.schemas import ALL_TABLES, Table
 from surveymart.storage.warehouse import Warehouse
 
-BUNDLED_MODELS = Path(__file__).with_name("models")
+BUNDLED_MODELS = files("surveymart.sources") / "models"
 
 _SCHOOL_YEAR_FUNCTION = """
 CREATE TEMPORARY FUNCTION school_year(moment TIMESTAMP_NTZ, start_month INT DEFAULT 7) RETURNS INT
@@ -19,8 +20,8 @@ RETURN year(moment) + CAST(month(moment) >= start_month AS INT)
 """
 
 
-def evaluate_model(warehouse: Warehouse, model: str | Path, parameters: Mapping[str, Any] | None = None) -> DataFrame:
-    """The result of the query in a SQL file.
+def evaluate_model(warehouse: Warehouse, model: Traversable, parameters: Mapping[str, Any] | None = None) -> DataFrame:
+    """The result of the query in a SQL file, given as a ``Path`` or a package resource.
 
     The query sees the warehouse's tables under their names, ``parameters`` as ``:name``, and the function
     ``school_year(moment, start_month)``. It runs in a session of its own, so the caller's views are not touched.
@@ -30,11 +31,11 @@ def evaluate_model(warehouse: Warehouse, model: str | Path, parameters: Mapping[
     for table in ALL_TABLES:
         tables.read(table).createTempView(table.name)
     session.sql(_SCHOOL_YEAR_FUNCTION)
-    return session.sql(Path(model).read_text(encoding="utf-8"), args=dict(parameters or {}))
+    return session.sql(model.read_text(encoding="utf-8"), args=dict(parameters or {}))
 
 
 def append_model(
-    warehouse: Warehouse, model: str | Path, table_name: str, parameters: Mapping[str, Any] | None = None
+    warehouse: Warehouse, model: Traversable, table_name: str, parameters: Mapping[str, Any] | None = None
 ) -> DataFrame:
     """Append a model's result to a table, unless it is empty, and return the rows that were appended.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from surveymart.operators.sizing import reads_little, spread_over_cores
+from surveymart.sizing import reads_little, spread_over_cores
 
 
 def balance_for_write(rows: DataFrame, divided_by: str | None) -> DataFrame:

@@ -32,7 +32,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "surveymart-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": " ".join(java_options),
             "spark.log.level": "ERROR",

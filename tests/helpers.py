@@ -10,6 +10,7 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import hypothesis
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,9 @@ from surveymart.schemas import ALL_TABLES, Table
 
 Rows = Iterable[Mapping[str, Any]]
 
+# Every example is a Spark job.
+few_examples = hypothesis.settings(max_examples=8, deadline=None, derandomize=True, database=None)
+
 
 def arrow_table(table: Table, rows: Rows) -> pa.Table:
     """Rows of a table; whatever a row leaves out is null."""

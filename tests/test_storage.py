@@ -6,6 +6,7 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -38,6 +39,16 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     assert stored(warehouse) == [0, 1, 2]
 
 
+def test_tasks_that_die_midway_and_are_retried_write_and_count_each_row_once(spark, warehouse):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    part = warehouse.append(NUMBERS, spark.range(0, 50_000, numPartitions=2).mapInArrow(die_once, NUMBERS.schema))
+    assert part.rows == 50_000 and stored(warehouse) == list(range(50_000))
+
+
 def test_appending_nothing_commits_nothing(spark, warehouse):
     assert warehouse.append(NUMBERS, spark.range(3).where("id < 0")).rows == 0
     assert Warehouse(spark, warehouse.root).version == 0
