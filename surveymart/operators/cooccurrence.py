@@ -19,8 +19,8 @@ from surveymart.operators.tasks import send_with_tasks
 
 send_with_tasks(__name__)
 
-# The most cells that any one matrix in a task may have.
-_MAX_CELLS = 1 << 22
+# A batch whose matrix would have more cells is halved, which also keeps the work on many rare items small.
+_MAX_CELLS = 1 << 18
 
 # The name of a sum -> the powers to which the values of a pair's first and second item are raised in it.
 Powers = Mapping[str, tuple[int, int]]

@@ -75,9 +75,14 @@ def with_question_key(keyed: DataFrame, questions: DataFrame, how: str = "inner"
 
 
 def with_respondent_key(keyed: DataFrame, respondents: DataFrame) -> DataFrame:
-    """Add ``respondent_key``, as stored, once for every respondent row of the row's participant and survey."""
-    lookup = respondents.select("respondent_key", "survey_key", person_key("respondent_key").alias("person"))
-    return skew_safe_join(keyed, lookup, {"survey_key": "survey_key", "person": person_key("participant_id")})
+    """Add ``respondent_key``, as stored, once for every respondent row of the row's participant and survey.
+
+    Repeated respondents go through the join as a count, so that they can neither skew it nor swell a broadcast.
+    """
+    lookup = respondents.groupBy("survey_key", "respondent_key").agg(F.count("*").cast("int").alias("copies"))
+    keys = {"survey_key": "survey_key", "person": person_key("participant_id")}
+    matched = skew_safe_join(keyed, lookup.withColumn("person", person_key("respondent_key")), keys)
+    return matched.withColumn("respondent_key", F.explode(F.array_repeat("respondent_key", "copies"))).drop("copies")
 
 
 def without_loaded_survey(staged: DataFrame, surveys: DataFrame, settings: LoadSettings) -> DataFrame:
