@@ -84,6 +84,10 @@ class _Commands:
         database = Database(self.spark, self.options.jdbc_url, login)
         return _load_report(publish.run_database_load(database, *job, full_reload=self.options.full_reload))
 
+    def load_staging(self) -> Report:
+        """Append the staging table, as it stands, to the star schema."""
+        return _load_report(load.load_staging(self.warehouse, self.settings))
+
     def load_arrivals(self) -> Report:
         """Load the archived submissions that have arrived since this command last ran."""
         arrivals = read_arrivals(self.spark, SUBMISSIONS, self.options.archive)
@@ -215,6 +219,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--full-reload", action="store_true", help="extract everything instead of from the cursor")
     options.add_argument("--jdbc-url", help="load this database, using the warehouse folder as a new work area")
 
+    command(_Commands.load_staging)
     command(_Commands.load_arrivals, archive)
     command(_Commands.resume)
     command(_Commands.retract)

@@ -128,7 +128,7 @@ def write_batch(warehouse: Warehouse, submissions: DataFrame) -> tuple[Part, Par
 
 def replace_staging(warehouse: Warehouse, submissions: DataFrame) -> Part:
     """Make the submissions' valid rows the staging table without loading them. With none, staging stays."""
-    _require_no_open_load(warehouse)
+    require_no_open_load(warehouse)
     batch, invalid = write_batch(warehouse, submissions)
     warehouse.commit(add=[batch, invalid], remove=warehouse.parts(STAGING) if batch.rows else [])
     return batch
@@ -146,7 +146,7 @@ def load_submissions(
 
     ``notes`` are committed when the load takes charge of the batch, so that a caller can record its own progress.
     """
-    _require_no_open_load(warehouse)
+    require_no_open_load(warehouse)
     batch, invalid = write_batch(warehouse, submissions)
     log.info("staged %d rows and quarantined %d", batch.rows, invalid.rows)
     load = Load(settings, batch, request, invalid.rows)
@@ -163,7 +163,7 @@ def load_staging(warehouse: Warehouse, settings: LoadSettings, *, stop_after: Ta
     ``stop_after`` ends the run with ``LoadStopped`` once that table is appended, for instance to give new answer
     options their response type before the questions are loaded. ``resume_load`` carries on from there.
     """
-    _require_no_open_load(warehouse)
+    require_no_open_load(warehouse)
     staged, parts = warehouse.read(STAGING), warehouse.parts(STAGING)
     batch = replace(parts[0], rows=staged.count()) if len(parts) == 1 else warehouse.write(STAGING, staged)
     load = Load(settings, batch)
@@ -187,10 +187,11 @@ def backfill(warehouse: Warehouse, archive: DataFrame, settings: LoadSettings) -
     return load_submissions(warehouse, latest_submissions(archive), replace(settings, look_back_weeks=None))
 
 
-def _require_no_open_load(warehouse: Warehouse) -> None:
+def require_no_open_load(warehouse: Warehouse) -> None:
+    """Refuse to go on while a stopped load is waiting, since finishing it later would repeat or undo the change."""
     load = last_load(warehouse)
     if load and not load.complete:
-        raise RuntimeError(f"the load of {load.settings.as_of} has to be resumed before another can start")
+        raise RuntimeError(f"the load of {load.settings.as_of} has to be resumed first")
 
 
 def _finish(warehouse: Warehouse, load: Load, stop_after: Table | None = None) -> Load:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from surveymart.functions.dates import timestamp_literal
 from surveymart.functions.text import person_key
-from surveymart.jobs.load import write_batch
+from surveymart.jobs.load import require_no_open_load, write_batch
 from surveymart.operators.distinct import distinct_spellings, one_per_key
-from surveymart.operators.joins import lookup_join, skew_safe_join
+from surveymart.operators.joins import skew_safe_join
 from surveymart.plans import lookups, star
 from surveymart.plans.lookups import WINDOW_COLUMNS
 from surveymart.plans.scoring import person
@@ -28,6 +28,7 @@ from surveymart.schemas import (
     LONG,
     RAW_SUBMISSION_FIELDS,
     STAGING,
+    TEXT,
     TIMESTAMP,
     Table,
     struct,
@@ -47,6 +48,7 @@ def merge_facts(warehouse: Warehouse, staged: DataFrame, settings: LoadSettings)
 
     Returns the merged fact table with a ``merge_action`` of ``inserted``, ``replaced`` or ``kept`` on each row.
     """
+    require_no_open_load(warehouse)
     before = warehouse.read(FACT_RESPONSE)
     added = warehouse.write(FACT_RESPONSE, _distinct_answers(warehouse, staged, settings))
     fresh = warehouse.read(FACT_RESPONSE, [added])
@@ -70,32 +72,13 @@ def merge_facts(warehouse: Warehouse, staged: DataFrame, settings: LoadSettings)
     return merged.unionByName(_kept_rows(warehouse, FACT_RESPONSE, added))
 
 
-def _distinct_answers(warehouse: Warehouse, staged: DataFrame, settings: LoadSettings) -> DataFrame:
-    respondents = warehouse.read(DIM_RESPONDENT).withColumn("respondent_key", person_key("respondent_key"))
-    answers = star.new_facts(
-        staged,
-        lookups.staged_surveys(warehouse.read(DIM_SURVEY), staged),
-        warehouse.read(DIM_QUESTION),
-        respondents.select("survey_key", "respondent_key").distinct(),
-        replace(settings, look_back_weeks=None),
-    )
-    return distinct_spellings(answers, case_sensitive=["respondent_key"])
-
-
-def _pairs(facts: DataFrame) -> DataFrame:
-    return facts.select("question_key", person()).distinct()
-
-
-def _match_pairs(facts: DataFrame, pairs: DataFrame, how: str) -> DataFrame:
-    return skew_safe_join(facts, pairs, {"question_key": "question_key", "person": person_key("respondent_key")}, how)
-
-
 def merge_arrivals(warehouse: Warehouse, archive: DataFrame, settings: LoadSettings, since: datetime) -> DataFrame:
     """Upsert whatever reached the archive from ``since`` on, which catches what the weekly load's cursor passed over.
 
     That includes late and edited submissions, answers to surveys beyond the look-back, and pulses that end together
     with a loaded survey. Staging and its cursor are left alone. Returns the fact table as ``merge_facts`` does.
     """
+    require_no_open_load(warehouse)
     arrived = archive.where(F.col("received_at") >= timestamp_literal(since))
     batch, invalid = write_batch(warehouse, latest_submissions(arrived))
     warehouse.commit(add=[invalid])
@@ -125,25 +108,43 @@ def merge_submissions(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     by_id = F.concat(F.lit("id "), "id")
     fetched = extract_pages(warehouse, pages).withColumn("key", F.coalesce(by_id, F.concat_ws(" ", *place)))
     stored = warehouse.read(CURRENT_SUBMISSIONS).select(by_id.alias("key"), F.col("version_at").alias("stored_at"))
+    action = F.when(F.isnull("stored_at"), "inserted").otherwise("updated")
     changes = (
         one_per_key(fetched, ["key"], ["fetched_at", *place], last=True)
         .join(stored, "key", "left")
         .where(F.isnull("stored_at") | (F.col("fetched_at") > F.col("stored_at")))
         .join(warehouse.read(QUARANTINED_SUBMISSIONS).select(*place), place, "left_anti")
-        .select(*place, *RAW_SUBMISSION_FIELDS, F.col("fetched_at").alias("version_at"))
+        .select(*place, *RAW_SUBMISSION_FIELDS, F.col("fetched_at").alias("version_at"), action.alias("merge_action"))
         .withColumn("valid", F.isnotnull("id"))
     )
     added, rejected = warehouse.write_split(changes, "valid", CURRENT_SUBMISSIONS, QUARANTINED_SUBMISSIONS)
-    fresh = warehouse.read(CURRENT_SUBMISSIONS, [added])
+    fresh = warehouse.read(CURRENT_SUBMISSIONS.with_columns(merge_action=TEXT), [added])
     if added.rows:
         affected, survivors = warehouse.write_without(CURRENT_SUBMISSIONS, fresh.select("id"))
         warehouse.commit(add=[survivors, added, rejected], remove=affected)
     else:
         warehouse.commit(add=[rejected])
+    return fresh.unionByName(_kept_rows(warehouse, CURRENT_SUBMISSIONS, added))
 
-    action = F.when(F.isnull("stored_at"), "inserted").otherwise("updated")
-    merged = lookup_join(fresh, stored, {"key": by_id}, "left").withColumn("merge_action", action).drop("stored_at")
-    return merged.unionByName(_kept_rows(warehouse, CURRENT_SUBMISSIONS, added))
+
+def _distinct_answers(warehouse: Warehouse, staged: DataFrame, settings: LoadSettings) -> DataFrame:
+    respondents = warehouse.read(DIM_RESPONDENT).withColumn("respondent_key", person_key("respondent_key"))
+    answers = star.new_facts(
+        staged,
+        lookups.staged_surveys(warehouse.read(DIM_SURVEY), staged),
+        warehouse.read(DIM_QUESTION),
+        respondents.select("survey_key", "respondent_key").distinct(),
+        replace(settings, look_back_weeks=None),
+    )
+    return distinct_spellings(answers, case_sensitive=["respondent_key"])
+
+
+def _pairs(facts: DataFrame) -> DataFrame:
+    return facts.select("question_key", person()).distinct()
+
+
+def _match_pairs(facts: DataFrame, pairs: DataFrame, how: str) -> DataFrame:
+    return skew_safe_join(facts, pairs, {"question_key": "question_key", "person": person_key("respondent_key")}, how)
 
 
 def _kept_rows(warehouse: Warehouse, table: Table, added: Part) -> DataFrame:

@@ -32,8 +32,11 @@ def with_place_in_group(rows: DataFrame, name: str, group: Sequence[str], order:
     # Slice bounds come from a sample, so they are stored once rather than drawn again for each use.
     sliced = materialize(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()), "slices")
     earlier_slices = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    # Only the group that a slice ends with can go on in the next one.
+    last_groups = sliced.groupBy("_slice").agg(F.max(F.struct(*group)).alias("group")).select("group")
     carried = (
-        sliced.groupBy(*group, "_slice")
+        skew_safe_join(sliced, last_groups, {"group": F.struct(*group)}, "left_semi")
+        .groupBy(*group, "_slice")
         .count()
         .select(F.struct(*group).alias("group"), "_slice", F.sum("count").over(earlier_slices).alias("_carried"))
         .where(F.isnotnull("_carried"))
