@@ -85,7 +85,7 @@ class _Commands:
         return _load_report(publish.run_database_load(database, *job, full_reload=self.options.full_reload))
 
     def load_staging(self) -> Report:
-        """Append the staging table, as it stands, to the star schema."""
+        """Append the staged batch to the star schema, unless it has been loaded already."""
         return _load_report(load.load_staging(self.warehouse, self.settings))
 
     def load_arrivals(self) -> Report:

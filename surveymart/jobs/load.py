@@ -43,7 +43,7 @@ Extractor = Callable[[FeedRequest], DataFrame]
 # options, because those have no response type yet and so cannot type a question.
 _STEPS = ((DIM_SURVEY,), (DIM_RESPONDENT, DIM_RESPONSE_ITEM, DIM_QUESTION), (FACT_RESPONSE,))
 
-_LOAD_NOTE = "load"
+LOAD_NOTE = "load"
 
 
 class LoadStopped(RuntimeError):
@@ -88,12 +88,12 @@ class Load:
 
     def as_note(self) -> dict[str, Any]:
         """The load as a warehouse note."""
-        return {_LOAD_NOTE: {**asdict(self), "settings": self.settings.to_json()}}
+        return {LOAD_NOTE: {**asdict(self), "settings": self.settings.to_json()}}
 
 
 def last_load(warehouse: Warehouse) -> Load | None:
     """The most recent load that staged anything, complete or not."""
-    note = warehouse.note(_LOAD_NOTE)
+    note = warehouse.note(LOAD_NOTE)
     if note is None:
         return None
     nested = {
@@ -160,14 +160,20 @@ def load_submissions(
 def load_staging(warehouse: Warehouse, settings: LoadSettings, *, stop_after: Table | None = None) -> Load:
     """Load the star schema from the staging table as it stands.
 
+    Started again on the same batch, it carries on where it stopped, or changes nothing if it was complete.
     ``stop_after`` ends the run with ``LoadStopped`` once that table is appended, for instance to give new answer
-    options their response type before the questions are loaded. ``resume_load`` carries on from there.
+    options their response type before the questions are loaded.
     """
+    parts, earlier = warehouse.parts(STAGING), last_load(warehouse)
+    if earlier and parts == [earlier.batch]:
+        return resume_load(warehouse, stop_after=stop_after) or earlier
     require_no_open_load(warehouse)
-    staged, parts = warehouse.read(STAGING), warehouse.parts(STAGING)
+    staged = warehouse.read(STAGING)
     batch = replace(parts[0], rows=staged.count()) if len(parts) == 1 else warehouse.write(STAGING, staged)
+    if not batch.rows:
+        return Load.of_nothing(settings)
     load = Load(settings, batch)
-    warehouse.commit(notes=load.as_note())
+    warehouse.commit(add=[batch], remove=parts, notes=load.as_note())
     return _finish(warehouse, load, stop_after)
 
 

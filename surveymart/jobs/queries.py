@@ -134,12 +134,11 @@ def resume_stopped_load(spark: SparkSession, location: str, settings: LoadSettin
     """A recovery drill: stop a star load twice, restart it from stored state, and compare the tables' sizes."""
     warehouse = trial_warehouse(spark, location, [STAGING, *_LOAD_TABLES])
     before = {table: warehouse.read(table) for table in STAR_TABLES}
-    with suppress(LoadStopped):
-        load.load_staging(warehouse, settings, stop_after=DIM_RESPONDENT)
-    with suppress(LoadStopped):
-        load.resume_load(Warehouse(spark, warehouse.root), stop_after=FACT_RESPONSE)
+    for stop_after in (DIM_RESPONDENT, FACT_RESPONSE):
+        with suppress(LoadStopped):
+            load.load_staging(Warehouse(spark, warehouse.root), settings, stop_after=stop_after)
     restarted = Warehouse(spark, warehouse.root)
-    load.resume_load(restarted)
+    load.load_staging(restarted, settings)
 
     def sizes(table: Table) -> DataFrame:
         rows = _before_and_after(before[table].select(), restarted.read(table).select())

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from surveymart.jobs.load import Extractor, Load, load_submissions, resume_load
+from surveymart.jobs.load import LOAD_NOTE, Extractor, Load, load_submissions, resume_load
 from surveymart.plans import lookups
 from surveymart.schemas import DIM_QUESTION, DIM_RESPONDENT, DIM_SURVEY, FACT_RESPONSE, Table
 from surveymart.session import side_by_side
@@ -44,6 +44,8 @@ def retract_recent(warehouse: Warehouse, settings: LoadSettings) -> dict[str, in
     warehouse.commit(
         add=[survivors for _, survivors, _ in rewrites],
         remove=[part for affected, _, _ in rewrites for part in affected],
+        # The staged batch no longer counts as loaded.
+        notes={LOAD_NOTE: None},
     )
     removed = {survivors.table: count for _, survivors, count in rewrites}
     log.info("rows removed: %s", removed)
