@@ -23,6 +23,7 @@ from surveymart.schemas import (
     DIM_RESPONSE_ITEM,
     DIM_SURVEY,
     FACT_RESPONSE,
+    LOOKUP_TABLES,
     QUARANTINED_ROWS,
     STAGING,
     STAR_TABLES,
@@ -147,6 +148,7 @@ def load_submissions(
     ``notes`` are committed when the load takes charge of the batch, so that a caller can record its own progress.
     """
     require_no_open_load(warehouse)
+    _require_lookups(warehouse)
     batch, invalid = write_batch(warehouse, submissions)
     log.info("staged %d rows and quarantined %d", batch.rows, invalid.rows)
     load = Load(settings, batch, request, invalid.rows)
@@ -172,6 +174,7 @@ def load_staging(warehouse: Warehouse, settings: LoadSettings, *, stop_after: Ta
     batch = replace(parts[0], rows=staged.count()) if len(parts) == 1 else warehouse.write(STAGING, staged)
     if not batch.rows:
         return Load.of_nothing(settings)
+    _require_lookups(warehouse)
     load = Load(settings, batch)
     warehouse.commit(add=[batch], remove=parts, notes=load.as_note())
     return _finish(warehouse, load, stop_after)
@@ -200,6 +203,12 @@ def require_no_open_load(warehouse: Warehouse) -> None:
         raise RuntimeError(f"the load of {load.settings.as_of} has to be resumed first")
 
 
+def _require_lookups(warehouse: Warehouse) -> None:
+    """Without them a load would drop every answer, and still move the cursor past the batch."""
+    if missing := [table.name for table in LOOKUP_TABLES if not warehouse.parts(table)]:
+        raise ValueError(f"{warehouse.root} lacks the lookups {missing}")
+
+
 def _finish(warehouse: Warehouse, load: Load, stop_after: Table | None = None) -> Load:
     try:
         load = _append_star_tables(warehouse, load, stop_after)

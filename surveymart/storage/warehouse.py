@@ -48,6 +48,11 @@ class Part:
     rows: int | None = None
     divided: bool = False
 
+    @property
+    def is_attached(self) -> bool:
+        """Whether the files lie outside the warehouse."""
+        return bool(urlparse(self.folder).scheme)
+
 
 class Warehouse:
     """The tables under one root folder, as they stood when it was opened plus what was committed through it."""
@@ -67,7 +72,7 @@ class Warehouse:
 
     def paths(self, table: Table) -> list[str]:
         """Where the table's files lie."""
-        return [self._path(part.folder) for part in self.parts(table)]
+        return [self._path(part) for part in self.parts(table)]
 
     def note(self, key: str) -> Any:
         """The JSON value that was last committed under ``key``, or ``None``."""
@@ -78,13 +83,18 @@ class Warehouse:
         chosen = [part for part in (self.parts(table) if parts is None else parts) if part.rows != 0]
         if not chosen:
             return self.spark.range(1).select(F.lit(None).cast(table.schema).alias("row")).select("row.*").limit(0)
-        scans = []
-        if plain := [self._path(part.folder) for part in chosen if not part.divided]:
-            scans.append(self.spark.read.schema(table.schema).parquet(*plain))
-        if divided := [self._path(part.folder) for part in chosen if part.divided]:
-            reader = self.spark.read.schema(table.schema).option("basePath", self._path(table.name))
-            scans.append(reader.parquet(*divided).select(*table.schema.names))
-        return reduce(DataFrame.unionByName, scans)
+
+        def scan(group: list[Part], **options: str) -> DataFrame:
+            reader = self.spark.read.schema(table.schema).options(**options)
+            return reader.parquet(*[self._path(part) for part in group])
+
+        # Attached folders may be laid out in any way, and one scan cannot mix layouts.
+        scans = [scan([part]) for part in chosen if part.is_attached]
+        if plain := [part for part in chosen if not part.is_attached and not part.divided]:
+            scans.append(scan(plain))
+        if divided := [part for part in chosen if part.divided]:
+            scans.append(scan(divided, basePath=f"{self.root}/{table.name}"))
+        return reduce(DataFrame.unionByName, scans).select(*table.schema.names)
 
     def parts_holding(self, table: Table, select: Callable[[DataFrame], DataFrame]) -> list[Part]:
         """The parts that a change to the selected rows has to rewrite; all others can stay as they are."""
@@ -101,7 +111,7 @@ class Warehouse:
         counted = Observation()
         rows = balance_for_write(rows.select(*table.schema.names), table.divided_by)
         rows = rows.observe(counted, F.count("*").alias("rows"))
-        rows.write.parquet(self._path(folder), partitionBy=table.divided_by)
+        rows.write.parquet(f"{self.root}/{folder}", partitionBy=table.divided_by)
         return Part(table.name, folder, counted.get["rows"], divided=bool(table.divided_by))
 
     def write_split(self, rows: DataFrame, flag: str, if_true: Table, if_false: Table) -> tuple[Part, Part]:
@@ -109,7 +119,7 @@ class Warehouse:
         folder = self._new_folder(if_true)
         counted = Observation()
         counts = F.count_if(flag).alias("true"), F.count_if(~F.col(flag)).alias("false")
-        rows.observe(counted, *counts).write.parquet(self._path(folder), partitionBy=flag)
+        rows.observe(counted, *counts).write.parquet(f"{self.root}/{folder}", partitionBy=flag)
         return (
             Part(if_true.name, f"{folder}/{flag}=true", counted.get["true"]),
             Part(if_false.name, f"{folder}/{flag}=false", counted.get["false"]),
@@ -170,6 +180,8 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """Folders that no table or note refers to. They can be expired once no running job reads or writes them."""
+        if not self.version:
+            raise FileNotFoundError(f"{self.root} has no manifest to tell used folders from unused ones")
         in_use = json.dumps([[part.folder for part in self._parts], self._notes])
         halves = files.matches(self.spark, f"{self.root}/*/write=*/*={{true,false}}")
         split = {half.rpartition("/")[0] for half in halves}
@@ -179,5 +191,5 @@ class Warehouse:
     def _new_folder(self, table: Table) -> str:
         return f"{table.name}/write={uuid4().hex}"
 
-    def _path(self, folder: str) -> str:
-        return folder if urlparse(folder).scheme else f"{self.root}/{folder}"
+    def _path(self, part: Part) -> str:
+        return part.folder if part.is_attached else f"{self.root}/{part.folder}"

@@ -94,6 +94,15 @@ def test_a_divided_table_reads_back_across_appends(spark, warehouse):
     assert bag(warehouse.read(days)) == bag(rows) + bag(rows)
 
 
+def test_an_attached_folder_may_be_divided_by_any_column(spark, warehouse, tmp_path):
+    pairs = Table("pairs", struct(key=LONG, id=LONG))
+    rows = columns(spark, key=[7, None], id=[1, 2])
+    export(rows, str(tmp_path / "existing"), divided_by="key")
+    warehouse.attach({pairs: [str(tmp_path / "existing")]})
+    warehouse.append(pairs, rows)
+    assert bag(warehouse.read(pairs)) == bag(rows) + bag(rows)
+
+
 def test_a_warehouse_can_be_copied_elsewhere(spark, warehouse, tmp_path):
     warehouse.append(NUMBERS, spark.range(2))
     copy = Warehouse(spark, str(shutil.copytree(tmp_path / "warehouse", tmp_path / "a copy")))
