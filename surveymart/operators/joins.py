@@ -7,11 +7,13 @@ No join in this library carries a broadcast hint. Spark broadcasts a side only w
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from surveymart.functions.names import quoted, spare_name
 from surveymart.functions.text import ColumnOrName, as_column
 from surveymart.sizing import fits_broadcast, reads_little, shuffle_partitions
 from surveymart.storage.scratch import materialize
@@ -19,10 +21,8 @@ from surveymart.storage.scratch import materialize
 # A column of the lookup -> the expression over the rows that it has to equal.
 JoinKeys = Mapping[str, ColumnOrName]
 
-# Hot keys are looked for in a sample, and at most this many are salted; adaptive execution splits what skew is left.
-# Both figures affect only how evenly a join is spread. Every row is joined.
+# Hot keys are looked for in a sample. That affects only how evenly a join is spread; every row is joined.
 _HOT_KEY_SAMPLE = 0.01
-_MAX_HOT_KEYS = 200
 
 # In these joins, copies of an unmatched lookup row do not reach the result.
 _SALTABLE = ("inner", "left", "left_semi", "left_anti")
@@ -30,7 +30,7 @@ _SALTABLE = ("inner", "left", "left_semi", "left_anti")
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: JoinKeys, how: str = "inner") -> DataFrame:
     """Join on equal keys and drop the lookup's key columns. Null never matches, and every match counts."""
-    aliases = {name: f"_key_{name}" for name in keys}
+    aliases = {name: spare_name(rows, f"_key_{name}") for name in keys}
     condition = [as_column(value) == F.col(aliases[name]) for name, value in keys.items()]
     return rows.join(lookup.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
@@ -69,17 +69,24 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: JoinKeys, how: str, k
     def salt_count(key_hash: Column) -> Column:
         return F.when(key_hash.isin(list(salts)), salts_by_hash[key_hash]).otherwise(1)
 
-    # The input partition is a salt that separates even identical rows, and that a retried task reproduces.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salt_count(row_hash))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count(F.xxhash64(*keys)) - 1)))
-    return lookup_join(salted, copies, {**keys, "_salt": "_salt"}, how).drop("_salt")
+    # The input partition separates identical rows, and the content separates rows that already lie together. A retried
+    # task reproduces both.
+    content = [quoted(name) for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+    salt = spare_name(rows, "_salt")
+    salted = rows.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *content), salt_count(row_hash)))
+    copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salt_count(F.xxhash64(*keys)) - 1)))
+    return lookup_join(salted, copies, {**keys, salt: salt}, how).drop(salt)
 
 
 def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
-    """For each key with more rows than an average task gets, into how many pieces of a quarter that size to cut it."""
+    """For each key with more rows than an average task gets, into how many pieces of a quarter that size to cut it.
+
+    There are fewer such keys than tasks, which bounds what reaches the driver.
+    """
+    tasks = shuffle_partitions(rows)
     counts = rows.sample(_HOT_KEY_SAMPLE, seed=0).select(key_hash.alias("key")).rollup("key").count()
-    largest = dict(counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
-    per_task = largest.pop(None, 0) / shuffle_partitions(rows)
+    largest = dict(counts.orderBy(F.desc("count")).take(tasks + 1))
+    per_task = max(largest.pop(None, 0) / tasks, 1)
     return {key: math.ceil(4 * count / per_task) for key, count in largest.items() if count > per_task}
 
 
