@@ -52,10 +52,10 @@ def scan_secrets(documents: DataFrame, *, text: str = "text", wrappings: int = 2
     """
 
     def scan(texts: pa.Array) -> list[list[Span]]:
-        suspect = pc.match_substring_regex(texts, _ANY_CANDIDATE)
+        suspects = pc.match_substring_regex(texts, _ANY_CANDIDATE).to_pylist()
         return [
-            find_secrets(raw.decode(errors="replace"), wrappings) if raw else []
-            for raw in pc.if_else(suspect, texts, None).to_pylist()
+            find_secrets(raw.as_py().decode(errors="replace"), wrappings) if suspect else []
+            for raw, suspect in zip(texts, suspects)
         ]
 
     return documents.withColumn("secrets", map_texts(text, scan, "array<struct<kind:string,start:bigint,end:bigint>>"))
