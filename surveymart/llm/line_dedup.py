@@ -30,8 +30,9 @@ def remove_repeated_blocks(
     Args:
         min_chars: The least size of a block. A line of this size is removed wherever an earlier document has it,
             however frequent it is.
-        rare_count: A line is rare if it occurs at most this often. Lines that are short and not rare, such as a
-            closing brace, pair two documents only where no rarer line lies in the same stretch of repeated lines.
+        rare_count: A line is rare if it occurs at most this often. A more frequent one, such as a closing brace, pairs
+            two documents only if it is the rarest within ``min_chars`` to one side. So even a passage of nothing but
+            frequent lines has one that does.
         section_lines: Longer documents are aligned in sections of this many lines, which bounds the cost of a pair.
             The end of a section also ends a block.
     """
@@ -77,14 +78,17 @@ def _overlapping_pairs(sections: DataFrame, min_chars: int, rare_count: int) ->
         .agg(F.count("*").alias("frequency"), F.min("section").alias("earlier"))
         .where(F.col("frequency") > 1)
     )
+    # A stretch is a run of lines that earlier documents have. Only there can a block be.
     stretch = Window.partitionBy("section", "stretch")
-    rare = F.col("frequency") <= F.greatest(F.lit(rare_count), F.min("frequency").over(stretch))
-    telling = (F.col("chars") >= min_chars) | (rare & (F.sum("chars").over(stretch) >= min_chars))
+    ahead = F.min("frequency").over(stretch.orderBy(F.col("end") - F.col("chars")).rangeBetween(0, min_chars - 1))
+    behind = F.min("frequency").over(stretch.orderBy("end").rangeBetween(1 - min_chars, 0))
+    rare = F.col("frequency") <= F.greatest(F.lit(rare_count), ahead, behind)
     return (
         skew_safe_join(lines, shared, {"hash": "hash", "chars": "chars"})
         .where(F.col("earlier.document.id") < F.col("section.document.id"))
         .withColumn("stretch", F.col("place") - F.row_number().over(Window.partitionBy("section").orderBy("place")))
-        .withColumn("telling", telling)
+        .withColumn("end", F.sum("chars").over(stretch.orderBy("place")))
+        .withColumn("telling", rare & (F.max("end").over(stretch) >= min_chars))
         .where("telling")
         .select("section", "earlier")
         .distinct()
