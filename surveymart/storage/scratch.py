@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import re
 import tempfile
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -38,7 +40,8 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
 
 
 def materialize_and_measure(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``materialize``, and also evaluate aggregates over the rows in the same pass."""
+    """Like ``materialize``, and also evaluate aggregates over the rows in the same pass, as plain JSON values."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in measures.items()]), label)
-    return stored, observation.get
+    values = F.struct(*[value.alias(name) for name, value in measures.items()])
+    stored = materialize(rows.observe(observation, F.to_json(values).alias("values")), label)
+    return stored, dict.fromkeys(measures) | json.loads(observation.get["values"])
