@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveymart.functions.parsing import flag
@@ -16,8 +14,6 @@ from surveymart.storage.scratch import materialize
 
 STOP_WORD_LANGUAGES = ("english", "spanish")
 
-# Only words with this share of all word uses can be filler, so there are at most 2,000 of them.
-_MIN_FILLER_SHARE = 1 / 2000
 # A word is filler if it tells less than this share of what there is to tell about a comment's dimension.
 _MAX_FILLER_INFORMATION = 0.2
 
@@ -61,10 +57,7 @@ def tag_topics(submissions: DataFrame, min_comments: int = 3) -> DataFrame:
         strip_white_space("comment").alias("comment_text"),
     )
     comments = materialize(comments, "comments")
-    stop_words = [word for language in STOP_WORD_LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(language)]
-    phrases = _phrases("comment_text", [*stop_words, *filler_words(comments)])
-    mentions = comments.select("id", "answer_index", "dimension", F.explode(phrases).alias("topic"))
-    mentions = materialize(mentions, "mentions")
+    mentions = materialize(_phrases(comments, filler_words(comments)), "mentions")
 
     strongest = F.when(F.isnotnull("dimension"), F.struct("count", "dimension"))
     topics = (
@@ -84,8 +77,8 @@ def tag_topics(submissions: DataFrame, min_comments: int = 3) -> DataFrame:
     )
 
 
-def filler_words(comments: DataFrame) -> list[str]:
-    """The common words that say how someone feels or talks but not about what, in whatever language.
+def filler_words(comments: DataFrame) -> DataFrame:
+    """Every ``word`` that says how someone feels or talks but not about what, in whatever language.
 
     They are recognized by turning up alike under every dimension: the divergence between a word's spread over the
     dimensions and that of all words is small, once the part that chance explains is taken off.
@@ -103,19 +96,31 @@ def filler_words(comments: DataFrame) -> list[str]:
 
     divergence = F.sum(F.col("share") * F.log(F.col("share") / F.col("usual")))
     by_chance = (F.count("*") - 1) / (2 * F.sum("count"))
-    filler = (
+    return (
         uses.withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("word")))
         .join(usual, "dimension")
         .groupBy("word")
-        .agg(F.sum("count").alias("uses"), (divergence - by_chance).alias("divergence"))
-        .where(F.col("uses") >= _MIN_FILLER_SHARE * all_uses)
+        .agg((divergence - by_chance).alias("divergence"))
         .where(F.col("divergence") < _MAX_FILLER_INFORMATION * entropy)
+        .select("word")
     )
-    return [row["word"] for row in filler.select("word").collect()]
 
 
-def _phrases(text: str, separators: Sequence[str]) -> Column:
-    """The distinct longest runs of words in the text that no separator word or punctuation interrupts."""
-    tokens = F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+|[^\p{L} ]+"), 0)
-    marked = F.transform(tokens, lambda token: F.when(token.isin(list(separators)), "|").otherwise(token))
-    return F.array_distinct(F.regexp_extract_all(F.array_join(marked, " "), F.lit(r"\p{L}{2,}(?: \p{L}{2,})*+"), 0))
+def _phrases(comments: DataFrame, filler: DataFrame) -> DataFrame:
+    """As ``topic``, each comment's distinct longest runs of words without a stop word, filler or punctuation."""
+    comment = ["id", "answer_index", "dimension"]
+    stop_words = [word for language in STOP_WORD_LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(language)]
+    tokens = F.regexp_extract_all(F.lower("comment_text"), F.lit(r"\p{L}+|[^\p{L} ]+"), 0)
+    candidates = comments.select(*comment, F.posexplode(tokens).alias("place", "token")).where(
+        F.col("token").rlike(r"\p{L}{2}") & ~F.col("token").isin(stop_words)
+    )
+    # Words that follow each other directly are equally far ahead of their rank among the words that remain.
+    run = F.col("place") - F.row_number().over(Window.partitionBy(*comment).orderBy("place"))
+    return (
+        skew_safe_join(candidates, filler, {"word": "token"}, "left_anti")
+        .withColumn("run", run)
+        .groupBy(*comment, "run")
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", "token")))["token"], " ").alias("topic"))
+        .select(*comment, "topic")
+        .distinct()
+    )
