@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from surveymart.plans.staging import next_query_date
 from surveymart.plans.submissions import choice_count, length
 from surveymart.schemas import DIM_QUESTION, DIM_RESPONDENT, DIM_SURVEY, FACT_RESPONSE, FEED_PAGES, STAGING
 from surveymart.sources.pages import PAGE_KEY, FeedRequest, extract_pages, read_submissions
-from surveymart.sources.sql_models import BUNDLED_MODELS, append_model
+from surveymart.sources.sql_models import BUNDLED_MODELS, Model, append_model, known_tables, run_models
 from surveymart.sources.tables import read_table, read_tables, trial_warehouse
 
 EXAMPLE_REQUESTS: Mapping[str, FeedRequest] = {
@@ -20,6 +21,9 @@ EXAMPLE_REQUESTS: Mapping[str, FeedRequest] = {
     "pulse_after": FeedRequest(pulse_id="11", after="2024-01-29"),
 }
 
+# The end of each school year in turn. The last is given twice, to show that a repeated run adds nothing.
+EXAMPLE_CUTOFFS = (date(2023, 7, 1), date(2024, 7, 1), date(2024, 7, 1))
+
 _SUMMARY = (*PAGE_KEY, "record_index", "id", "pulse_id", "pulse_window_id", "participant_id", "responded_at")
 
 
@@ -66,3 +70,19 @@ def scan_sql_model(spark: SparkSession, location: str, start_month: int = 7) ->
     warehouse = trial_warehouse(spark, location, [DIM_SURVEY, DIM_RESPONDENT, DIM_QUESTION, FACT_RESPONSE])
     model = BUNDLED_MODELS / "warehouse_inventory.sql"
     return append_model(warehouse, model, "warehouse_inventory", {"start_month": start_month})
+
+
+def run_sql_models(spark: SparkSession, location: str, cutoffs: Sequence[date] = EXAMPLE_CUTOFFS) -> DataFrame:
+    """Build a small mart of students and domains from three bundled models, once per cutoff, and return its facts."""
+    warehouse = trial_warehouse(spark, location, [DIM_SURVEY, DIM_RESPONDENT, DIM_QUESTION, FACT_RESPONSE])
+    files = [BUNDLED_MODELS / f"{name}.sql" for name in ("dim_student", "dim_domain", "fact_student_domain")]
+    for until in cutoffs:
+        run_models(warehouse, files, {"until": until})
+    models = list(map(Model.read, files))
+    tables = known_tables(warehouse, models)
+    students, domains, facts = (warehouse.read(tables[model.table_name]) for model in models)
+    return (
+        facts.join(students, "student_key")
+        .join(domains, "domain_key")
+        .select("survey_key", "local_id", "question_domain", "student_key", "domain_key", "questions_answered")
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from surveymart.functions.sql import fold, leading_date, school_year
+from surveymart.functions.sql import fold, leading_date, person, school_year
 from surveymart.schemas import ANSWER_FIELDS, CHOICE_FIELDS, SUBMISSION_FIELDS
 
 _CHOICE = dict.fromkeys(CHOICE_FIELDS, "VARCHAR")
@@ -77,3 +77,15 @@ SELECT {school_year("window_end")} AS school_year, {fold("source_system")} AS so
 FROM dim_survey s
 GROUP BY 1, 2, 3
 """
+
+# What the bundled student and domain models load, without their generated keys.
+QUESTIONS_PER_STUDENT_AND_DOMAIN = f"""
+SELECT q.survey_key, local_id, {fold("question_domain")} AS question_domain,
+    count(DISTINCT question_key) AS questions_answered
+FROM fact_response f
+JOIN dim_question q USING (question_key)
+JOIN dim_survey s ON s.survey_key = q.survey_key
+JOIN dim_respondent r ON r.survey_key = q.survey_key AND {person("r.respondent_key")} = {person("f.respondent_key")}
+WHERE window_end < TIMESTAMP '2024-07-01' AND local_id IS NOT NULL AND question_domain IS NOT NULL
+GROUP BY 1, 2, 3
+"""

@@ -1,54 +1,130 @@
-"""Running a model that the caller wrote as a Spark SQL file."""
+"""Running models that the caller wrote as Spark SQL files.
+
+A model is one query whose result is appended to a table, by default the one that the file is named after. Two kinds of
+comment line describe that table::
+
+    -- columns: student_key BIGINT, local_id BIGINT
+    -- generated key: student_key
+
+``columns`` declares a table of the caller's own, so that models can read it before it has any rows. The
+``generated key`` is left out by the query and filled in by the run, above all keys that the table holds.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+import logging
+import re
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from surveymart.operators.numbering import with_surrogate_keys
+from surveymart.schemas import ALL_TABLES, LONG, Table, struct
+from surveymart.sizing import shuffle_partitions
+from surveymart.storage.warehouse import Part, Warehouse
 
-from surveymart.schemas import ALL_TABLES, Table
-from surveymart.storage.warehouse import Warehouse
+log = logging.getLogger(__name__)
 
 BUNDLED_MODELS = files("surveymart.sources") / "models"
 
+_TABLES_NOTE = "model_tables"
 _SCHOOL_YEAR_FUNCTION = """
 CREATE TEMPORARY FUNCTION school_year(moment TIMESTAMP_NTZ, start_month INT DEFAULT 7) RETURNS INT
 RETURN year(moment) + CAST(month(moment) >= start_month AS INT)
 """
 
+Parameters = Mapping[str, Any] | None
+
+
+@dataclass(frozen=True)
+class Model:
+    """A query, and what its file says about the table that it fills."""
+
+    query: str
+    table_name: str
+    columns: str | None = None
+    generated_key: str | None = None
+
+    @classmethod
+    def read(cls, file: Traversable, table_name: str | None = None) -> Model:
+        """The model in a SQL file, given as a ``Path`` or a package resource."""
+        query = file.read_text(encoding="utf-8")
+        header = dict(re.findall(r"^-- (columns|generated key): *(.*\S)", query, re.MULTILINE))
+        name = table_name or file.name.removesuffix(".sql")
+        return cls(query, name, header.get("columns"), header.get("generated key"))
 
-def evaluate_model(warehouse: Warehouse, model: Traversable, parameters: Mapping[str, Any] | None = None) -> DataFrame:
-    """The result of the query in a SQL file, given as a ``Path`` or a package resource.
 
-    The query sees the warehouse's tables under their names, ``parameters`` as ``:name``, and the function
-    ``school_year(moment, start_month)``. It runs in a session of its own, so the caller's views are not touched.
+def known_tables(warehouse: Warehouse, models: Sequence[Model] = ()) -> dict[str, Table]:
+    """By name: the library's tables, those that earlier models have filled, and those that ``models`` declare."""
+    declared = {model.table_name: StructType.fromDDL(model.columns) for model in models if model.columns}
+    stored = {name: StructType.fromJson(schema) for name, schema in (warehouse.note(_TABLES_NOTE) or {}).items()}
+    own = {name: Table(name, schema) for name, schema in (declared | stored).items()}
+    return own | {table.name: table for table in ALL_TABLES}
+
+
+def run_models(warehouse: Warehouse, files: Sequence[Traversable], parameters: Parameters = None) -> list[int]:
+    """Append each model's result in turn, so that each sees the rows and keys before it. Returns their row counts.
+
+    Queries see the tables under their names, ``parameters`` as ``:name``, and the function
+    ``school_year(moment, start_month)``. Progress is committed with each model's rows: started again with the same
+    file names and parameters, a run that stopped goes on with the first model that it had not finished.
     """
+    models = [Model.read(file) for file in files]
+    run = "models:" + json.dumps([[file.name for file in files], dict(parameters or {})], sort_keys=True, default=str)
+    appended = list(warehouse.note(run) or [])
+    for model in models[len(appended) :]:
+        table, part = _write_result(warehouse, model, models, parameters)
+        appended.append(part.rows)
+        progress = {run: appended if len(appended) < len(models) else None}
+        warehouse.commit(add=[part], notes=progress | _schema_note(warehouse, table, part))
+        log.info("%s: appended %d rows", table.name, part.rows)
+    return appended
+
+
+def append_model(warehouse: Warehouse, file: Traversable, table_name: str, parameters: Parameters = None) -> DataFrame:
+    """Append one model's result to the named table, unless it is empty, and return the rows that were appended."""
+    model = Model.read(file, table_name)
+    table, part = _write_result(warehouse, model, [model], parameters)
+    warehouse.commit(add=[part], notes=_schema_note(warehouse, table, part))
+    return warehouse.read(table, [part])
+
+
+def _write_result(
+    warehouse: Warehouse, model: Model, models: Sequence[Model], parameters: Parameters
+) -> tuple[Table, Part]:
     session = _separate_session(warehouse.spark)
-    tables = Warehouse(session, warehouse.root)
-    for table in ALL_TABLES:
-        tables.read(table).createTempView(table.name)
+    stored, tables = Warehouse(session, warehouse.root), known_tables(warehouse, models)
+    for table in tables.values():
+        # Making a view lists the table's files, so only those that the query could refer to get one.
+        if table.name.lower() in f"{model.query} {parameters}".lower():
+            stored.read(table).createTempView(table.name)
     session.sql(_SCHOOL_YEAR_FUNCTION)
-    return session.sql(model.read_text(encoding="utf-8"), args=dict(parameters or {}))
+    result = session.sql(model.query, args=dict(parameters or {}))
 
+    key = {model.generated_key: LONG} if model.generated_key else {}
+    inferred = struct(**key | {column.name: column.dataType for column in result.schema})
+    table = tables.get(model.table_name, Table(model.table_name, inferred))
+    if model.generated_key:
+        result = with_surrogate_keys(result, model.generated_key, stored.read(table), shuffle_partitions(result))
+    return table, warehouse.write(table, result.select(*table.schema.names).to(table.schema))
 
-def append_model(
-    warehouse: Warehouse, model: Traversable, table_name: str, parameters: Mapping[str, Any] | None = None
-) -> DataFrame:
-    """Append a model's result to a table, unless it is empty, and return the rows that were appended.
 
-    A result for one of the declared tables must have that table's columns.
-    """
-    result = evaluate_model(warehouse, model, parameters)
-    table = next((table for table in ALL_TABLES if table.name == table_name), Table(table_name, result.schema))
-    return warehouse.read(table, [warehouse.append(table, result.select(*table.schema.names).to(table.schema))])
+def _schema_note(warehouse: Warehouse, table: Table, part: Part) -> dict[str, Any]:
+    if table in ALL_TABLES or not part.rows:
+        return {}
+    return {_TABLES_NOTE: {**(warehouse.note(_TABLES_NOTE) or {}), table.name: table.schema.jsonValue()}}
 
 
 def _separate_session(spark: SparkSession) -> SparkSession:
-    """A session with the same configuration but its own views and functions."""
+    """A session with the same SQL configuration but its own views and functions, so the caller's are not touched."""
     session = spark.newSession()
     for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
     return session
