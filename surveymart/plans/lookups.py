@@ -65,7 +65,8 @@ def with_survey_key(staged: DataFrame, surveys: DataFrame, how: str = "inner") -
 def with_response_type(staged: DataFrame, items: DataFrame, how: str = "inner") -> DataFrame:
     """Add the ``response_type`` of every option with the row's choice text and favorability."""
     lookup = items.select("response_type", fold("response_orig").alias("text"), "sentiment")
-    return lookup_join(staged, lookup, {"text": fold("choice"), "sentiment": sentiment("responses_is_favorable")}, how)
+    keys = {"text": fold("choice"), "sentiment": sentiment("responses_is_favorable")}
+    return skew_safe_join(staged, lookup, keys, how)
 
 
 def with_question_key(keyed: DataFrame, questions: DataFrame, how: str = "inner") -> DataFrame:
@@ -104,7 +105,8 @@ def without_loaded_respondent(
 
 def without_loaded_item(staged: DataFrame, items: DataFrame) -> DataFrame:
     """The rows whose choice text is not yet an option, under whatever sentiment or value."""
-    return lookup_join(staged, items.select(fold("response_orig").alias("text")), {"text": fold("choice")}, "left_anti")
+    texts = items.select(fold("response_orig").alias("text"))
+    return skew_safe_join(staged, texts, {"text": fold("choice")}, "left_anti")
 
 
 def without_loaded_question(keyed: DataFrame, questions: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveymart.functions.text import ColumnOrName, fold, person_key
-from surveymart.operators.joins import lookup_join
+from surveymart.operators.joins import skew_safe_join
 
 # The columns by which a fact reaches its respondent.
 RESPONDENT = ["survey_key", "person"]
@@ -22,7 +22,7 @@ def with_score(answers: DataFrame, items: DataFrame, text: str, how: str = "inne
     scores = items.groupBy(fold("response_type").alias("scale"), fold("response_orig").alias("text")).agg(
         F.max("sentiment").alias("sentiment"), F.max("item_value").alias("item_value")
     )
-    return lookup_join(answers, scores, {"scale": fold("response_type"), "text": fold(text)}, how)
+    return skew_safe_join(answers, scores, {"scale": fold("response_type"), "text": fold(text)}, how)
 
 
 def respondent_scores(facts: DataFrame, questions: DataFrame, items: DataFrame, *by: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveymart.functions.text import fold, person_key
@@ -15,17 +15,22 @@ from surveymart.storage.scratch import materialize
 MULTI_SELECT = "multi-select"
 
 
-def scored_responses(
-    facts: DataFrame, questions: DataFrame, respondents: DataFrame, items: DataFrame, surveys: DataFrame
-) -> DataFrame:
-    """Exactly one wide row per fact. Of several rows for a respondent, the first by school and demographics counts."""
+def respondent_profiles(respondents: DataFrame) -> DataFrame:
+    """Each respondent's school and demographics. Of several rows, the first in that order counts, with nulls last."""
     attributes = ["school_id", *DEMOGRAPHICS]
     nulls_last = F.struct(*[part for name in attributes for part in (F.isnull(name), F.col(name))])
-    profiles = (
+    return (
         respondents.groupBy("survey_key", person())
         .agg(F.min(nulls_last).alias("first"))
         .select(*RESPONDENT, *[f"first.{name}" for name in attributes])
     )
+
+
+def scored_responses(
+    facts: DataFrame, questions: DataFrame, respondents: DataFrame, items: DataFrame, surveys: DataFrame
+) -> DataFrame:
+    """Exactly one wide row per fact, with its survey, its score and the profile of its respondent."""
+    attributes, profiles = ["school_id", *DEMOGRAPHICS], respondent_profiles(respondents)
     described = facts.join(questions, "question_key", "left").join(surveys, "survey_key", "left")
     scored = with_score(described, items, "response_orig", "left")
     keys = {"survey_key": "survey_key", "person": person_key("respondent_key")}
@@ -35,7 +40,7 @@ def scored_responses(
 
 def distribution(facts: DataFrame, questions: DataFrame) -> DataFrame:
     """For each question and option, the share of the question's respondents who chose it."""
-    picks = _picks(facts)
+    picks = materialize(_picks(facts), "picks")
     answered = picks.groupBy("question_key").agg(F.count_distinct("person").alias("question_respondents"))
     return (
         picks.groupBy("question_key", "choice")
@@ -47,23 +52,19 @@ def distribution(facts: DataFrame, questions: DataFrame) -> DataFrame:
     )
 
 
-def options_picked_together(facts: DataFrame, questions: DataFrame) -> DataFrame:
+def options_picked_together(facts: DataFrame, questions: DataFrame, block_size: int = 256) -> DataFrame:
     """The pairs of a multi-select question's options that at least two respondents both picked, with their lift.
 
     A shared account can pile up write-ins without limit. Options that nobody else gave cannot be in such a pair and
     are dropped first. And the account with the most picks is never paired up at all: every reported pair has a
-    second respondent who brings it in, and that account is then added by lookup.
+    second respondent who brings it in, and that account is then added by lookup. The picks of any other large
+    account are cut into blocks of about ``block_size``, whose pairs are spread over tasks.
     """
     multi_select = questions.where(fold("response_type") == MULTI_SELECT)
     picks = materialize(_picks(facts.join(multi_select, "question_key", "left_semi")).dropna(), "picks")
     options = materialize(_shared_options(picks), "options")
     shared_picks = skew_safe_join(picks, options, {"question_key": "question_key", "choice": "choice"})
-    entry = F.struct(F.col("choice").alias("item"), F.lit(1).alias("value"))
-    baskets = (
-        shared_picks.where(F.col("person") != F.col("busiest"))
-        .groupBy("question_key", "person")
-        .agg(F.collect_list(entry).alias("entries"))
-    )
+    others = shared_picks.where(F.col("person") != F.col("busiest")).select(*picks.columns)
 
     def side(letter: str) -> DataFrame:
         names = {"choice": f"item_{letter}", "count": f"count_{letter}", "busiest_has": f"busiest_has_{letter}"}
@@ -72,7 +73,7 @@ def options_picked_together(facts: DataFrame, questions: DataFrame) -> DataFrame
     together = F.col("others") + (F.col("busiest_has_a") & F.col("busiest_has_b")).cast("int")
     lift = together.cast("double") * F.col("respondents") / (F.col("count_a").cast("double") * F.col("count_b"))
     return (
-        pair_sums(baskets, "question_key", "entries", {"others": (0, 0)})
+        _pair_counts(others, block_size)
         .join(side("a"), ["question_key", "item_a"])
         .join(side("b").drop("respondents"), ["question_key", "item_b"])
         .where(together >= 2)
@@ -88,6 +89,30 @@ def options_picked_together(facts: DataFrame, questions: DataFrame) -> DataFrame
     )
 
 
+def _pair_counts(picks: DataFrame, block_size: int) -> DataFrame:
+    """For each question and options ``item_a`` < ``item_b``, how many ``others`` picked both."""
+    basket = ["question_key", "person"]
+    large = picks.groupBy(*basket).agg(F.ceil(F.count("*") / block_size).alias("blocks")).where(F.col("blocks") > 1)
+    entry = F.struct(F.col("choice").alias("item"), F.lit(1).alias("value"))
+    blocks = materialize(
+        skew_safe_join(picks, large, {name: name for name in basket}, "left")
+        .groupBy(*basket, "blocks", F.pmod(F.xxhash64("choice"), F.col("blocks")).alias("block"))
+        .agg(F.collect_list(entry).alias("entries")),
+        "blocks",
+    )
+    across_blocks = (
+        blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .where(F.col("other") != F.col("block"))
+        .groupBy(*basket, F.least("block", "other"), F.greatest("block", "other"))
+        .agg(F.collect_list("entries.item").alias("sides"))
+        .withColumn("first", F.explode(F.get("sides", 0)))
+        .withColumn("second", F.explode(F.get("sides", 1)))
+        .select("question_key", F.least("first", "second"), F.greatest("first", "second"), F.lit(1))
+    )
+    pairs = pair_sums(blocks, "question_key", "entries", {"others": (0, 0)}).union(across_blocks)
+    return pairs.groupBy("question_key", "item_a", "item_b").agg(F.sum("others").alias("others"))
+
+
 def _shared_options(picks: DataFrame) -> DataFrame:
     """The options that several respondents gave, each with its question's number of respondents and busiest one."""
     per_question = (
@@ -124,19 +149,16 @@ def answer_sheets(facts: DataFrame, places: DataFrame) -> DataFrame:
         _picks(facts)
         .dropna()
         .join(places.select("question_key", "survey_key", "place", "places"), "question_key")
+        .groupBy(*RESPONDENT, "places", "place")
+        .agg(F.array_join(F.sort_array(F.collect_list("choice")), "|").alias("cell"))
         .groupBy(*RESPONDENT, "places")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "choice"))).alias("given"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("place", "cell"))).alias("cells"))
     )
-
-    def cell(place: Column) -> Column:
-        choices = F.filter("given", lambda answer: answer["place"] == place)["choice"]
-        return F.when(F.array_contains("given.place", place), F.array_join(choices, "|"))
-
     return cells.select(
         "survey_key",
         F.col("person").alias("respondent_key"),
-        F.transform(F.sequence(F.lit(0), F.col("places") - 1), cell).alias("answers"),
-        F.array_size(F.array_distinct("given.place")).alias("answered"),
+        F.transform(F.sequence(F.lit(0), F.col("places") - 1), lambda place: F.col("cells")[place]).alias("answers"),
+        F.size("cells").alias("answered"),
     )
 
 
