@@ -9,7 +9,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from surveymart.reports import answers, favorability, participation, response_quality, support
+from surveymart.plans.lookups import feed_surveys
+from surveymart.reports import answers, favorability, participation, release, response_quality, support
 from surveymart.schemas import (
     DIM_QUESTION,
     DIM_RESPONDENT,
@@ -64,6 +65,17 @@ def export_scored_responses(spark: SparkSession, location: str, output: str | No
     return export(wide, output or scratch_folder(spark, "scored-responses"))
 
 
+def export_deidentified_responses(
+    spark: SparkSession, location: str, settings: LoadSettings = SNAPSHOT, output: str | None = None
+) -> DataFrame:
+    """Export scored answers for outside researchers to ``answers``, and counts of those withheld to ``summary``."""
+    *scoring, surveys = read_tables(spark, location, *_SCORING, DIM_SURVEY)
+    released = release.deidentified(*scoring, feed_surveys(surveys, settings))
+    folder = output or scratch_folder(spark, "release")
+    export(released.summary, f"{folder}/summary")
+    return export(released.answers, f"{folder}/answers")
+
+
 def answer_distribution(spark: SparkSession, location: str) -> DataFrame:
     """How each question's respondents spread over its options, write-ins included."""
     return answers.distribution(*read_tables(spark, location, FACT_RESPONSE, DIM_QUESTION))
