@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surveymart.functions.dates import leading_date
-from surveymart.functions.text import fold, person_key, words_only
+from surveymart.audits.batch import proposed_response_types
+from surveymart.functions.dates import leading_date, timestamp_literal
+from surveymart.functions.text import fold, has_content, person_key, words_only
 from surveymart.operators.distinct import distinct_spellings
 from surveymart.operators.joins import lookup_join
 from surveymart.plans import lookups
@@ -25,10 +26,13 @@ from surveymart.schemas import (
     struct,
 )
 from surveymart.settings import LoadSettings
-from surveymart.storage.warehouse import Part, Warehouse
+from surveymart.storage.warehouse import Change, Part, Warehouse
 
 STAGING_HISTORY = Table(
-    "staging_history", struct(**STAGED_FIELDS, last_updated=TIMESTAMP, response_date=DATE), divided_by="response_date"
+    "staging_history",
+    struct(**STAGED_FIELDS, last_updated=TIMESTAMP, response_date=DATE),
+    divided_by="response_date",
+    always_divided=True,
 )
 
 _ARCHIVE_NOTE = "archived_batches"
@@ -39,11 +43,12 @@ def archive_staging(warehouse: Warehouse, settings: LoadSettings) -> Part:
 
     The history holds one batch per ``as_of``, so archiving again replaces that batch and no other.
     """
-    archived, run = warehouse.note(_ARCHIVE_NOTE) or {}, settings.as_of.isoformat()
+    archived, run = warehouse.note(_ARCHIVE_NOTE) or [], settings.as_of.isoformat()
     stamped = with_load_time(warehouse.read(STAGING), settings)
     batch = warehouse.write(STAGING_HISTORY, stamped.withColumn("response_date", leading_date("responded_at")))
-    earlier = [part for part in warehouse.parts(STAGING_HISTORY) if part.folder == archived.get(run)]
-    warehouse.commit(add=[batch], remove=earlier, notes={_ARCHIVE_NOTE: {**archived, run: batch.folder}})
+    same_run = F.col("last_updated") == timestamp_literal(settings.as_of)
+    earlier = warehouse.without(STAGING_HISTORY, same_run) if run in archived else Change()
+    warehouse.commit([*earlier.add, batch], earlier.remove, notes={_ARCHIVE_NOTE: sorted({*archived, run})})
     return batch
 
 
@@ -52,18 +57,37 @@ def dedupe_facts(warehouse: Warehouse, settings: LoadSettings) -> DataFrame:
 
     Returns the repaired table, where ``copies`` is the number of former rows that each row stands for.
     """
-    facts = warehouse.read(FACT_RESPONSE)
-    own_questions = _feed_questions(warehouse, settings).select("question_key")
-    in_scope = {"question_key": F.when(F.isnotnull("respondent_key"), F.col("question_key"))}
-    repaired = distinct_spellings(
-        lookup_join(facts, own_questions, in_scope, "left_semi"), case_sensitive=["respondent_key"], count_as="copies"
-    )
-    others = lookup_join(facts, own_questions, in_scope, "left_anti").withColumn("copies", F.lit(1))
     counted_facts = FACT_RESPONSE.with_columns(copies=LONG)
-    warehouse.replace(counted_facts, repaired.unionByName(others))
+    repaired = without_repeated_facts(warehouse.read(FACT_RESPONSE), _feed_questions(warehouse, settings))
+    warehouse.replace(counted_facts, repaired)
     return warehouse.read(counted_facts)
 
 
+def without_repeated_facts(facts: DataFrame, questions: DataFrame) -> DataFrame:
+    """The facts with each respondent's equal answers to one of ``questions`` merged, and counted in ``copies``."""
+    in_scope = {"question_key": F.when(F.isnotnull("respondent_key"), F.col("question_key"))}
+    own, others = (
+        lookup_join(facts, questions.select("question_key"), in_scope, how) for how in ("left_semi", "left_anti")
+    )
+    counted = own.groupBy(*facts.columns).agg(F.count("*").alias("copies"))
+    repaired = distinct_spellings(counted, case_sensitive=["respondent_key"], weight="copies")
+    return repaired.unionByName(others.withColumn("copies", F.lit(1)))
+
+
+def type_agreed_options(warehouse: Warehouse, min_agreement: float = 0.9) -> None:
+    """Type the untyped options whose staged questions agree on a scale, spelled as the dimension mostly spells it.
+
+    A blank choice is no answer on any scale, so it stays untyped.
+    """
+    items = warehouse.read(DIM_RESPONSE_ITEM)
+    usual = F.min_by("response_type", F.struct(-F.col("count"), "response_type")).alias("response_type")
+    spellings = items.groupBy("response_type").count().groupBy(fold("response_type").alias("proposed_type")).agg(usual)
+    agreed = proposed_response_types(warehouse.read(STAGING), items).where(
+        has_content("choice") & (F.col("votes") >= min_agreement * F.col("total_votes"))
+    )
+    type_options(warehouse, agreed.join(spellings, "proposed_type").withColumnRenamed("choice", "response_orig"))
+
+
 def type_options(warehouse: Warehouse, types: DataFrame) -> None:
     """Fill in the response type of untyped answer options, from rows of ``response_orig`` and ``response_type``.
 

@@ -3,31 +3,25 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from surveymart.functions.dates import timestamp_literal
 from surveymart.functions.text import person_key
-from surveymart.jobs.load import require_no_open_load, write_batch
+from surveymart.jobs.load import require_no_open_load
 from surveymart.operators.distinct import distinct_spellings, one_per_key
 from surveymart.operators.joins import skew_safe_join
 from surveymart.plans import lookups, star
-from surveymart.plans.lookups import WINDOW_COLUMNS
 from surveymart.plans.scoring import person
 from surveymart.plans.submissions import latest_submissions
 from surveymart.schemas import (
     DIM_QUESTION,
     DIM_RESPONDENT,
-    DIM_RESPONSE_ITEM,
     DIM_SURVEY,
-    DIMENSIONS,
     FACT_RESPONSE,
     INT,
     LONG,
     RAW_SUBMISSION_FIELDS,
-    STAGING,
     TEXT,
     TIMESTAMP,
     Table,
@@ -37,7 +31,14 @@ from surveymart.settings import LoadSettings
 from surveymart.sources.pages import extract_pages
 from surveymart.storage.warehouse import Part, Warehouse
 
-CURRENT_SUBMISSIONS = Table("current_submissions", struct(**RAW_SUBMISSION_FIELDS, version_at=TIMESTAMP))
+# Edits mostly concern recent windows. Window ids are free text, so they are hashed to a bounded number of groups.
+_WINDOW_GROUPS = 1024
+
+CURRENT_SUBMISSIONS = Table(
+    "current_submissions",
+    struct(**RAW_SUBMISSION_FIELDS, version_at=TIMESTAMP, window_group=INT),
+    divided_by="window_group",
+)
 QUARANTINED_SUBMISSIONS = Table(
     "quarantined_submissions", struct(extract_id=LONG, page_number=INT, record_index=INT, **RAW_SUBMISSION_FIELDS)
 )
@@ -52,49 +53,26 @@ def merge_facts(warehouse: Warehouse, staged: DataFrame, settings: LoadSettings)
     before = warehouse.read(FACT_RESPONSE)
     added = warehouse.write(FACT_RESPONSE, _distinct_answers(warehouse, staged, settings))
     fresh = warehouse.read(FACT_RESPONSE, [added])
-    question_keys = warehouse.read(DIM_QUESTION).select("question_key")
-    touched = question_keys.join(fresh.select("question_key").distinct(), "question_key", "left_semi")
-
-    def of_touched_questions(facts: DataFrame) -> DataFrame:
-        return facts.join(touched, "question_key", "left_semi")
-
-    if added.rows:
-        affected = warehouse.parts_holding(FACT_RESPONSE, of_touched_questions)
-        old = warehouse.read(FACT_RESPONSE, affected)
-        # Facts of other questions are copied over without ever being shuffled.
-        other_questions = old.join(touched, "question_key", "left_anti")
-        other_respondents = _match_pairs(of_touched_questions(old), _pairs(fresh), "left_anti")
-        survivors = warehouse.write(FACT_RESPONSE, other_questions.unionByName(other_respondents))
-        warehouse.commit(add=[survivors, added], remove=affected)
-
-    replaced = _pairs(of_touched_questions(before)).withColumn("merge_action", F.lit("replaced"))
-    merged = _match_pairs(fresh, replaced, "left").fillna({"merge_action": "inserted"})
-    return merged.unionByName(_kept_rows(warehouse, FACT_RESPONSE, added))
+    touched = [key for (key,) in fresh.select("question_key").distinct().collect()]
+    is_touched = F.col("question_key").isin(touched)
 
+    def without_replaced(old: DataFrame) -> DataFrame:
+        # Where an undivided folder also holds other questions, their facts take no part in the join.
+        other_questions = old.where(~is_touched.eqNullSafe(True))
+        return other_questions.unionByName(_match_pairs(old.where(is_touched), _pairs(fresh), "left_anti"))
 
-def merge_arrivals(warehouse: Warehouse, archive: DataFrame, settings: LoadSettings, since: datetime) -> DataFrame:
-    """Upsert whatever reached the archive from ``since`` on, which catches what the weekly load's cursor passed over.
+    change = warehouse.rewrite_divisions(FACT_RESPONSE, touched, without_replaced)
+    warehouse.commit([*change.add, added], change.remove)
 
-    That includes late and edited submissions, answers to surveys beyond the look-back, and pulses that end together
-    with a loaded survey. Staging and its cursor are left alone. Returns the fact table as ``merge_facts`` does.
-    """
-    require_no_open_load(warehouse)
-    arrived = archive.where(F.col("received_at") >= timestamp_literal(since))
-    batch, invalid = write_batch(warehouse, latest_submissions(arrived))
-    warehouse.commit(add=[invalid])
-    # A row that lacks one of these can never become a fact, and would add dimension rows again on every run.
-    staged = warehouse.read(STAGING, [batch]).dropna(subset=[*WINDOW_COLUMNS, "participant_id", "responses_stem"])
-    settings = replace(settings, match_survey_names=True)
-    for table in DIMENSIONS:
-        rows = staged.dropna(subset=["choice"]) if table == DIM_RESPONSE_ITEM else staged
-        warehouse.append(table, star.new_rows(table, rows, warehouse.read, settings))
-    return merge_facts(warehouse, staged, settings)
+    replaced = _pairs(before.where(is_touched)).withColumn("merge_action", F.lit("replaced"))
+    merged = _match_pairs(fresh, replaced, "left").fillna({"merge_action": "inserted"})
+    return merged.unionByName(_kept_rows(warehouse, FACT_RESPONSE, added))
 
 
 def start_current_submissions(warehouse: Warehouse, archive: DataFrame) -> Part:
     """Fill the table of current submissions with the last version of everything in the archive."""
     current = latest_submissions(archive).withColumnRenamed("received_at", "version_at")
-    return warehouse.replace(CURRENT_SUBMISSIONS, current)
+    return warehouse.replace(CURRENT_SUBMISSIONS, current.withColumn("window_group", _window_group()))
 
 
 def merge_submissions(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
@@ -107,24 +85,29 @@ def merge_submissions(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     # A submission without an id is keyed by its place, so that each reaches the quarantine and none piles up on null.
     by_id = F.concat(F.lit("id "), "id")
     fetched = extract_pages(warehouse, pages).withColumn("key", F.coalesce(by_id, F.concat_ws(" ", *place)))
-    stored = warehouse.read(CURRENT_SUBMISSIONS).select(by_id.alias("key"), F.col("version_at").alias("stored_at"))
+    stored = warehouse.read(CURRENT_SUBMISSIONS).select(
+        by_id.alias("key"), F.col("version_at").alias("stored_at"), F.col("window_group").alias("stored_in")
+    )
     action = F.when(F.isnull("stored_at"), "inserted").otherwise("updated")
     changes = (
         one_per_key(fetched, ["key"], ["fetched_at", *place], last=True)
         .join(stored, "key", "left")
         .where(F.isnull("stored_at") | (F.col("fetched_at") > F.col("stored_at")))
         .join(warehouse.read(QUARANTINED_SUBMISSIONS).select(*place), place, "left_anti")
-        .select(*place, *RAW_SUBMISSION_FIELDS, F.col("fetched_at").alias("version_at"), action.alias("merge_action"))
-        .withColumn("valid", F.isnotnull("id"))
+        .withColumns({"merge_action": action, "window_group": _window_group(), "valid": F.isnotnull("id")})
+        .withColumnRenamed("fetched_at", "version_at")
+        .drop("key", "stored_at")
     )
     added, rejected = warehouse.write_split(changes, "valid", CURRENT_SUBMISSIONS, QUARANTINED_SUBMISSIONS)
-    fresh = warehouse.read(CURRENT_SUBMISSIONS.with_columns(merge_action=TEXT), [added])
-    if added.rows:
-        affected, survivors = warehouse.write_without(CURRENT_SUBMISSIONS, fresh.select("id"))
-        warehouse.commit(add=[survivors, added, rejected], remove=affected)
-    else:
-        warehouse.commit(add=[rejected])
-    return fresh.unionByName(_kept_rows(warehouse, CURRENT_SUBMISSIONS, added))
+    fresh = warehouse.read(CURRENT_SUBMISSIONS.with_columns(merge_action=TEXT, stored_in=INT), [added])
+    groups = [group for (group,) in fresh.select("stored_in").dropna().distinct().collect()]
+    change = warehouse.rewrite_divisions(CURRENT_SUBMISSIONS, groups, lambda old: old.join(fresh, "id", "left_anti"))
+    warehouse.commit([*change.add, added, rejected], change.remove)
+    return fresh.drop("stored_in").unionByName(_kept_rows(warehouse, CURRENT_SUBMISSIONS, added))
+
+
+def _window_group() -> Column:
+    return F.pmod(F.hash("pulse_window_id"), _WINDOW_GROUPS)
 
 
 def _distinct_answers(warehouse: Warehouse, staged: DataFrame, settings: LoadSettings) -> DataFrame:
@@ -136,7 +119,7 @@ def _distinct_answers(warehouse: Warehouse, staged: DataFrame, settings: LoadSet
         respondents.select("survey_key", "respondent_key").distinct(),
         replace(settings, look_back_weeks=None),
     )
-    return distinct_spellings(answers, case_sensitive=["respondent_key"])
+    return distinct_spellings(answers.distinct(), case_sensitive=["respondent_key"])
 
 
 def _pairs(facts: DataFrame) -> DataFrame:

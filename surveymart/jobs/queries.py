@@ -14,9 +14,8 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveymart.audits.batch import proposed_response_types
 from surveymart.functions.dates import timestamp_literal
-from surveymart.jobs import load, maintenance, merge, retract, summaries
+from surveymart.jobs import catch_up, consolidation, erasure, load, maintenance, merge, retract, summaries
 from surveymart.jobs.load import LoadStopped
 from surveymart.plans import star
 from surveymart.schemas import (
@@ -24,6 +23,7 @@ from surveymart.schemas import (
     DIM_RESPONDENT,
     DIM_RESPONSE_ITEM,
     DIM_SURVEY,
+    ERASURE_REQUESTS,
     FACT_RESPONSE,
     FEED_PAGES,
     LOOKUP_TABLES,
@@ -186,15 +186,15 @@ def merge_facts(spark: SparkSession, location: str, settings: LoadSettings = SNA
 
 
 def merge_late_arrivals(spark: SparkSession, location: str, settings: LoadSettings = SNAPSHOT) -> DataFrame:
-    """Upsert the last week's arrivals, however old their answers, and count each survey's facts by what happened."""
-    warehouse = trial_warehouse(spark, location, _LOAD_TABLES)
+    """Load the last week's arrivals that the cursor has passed over, and count each survey's facts gained and lost."""
+    warehouse = trial_warehouse(spark, location, [STAGING, *_LOAD_TABLES])
     archive = read_table(spark, location, SUBMISSIONS)
     return (
-        merge.merge_arrivals(warehouse, archive, settings, since=settings.as_of - timedelta(weeks=1))
-        .join(warehouse.read(DIM_QUESTION), "question_key", "left")
-        .join(warehouse.read(DIM_SURVEY), "survey_key", "left")
-        .groupBy("survey_name", "window_end", "merge_action")
-        .agg(F.count("*").alias("facts"))
+        catch_up.merge_arrivals(warehouse, archive, settings, since=settings.as_of - timedelta(weeks=1))
+        .join(warehouse.read(DIM_QUESTION), "question_key")
+        .join(warehouse.read(DIM_SURVEY), "survey_key")
+        .groupBy("survey_name", "window_end")
+        .agg(F.sum("inserted").alias("facts_inserted"), F.sum("removed").alias("facts_removed"))
     )
 
 
@@ -231,9 +231,7 @@ def dedupe_facts(spark: SparkSession, location: str, settings: LoadSettings = SN
 def apply_response_types(spark: SparkSession, location: str, min_agreement: float = 0.9) -> DataFrame:
     """Add the staged batch's new options, type those whose questions leave little doubt, and return all options."""
     warehouse, _ = _append_table(spark, location, DIM_RESPONSE_ITEM, SNAPSHOT)
-    proposals = proposed_response_types(warehouse.read(STAGING), warehouse.read(DIM_RESPONSE_ITEM))
-    agreed = proposals.where(F.col("votes") >= min_agreement * F.col("total_votes"))
-    maintenance.type_options(warehouse, agreed.select("choice", "proposed_type").toDF("response_orig", "response_type"))
+    maintenance.type_agreed_options(warehouse, min_agreement)
     return warehouse.read(DIM_RESPONSE_ITEM)
 
 
@@ -244,6 +242,46 @@ def link_common_questions(spark: SparkSession, location: str, settings: LoadSett
     return maintenance.common_question_reach(linked, warehouse.read(FACT_RESPONSE))
 
 
+def consolidate_dimensions(spark: SparkSession, location: str, settings: LoadSettings = SNAPSHOT) -> DataFrame:
+    """Merge the feed's repeated surveys, questions and respondents, and count each table's rows before and after."""
+    warehouse = trial_warehouse(spark, location, consolidation.CONSOLIDATED_TABLES)
+
+    def keys() -> DataFrame:
+        questions = warehouse.read(DIM_QUESTION).select("survey_key", "question_key")
+        tables = {
+            DIM_SURVEY: warehouse.read(DIM_SURVEY).select("survey_key"),
+            DIM_QUESTION: questions,
+            DIM_RESPONDENT: warehouse.read(DIM_RESPONDENT).select("survey_key", "school_id"),
+            FACT_RESPONSE: warehouse.read(FACT_RESPONSE).select("question_key").join(questions, "question_key", "left"),
+        }
+        named = [rows.withColumn("table_name", F.lit(table.name)) for table, rows in tables.items()]
+        return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), named)
+
+    before = keys()
+    consolidation.consolidate(warehouse, settings)
+    groups = _before_and_after(before, keys()).groupBy("table_name", "survey_key", "question_key", "school_id")
+    return groups.agg(*_before_and_after_counts())
+
+
+def erase_participants(spark: SparkSession, location: str, settings: LoadSettings = SNAPSHOT) -> DataFrame:
+    """Carry out the privacy requests that are due, and count each table's rows per erased person before and after."""
+    warehouse = trial_warehouse(spark, location, [*erasure.ERASED_TABLES, DIM_SURVEY, DIM_QUESTION])
+    people = erasure.due_participants(read_table(spark, location, ERASURE_REQUESTS), settings)
+
+    def owners(table: Table) -> DataFrame:
+        marked = erasure.with_erased_id(warehouse, table, warehouse.read(table), people, settings)
+        return marked.select(F.lit(table.name).alias("table_name"), F.col("erased_id").alias("participant_id"))
+
+    before = reduce(DataFrame.union, map(owners, erasure.ERASED_TABLES))
+    erasure.erase(warehouse, people, settings)
+    rows = _before_and_after(before, reduce(DataFrame.union, map(owners, erasure.ERASED_TABLES)))
+    # Every person, and null for everyone else, is listed for every table even without a row there.
+    names = F.explode(F.lit([table.name for table in erasure.ERASED_TABLES])).alias("table_name")
+    listed = people.union(spark.range(1).select(F.lit(None))).select(names, "participant_id")
+    groups = rows.unionByName(listed, allowMissingColumns=True).groupBy("table_name", "participant_id")
+    return groups.agg(*_before_and_after_counts())
+
+
 def _landed_pages(warehouse: Warehouse, location: str) -> load.Extractor:
     return partial(extract_pages, warehouse, read_table(warehouse.spark, location, FEED_PAGES))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from surveymart.jobs.load import LOAD_NOTE, Extractor, Load, load_submissions, resume_load
 from surveymart.plans import lookups
@@ -13,7 +13,7 @@ from surveymart.schemas import DIM_QUESTION, DIM_RESPONDENT, DIM_SURVEY, FACT_RE
 from surveymart.session import side_by_side
 from surveymart.settings import LoadSettings
 from surveymart.sources.pages import FeedRequest
-from surveymart.storage.warehouse import Part, Warehouse
+from surveymart.storage.warehouse import Change, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -21,33 +21,37 @@ log = logging.getLogger(__name__)
 RETRACTED_TABLES = (DIM_SURVEY, DIM_RESPONDENT, DIM_QUESTION, FACT_RESPONSE)
 
 
+def recent_keys(warehouse: Warehouse, settings: LoadSettings) -> dict[Table, tuple[str, list[int]]]:
+    """For each retracted table, the column and the keys by which its rows belong to the recent surveys."""
+    surveys = lookups.recent_surveys(warehouse.read(DIM_SURVEY), settings)
+    keys = surveys.join(warehouse.read(DIM_QUESTION), "survey_key", "left").agg(
+        *[F.sort_array(F.collect_set(key)).alias(key) for key in ("survey_key", "question_key")]
+    )
+    found = keys.first()
+    columns = {table: "question_key" if table == FACT_RESPONSE else "survey_key" for table in RETRACTED_TABLES}
+    return {table: (column, found[column]) for table, column in columns.items()}
+
+
 def retract_recent(warehouse: Warehouse, settings: LoadSettings) -> dict[str, int]:
     """Remove the feed's surveys within the look-back, with their respondents, questions and facts.
 
-    Only folders that hold such rows are rewritten, and the four tables change in one commit: a run that stops
-    midway has removed nothing and is simply started again. Returns the number of rows removed per table.
+    The subfolders of other surveys are neither read nor rewritten, and the four tables change in one commit: a run
+    that stops midway has removed nothing and is simply started again. Returns the number of rows removed per table.
     """
     resume_load(warehouse)
-    surveys = lookups.recent_surveys(warehouse.read(DIM_SURVEY), settings).select("survey_key")
-    if surveys.isEmpty():
+    recent = recent_keys(warehouse, settings)
+    if not any(keys for _, keys in recent.values()):
         return {table.name: 0 for table in RETRACTED_TABLES}
-    questions = lookups.of_surveys(warehouse.read(DIM_QUESTION), surveys).select("question_key")
 
-    def rewrite(table: Table, keys: DataFrame) -> tuple[list[Part], Part, int]:
-        affected, survivors = warehouse.write_without(table, keys)
-        return affected, survivors, warehouse.read(table, affected).count() - survivors.rows
+    def without(table: Table, column: str, keys: list[int]) -> tuple[Change, int]:
+        change = warehouse.without(table, F.col(column).isin(keys))
+        return change, warehouse.count(table, change.remove) - warehouse.count(table, change.add)
 
-    rewrites = side_by_side(
-        warehouse.spark,
-        [partial(rewrite, table, questions if table == FACT_RESPONSE else surveys) for table in RETRACTED_TABLES],
-    )
-    warehouse.commit(
-        add=[survivors for _, survivors, _ in rewrites],
-        remove=[part for affected, _, _ in rewrites for part in affected],
-        # The staged batch no longer counts as loaded.
-        notes={LOAD_NOTE: None},
-    )
-    removed = {survivors.table: count for _, survivors, count in rewrites}
+    changes, counts = zip(*side_by_side(warehouse.spark, [partial(without, table, *recent[table]) for table in recent]))
+    change = Change.of_all(changes)
+    # The staged batch no longer counts as loaded.
+    warehouse.commit(change.add, change.remove, notes={LOAD_NOTE: None})
+    removed = {table.name: count for table, count in zip(recent, counts)}
     log.info("rows removed: %s", removed)
     return removed
 
@@ -56,9 +60,9 @@ def rerun(warehouse: Warehouse, extract: Extractor, settings: LoadSettings) -> t
     """Retract the recent surveys and load them afresh. Returns the rows removed per table, and the load.
 
     The reload is a full one, because some answers to those surveys lie before the cursor. The feed is asked first,
-    so that nothing is removed while it cannot be reached.
+    so that nothing is removed while it cannot be reached or answers with nothing but errors.
     """
-    everything = FeedRequest()
+    everything = FeedRequest(must_be_readable=True)
     submissions = extract(everything)
     removed = retract_recent(warehouse, settings)
     return removed, load_submissions(warehouse, submissions, settings, request=everything)

@@ -7,7 +7,7 @@ each load derives the next five from them.
 from __future__ import annotations
 
 from surveymart.audits.sql import INFER_RESPONSE_TYPES
-from surveymart.functions.sql import fold, leading_date, person
+from surveymart.functions.sql import fold, leading_date, person, stripped
 from surveymart.plans import sql as steps
 from surveymart.plans.sql import ANSWER_CTES, IS_FEED_SURVEY, LOOK_BACK_START, staged_rows
 from surveymart.sources.sql import FEED_CTES, cursor, from_cursor_on
@@ -188,15 +188,45 @@ def _merged(candidates: str) -> str:
 
 MERGE_FACTS = _merged(steps.new_facts("staged_responses", "dim_survey", "dim_question", "dim_respondent", _ANY_TIME))
 
-_ARRIVALS = f"""
-FROM ({staged_rows(f"(FROM latest WHERE received_at >= {LOOK_BACK_START})")})
+_LATE_ROWS = f"""
+FROM ({staged_rows("late")})
 WHERE pulse_name || participant_id || responses_stem IS NOT NULL AND pulse_window_end_date IS NOT NULL
 """
 
+
+def _loadable_answers(submissions: str) -> str:
+    return f"""
+    SELECT b.id, q.question_key, {person("b.participant_id")} AS person, [{fold("b.choice")}]::VARCHAR AS answer
+    FROM {steps.keyed(f"({staged_rows(submissions)})", "survey_1")} b
+    JOIN question_1 q ON {steps.IS_ITS_QUESTION} SEMI JOIN respondent_1 r ON {steps.IS_ITS_RESPONDENT}
+    """
+
+
 MERGE_LATE_ARRIVALS = f"""
-WITH {ANSWER_CTES}, {_AS_GIVEN}, {_load(1, _ARRIVALS, _ANY_TIME, is_loaded=steps.IS_ITS_SURVEY)}
-SELECT survey_name, window_end, merge_action, count(*) AS facts
-FROM ({_merged("FROM new_fact_1")}) LEFT JOIN question_1 USING (question_key) LEFT JOIN survey_1 USING (survey_key)
+WITH {ANSWER_CTES}, {_AS_GIVEN},
+passed AS MATERIALIZED (FROM latest WHERE NOT coalesce({from_cursor_on("staged_responses")}, false)),
+late AS MATERIALIZED (FROM passed WHERE received_at >= {LOOK_BACK_START}),
+edited AS (SELECT s.* FROM pulse_submissions s JOIN late ON late.id = s.id AND late.received_at > s.received_at),
+{_load(1, _LATE_ROWS, _ANY_TIME, is_loaded=steps.IS_ITS_SURVEY)},
+standing AS MATERIALIZED ({_loadable_answers("passed")}),
+earlier AS MATERIALIZED ({_loadable_answers("edited")}),
+touched AS (FROM standing SEMI JOIN late USING (id) UNION ALL FROM earlier),
+tallies AS (
+    SELECT question_key, count_if(kind = 'wanted') - count_if(kind = 'stored') AS missing,
+        bool_or(kind = 'withdrawn') AS withdrawn
+    FROM (
+        SELECT question_key, person, answer, 'wanted' AS kind
+        FROM standing SEMI JOIN touched USING (question_key, person)
+        UNION ALL SELECT question_key, person, answer, 'withdrawn' FROM (FROM earlier EXCEPT FROM standing)
+        UNION ALL SELECT question_key, {person("respondent_key")}, [{fold("response_orig")}]::VARCHAR, 'stored'
+        FROM fact_response
+    )
+    GROUP BY question_key, person, answer
+)
+SELECT survey_name, window_end, sum(greatest(missing, 0))::BIGINT AS facts_inserted,
+    sum(greatest(-missing, 0))::BIGINT AS facts_removed
+FROM tallies JOIN question_1 USING (question_key) JOIN survey_1 USING (survey_key)
+WHERE missing > 0 OR withdrawn AND missing < 0
 GROUP BY ALL
 """
 
@@ -227,9 +257,15 @@ GROUP BY 1
 """
 
 APPLY_RESPONSE_TYPES = f"""
-SELECT i.* REPLACE (coalesce(response_type, proposed_type) AS response_type)
+WITH spellings AS (
+    SELECT {fold("response_type")} AS proposed_type, first(response_type ORDER BY uses DESC, response_type) AS spelled
+    FROM (SELECT response_type, count(*) AS uses FROM dim_response_item GROUP BY 1)
+    GROUP BY 1
+)
+SELECT i.* REPLACE (coalesce(response_type, spelled) AS response_type)
 FROM (FROM dim_response_item UNION ALL {steps.DIM_RESPONSE_ITEM}) i
-LEFT JOIN ({INFER_RESPONSE_TYPES}) ON choice = {fold("response_orig")} AND votes >= 0.9::DOUBLE * total_votes
+LEFT JOIN (FROM ({INFER_RESPONSE_TYPES}) JOIN spellings USING (proposed_type) WHERE {stripped("choice")} <> '')
+    ON choice = {fold("response_orig")} AND votes >= 0.9::DOUBLE * total_votes
 """
 
 _FEED_QUESTIONS = f"SELECT q.* FROM dim_question q JOIN dim_survey USING (survey_key) WHERE {IS_FEED_SURVEY}"
@@ -263,3 +299,67 @@ FROM linked JOIN (
     GROUP BY link
 ) USING (link)
 """
+
+CONSOLIDATE_DIMENSIONS = f"""
+WITH own_surveys AS (
+    SELECT survey_key, if(survey_name IS NULL OR window_end IS NULL, survey_key,
+        min(survey_key) OVER (PARTITION BY {fold("survey_name")}, window_end)) AS new_survey
+    FROM dim_survey WHERE {IS_FEED_SURVEY}
+),
+questions AS (
+    SELECT question_key, survey_key, new_survey IS NOT NULL AS own, coalesce(new_survey, survey_key) AS survey_after,
+        if(new_survey IS NULL OR question IS NULL, question_key,
+            min(question_key) OVER (PARTITION BY new_survey, {fold("question")})) AS new_question
+    FROM dim_question LEFT JOIN own_surveys USING (survey_key)
+),
+fates AS (
+    SELECT 'dim_survey' AS table_name, survey_key, NULL::BIGINT AS question_key, NULL::BIGINT AS school_id,
+        survey_key AS survey_after, NULL::BIGINT AS question_after, coalesce(new_survey = survey_key, true) AS stays
+    FROM dim_survey LEFT JOIN own_surveys USING (survey_key)
+    UNION ALL
+    SELECT 'dim_question', survey_key, question_key, NULL, survey_after, question_key, new_question = question_key
+    FROM questions
+    UNION ALL
+    SELECT 'dim_respondent', survey_key, NULL, school_id, coalesce(new_survey, survey_key), NULL,
+        new_survey IS NULL OR respondent_key IS NULL
+        OR 1 = row_number() OVER (PARTITION BY new_survey, {person("respondent_key")} ORDER BY school_id NULLS LAST)
+    FROM dim_respondent LEFT JOIN own_surveys USING (survey_key)
+    UNION ALL
+    SELECT 'fact_response', survey_key, question_key, NULL, survey_after, coalesce(new_question, question_key),
+        own IS NOT true OR respondent_key IS NULL
+        OR 1 = row_number() OVER (PARTITION BY new_question, {person("respondent_key")}, {fold("response_orig")})
+    FROM fact_response LEFT JOIN questions USING (question_key)
+)
+SELECT table_name, survey_key, question_key, school_id,
+    count(*) FILTER (NOT is_after) AS rows_before, count(*) FILTER (is_after) AS rows_after
+FROM (
+    SELECT table_name, survey_key, question_key, school_id, false AS is_after FROM fates
+    UNION ALL SELECT table_name, survey_after, question_after, school_id, true FROM fates WHERE stays
+)
+GROUP BY ALL
+"""
+
+_UNLESS_FOREIGN = f"CASE WHEN coalesce({steps.IS_FEED_SYSTEM}, true) THEN respondent_key END"
+
+ERASE_PARTICIPANTS = f"""
+WITH erased AS (
+    SELECT DISTINCT {person("participant_id")} AS participant_id FROM erasure_requests
+    WHERE {person("participant_id")} <> '' AND coalesce(requested_at <= {_SUNDAYS[3]}, true)
+),
+accounts AS (
+    SELECT 'pulse_submissions' AS table_name, participant_id AS account FROM pulse_submissions
+    UNION ALL SELECT 'staged_responses', participant_id FROM staged_responses
+    UNION ALL SELECT 'dim_respondent', {_UNLESS_FOREIGN} FROM dim_respondent LEFT JOIN dim_survey USING (survey_key)
+    UNION ALL SELECT 'fact_response', {_UNLESS_FOREIGN}
+    FROM fact_response LEFT JOIN dim_question USING (question_key) LEFT JOIN dim_survey USING (survey_key)
+)
+SELECT table_name, participant_id, sum(n)::BIGINT AS rows_before,
+    if(participant_id IS NULL, sum(n), 0)::BIGINT AS rows_after
+FROM (
+    SELECT table_name, participant_id, 1 AS n FROM accounts LEFT JOIN erased ON participant_id = {person("account")}
+    UNION ALL
+    SELECT unnest(['pulse_submissions', 'staged_responses', 'dim_respondent', 'fact_response']), participant_id, 0
+    FROM (FROM erased UNION ALL SELECT NULL)
+)
+GROUP BY table_name, participant_id
+"""

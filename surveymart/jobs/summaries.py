@@ -23,9 +23,10 @@ from surveymart.storage.warehouse import Warehouse
 _DETAILS = ("respondent_key", "school_id", "question", "response_type", "response_orig")
 
 
-def describe_appended(warehouse: Warehouse, load: Load) -> DataFrame:
-    """The rows that a load appended to the star schema, with names in place of keys and equal rows counted."""
-    rows = {table: load.appended_rows(warehouse, table) for table in STAR_TABLES}
+def describe_appended(warehouse: Warehouse, *loads: Load) -> DataFrame:
+    """The rows that loads appended to the star schema, with names in place of keys and equal rows counted."""
+    parts = [part for load in loads for part in load.appended.values()]
+    rows = {table: warehouse.read(table, [part for part in parts if part.table == table.name]) for table in STAR_TABLES}
     surveys = warehouse.read(DIM_SURVEY).select("survey_key", "survey_name", "window_end")
     questions = warehouse.read(DIM_QUESTION).select("question_key", "survey_key", "question", "response_type")
     details = {
@@ -46,11 +47,11 @@ def describe_appended(warehouse: Warehouse, load: Load) -> DataFrame:
     )
 
 
-def describe_load(warehouse: Warehouse, load: Load) -> DataFrame:
-    """``describe_appended``, and one more row that counts the staged batch."""
-    batch = warehouse.read(STAGING, [load.batch])
+def describe_load(warehouse: Warehouse, *loads: Load) -> DataFrame:
+    """``describe_appended``, and one more row that counts the staged rows."""
+    batch = warehouse.read(STAGING, [load.batch for load in loads])
     staged = batch.agg(F.lit(STAGING.name).alias("table_name"), F.count("*").alias("row_count"))
-    return describe_appended(warehouse, load).unionByName(staged, allowMissingColumns=True)
+    return describe_appended(warehouse, *loads).unionByName(staged, allowMissingColumns=True)
 
 
 def count_rows(warehouse: Warehouse, load: Load) -> DataFrame:

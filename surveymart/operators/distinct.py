@@ -10,23 +10,23 @@ from pyspark.sql import functions as F
 from surveymart.functions.text import fold, person_key
 
 
-def distinct_spellings(rows: DataFrame, case_sensitive: Collection[str] = (), count_as: str | None = None) -> DataFrame:
+def distinct_spellings(rows: DataFrame, case_sensitive: Collection[str] = (), weight: str | None = None) -> DataFrame:
     """Distinct rows, where texts that differ only in case or trailing spaces are the same.
 
     Nulls group together, and each text column keeps its group's smallest spelling by code point.
 
     Args:
         case_sensitive: Text columns in which only trailing spaces are ignored.
-        count_as: The name of a further column that says how many rows each result stands for.
+        weight: A column that says how many rows each row stands for. It is added up instead of compared.
     """
     texts = [name for name, kind in rows.dtypes if kind == "string"]
-    others = [name for name in rows.columns if name not in texts]
+    others = [name for name in rows.columns if name not in (*texts, weight)]
     forms = [(person_key if name in case_sensitive else fold)(name).alias(f"_form_{name}") for name in texts]
-    size = count_as or "_rows"
-    groups = rows.groupBy(*others, *forms).agg(*[F.min(name).alias(name) for name in texts], F.count("*").alias(size))
+    size, total = (weight, F.sum(weight)) if weight else ("_rows", F.count("*"))
+    groups = rows.groupBy(*others, *forms).agg(*[F.min(name).alias(name) for name in texts], total.alias(size))
     # The minimum of a text takes a sort, so callers first drop exact repeats by hashing. The optimizer would remove
     # that step as redundant if nothing here depended on the count.
-    return groups.where(F.col(size) > 0).select(*rows.columns, *([count_as] if count_as else []))
+    return groups.where(F.col(size) > 0).select(*rows.columns)
 
 
 def one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, last: bool) -> DataFrame:

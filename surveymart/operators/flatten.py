@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_REPEATS_AT_ONCE = 65_536
+
 
 def explode_records(rows: DataFrame, column: str, prefix: str = "") -> DataFrame:
     """One row per record of a list column, whose fields become columns. A null or empty list gives no row."""
@@ -28,6 +30,13 @@ def flatten(rows: DataFrame, path: Sequence[str], separator: str = "_") -> DataF
     return rows
 
 
+def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row as many times as stated. Two nested ranges keep even a very large number from filling one array."""
+    starts = F.explode(F.sequence(F.lit(1), times, F.lit(_REPEATS_AT_ONCE)))
+    numbers = F.explode(F.sequence(F.col("_start"), F.least(F.col("_start") + _REPEATS_AT_ONCE - 1, times)))
+    return rows.where(times > 0).withColumn("_start", starts).withColumn("_start", numbers).drop("_start")
+
+
 def conform(rows: DataFrame, schema: StructType, **values: Column) -> DataFrame:
     """Exactly the columns of ``schema``, in its order.
 

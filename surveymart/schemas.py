@@ -84,11 +84,17 @@ def text_fields(names: Iterable[str]) -> dict[str, DataType]:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table: its name, its columns and, optionally, the column that divides its folders."""
+    """A stored table with its name and columns.
+
+    Attributes:
+        divided_by: An integer or date column with few values. Each gets a subfolder, which a change can replace alone.
+        always_divided: Whether to make subfolders even for rows so few that rewriting them all costs nothing.
+    """
 
     name: str
     schema: StructType = field(compare=False, repr=False)
     divided_by: str | None = field(default=None, compare=False)
+    always_divided: bool = field(default=False, compare=False)
 
     def with_columns(self, **fields: DataType) -> Table:
         """The same table, with columns added or declared differently."""
@@ -157,6 +163,7 @@ DIM_RESPONDENT = Table(
         school_id=LONG,
         local_id=LONG,
     ),
+    divided_by="survey_key",
 )
 DIM_RESPONSE_ITEM = Table(
     "dim_response_item", struct(response_type=TEXT, response_orig=TEXT, sentiment=INT, item_value=INT)
@@ -174,10 +181,15 @@ DIM_QUESTION = Table(
         question_cleaned=TEXT,
     ),
 )
-FACT_RESPONSE = Table("fact_response", struct(respondent_key=TEXT, question_key=LONG, response_orig=TEXT))
+# A question belongs to one survey, so dividing by question also keeps the surveys apart.
+FACT_RESPONSE = Table(
+    "fact_response", struct(respondent_key=TEXT, question_key=LONG, response_orig=TEXT), divided_by="question_key"
+)
+
+ERASURE_REQUESTS = Table("erasure_requests", struct(request_id=LONG, participant_id=TEXT, requested_at=TIMESTAMP))
 
 # In load order: each table refers only to those before it.
 DIMENSIONS = (DIM_SURVEY, DIM_RESPONDENT, DIM_RESPONSE_ITEM, DIM_QUESTION)
 STAR_TABLES = (*DIMENSIONS, FACT_RESPONSE)
 LOOKUP_TABLES = (STUDENTS, SCHOOLS)
-ALL_TABLES = (FEED_PAGES, SUBMISSIONS, STAGING, *LOOKUP_TABLES, *STAR_TABLES)
+ALL_TABLES = (FEED_PAGES, SUBMISSIONS, STAGING, *LOOKUP_TABLES, *STAR_TABLES, ERASURE_REQUESTS)

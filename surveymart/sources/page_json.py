@@ -2,23 +2,17 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+from surveymart.functions.dates import leading_date
 from surveymart.functions.text import ColumnOrName, as_column
-from surveymart.schemas import (
-    ANSWER_FIELDS,
-    FLAG,
-    RAW_CHOICE,
-    RAW_SUBMISSION,
-    SUBMISSION_FIELDS,
-    TEXT,
-    struct,
-    text_fields,
-)
+from surveymart.schemas import ANSWER_FIELDS, RAW_CHOICE, RAW_SUBMISSION, SUBMISSION_FIELDS, TEXT, struct, text_fields
 
 PLAIN_VALUE = "[0-9A-Za-z-]*"
 _ESCAPED_PLAIN_CHARACTER = r"\\u00(?:2[dD]|3[0-9]|[4-7])"
@@ -56,6 +50,16 @@ def record_count(body: ColumnOrName) -> Column:
     return F.array_size(_strict_records(body, struct(id=TEXT)))
 
 
+def page_summary(body: ColumnOrName) -> Column:
+    """From one parse, the ``record_count`` as ``records`` and the date of the ``latest_response`` on the page."""
+
+    def summarize(records: Column) -> Column:
+        latest = F.array_max(F.transform(records["responded_at"], leading_date))
+        return F.struct(F.array_size(records).alias("records"), latest.alias("latest_response"))
+
+    return _evaluate_once(_strict_records(body, struct(id=TEXT, responded_at=TEXT)), summarize)
+
+
 def submissions_in(body: ColumnOrName) -> Column:
     """The page's nested submissions with every leaf as text, as written; null if the page is unreadable."""
 
@@ -75,16 +79,19 @@ def with_strings_replaced(body: ColumnOrName, word: str) -> Column:
 def _strict_records(body: ColumnOrName, record: DataType) -> Column:
     """The body's objects as values of type ``record``; null unless all of the body is an array of such objects.
 
-    On its own, ``from_json`` takes a lone object for an array and ignores whatever follows the first value. Inside
-    a frame, either mistake breaks the parse.
+    On its own, ``from_json`` takes a lone object for an array and ignores whatever follows the first value. So the body
+    is parsed as the middle element of a list. Its neighbors are marks that no body can guess, and only a body that is
+    exactly one value leaves them as the first and last of three.
     """
-    framed = F.concat(F.lit('{"values":['), body, F.lit('],"complete":true}'))
-    frame = struct(values=ArrayType(ArrayType(record)), complete=FLAG, error=TEXT)
+    mark = uuid4().hex
+    neighbor = json.dumps([{"id": mark}])
+    framed = F.concat(F.lit(f'{{"values":[{neighbor},'), body, F.lit(f",{neighbor}]}}"))
+    frame = struct(values=ArrayType(ArrayType(record)), error=TEXT)
 
     def unwrap(parsed: Column) -> Column:
-        records = F.get(parsed["values"], 0)
-        whole = parsed["error"].isNull() & parsed["complete"] & (F.array_size(parsed["values"]) == 1)
-        return F.when(whole & F.forall(records, F.isnotnull), records)
+        first, records, last = (F.get(parsed["values"], place) for place in range(3))
+        marked = (F.get(first, 0)["id"] == mark) & (F.get(last, 0)["id"] == mark)
+        return F.when(parsed["error"].isNull() & marked & F.forall(records, F.isnotnull), records)
 
     return _evaluate_once(F.from_json(framed, frame, _STANDARD_JSON), unwrap)
 

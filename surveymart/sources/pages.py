@@ -9,54 +9,70 @@ from __future__ import annotations
 import logging
 import operator
 import re
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveymart.functions.dates import leading_date
+from surveymart.operators.distinct import one_per_key
 from surveymart.operators.joins import skew_safe_join
-from surveymart.schemas import QUARANTINED_PAGES
-from surveymart.sources.page_json import PLAIN_VALUE, is_end_page, may_hold, record_count, submissions_in
+from surveymart.schemas import DATE, INT, LONG, QUARANTINED_PAGES, TIMESTAMP, Table, struct
+from surveymart.sizing import reads_little, spread_over_cores
+from surveymart.sources.page_json import PLAIN_VALUE, is_end_page, may_hold, page_summary, submissions_in
+from surveymart.storage.scratch import materialize, materialize_and_measure
 from surveymart.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 PAGE_KEY = ("extract_id", "page_number")
+_FETCH = [*PAGE_KEY, "fetched_at"]
+
+# What is on each readable page that a load has seen. The unreadable ones are in the quarantine instead.
+PAGE_INDEX = Table(
+    "page_index", struct(extract_id=LONG, page_number=INT, fetched_at=TIMESTAMP, records=INT, latest_response=DATE)
+)
+
+
+class FeedUnreadable(RuntimeError):
+    """Pages have landed, but none can be read. The feed has failed, which is not the same as being empty."""
 
 
 @dataclass(frozen=True)
 class FeedRequest:
     """Which submissions to extract. A parameter that is left out does not restrict them.
 
-    ``after`` is a ``yyyy-MM-dd`` date, and responses given on that day are included.
+    ``after`` is a ``yyyy-MM-dd`` date, and responses given on that day are included. ``must_be_readable`` is for jobs
+    that cannot take a feed of nothing but errors for an empty one.
     """
 
     pulse_id: str | None = None
     pulse_window_id: str | None = None
     after: str | None = None
+    must_be_readable: bool = field(default=False, compare=False)
 
     def parameters(self) -> dict[str, str]:
         """The request as query parameters for the live feed."""
-        return {name: str(value) for name, value in asdict(self).items() if value is not None}
+        values = {"pulse_id": self.pulse_id, "pulse_window_id": self.pulse_window_id, "after": self.after}
+        return {name: str(value) for name, value in values.items() if value is not None}
 
     def matches(self) -> Column:
         """The request as a condition on submissions that have already landed."""
         condition = F.lit(True) if self.after is None else self._is_late_enough(F.col("responded_at"))
-        for field, wanted in self._ids().items():
-            condition &= F.col(field) == wanted
+        for name, wanted in self._ids().items():
+            condition &= F.col(name) == wanted
         return condition
 
     def may_match_page(self) -> Column:
         """A cheap condition on ``body`` that every page with a matching submission meets."""
         condition = F.lit(True) if self.after is None else may_hold("body", "responded_at", self._is_late_enough)
-        for field, wanted in self._ids().items():
-            condition &= may_hold("body", field, F.lit(re.match(PLAIN_VALUE, wanted)[0]).eqNullSafe)
+        for name, wanted in self._ids().items():
+            condition &= may_hold("body", name, F.lit(re.match(PLAIN_VALUE, wanted)[0]).eqNullSafe)
         return condition
 
     def _ids(self) -> dict[str, str]:
-        return {field: wanted for field, wanted in self.parameters().items() if field != "after"}
+        return {name: wanted for name, wanted in self.parameters().items() if name != "after"}
 
     def _is_late_enough(self, responded_at: Column) -> Column:
         return leading_date(responded_at) >= F.lit(self.after).cast("date")
@@ -77,19 +93,45 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def distinct_pages(pages: DataFrame) -> DataFrame:
-    """Each page once, however often it was fetched."""
-    return pages.dropDuplicates(list(PAGE_KEY))
+def choose_pages(pages: DataFrame, listing: DataFrame, wanted: Column) -> DataFrame:
+    """Each wanted page once. Only the bodies of repeated pages are shuffled, and older fetches are not even read.
 
+    Args:
+        listing: One row per page with its key, its number of ``copies`` and the earliest ``fetched_at``.
+        wanted: A condition on the listing that is never null.
+    """
+    single = F.col("wanted") & (F.col("copies") == 1)
+    repeated = F.col("wanted") & (F.col("copies") > 1)
+    listing, found = materialize_and_measure(
+        listing.select(*_FETCH, "copies", wanted.alias("wanted")),
+        "listing",
+        mostly_single=F.count_if(single) > F.count_if(~single),
+        single_from=F.min(F.when(single, F.col("fetched_at"))).cast("string"),
+        repeated_from=F.min(F.when(repeated, F.col("fetched_at"))).cast("string"),
+    )
 
-def unreadable_pages(pages: DataFrame) -> DataFrame:
-    """The pages whose body is missing, cut off, an error message or otherwise not an array of objects."""
-    return distinct_pages(pages.where(record_count("body").isNull()))
+    def fetched(since: str | None, how: str, listed: Column) -> DataFrame:
+        recent = pages.where(F.col("fetched_at") >= F.lit(since).cast(TIMESTAMP))
+        return skew_safe_join(recent, listing.where(listed).select(*PAGE_KEY), {key: key for key in PAGE_KEY}, how)
 
+    # Whichever is shorter, the list of pages to take or of those to pass over, is the likelier to be broadcast.
+    how, listed = ("left_anti", ~single) if found["mostly_single"] else ("left_semi", single)
+    chosen = fetched(found["single_from"], how, listed)
+    if found["repeated_from"]:
+        copies = fetched(found["repeated_from"], "left_semi", repeated)
+        chosen = chosen.union(one_per_key(copies, PAGE_KEY, ["fetched_at"], last=True))
+    return _spread_if_few(chosen, pages)
 
-def extract_ends(pages: DataFrame) -> DataFrame:
-    """Each finished extract's first empty page as ``end_page``. Neither a gap nor an unreadable page ends one."""
-    return pages.where(is_end_page("body")).groupBy("extract_id").agg(F.min("page_number").alias("end_page"))
+
+def distinct_pages(pages: DataFrame) -> DataFrame:
+    """Each page once, however often it was fetched."""
+    return choose_pages(pages, list_pages(pages), F.lit(True))
+
+
+def list_pages(pages: DataFrame, **flags: Column) -> DataFrame:
+    """A listing for ``choose_pages``, with flags that are true if they hold for any copy of a page."""
+    marks = [F.bool_or(F.coalesce(flag, F.lit(False))).alias(name) for name, flag in flags.items()]
+    return pages.groupBy(*PAGE_KEY).agg(F.count("*").alias("copies"), F.min("fetched_at").alias("fetched_at"), *marks)
 
 
 def unpack_pages(pages: DataFrame) -> DataFrame:
@@ -102,23 +144,60 @@ def unpack_pages(pages: DataFrame) -> DataFrame:
 def read_submissions(pages: DataFrame, *requests: FeedRequest) -> DataFrame:
     """The submissions that paging through each extract would return: all, or those that any request selects.
 
-    Pages that cannot hold a match, which for a weekly load is nearly all of them, are neither shuffled nor parsed.
+    Pages that a text search shows to hold no match are not parsed.
     """
     requests = requests or (FeedRequest(),)
-    candidates = pages.where(reduce(operator.or_, map(FeedRequest.may_match_page, requests)))
-    candidates = skew_safe_join(candidates, extract_ends(pages), {"extract_id": "extract_id"}, "left", key_source=pages)
-    current = candidates.where(F.isnull("end_page") | (F.col("page_number") < F.col("end_page")))
-    return unpack_pages(distinct_pages(current)).where(reduce(operator.or_, map(FeedRequest.matches, requests)))
+    may_match = reduce(operator.or_, map(FeedRequest.may_match_page, requests))
+    listing = materialize(list_pages(pages, is_end=is_end_page("body"), may_match=may_match), "listing")
+    return unpack_pages(_current_pages(pages, listing)).where(reduce(operator.or_, map(FeedRequest.matches, requests)))
 
 
 def extract_pages(warehouse: Warehouse, pages: DataFrame, request: FeedRequest = FeedRequest()) -> DataFrame:
-    """The requested submissions on landed pages. Pages that cannot be read are quarantined."""
-    quarantined = warehouse.append(QUARANTINED_PAGES, newly_unreadable(warehouse, pages))
+    """The requested submissions on landed pages. Pages that cannot be read are quarantined.
+
+    Each page is classified by the first run that sees it. Later runs go by the index, and so parse only new pages and
+    those with a response from the request's date on.
+    """
+    index_new_pages(warehouse, pages)
+    indexed = pages.select(*_FETCH).join(warehouse.read(PAGE_INDEX), _FETCH, "left")
+    if request.must_be_readable and indexed.agg(F.bool_and(F.isnull("records"))).first()[0]:
+        raise FeedUnreadable("none of the landed pages is an array of submissions")
+    may_match = F.col("latest_response") >= F.lit(request.after).cast(DATE) if request.after else F.col("records") > 0
+    listing = list_pages(indexed, is_end=F.col("records") == 0, may_match=may_match)
+    candidates = _current_pages(pages, listing).where(replace(request, after=None).may_match_page())
+    return unpack_pages(candidates).where(request.matches())
+
+
+def index_new_pages(warehouse: Warehouse, pages: DataFrame) -> None:
+    """Enter each page that is in neither yet into the index, or into the quarantine if it is no array of objects."""
+    known = warehouse.read(PAGE_INDEX).select(*_FETCH).union(warehouse.read(QUARANTINED_PAGES).select(*_FETCH))
+    if warehouse.parts(PAGE_INDEX) or warehouse.parts(QUARANTINED_PAGES):
+        marked = pages.select(*_FETCH).join(known.withColumn("known", F.lit(True)), _FETCH, "left")
+        fresh = choose_pages(pages, list_pages(marked, is_new=F.isnull("known")), F.col("is_new"))
+    else:
+        fresh = _spread_if_few(pages, pages)
+    readable = F.isnotnull("records")
+    classified = (
+        fresh.select("*", F.inline(F.array(page_summary("body"))))
+        .withColumns({"readable": readable, "body": F.when(~readable, F.col("body"))})
+        .distinct()
+        .join(known.withColumn("known", F.lit(True)), _FETCH, "left")
+        .where(F.isnull("known"))
+        .drop("known")
+    )
+    indexed, quarantined = warehouse.write_split(classified, "readable", PAGE_INDEX, QUARANTINED_PAGES)
+    warehouse.commit(add=[indexed, quarantined])
     if quarantined.rows:
         log.warning("%d unreadable pages were quarantined", quarantined.rows)
-    return read_submissions(pages, request)
 
 
-def newly_unreadable(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
-    """The unreadable pages that the quarantine does not hold yet."""
-    return unreadable_pages(pages).join(warehouse.read(QUARANTINED_PAGES), list(PAGE_KEY), "left_anti")
+def _current_pages(pages: DataFrame, listing: DataFrame) -> DataFrame:
+    """The pages that may match, before their extract's first empty one. No gap or unreadable page ends an extract."""
+    ends = listing.where("is_end").groupBy("extract_id").agg(F.min("page_number").alias("end_page"))
+    listing = skew_safe_join(listing, ends, {"extract_id": "extract_id"}, "left", key_source=pages)
+    before_end = F.isnull("end_page") | (F.col("page_number") < F.col("end_page"))
+    return choose_pages(pages, listing, F.col("may_match") & before_end)
+
+
+def _spread_if_few(chosen: DataFrame, pages: DataFrame) -> DataFrame:
+    return spread_over_cores(chosen, *PAGE_KEY) if reads_little(pages) else chosen

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,12 +44,19 @@ def read_tables(spark: SparkSession, location: str, *tables: Table) -> list[Data
     return list(map(open_tables(spark, location).read, tables))
 
 
-def trial_warehouse(spark: SparkSession, location: str, tables: Iterable[Table] = ()) -> Warehouse:
+def attach_tables(warehouse: Warehouse, source: Warehouse | ParquetFolder, tables: Collection[Table]) -> None:
+    """Make the source's tables those of the warehouse, without copying them."""
+    if isinstance(source, Warehouse):
+        warehouse.attach_from(source, tables)
+    else:
+        warehouse.attach({table: source.paths(table) for table in tables})
+
+
+def trial_warehouse(spark: SparkSession, location: str, tables: Collection[Table] = ()) -> Warehouse:
     """A new warehouse in scratch space that starts out with the given tables, without copying them.
 
     A job can do all its writing there while the tables at ``location`` stay untouched.
     """
-    source = open_tables(spark, location)
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    warehouse.attach({table: source.paths(table) for table in tables})
+    attach_tables(warehouse, open_tables(spark, location), tables)
     return warehouse

@@ -4,7 +4,7 @@ Overwriting a Parquet folder loses the table when the write fails, and appending
 every write goes to a new folder, and a small JSON manifest says which folders currently make up each table::
 
     <root>/_manifests/0000000007.json
-    <root>/fact_response/write=<id>/part-*.parquet
+    <root>/fact_response/write=<id>/question_key=824/part-*.parquet
 
 A change takes effect when the next manifest appears. Jobs keep their progress in the same manifest, as notes, so
 data and progress never disagree after a crash. Nothing is ever deleted; see ``Warehouse.unused_folders``.
@@ -14,22 +14,29 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any
 from urllib.parse import urlparse
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from surveymart.schemas import Table
+from surveymart.sizing import reads_little
 from surveymart.storage import files
 from surveymart.storage.exports import balance_for_write
 
 log = logging.getLogger(__name__)
 
+Transform = Callable[[DataFrame], DataFrame]
+
+# How Spark names the subfolder for null.
+_NULL_DIVISION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class ConcurrentChange(RuntimeError):
     """Another writer changed the warehouse after it was opened here."""
@@ -40,13 +47,14 @@ class Part:
     """One immutable folder of a table's rows.
 
     ``folder`` is relative to the warehouse root. For files that were attached it is a URI, and ``rows`` is unknown.
-    A ``divided`` folder has one subfolder per value of a column.
+    A ``divided`` folder has one subfolder per value of a column, of which the ``dropped`` ones no longer count.
     """
 
     table: str
     folder: str
     rows: int | None = None
     divided: bool = False
+    dropped: list[str] = field(default_factory=list)
 
     @property
     def is_attached(self) -> bool:
@@ -54,6 +62,19 @@ class Part:
         return bool(urlparse(self.folder).scheme)
 
 
+@dataclass(frozen=True)
+class Change:
+    """Parts that are ready to be committed in place of others."""
+
+    add: Sequence[Part] = ()
+    remove: Sequence[Part] = ()
+
+    @classmethod
+    def of_all(cls, changes: Collection[Change]) -> Change:
+        """Changes to different tables as one."""
+        return cls([part for own in changes for part in own.add], [part for own in changes for part in own.remove])
+
+
 class Warehouse:
     """The tables under one root folder, as they stood when it was opened plus what was committed through it."""
 
@@ -67,7 +88,7 @@ class Warehouse:
         self._notes: dict[str, Any] = manifest.get("notes", {})
 
     def parts(self, table: Table) -> list[Part]:
-        """The folders that make up the table, oldest first."""
+        """The folders that make up the table, in the order in which they last changed."""
         return [part for part in self._parts if part.table == table.name]
 
     def paths(self, table: Table) -> list[str]:
@@ -84,35 +105,27 @@ class Warehouse:
         if not chosen:
             return self.spark.range(1).select(F.lit(None).cast(table.schema).alias("row")).select("row.*").limit(0)
 
-        def scan(group: list[Part], **options: str) -> DataFrame:
-            reader = self.spark.read.schema(table.schema).options(**options)
-            return reader.parquet(*[self._path(part) for part in group])
-
-        # Attached folders may be laid out in any way, and one scan cannot mix layouts.
-        scans = [scan([part]) for part in chosen if part.is_attached]
-        if plain := [part for part in chosen if not part.is_attached and not part.divided]:
-            scans.append(scan(plain))
-        if divided := [part for part in chosen if part.divided]:
-            scans.append(scan(divided, basePath=f"{self.root}/{table.name}"))
-        return reduce(DataFrame.unionByName, scans).select(*table.schema.names)
-
-    def parts_holding(self, table: Table, select: Callable[[DataFrame], DataFrame]) -> list[Part]:
-        """The parts that a change to the selected rows has to rewrite; all others can stay as they are."""
-        parts = self.parts(table)
-        if len(parts) < 2:
-            return parts
-        tagged = [self.read(table, [part]).withColumn("_part", F.lit(place)) for place, part in enumerate(parts)]
-        found = select(reduce(DataFrame.union, tagged)).select("_part").distinct().collect()
-        return [parts[place] for (place,) in sorted(found)]
+        # One scan can take only folders of one layout, and attached folders may be laid out in any way.
+        groups = defaultdict(list)
+        for part in chosen:
+            groups[part.is_attached and part.folder, part.divided, tuple(part.dropped)].append(self._path(part))
+        scans = []
+        for (attached, divided, dropped), paths in groups.items():
+            options = {"basePath": f"{self.root}/{table.name}"} if divided and not attached else {}
+            scan = self.spark.read.schema(table.schema).options(**options).parquet(*paths)
+            scans.append(scan.where(~_lies_in(dropped)) if dropped else scan)
+        return reduce(DataFrame.union, [scan.select(*table.schema.names) for scan in scans])
 
     def write(self, table: Table, rows: DataFrame) -> Part:
         """Write rows to a new folder. They belong to the table only once the part is committed."""
         folder = self._new_folder(table)
         counted = Observation()
-        rows = balance_for_write(rows.select(*table.schema.names), table.divided_by)
-        rows = rows.observe(counted, F.count("*").alias("rows"))
-        rows.write.parquet(f"{self.root}/{folder}", partitionBy=table.divided_by)
-        return Part(table.name, folder, counted.get["rows"], divided=bool(table.divided_by))
+        rows = rows.select(*table.schema.names)
+        divided = bool(table.divided_by) and (table.always_divided or not reads_little(rows))
+        divided_by = table.divided_by if divided else None
+        rows = balance_for_write(rows, divided_by).observe(counted, F.count("*").alias("rows"))
+        rows.write.parquet(f"{self.root}/{folder}", partitionBy=divided_by)
+        return Part(table.name, folder, counted.get["rows"], divided)
 
     def write_split(self, rows: DataFrame, flag: str, if_true: Table, if_false: Table) -> tuple[Part, Part]:
         """Write parts of two tables in one pass over the rows, choosing by a boolean column that is never null."""
@@ -125,12 +138,40 @@ class Warehouse:
             Part(if_false.name, f"{folder}/{flag}=false", counted.get["false"]),
         )
 
-    def write_without(self, table: Table, keys: DataFrame) -> tuple[list[Part], Part]:
-        """Prepare to delete the rows that match a row of ``keys``: the parts to remove, and the one to add instead."""
-        affected = self.parts_holding(table, lambda rows: rows.join(keys, keys.columns, "left_semi"))
-        if not affected:
-            return [], Part(table.name, self._new_folder(table), rows=0)
-        return affected, self.write(table, self.read(table, affected).join(keys, keys.columns, "left_anti"))
+    def rewrite(self, table: Table, concerned: Transform, change: Transform) -> Change:
+        """Prepare to pass the folders that hold any ``concerned`` row through ``change``; all others stay as they are.
+
+        Of a divided folder, only the subfolders that hold such rows are replaced.
+        """
+        parts = self.parts(table)
+        holding = self._subfolders_holding(table, parts, concerned)
+        if not holding:
+            return Change()
+        whole = [parts[place] for place in holding if not parts[place].divided]
+        affected, remainders = [self.read(table, whole)], []
+        for place, subfolders in holding.items():
+            if (part := parts[place]).divided:
+                affected.append(self.read(table, [part]).where(_lies_in(subfolders)))
+                remaining = part.rows - affected[-1].count()
+                remainders.append(replace(part, rows=remaining, dropped=part.dropped + subfolders))
+        rewritten = self.write(table, change(reduce(DataFrame.union, affected)))
+        return Change([*remainders, rewritten], [parts[place] for place in holding])
+
+    def rewrite_divisions(self, table: Table, values: Collection[object], change: Transform) -> Change:
+        """``rewrite`` for the rows with some values in the dividing column. No other subfolder is even opened."""
+        if not values:
+            return Change()
+        wanted = [F.lit(value).cast(table.schema[table.divided_by].dataType) for value in values]
+        return self.rewrite(table, lambda rows: rows.where(F.col(table.divided_by).isin(wanted)), change)
+
+    def without(self, table: Table, condition: Column) -> Change:
+        """Prepare to delete the rows for which the condition is true."""
+        stays = ~condition.eqNullSafe(True)
+        return self.rewrite(table, lambda rows: rows.where(condition), lambda rows: rows.where(stays))
+
+    def count(self, table: Table, parts: Iterable[Part]) -> int:
+        """The number of rows in the parts."""
+        return sum(self.read(table, [part]).count() if part.rows is None else part.rows for part in parts)
 
     def commit(
         self, add: Sequence[Part] = (), remove: Sequence[Part] = (), notes: Mapping[str, Any] | None = None
@@ -178,6 +219,11 @@ class Warehouse:
         attached = [Part(table.name, files.absolute(self.spark, path)) for table in paths for path in paths[table]]
         self.commit(add=attached, remove=[part for table in paths for part in self.parts(table)])
 
+    def attach_from(self, source: Warehouse, tables: Collection[Table]) -> None:
+        """``attach`` for tables of another warehouse, as they stand now."""
+        attached = [replace(part, folder=source._path(part)) for table in tables for part in source.parts(table)]
+        self.commit(add=attached, remove=[part for table in tables for part in self.parts(table)])
+
     def unused_folders(self) -> list[str]:
         """Folders that no table or note refers to. They can be expired once no running job reads or writes them."""
         if not self.version:
@@ -186,10 +232,34 @@ class Warehouse:
         halves = files.matches(self.spark, f"{self.root}/*/write=*/*={{true,false}}")
         split = {half.rpartition("/")[0] for half in halves}
         whole = [folder for folder in files.matches(self.spark, f"{self.root}/*/write=*") if folder not in split]
-        return [folder for folder in whole + halves if folder[folder.rindex("write=") :] not in in_use]
+        unused = [folder for folder in whole + halves if folder[folder.rindex("write=") :] not in in_use]
+        own = [part for part in self._parts if not part.is_attached]
+        dropped = [f"{self._path(part)}/{subfolder}" for part in own for subfolder in part.dropped]
+        return unused + [folder for folder in dropped if files.matches(self.spark, folder)]
+
+    def _subfolders_holding(self, table: Table, parts: Sequence[Part], concerned: Transform) -> dict[int, list[str]]:
+        """By place in ``parts``, those that hold concerned rows, with the subfolders in which they do."""
+        if len(parts) < 2 and not any(part.divided for part in parts):
+            return dict.fromkeys(range(len(parts)), [])
+
+        def tagged(place: int, part: Part) -> DataFrame:
+            subfolder = _subfolder(table.divided_by) if part.divided else F.lit(None).cast("string")
+            return self.read(table, [part]).withColumns({"_part": F.lit(place), "_subfolder": subfolder})
+
+        found = concerned(reduce(DataFrame.union, [tagged(place, part) for place, part in enumerate(parts)]))
+        return dict(sorted(found.groupBy("_part").agg(F.sort_array(F.collect_set("_subfolder"))).collect()))
 
     def _new_folder(self, table: Table) -> str:
         return f"{table.name}/write={uuid4().hex}"
 
     def _path(self, part: Part) -> str:
         return part.folder if part.is_attached else f"{self.root}/{part.folder}"
+
+
+def _subfolder(column: str) -> Column:
+    return F.concat(F.lit(f"{column}="), F.coalesce(F.col(column).cast("string"), F.lit(_NULL_DIVISION)))
+
+
+def _lies_in(subfolders: Sequence[str]) -> Column:
+    """A condition on the dividing column alone, which Spark settles from folder names without opening any file."""
+    return _subfolder(subfolders[0].partition("=")[0]).isin(*subfolders)

@@ -1,5 +1,5 @@
 """Restartable streams that keep the warehouse and live figures current as pages and submissions arrive.
 
-An edit may arrive months after its submission, so no watermark could ever release state. The streams therefore
-keep their history in narrow warehouse tables and commit it together with their output.
+An edit may arrive months after its submission, so no watermark could ever release state. What is known about each
+submission stays in Spark's state store, from which a micro-batch fetches only the submissions that it brings.
 """

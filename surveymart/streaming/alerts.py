@@ -2,51 +2,55 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveymart.functions.parsing import is_true
-from surveymart.schemas import FLAG, LONG, TEXT, TIMESTAMP, Table, struct, text_fields
+from surveymart.schemas import DATE, FLAG, LONG, TEXT, TIMESTAMP, Table, struct, text_fields
+from surveymart.storage.scratch import materialize_and_measure
 from surveymart.storage.warehouse import Warehouse
-from surveymart.streaming.runner import Progress, history_of, run_stream
+from surveymart.streaming.runner import Progress, run_stream, version_histories
 
 _CONTACT_FIELDS = text_fields(["participant_id", "display_id", "pulse_window_id"])
 
 ASSISTANCE_ALERTS = Table(
-    "assistance_alerts", struct(id=TEXT, raised_at=TIMESTAMP, **_CONTACT_FIELDS, version_count=LONG, withdrawn=FLAG)
+    "assistance_alerts",
+    struct(id=TEXT, raised_at=TIMESTAMP, **_CONTACT_FIELDS, version_count=LONG, withdrawn=FLAG, raised_on=DATE),
+    divided_by="raised_on",
 )
-# Every version seen so far. Only those that ask for assistance have a ``request``.
-ALERT_VERSIONS = Table("alert_versions", struct(id=TEXT, received_at=TIMESTAMP, request=struct(**_CONTACT_FIELDS)))
 
 
 def track_alerts(warehouse: Warehouse, submissions: DataFrame, every: str | None = None) -> None:
-    """Keep one alert per submission that ever asked for assistance, marked withdrawn if its last version does not."""
+    """Keep one alert per submission that ever asked for assistance, marked withdrawn if its last version does not.
 
-    def apply_batch(batch: DataFrame, progress: Progress) -> None:
-        known = history_of(warehouse.read(ALERT_VERSIONS), batch.select("id"))
-        versions = warehouse.write(ALERT_VERSIONS, batch.distinct().join(known, ["id", "received_at"], "left_anti"))
+    New alerts are appended. Only where a stored alert changes are the alerts of its day read and written again.
+    """
 
-        alerts = warehouse.write(ASSISTANCE_ALERTS, _alerts(known.union(warehouse.read(ALERT_VERSIONS, [versions]))))
-        changed = warehouse.read(ASSISTANCE_ALERTS, [alerts]).select("id")
-        outdated, unchanged = warehouse.write_without(ASSISTANCE_ALERTS, changed)
-        warehouse.commit(add=[versions, unchanged, alerts], remove=outdated, notes=progress)
-        warehouse.compact(ALERT_VERSIONS)
+    def apply_batch(histories: DataFrame, progress: Progress) -> None:
+        alerts = histories.select("id", _alert("versions").alias("alert"), _alert("versions_before").alias("stored"))
+        changed, measured = materialize_and_measure(
+            alerts.where(~F.col("alert").eqNullSafe(F.col("stored"))),
+            "alerts",
+            days=F.collect_set(F.col("stored.raised_on").cast("string")),
+        )
+        outdated = warehouse.rewrite_divisions(
+            ASSISTANCE_ALERTS, measured["days"], lambda rows: rows.join(changed, "id", "left_anti")
+        )
+        current = warehouse.write(ASSISTANCE_ALERTS, changed.select("id", "alert.*"))
+        warehouse.commit(add=[*outdated.add, current], remove=outdated.remove, notes=progress)
         warehouse.compact(ASSISTANCE_ALERTS)
 
-    request = F.when(is_true("needs_assistance"), F.struct(*_CONTACT_FIELDS)).alias("request")
-    run_stream(warehouse, "assistance_alerts", submissions.select("id", "received_at", request), apply_batch, every)
+    request = F.when(is_true("needs_assistance"), F.struct(*_CONTACT_FIELDS))
+    run_stream(warehouse, "assistance_alerts", version_histories(submissions, request), apply_batch, every)
 
 
-def _alerts(versions: DataFrame) -> DataFrame:
-    asked_at = F.when(F.isnotnull("request"), F.col("received_at"))
-    return (
-        versions.groupBy("id")
-        .agg(
-            F.min(asked_at).alias("raised_at"),
-            F.min_by("request", asked_at).alias("request"),
-            F.count("*").alias("version_count"),
-            (F.max(asked_at) < F.max("received_at")).alias("withdrawn"),
-        )
-        .where(F.isnotnull("raised_at"))
-        .select("id", "raised_at", "request.*", "version_count", "withdrawn")
+def _alert(versions: str) -> Column:
+    first_request = F.get(F.filter(versions, lambda version: version["content"].isNotNull()), 0)
+    alert = F.struct(
+        first_request["received_at"].alias("raised_at"),
+        *[first_request["content"][name].alias(name) for name in _CONTACT_FIELDS],
+        F.array_size(versions).cast("bigint").alias("version_count"),
+        F.try_element_at(versions, F.lit(-1))["content"].isNull().alias("withdrawn"),
+        first_request["received_at"].cast("date").alias("raised_on"),
     )
+    return F.when(first_request.isNotNull(), alert)

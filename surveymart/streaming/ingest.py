@@ -2,34 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from surveymart.functions.dates import leading_date
 from surveymart.jobs.load import Load, load_submissions, resume_load
 from surveymart.schemas import DATE, INT, LONG, QUARANTINED_PAGES, SUBMISSIONS, Table, struct
 from surveymart.session import side_by_side
 from surveymart.settings import LoadSettings
-from surveymart.sources.pages import PAGE_KEY, distinct_pages, newly_unreadable, unpack_pages
+from surveymart.sources.page_json import record_count
+from surveymart.sources.pages import PAGE_KEY, choose_pages, list_pages, unpack_pages
 from surveymart.storage.warehouse import Warehouse
-from surveymart.streaming.runner import Progress, history_of, run_stream
+from surveymart.streaming.runner import Progress, history_of, read_arrivals, run_stream
 
 LANDED_PAGES = Table("landed_pages", struct(extract_id=LONG, page_number=INT))
 # The submission archive that the reports read, together with the page that each submission came from.
 SUBMISSION_ARCHIVE = replace(
     SUBMISSIONS.with_columns(extract_id=LONG, page_number=INT, record_index=INT, response_date=DATE),
     divided_by="response_date",
+    always_divided=True,
 )
 
 
-def load_arrivals(warehouse: Warehouse, submissions: DataFrame, settings: LoadSettings) -> list[Load]:
-    """Stage and load every streamed submission that has not been loaded yet, and return the loads that took.
+def load_arrivals(warehouse: Warehouse, folders: Sequence[str], settings: LoadSettings) -> list[Load]:
+    """Stage and load every submission in the folders that has not been loaded yet, and return the loads that took.
 
-    There is no date cursor, so late and undated submissions are loaded too. A load that an earlier run left
-    unfinished is finished first, under that run's settings.
+    There is no date cursor, so late and undated submissions are loaded too. What a load adds depends on which rows it
+    sees together, so all that is waiting always forms one load. A load that an earlier run left unfinished is
+    finished first, under that run's settings.
     """
+    submissions = reduce(DataFrame.union, [read_arrivals(warehouse.spark, SUBMISSIONS, folder) for folder in folders])
     resumed = resume_load(warehouse)
     loads = [resumed] if resumed else []
 
@@ -48,11 +54,13 @@ def land_pages(warehouse: Warehouse, pages: DataFrame, every: str | None = None)
 
     def apply_batch(batch: DataFrame, progress: Progress) -> None:
         landed = history_of(warehouse.read(LANDED_PAGES), batch.select(*PAGE_KEY))
-        fresh = distinct_pages(batch).join(landed, list(PAGE_KEY), "left_anti")
+        marked = list_pages(batch).join(landed.withColumn("landed", F.lit(True)), list(PAGE_KEY), "left")
+        fresh = choose_pages(batch, marked, wanted=F.isnull("landed"))
+        unreadable = fresh.where(record_count("body").isNull())
         submissions = unpack_pages(fresh).withColumnRenamed("fetched_at", "received_at")
         outputs = {
             SUBMISSION_ARCHIVE: submissions.withColumn("response_date", leading_date("responded_at")),
-            QUARANTINED_PAGES: newly_unreadable(warehouse, batch),
+            QUARANTINED_PAGES: unreadable.join(warehouse.read(QUARANTINED_PAGES), list(PAGE_KEY), "left_anti"),
             LANDED_PAGES: fresh,
         }
         writes = [partial(warehouse.write, table, rows) for table, rows in outputs.items()]

@@ -7,21 +7,23 @@ one added. Totals are adjusted by these differences and never recomputed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructType
+from pyspark.sql.types import DoubleType
 
 from surveymart.functions.dates import leading_date
 from surveymart.functions.parsing import flag
-from surveymart.operators.distinct import one_per_key
 from surveymart.plans.submissions import answer_list, participant
-from surveymart.schemas import DATE, FLAG, LONG, TEXT, TIMESTAMP, Table, struct
-from surveymart.storage.warehouse import Part, Warehouse
-from surveymart.streaming.runner import Progress, history_of, run_stream
+from surveymart.schemas import DATE, LONG, TEXT, Table, struct
+from surveymart.storage.scratch import materialize_and_measure
+from surveymart.storage.warehouse import Warehouse
+from surveymart.streaming.runner import Progress, drain, run_stream, stream_folder, version_histories
 
 _QUESTION = {"pulse_window_id": TEXT, "question_id": TEXT}
 _DAY = {"pulse_window_id": TEXT, "district_id": TEXT, "response_date": DATE}
+_FIRST, _LAST = 1, -1
 
 QUESTION_FAVORABILITY = Table(
     "question_favorability", struct(**_QUESTION, rated=LONG, favorable=LONG, favorable_rate=DoubleType())
@@ -29,96 +31,82 @@ QUESTION_FAVORABILITY = Table(
 WINDOW_PROGRESS = Table("window_progress", struct(**_DAY, submissions=LONG, participants=LONG, late_submissions=LONG))
 
 
-def _ledger(name: str, version: StructType) -> Table:
-    """A table with a row for each time that a version came to count, and the version that it displaced."""
-    return Table(name, struct(id=TEXT, received_at=TIMESTAMP, counted=version, displaced=version))
-
-
-RATING_LEDGER = _ledger(
-    "rating_ledger", struct(pulse_window_id=TEXT, answers=ArrayType(struct(question_id=TEXT, is_favorable=TEXT)))
-)
-PROGRESS_LEDGER = _ledger("progress_ledger", struct(visit=struct(**_DAY, participant_id=TEXT), late=FLAG))
-
-
 def track_question_favorability(warehouse: Warehouse, submissions: DataFrame, every: str | None = None) -> None:
     """Keep each question's share of favorable answers current, counting the last version of every submission."""
 
-    def apply_batch(batch: DataFrame, progress: Progress) -> None:
-        entries = _write_entries(warehouse, RATING_LEDGER, batch, last=True)
+    def apply_batch(histories: DataFrame, progress: Progress) -> None:
         changes = (
-            _signed(warehouse.read(RATING_LEDGER, [entries]))
+            _signed(histories, _LAST)
             .select("pulse_window_id", "sign", F.inline("answers"))
             .withColumns({"rated": F.col("sign"), "favorable": F.col("sign") * flag("is_favorable").cast("int")})
             .where(F.isnotnull("favorable"))
         )
         totals = _adjusted(warehouse.read(QUESTION_FAVORABILITY), changes, list(_QUESTION), ["rated", "favorable"])
         totals = totals.where(F.col("rated") > 0).withColumn("favorable_rate", F.col("favorable") / F.col("rated"))
-        _commit(warehouse, RATING_LEDGER, entries, QUESTION_FAVORABILITY, totals, progress)
+        _commit(warehouse, QUESTION_FAVORABILITY, totals, progress)
 
-    version = F.struct("pulse_window_id", answer_list("question_id", "is_favorable").alias("answers"))
-    run_stream(warehouse, "question_favorability", _versions(submissions, version), apply_batch, every)
+    content = F.struct("pulse_window_id", answer_list("question_id", "is_favorable").alias("answers"))
+    run_stream(warehouse, "question_favorability", version_histories(submissions, content), apply_batch, every)
 
 
 def track_window_progress(warehouse: Warehouse, submissions: DataFrame, every: str | None = None) -> None:
-    """Keep daily counts per window and district current, counting the first version of every submission."""
-    measures = ["submissions", "participants", "late_submissions"]
-
-    def apply_batch(batch: DataFrame, progress: Progress) -> None:
-        entries = _write_entries(warehouse, PROGRESS_LEDGER, batch, last=False)
-        visits = _visit_counts(_signed(warehouse.read(PROGRESS_LEDGER, [entries])))
-        earlier = history_of(_signed(warehouse.read(PROGRESS_LEDGER)), visits.select("visit"))
-        before = F.zeroifnull("before")
-        appeared = (before + F.col("submissions") > 0).cast("int") - (before > 0).cast("int")
-        changes = (
-            visits.join(earlier.groupBy("visit").agg(F.sum("sign").alias("before")), "visit", "left")
-            .withColumn("participants", F.when(F.isnotnull("visit.participant_id"), appeared).otherwise(0))
-            .select("visit.*", *measures)
-        )
-        totals = _adjusted(warehouse.read(WINDOW_PROGRESS), changes, list(_DAY), measures)
-        _commit(warehouse, PROGRESS_LEDGER, entries, WINDOW_PROGRESS, totals.where(F.col("submissions") > 0), progress)
+    """Keep daily counts per window and district current, counting the first version of every submission.
+
+    Telling whether a participant is new on a day takes state per visit, which is one participant's activity on one
+    day. A stream can update only one aggregation, so each micro-batch hands its changes per visit to a second stream.
+    """
+    handed_over = stream_folder(warehouse, "window_progress_changes")
+
+    def apply_batch(histories: DataFrame, progress: Progress) -> None:
+        (batch_id,) = progress.values()
+        late = F.sum(F.when(F.col("late"), F.col("sign")).otherwise(0)).alias("late_submissions")
+        change = F.struct(F.lit(batch_id).cast("bigint").alias("batch_id"), F.sum("sign").alias("submissions"), late)
+        changes = _signed(histories, _FIRST).groupBy("visit").agg(change.alias("change"))
+        changes.write.parquet(handed_over, mode="append")
+        # A replayed micro-batch hands over the same changes again, and the set holds them once.
+        arrivals = warehouse.spark.readStream.schema(changes.schema).parquet(handed_over)
+        visits = arrivals.groupBy("visit").agg(F.collect_set("change").alias("changes"))
+        drain(visits, partial(_apply_visits, warehouse, progress), stream_folder(warehouse, "window_progress_visits"))
 
     dated = submissions.withColumn("response_date", leading_date("responded_at"))
     late = F.col("received_at").cast("date") > F.col("response_date")
-    # A visit is one participant's activity on one day. As a struct it joins even where a field is null.
-    version = F.struct(F.struct(*_DAY, participant()).alias("visit"), late.alias("late"))
-    run_stream(warehouse, "window_progress", _versions(dated, version), apply_batch, every)
-
-
-def _versions(submissions: DataFrame, version: Column) -> DataFrame:
-    return submissions.select("id", "received_at", version.alias("counted"))
-
-
-def _visit_counts(signed: DataFrame) -> DataFrame:
-    late = F.when(F.col("late"), F.col("sign")).otherwise(0)
-    return signed.groupBy("visit").agg(F.sum("sign").alias("submissions"), F.sum(late).alias("late_submissions"))
-
-
-def _write_entries(warehouse: Warehouse, ledger: Table, batch: DataFrame, *, last: bool) -> Part:
-    """Ledger entries for the batch's versions that are later (or earlier) than any that counted before."""
-
-    def counting(versions: DataFrame) -> DataFrame:
-        return one_per_key(versions, ["id"], ["received_at"], last=last)
-
-    stored = history_of(warehouse.read(ledger).drop("displaced"), batch.select("id"))
-    standing = counting(stored).withColumnsRenamed({"received_at": "standing_at", "counted": "displaced"})
-    new, old = F.col("received_at"), F.col("standing_at")
-    displaces = old.isNull() | (new > old if last else new < old)
-    return warehouse.write(ledger, counting(batch).join(standing, "id", "left").where(displaces))
+    content = F.struct(F.struct(*_DAY, participant()).alias("visit"), late.alias("late"))
+    run_stream(warehouse, "window_progress", version_histories(dated, content), apply_batch, every)
+
+
+def _apply_visits(warehouse: Warehouse, progress: Progress, visits: DataFrame, _: int) -> bool:
+    """After a stop, the second stream may first repeat what an earlier micro-batch handed over. That is left out."""
+    ((note, batch_id),) = progress.items()
+    if warehouse.note(note) == batch_id:
+        return False
+    latest = F.array_max("changes")
+    after = F.aggregate("changes.submissions", F.lit(0).cast("bigint"), lambda total, change: total + change)
+    appeared = (after > 0).cast("int") - (after - latest["submissions"] > 0).cast("int")
+    changes = visits.where(latest["batch_id"] == batch_id).select(
+        "visit.*",
+        latest["submissions"].alias("submissions"),
+        F.when(F.isnotnull("visit.participant_id"), appeared).otherwise(0).alias("participants"),
+        latest["late_submissions"].alias("late_submissions"),
+    )
+    changes, measured = materialize_and_measure(changes, "visits", visits=F.count("*"))
+    if measured["visits"]:
+        measures = ["submissions", "participants", "late_submissions"]
+        totals = _adjusted(warehouse.read(WINDOW_PROGRESS), changes, list(_DAY), measures)
+        _commit(warehouse, WINDOW_PROGRESS, totals.where(F.col("submissions") > 0), progress)
+    return True
 
 
-def _signed(entries: DataFrame) -> DataFrame:
-    """Each entry's counted version with ``sign`` 1, and its displaced version with ``sign`` -1."""
-    both = F.stack(F.lit(2), F.lit(1), "counted", F.lit(-1), "displaced").alias("sign", "version")
-    return entries.select(both).where(F.isnotnull("version")).select("sign", "version.*")
+def _signed(histories: DataFrame, counted: int) -> DataFrame:
+    """Where the content of the counted version has changed: the new with ``sign`` 1, and the old with ``sign`` -1."""
+    new, old = (F.try_element_at(name, F.lit(counted))["content"] for name in ("versions", "versions_before"))
+    both = F.stack(F.lit(2), F.lit(1), new, F.lit(-1), old).alias("sign", "content")
+    return histories.where(~new.eqNullSafe(old)).select(both).where(F.isnotnull("content")).select("sign", "content.*")
 
 
 def _adjusted(totals: DataFrame, changes: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    terms = totals.select(*keys, *measures).union(changes.select(*keys, *measures))
+    terms = changes.select(*keys, *measures).union(totals.select(*keys, *measures))
     return terms.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in measures])
 
 
-def _commit(
-    warehouse: Warehouse, ledger: Table, entries: Part, table: Table, totals: DataFrame, progress: Progress
-) -> None:
-    warehouse.commit(add=[entries, warehouse.write(table, totals)], remove=warehouse.parts(table), notes=progress)
-    warehouse.compact(ledger)
+def _commit(warehouse: Warehouse, table: Table, totals: DataFrame, progress: Progress) -> None:
+    warehouse.commit(add=[warehouse.write(table, totals)], remove=warehouse.parts(table), notes=progress)

@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveymart.jobs.load import Load
 from surveymart.jobs.summaries import describe_load
 from surveymart.plans.submissions import length
 from surveymart.schemas import FEED_PAGES, LOOKUP_TABLES, STAR_TABLES, SUBMISSIONS, Table
@@ -20,8 +19,8 @@ from surveymart.streaming.runner import read_arrivals
 def load_stream(spark: SparkSession, location: str, settings: LoadSettings = SNAPSHOT) -> DataFrame:
     """Load the waiting submissions into staging and the star schema, and list what was written."""
     warehouse = trial_warehouse(spark, location, [*LOOKUP_TABLES, *STAR_TABLES])
-    loads = ingest.load_arrivals(warehouse, _arrivals(spark, location, SUBMISSIONS), settings)
-    return describe_load(warehouse, loads[0] if loads else Load.of_nothing(settings))
+    loads = ingest.load_arrivals(warehouse, _folders(spark, location, SUBMISSIONS), settings)
+    return describe_load(warehouse, *loads)
 
 
 def stream_land_pages(spark: SparkSession, location: str) -> DataFrame:
@@ -41,7 +40,7 @@ def stream_assistance_alerts(spark: SparkSession, location: str) -> DataFrame:
     """One alert for each submission that asked for assistance in any version."""
     warehouse = trial_warehouse(spark, location)
     alerts.track_alerts(warehouse, _arrivals(spark, location, SUBMISSIONS))
-    return warehouse.read(alerts.ASSISTANCE_ALERTS)
+    return warehouse.read(alerts.ASSISTANCE_ALERTS).drop("raised_on")
 
 
 def stream_question_favorability(spark: SparkSession, location: str) -> DataFrame:
@@ -58,8 +57,12 @@ def stream_window_progress(spark: SparkSession, location: str) -> DataFrame:
     return warehouse.read(live_figures.WINDOW_PROGRESS)
 
 
-def _arrivals(spark: SparkSession, location: str, table: Table) -> DataFrame:
+def _folders(spark: SparkSession, location: str, table: Table) -> list[str]:
     paths = open_tables(spark, location).paths(table)
     if not paths:
         raise FileNotFoundError(f"{location} holds no {table.name} to stream from")
-    return reduce(DataFrame.union, [read_arrivals(spark, table, path) for path in paths])
+    return paths
+
+
+def _arrivals(spark: SparkSession, location: str, table: Table) -> DataFrame:
+    return reduce(DataFrame.union, [read_arrivals(spark, table, path) for path in _folders(spark, location, table)])

@@ -6,7 +6,8 @@ import logging
 from collections.abc import Callable, Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from surveymart.operators.joins import skew_safe_join
 from surveymart.schemas import Table
@@ -47,24 +48,55 @@ def run_stream(
     """
     note = f"stream:{name}"
 
-    def apply_once(batch: DataFrame, batch_id: int) -> None:
+    def apply_once(batch: DataFrame, batch_id: int) -> bool:
         taken = warehouse.note(note)
-        if taken is None or batch_id > taken:
-            apply_batch(batch, {note: batch_id})
-        elif batch_id == taken:
+        if batch_id == taken:
             log.info("%s: batch %d was applied before the last stop", name, batch_id)
-        else:
+            return False
+        if taken is not None and batch_id < taken:
             raise RuntimeError(f"the checkpoint of {name} is at batch {batch_id}, but the warehouse is at {taken}")
+        apply_batch(batch, {note: batch_id})
+        return True
 
-    writer = arrivals.writeStream.foreachBatch(apply_once)
+    drain(arrivals, apply_once, stream_folder(warehouse, name), every)
+
+
+def stream_folder(warehouse: Warehouse, name: str) -> str:
+    """A folder inside the warehouse for a stream's own use."""
+    return f"{warehouse.root}/_streams/{name}"
+
+
+def drain(stream: DataFrame, take: Callable[[DataFrame, int], bool], checkpoint: str, every: str | None = None) -> None:
+    """Pass each micro-batch with its number to ``take``, which says whether it has computed the batch."""
+
+    def compute(batch: DataFrame, batch_id: int) -> None:
+        # State moves on only as a batch is computed, so even one that is no longer needed has to be.
+        if not take(batch, batch_id):
+            batch.write.format("noop").mode("append").save()
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(compute)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = writer.start(checkpointLocation=f"{warehouse.root}/_streams/{name}")
+    query = writer.start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+def version_histories(submissions: DataFrame, content: Column) -> DataFrame:
+    """For each ``id`` in a micro-batch, all its ``versions`` so far and the ``versions_before`` that batch.
+
+    A version is a ``received_at`` with its ``content``. They are distinct, and listed from first to last.
+    """
+    # In a stream the current time is that of the micro-batch, also when it is replayed. It serves only as a label.
+    batch = F.current_timestamp()
+    sighting = F.struct(F.struct("received_at", content.alias("content")).alias("version"), batch.alias("batch"))
+    seen = submissions.select("id", sighting.alias("seen")).groupBy("id").agg(F.collect_set("seen").alias("seen"))
+    lists = {"versions": F.col("seen"), "versions_before": F.filter("seen", lambda own: own["batch"] != F.col("batch"))}
+    ordered = [F.sort_array(F.array_distinct(sightings["version"])).alias(name) for name, sightings in lists.items()]
+    return seen.withColumn("batch", batch).select("id", *ordered)
+
+
 def history_of(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The stored rows that share their key with a row of a micro-batch.
 

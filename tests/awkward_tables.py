@@ -236,6 +236,16 @@ def awkward_tables(seed: int) -> dict[Table, list[Row]]:
         schemas.DIM_RESPONDENT: make.repeated([make.respondent() for _ in range(150)]),
         schemas.DIM_QUESTION: make.questions(),
         schemas.FACT_RESPONSE: make.repeated([make.fact() for _ in range(1500)]),
+        schemas.ERASURE_REQUESTS: _rows(
+            schemas.ERASURE_REQUESTS,
+            (1, "aB ", datetime(2024, 2, 4, 6)),
+            (2, "aB", datetime(2024, 2, 5)),
+            (3, "kiosk", None),
+            (4, "p1", datetime(2024, 2, 4, 6, 0, 1)),
+            (5, " ", start),
+            (6, None, start),
+            (7, " p2", start),
+        ),
         schemas.SCHOOLS: _rows(
             schemas.SCHOOLS,
             (1, "North", 100, -1, 5),

@@ -1,9 +1,10 @@
-"""Reading pages and SQL models. The broken bodies and the token are made up for the tests."""
+"""Reading pages. The broken bodies and the token are made up for the tests."""
 
 from __future__ import annotations
 
 import io
 import json
+import re
 import urllib.request
 from collections import Counter
 
@@ -11,12 +12,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from surveymart.schemas import DIM_RESPONSE_ITEM, FEED_PAGES, QUARANTINED_PAGES
+from surveymart.schemas import FEED_PAGES, QUARANTINED_PAGES
 from surveymart.sources.fetch import fetch_pages, http_fetcher
 from surveymart.sources.page_json import record_count, submissions_in
-from surveymart.sources.pages import FeedRequest, extract_pages, read_page_files, read_submissions
-from surveymart.sources.sql_models import append_model
-from tests.helpers import bag, columns, frame
+from surveymart.sources.pages import PAGE_INDEX, FeedRequest, extract_pages, read_page_files, read_submissions
+from surveymart.sources.tables import read_table
+from tests.helpers import bag, columns, configured, frame, physical_plan
 from tests.small_district import page
 
 UNREADABLE = [
@@ -35,6 +36,8 @@ UNREADABLE = [
     '[{"id": "a"}]]',
     '[{"id": "a"}]}',
     '[{"id": "a"}], []',
+    '[{"id":"a"}]],"x":[[1]',
+    '[]],"values":[[{}],[{"id":"a"}]',
     "[{'id': 'a'}]",
     '[{"id": NaN}]',
     '[{"id": 01.5}]',
@@ -106,6 +109,36 @@ def test_skipping_pages_unparsed_loses_no_match(spark, wanted):
     assert (0,) not in bag(pages.where(wanted.may_match_page()), "page_number")
 
 
+def test_only_the_bodies_of_repeated_pages_are_shuffled(spark, warehouse, sample):
+    # The table of pages is larger than this, and a list of its keys is not.
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        pages = read_table(spark, sample, FEED_PAGES)
+        pages = pages.union(pages.where("page_number = 1"))
+        for submissions in (read_submissions(pages), extract_pages(warehouse, pages)):
+            single, repeated = physical_plan(submissions).split("SortAggregate", 1)
+            assert "feed_pages" in single and not re.search(r"\bExchange", single)
+            assert repeated.index("Exchange hashpartitioning") < repeated.index("LeftSemi") < repeated.index("FileScan")
+
+
+def test_a_later_run_opens_no_old_page_without_a_match(spark, warehouse):
+    def dated(number, day, fetched):
+        return page(number, [{"id": str(number), "responded_at": f"2024-02-0{day}"}], day=fetched)
+
+    old = [dated(0, 1, fetched=3), dated(1, 3, fetched=3), page(2, "<html>", day=3), dated(3, 1, fetched=3)]
+    extract_pages(warehouse, frame(spark, FEED_PAGES, old))
+    # If a later run looked into the old pages again, it would find these matches.
+    rewritten = [dated(number, 3, fetched=3) for number in range(4)]
+    pages = frame(spark, FEED_PAGES, [*rewritten, dated(4, 4, fetched=4), dated(5, 1, fetched=4)])
+    assert bag(extract_pages(warehouse, pages, FeedRequest(after="2024-02-03")), "id") == Counter([("1",), ("4",)])
+    assert sorted(bag(warehouse.read(PAGE_INDEX), "page_number").elements()) == [(0,), (1,), (3,), (4,), (5,)]
+
+
+def test_a_page_that_is_fetched_again_after_an_error_is_read(spark, warehouse):
+    failed, repaired = page(0, "<html>", day=3), page(0, [{"id": "a"}], day=4)
+    assert extract_pages(warehouse, frame(spark, FEED_PAGES, [failed])).isEmpty()
+    assert bag(extract_pages(warehouse, frame(spark, FEED_PAGES, [failed, repaired])), "id") == Counter([("a",)])
+
+
 def test_page_files_are_placed_by_their_names(spark, tmp_path):
     (tmp_path / "7").mkdir()
     for number, body in {0: '[\n{"id": "a"}\n]', 2: "[]", 10: '[{"id": "stale"}]'}.items():
@@ -145,18 +178,3 @@ def test_the_http_fetcher_sends_the_parameters_and_the_token(monkeypatch):
     monkeypatch.setattr(urllib.request, "urlopen", echo)
     body = http_fetcher("https://feed.example/answers", "made-up")({"page": "2", "after": "2024-01-29"})
     assert body == "https://feed.example/answers?page=2&after=2024-01-29 token made-up"
-
-
-def test_a_model_appends_to_a_declared_table_unless_it_is_empty(spark, loaded, tmp_path):
-    model = tmp_path / "model.sql"
-    model.write_text(
-        """SELECT school_year(window_end) AS item_value, 1 AS sentiment, survey_name AS response_orig,
-        NULL AS response_type FROM dim_survey WHERE survey_name = :name"""
-    )
-    version, before = loaded.version, bag(loaded.read(DIM_RESPONSE_ITEM))
-    assert append_model(loaded, model, "dim_response_item", {"name": "'; --"}).isEmpty()
-    assert loaded.version == version
-
-    append_model(loaded, model, "dim_response_item", {"name": "Fall"})
-    assert bag(loaded.read(DIM_RESPONSE_ITEM)) == before + Counter([(None, "Fall", 1, 2024)])
-    assert not spark.catalog.tableExists("dim_survey")

@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from surveymart.schemas import DATE, LONG, Table, struct
+from surveymart.sources.tables import trial_warehouse
 from surveymart.storage.exports import export
 from surveymart.storage.scratch import scratch_folder
 from surveymart.storage.warehouse import ConcurrentChange, Warehouse
@@ -64,9 +65,9 @@ def test_the_second_of_two_writers_is_refused(spark, warehouse):
 
 def test_a_delete_rewrites_only_the_folders_that_it_touches(spark, warehouse):
     old, recent = warehouse.append(NUMBERS, spark.range(3)), warehouse.append(NUMBERS, spark.range(3, 6))
-    affected, survivors = warehouse.write_without(NUMBERS, spark.range(4, 5))
-    warehouse.commit(add=[survivors], remove=affected)
-    assert warehouse.parts(NUMBERS) == [old, survivors]
+    change = warehouse.without(NUMBERS, F.col("id") == 4)
+    warehouse.commit(change.add, change.remove)
+    assert warehouse.parts(NUMBERS) == [old, *change.add]
     assert stored(warehouse) == [0, 1, 2, 3, 5]
     assert warehouse.unused_folders() == [f"{warehouse.root}/{recent.folder}"]
 
@@ -87,13 +88,26 @@ def test_compaction_merges_the_small_folders(spark, warehouse):
 
 
 def test_a_divided_table_reads_back_across_appends(spark, warehouse):
-    days = Table("days", struct(day=DATE, id=LONG), divided_by="day")
+    days = Table("days", struct(day=DATE, id=LONG), divided_by="day", always_divided=True)
     rows = columns(spark, day=[date(2024, 1, 1), None], id=[1, 2])
     warehouse.append(days, rows)
     warehouse.append(days, rows)
     assert bag(warehouse.read(days)) == bag(rows) + bag(rows)
 
 
+def test_a_change_to_a_divided_table_replaces_only_its_subfolders(spark, warehouse):
+    pairs = Table("pairs", struct(key=LONG, id=LONG), divided_by="key", always_divided=True)
+    first = warehouse.append(pairs, columns(spark, key=[1, 1, 2, None, None], id=range(5)))
+    for unwanted in (0, 3):
+        change = warehouse.without(pairs, F.col("id") == unwanted)
+        warehouse.commit(change.add, change.remove)
+    [remainder] = [part for part in Warehouse(spark, warehouse.root).parts(pairs) if part.folder == first.folder]
+    assert (remainder.rows, len(remainder.dropped)) == (1, 2)
+    assert warehouse.unused_folders() == [f"{warehouse.root}/{first.folder}/{name}" for name in remainder.dropped]
+    for reader in (warehouse, trial_warehouse(spark, warehouse.root, [pairs])):
+        assert set(bag(reader.read(pairs)).elements()) == {(1, 1), (2, 2), (None, 4)}
+
+
 def test_an_attached_folder_may_be_divided_by_any_column(spark, warehouse, tmp_path):
     pairs = Table("pairs", struct(key=LONG, id=LONG))
     rows = columns(spark, key=[7, None], id=[1, 2])
