@@ -18,14 +18,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from surveymart.catalog import QUERIES
-from surveymart.jobs import load, maintenance, merge, publish, retract
-from surveymart.schemas import ALL_TABLES, FEED_PAGES, STAGING, SUBMISSIONS
+from surveymart.jobs import catch_up, consolidation, erasure, load, maintenance, merge, publish, retract
+from surveymart.schemas import ALL_TABLES, ERASURE_REQUESTS, FEED_PAGES, STAGING, SUBMISSIONS
 from surveymart.session import build_session
 from surveymart.settings import LoadSettings
 from surveymart.sources.fetch import fetch_pages, http_fetcher
 from surveymart.sources.pages import FeedRequest, extract_pages, read_page_files
-from surveymart.sources.sql_models import append_model
-from surveymart.sources.tables import open_tables
+from surveymart.sources.sql_models import append_model, run_models
+from surveymart.sources.tables import attach_tables, open_tables
 from surveymart.storage.database import Database
 from surveymart.storage.exports import export
 from surveymart.storage.warehouse import Warehouse
@@ -66,23 +66,28 @@ class _Commands:
         settings = LoadSettings.from_json(values)
         return replace(settings, as_of=self.options.as_of or settings.as_of)
 
+    @cached_property
+    def database(self) -> Database:
+        login = {name: os.environ[variable] for name, variable in DATABASE_VARIABLES.items() if variable in os.environ}
+        names = json.loads(self.options.jdbc_names.read_text(encoding="utf-8")) if self.options.jdbc_names else {}
+        return Database(self.spark, self.options.jdbc_url, login, names=names)
+
     def attach(self) -> None:
         """Start or refresh tables from existing Parquet files, without copying them."""
         source = open_tables(self.spark, self.options.folder)
-        paths = {_TABLES[name]: source.paths(_TABLES[name]) for name in self.options.tables}
-        for table, found in paths.items():
-            if missing := set(table.schema.names) - set(self.spark.read.parquet(*found).columns):
-                raise ValueError(f"{table.name} lacks the columns {sorted(missing)}")
-        self.warehouse.attach(paths)
+        tables = [_TABLES[name] for name in self.options.tables]
+        for table in tables:
+            for path in source.paths(table):
+                if missing := set(table.schema.names) - set(self.spark.read.parquet(path).columns):
+                    raise ValueError(f"{table.name} lacks the columns {sorted(missing)}")
+        attach_tables(self.warehouse, source, tables)
 
     def load(self) -> Report:
         """Extract from the feed, replace staging and append to the star schema."""
         job = self.warehouse, self._extract, self.settings
         if not self.options.jdbc_url:
             return _load_report(load.run_load(*job, full_reload=self.options.full_reload))
-        login = {name: os.environ[variable] for name, variable in DATABASE_VARIABLES.items() if variable in os.environ}
-        database = Database(self.spark, self.options.jdbc_url, login)
-        return _load_report(publish.run_database_load(database, *job, full_reload=self.options.full_reload))
+        return _load_report(publish.run_database_load(self.database, *job, full_reload=self.options.full_reload))
 
     def load_staging(self) -> Report:
         """Append the staged batch to the star schema, unless it has been loaded already."""
@@ -90,8 +95,8 @@ class _Commands:
 
     def load_arrivals(self) -> Report:
         """Load the archived submissions that have arrived since this command last ran."""
-        arrivals = read_arrivals(self.spark, SUBMISSIONS, self.options.archive)
-        return {"loads": list(map(_load_report, ingest.load_arrivals(self.warehouse, arrivals, self.settings)))}
+        loads = ingest.load_arrivals(self.warehouse, [self.options.archive], self.settings)
+        return {"loads": list(map(_load_report, loads))}
 
     def resume(self) -> Report:
         """Finish a load that stopped midway."""
@@ -100,10 +105,14 @@ class _Commands:
 
     def retract(self) -> Report:
         """Remove the surveys within the look-back, with their respondents, questions and facts."""
+        if self.options.jdbc_url:
+            return publish.retract_in_database(self.database, self.warehouse, self.settings)
         return {"rows_removed": retract.retract_recent(self.warehouse, self.settings)}
 
     def rerun(self) -> Report:
         """Retract the surveys within the look-back and reload them from the whole feed."""
+        if self.options.jdbc_url:
+            return _load_report(publish.rerun_in_database(self.database, self.warehouse, self._extract, self.settings))
         removed, done = retract.rerun(self.warehouse, self._extract, self.settings)
         return {"rows_removed": removed, **_load_report(done)}
 
@@ -116,8 +125,8 @@ class _Commands:
         merge.merge_facts(self.warehouse, self.warehouse.read(STAGING), self.settings)
 
     def merge_arrivals(self) -> None:
-        """Upsert the archive's late and edited submissions, which the weekly load passes over."""
-        merge.merge_arrivals(self.warehouse, self._archive(), self.settings, self.options.since)
+        """Load the archive's late and edited submissions, which the weekly load passes over."""
+        catch_up.merge_arrivals(self.warehouse, self._archive(), self.settings, self.options.since)
 
     def merge_submissions(self) -> None:
         """Upsert the feed's submissions into the table of current submissions."""
@@ -131,6 +140,16 @@ class _Commands:
         """Remove the feed's repeated facts."""
         maintenance.dedupe_facts(self.warehouse, self.settings)
 
+    def consolidate(self) -> None:
+        """Merge the surveys, questions and respondents that the dimensions hold more than once."""
+        consolidation.consolidate(self.warehouse, self.settings)
+
+    def erase(self) -> Report:
+        """Remove the participants named in privacy requests, and list the superseded folders to expire."""
+        requests = self.spark.read.schema(ERASURE_REQUESTS.schema).parquet(self.options.requests)
+        people = erasure.due_participants(requests, self.settings)
+        return {"folders_to_expire": erasure.erase(self.warehouse, people, self.settings)}
+
     def link_questions(self) -> None:
         """Give equally worded questions a common key."""
         maintenance.link_common_questions(self.warehouse, self.settings)
@@ -149,6 +168,11 @@ class _Commands:
         rows = append_model(self.warehouse, self.options.file, self.options.table, self.options.parameters)
         return {"rows_written": rows.count()}
 
+    def models(self) -> Report:
+        """Run SQL files in the order given, each appending to the table that it is named after."""
+        appended = run_models(self.warehouse, self.options.files, self.options.parameters)
+        return {"rows_written": {str(file): rows for file, rows in zip(self.options.files, appended)}}
+
     def query(self) -> None:
         """Run a named query on a warehouse or on a folder of Parquet tables, without changing them."""
         query, output = QUERIES[self.options.name], self.options.output
@@ -198,6 +222,13 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--page-files", help="folder of <extract_id>/<page_number>.json files")
     source.add_argument("--feed-url", help=f"the live feed, with its token in ${TOKEN_VARIABLE}")
 
+    database = argparse.ArgumentParser(add_help=False)
+    database.add_argument("--jdbc-url", help="change this database, using the warehouse folder as a new work area")
+    database.add_argument("--jdbc-names", type=Path, help="JSON file with the database's names for tables and columns")
+
+    parameters = argparse.ArgumentParser(add_help=False)
+    parameters.add_argument("--parameters", type=json.loads, help="JSON object with the named parameters")
+
     archive = argparse.ArgumentParser(add_help=False)
     archive.add_argument("archive", help="Parquet folder of nested submissions")
 
@@ -215,20 +246,21 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("folder", help="folder of <table>.parquet files")
     options.add_argument("tables", nargs="+", choices=_TABLES, metavar="table")
 
-    options = command(_Commands.load, feed)
+    options = command(_Commands.load, feed, database)
     options.add_argument("--full-reload", action="store_true", help="extract everything instead of from the cursor")
-    options.add_argument("--jdbc-url", help="load this database, using the warehouse folder as a new work area")
 
     command(_Commands.load_staging)
     command(_Commands.load_arrivals, archive)
     command(_Commands.resume)
-    command(_Commands.retract)
-    command(_Commands.rerun, feed)
+    command(_Commands.retract, database)
+    command(_Commands.rerun, feed, database)
     command(_Commands.backfill, archive)
     command(_Commands.merge_facts)
     command(_Commands.merge_submissions, feed)
     command(_Commands.archive_staging)
     command(_Commands.dedupe_facts)
+    command(_Commands.consolidate)
+    command(_Commands.erase).add_argument("requests", help="Parquet table of participant_id and requested_at")
     command(_Commands.link_questions)
     command(_Commands.type_options).add_argument("file", help="CSV file with a header line")
 
@@ -240,10 +272,10 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("source", help="Parquet folder in which the input arrives")
     options.add_argument("--every", help="keep running at this interval, such as '30 seconds'")
 
-    options = command(_Commands.model)
+    options = command(_Commands.model, parameters)
     options.add_argument("file", type=Path, help="Spark SQL file with one query")
     options.add_argument("table", help="table to append to")
-    options.add_argument("--parameters", type=json.loads, help="JSON object with the query's named parameters")
+    command(_Commands.models, parameters).add_argument("files", type=Path, nargs="+", help="Spark SQL files")
 
     options = command(_Commands.query)
     options.add_argument("name", choices=QUERIES, metavar="name", help="see the command 'list'")
