@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surveymart.llm.batches import map_texts
+from surveymart.llm.batches import map_texts, share
 from surveymart.llm.bin_packing import best_fit_decreasing, fewest_bins
 from surveymart.llm.tokenization import ID_TYPE, Encoder, TokenizerFile
 from surveymart.storage.scratch import materialize_and_measure
@@ -45,11 +45,11 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 2048
     Returns ``doc_id``, ``piece`` from 0, ``start``, ``length`` and ``ids`` as little-endian 32-bit integers. A null or
     empty ``text`` gives the end id alone. Ids are only passed on, so a repeated row gives its pieces again.
     """
-    encoder = Encoder(TokenizerFile.read(tokenizer_path))
+    encoder = share(documents.sparkSession, Encoder(TokenizerFile.read(tokenizer_path)))
     end, step = np.array([end_id], ID_TYPE).tobytes(), capacity * ID_TYPE.itemsize
 
     def cut(texts: pa.Array) -> list[list[bytes]]:
-        ended = (ids + end for ids in encoder.encode(texts.to_pylist()))
+        ended = (ids + end for ids in encoder.value.encode(texts))
         return [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in ended]
 
     return (

@@ -5,10 +5,11 @@ The cache is an append-only Parquet table of ``digest`` and ``n_tokens``, partit
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveymart.llm.batches import map_texts
+from surveymart.llm.batches import map_texts, share
 from surveymart.llm.tokenization import ID_TYPE, Encoder, TokenizerFile
 from surveymart.operators.joins import skew_safe_join
 from surveymart.storage import files
@@ -34,7 +35,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, cache: str) -> DataF
     if not wanted.join(_stored(spark, partition), "digest", "left_anti").isEmpty():
         misses = documents.select(digest, "text").dropDuplicates(["digest"])
         misses = misses.join(_stored(spark, partition), "digest", "left_anti")
-        misses.select("digest", _token_count(tokenizer).alias("n_tokens")).write.mode("append").parquet(partition)
+        misses.select("digest", _token_count(spark, tokenizer)).write.parquet(partition, mode="append")
 
     counts = _stored(spark, partition).groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
     counted = skew_safe_join(wanted, counts, {"digest": "digest"}, "left")
@@ -43,14 +44,16 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, cache: str) -> DataF
 
 def _normalised(text: Column, tokenizer: TokenizerFile) -> Column:
     """The text without the differences that cannot change its count: spacing, if the tokenizer ignores that."""
-    return F.trim(F.regexp_replace(text, r"\s(?:\s+|(?<! ))", " ")) if tokenizer.ignores_spacing else text
+    return F.trim(F.regexp_replace(text, r"\s(?:\s+|(?<! ))", " ")) if tokenizer.reads_word_by_word else text
 
 
-def _token_count(tokenizer: TokenizerFile) -> Column:
-    encoder = Encoder(tokenizer)
-    return map_texts(
-        "text", lambda texts: [len(ids) // ID_TYPE.itemsize for ids in encoder.encode(texts.to_pylist())], "bigint"
-    )
+def _token_count(spark: SparkSession, tokenizer: TokenizerFile) -> Column:
+    encoder = share(spark, Encoder(tokenizer))
+
+    def count(texts: pa.Array) -> list[int]:
+        return [len(ids) // ID_TYPE.itemsize for ids in encoder.value.encode(texts)]
+
+    return map_texts("text", count, "bigint").alias("n_tokens")
 
 
 def _stored(spark: SparkSession, partition: str) -> DataFrame:

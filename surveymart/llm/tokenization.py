@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Sequence
+import re
+import string
 from dataclasses import dataclass
 from functools import cached_property
 from importlib import metadata
@@ -12,17 +13,28 @@ from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
+from surveymart.llm.batches import flat_bytes
+from surveymart.llm.words import Words, cut_words
+
 # Token ids travel as bytes of this type, which is far cheaper than arrays of numbers.
 ID_TYPE = np.dtype("<u4")
 
-# Any dependence of the ids on spacing, or on a neighbouring word, shows in this text.
-_SPACING_PROBE = " It's  12 34,\tof the\r\n(New York) . . ́e\x0b'll\x0c中 文\n\n"
-_WORD_CACHE_BYTES = 160 << 20
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+_IS_SPACE, _IS_LETTER, _IS_MARK = (
+    np.array([chr(byte) in members for byte in range(256)])
+    for members in (string.whitespace, string.ascii_letters, ".,;:!?#$%&*")
+)
+# Any dependence of the ids on spacing, case or a neighbouring word shows in this text.
+_PROBE = " It'S  12 34,\tof THE\r\n(New York). a.'s b,,c; d:e! f?! . \u0301e\x0b'll\x0c\u4e2d \u6587 I\u0307\n\n"
+
+_WORD_CACHE_BYTES = 100 << 20
 _CACHE_ENTRY_BYTES = 120
-_WORDS_PER_CALL = 1000
+_WORDS_PER_CALL = 100
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -51,13 +63,13 @@ class TokenizerFile:
         return hashlib.sha256(f"{self.library} {metadata.version(self.library)}\n".encode() + self.content).hexdigest()
 
     @cached_property
-    def ignores_spacing(self) -> bool:
-        """Whether a text's ids are just those of its parts between ASCII white space, one after the other."""
+    def reads_word_by_word(self) -> bool:
+        """Whether a text's ids are just those of its lower-case words and marks, whatever white space parts them."""
         if self.library != "tokenizers":
             return False
         tokenizer = self.load()
-        texts = [_SPACING_PROBE, *_SPACING_PROBE.split()]
-        whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
+        words = _words_and_marks(pa.array([_PROBE.encode()], pa.large_binary())).values.cast(pa.string()).to_pylist()
+        whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in (_PROBE, *words))
         return whole == [token for part in parts for token in part]
 
     def load(self) -> tokenizers.Tokenizer | sentencepiece.SentencePieceProcessor:
@@ -73,13 +85,13 @@ class TokenizerFile:
 class Encoder:
     """Turns UTF-8 texts into their ids, without begin, end or added special tokens.
 
-    If the tokenizer ignores spacing, each different word is encoded once and remembered, which gives the same ids
-    several times faster. The memory is emptied whenever it has grown too large.
+    If the tokenizer reads word by word, each different word is encoded once and remembered, which gives the same ids
+    several times faster. Broadcast the encoder, so that a Python worker keeps its bounded memory from task to task.
     """
 
     def __init__(self, file: TokenizerFile) -> None:
         self._file = file
-        self._by_word = file.ignores_spacing
+        self._by_word = file.reads_word_by_word
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
@@ -87,26 +99,51 @@ class Encoder:
     def _tokenizer(self) -> tokenizers.Tokenizer | sentencepiece.SentencePieceProcessor:
         return self._file.load()
 
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+    def encode(self, texts: pa.LargeBinaryArray) -> list[bytes]:
         """Each text's ids as the bytes of an array of ``ID_TYPE``."""
         if not self._by_word:
-            return [np.array(self._ids(text.decode(errors="replace")), ID_TYPE).tobytes() for text in texts]
-        if self._known_bytes > _WORD_CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        split = [text.split() for text in texts]
-        for words in batched(set().union(*split).difference(self._known), _WORDS_PER_CALL):
-            self._learn(words)
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
-
-    def _ids(self, text: str) -> list[int]:
+            return list(map(self._encode_whole, texts.to_pylist()))
+        words = _words_and_marks(texts)
+        coded = words.values.dictionary_encode()
+        ids, bounds = flat_bytes(self._encode_words(coded.dictionary).take(coded.indices))
+        encoded = [ids[start:end].tobytes() for start, end in pairwise(bounds[words.bounds])]
+        # Added tokens are matched before anything else and as written, so texts that may hold one are taken whole.
+        if added := [re.escape(token.content) for token in self._tokenizer.get_added_tokens_decoder().values()]:
+            for place in np.flatnonzero(pc.match_substring_regex(texts, "|".join(added), ignore_case=True)):
+                encoded[place] = self._encode_whole(texts[place].as_py())
+        return encoded
+
+    def _encode_whole(self, raw: bytes) -> bytes:
+        text = raw.decode(errors="replace")
         if self._file.library == "sentencepiece":
-            return self._tokenizer.encode(text)
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+            return np.array(self._tokenizer.encode(text), ID_TYPE).tobytes()
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
+
+    def _encode_words(self, distinct: pa.Array) -> pa.Array:
+        words = distinct.to_numpy(zero_copy_only=False)
+        ids = np.array(list(map(self._known.get, words)), object)
+        for places in map(list, batched(np.flatnonzero(np.equal(ids, None)), _WORDS_PER_CALL)):
+            ids[places] = self._learn(words[places])
+        # The most frequent words are met first, so it is the latest that are forgotten.
+        if self._known_bytes > _WORD_CACHE_BYTES:
+            while self._known_bytes > _WORD_CACHE_BYTES * 3 // 4:
+                self._known_bytes -= _CACHE_ENTRY_BYTES + sum(map(len, self._known.popitem()))
+        return pa.array(ids, pa.large_binary())
 
-    def _learn(self, words: Sequence[bytes]) -> None:
+    def _learn(self, words: np.ndarray) -> np.ndarray:
         texts = [word.decode(errors="replace") for word in words]
         encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
+        joined = np.array(encoding.ids, ID_TYPE).tobytes()
         bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        self._known.update(zip(words, (ids[start:end] for start, end in pairwise(bounds.tolist()))))
-        self._known_bytes += len(ids) + sum(map(len, words)) + _CACHE_ENTRY_BYTES * len(words)
+        ids = [joined[start:end] for start, end in pairwise(bounds.tolist())]
+        self._known.update(zip(words, ids))
+        self._known_bytes += len(joined) + sum(map(len, words)) + _CACHE_ENTRY_BYTES * len(words)
+        return np.array(ids, object)
+
+
+def _words_and_marks(texts: pa.LargeBinaryArray) -> Words:
+    """The texts with A-Z in lower case, split at ASCII white space and wherever a mark follows an ASCII letter."""
+    data, bounds = flat_bytes(texts)
+    marks = np.flatnonzero(_IS_MARK.take(data))
+    cuts = np.append(bounds, marks[_IS_LETTER[data[marks - 1]]])
+    return cut_words(_LOWER.take(data), ~_IS_SPACE.take(data), bounds, cuts)

@@ -40,14 +40,18 @@ class Words:
 def split_words(texts: pa.LargeBinaryArray) -> Words:
     """The words of non-null UTF-8 texts."""
     data, text_bounds = flat_bytes(texts)
-    folded = _FOLDED[data]
-    inside = folded != 0
-    starts, ends = runs(inside, text_bounds)
+    folded = _FOLDED.take(data)
+    return cut_words(folded, folded != 0, text_bounds, text_bounds)
+
+
+def cut_words(data: np.ndarray, inside: np.ndarray, text_bounds: np.ndarray, cuts: np.ndarray) -> Words:
+    """The runs of bytes that are ``inside``, ended early at ``cuts``, which include the bounds."""
+    starts, ends = runs(inside, cuts)
     sizes = ends - starts
-    buffers = [None, pa.py_buffer(np.append(0, np.cumsum(sizes))), pa.py_buffer(folded[inside])]
+    buffers = [None, pa.py_buffer(np.append(0, np.cumsum(sizes))), pa.py_buffer(data[inside])]
     values = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
     bounds = np.searchsorted(starts, text_bounds)
-    text = np.repeat(np.arange(len(texts)), np.diff(bounds))
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     return Words(values, bounds, text, starts - text_bounds[text], sizes)
 
 
