@@ -25,8 +25,8 @@ TRAINED_ROLE = "assistant"
 def format_reply_trees(messages: DataFrame, *, per_tree: int = 1, part_turns: int = 1024) -> DataFrame:
     """Format each tree's best root-to-leaf paths, as ``best_branches`` ranks them, as one conversation each.
 
-    ``messages`` has ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. Rows without a tree or
-    message id are left out, and of rows that share both, the one with the best score stands for all.
+    ``messages`` has ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. Rows without a tree
+    or message id are left out, and of rows that share both, the one with the best score stands for all.
 
     Returns ``tree_id``, ``branch``, ``score``, ``n_turns``, ``part``, ``n_parts``, the formatted ``text``, and
     ``loss_spans``: the ``start`` and exclusive ``end`` of each assistant text in it, in code points. A conversation of
