@@ -48,8 +48,8 @@ def decontaminate(
     - ``clean_text``: the text with a line break in place of each span, and of any that the cuts bring together.
 
     Args:
-        shard_bytes: About how much item text goes into one automaton, which takes some 130 times that in the driver
-            and in each Python worker. A larger benchmark takes one pass over the corpus per shard. The findings are
+        shard_bytes: About how much item text goes into one automaton, which takes some 130 times that in each
+            Python process. A larger benchmark takes one pass over the corpus per shard. The findings are
             the same, except that only the last shard looks for passages brought together by a cut.
     """
     if window < 1 or not 0 < coverage <= 1:

@@ -43,8 +43,8 @@ _ANY_CANDIDATE = "(?i:passw|secret|token|api_?key)|AKIA|[0-9a-f]{24}|[A-Za-z0-9+
 def scan_secrets(documents: DataFrame, *, text: str = "text", wrappings: int = 2) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and exclusive ``end`` of every finding in the whole text.
 
-    Places count code points from 0 and cover the whole match, so that of an assignment begins with its name. Findings
-    of different kinds may overlap. They are ordered by start, then plain kinds in the order of ``PLAIN_KINDS`` before
+    Places count code points from 0 and cover the secret itself, so that of an assignment is its value. Findings of
+    different kinds may overlap. They are ordered by start, then plain kinds in the order of ``PLAIN_KINDS`` before
     confirmed ones. Null and empty texts have none, and every input row gives one output row.
 
     Args:
@@ -64,7 +64,7 @@ def scan_secrets(documents: DataFrame, *, text: str = "text", wrappings: int = 2
 def find_secrets(text: str, wrappings: int = 2) -> list[Span]:
     """The findings of ``scan_secrets`` for one text."""
     plain = [
-        (kind, *match.span())
+        (kind, *match.span("value"))
         for kind, (pattern, least) in _PLAIN.items()
         for match in pattern.finditer(text)
         if len(match["value"]) >= least
