@@ -1,6 +1,6 @@
 """Joins from a table to a lookup on computed keys.
 
-No join in this library carries a broadcast hint. Spark broadcasts a side only when its size is below
+None of them carries a broadcast hint. Spark broadcasts a side only when its size is below
 ``spark.sql.autoBroadcastJoinThreshold``, and shuffles it otherwise.
 """
 
@@ -61,7 +61,7 @@ def skew_safe_join(
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: JoinKeys, how: str, key_source: DataFrame) -> DataFrame:
     # The two sides must hash alike, so the rows' keys are hashed in the lookup's types.
     row_hash = F.xxhash64(*[as_column(value).try_cast(lookup.schema[name].dataType) for name, value in keys.items()])
-    salts = _salts_of_hot_keys(key_source, row_hash)
+    salts = hot_keys(key_source, row_hash)
     if not salts:
         return lookup_join(rows, lookup, keys, how)
     salts_by_hash = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
@@ -78,10 +78,10 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: JoinKeys, how: str, k
     return lookup_join(salted, copies, {**keys, salt: salt}, how).drop(salt)
 
 
-def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
+def hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     """For each key with more rows than an average task gets, into how many pieces of a quarter that size to cut it.
 
-    There are fewer such keys than tasks, which bounds what reaches the driver.
+    There are fewer such keys than tasks, which bounds what is collected.
     """
     tasks = shuffle_partitions(rows)
     counts = rows.sample(_HOT_KEY_SAMPLE, seed=0).select(key_hash.alias("key")).rollup("key").count()

@@ -177,6 +177,7 @@ def index_new_pages(warehouse: Warehouse, pages: DataFrame) -> None:
     else:
         fresh = _spread_if_few(pages, pages)
     readable = F.isnotnull("records")
+    # An anti join would be moved in front of the parse, where it would have to shuffle the bodies.
     classified = (
         fresh.select("*", F.inline(F.array(page_summary("body"))))
         .withColumns({"readable": readable, "body": F.when(~readable, F.col("body"))})
