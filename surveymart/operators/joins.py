@@ -7,11 +7,11 @@ None of them carries a broadcast hint. Spark broadcasts a side only when its siz
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from surveymart.functions.names import quoted, spare_name
 from surveymart.functions.text import ColumnOrName, as_column
@@ -71,13 +71,18 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: JoinKeys, how: str, k
 
     # The input partition separates identical rows, and the content separates rows that already lie together. A retried
     # task reproduces both.
-    content = [quoted(name) for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
     salt = spare_name(rows, "_salt")
-    salted = rows.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *content), salt_count(row_hash)))
+    salted = rows.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *_leading(rows)), salt_count(row_hash)))
     copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salt_count(F.xxhash64(*keys)) - 1)))
     return lookup_join(salted, copies, {**keys, salt: salt}, how).drop(salt)
 
 
+def _leading(rows: DataFrame) -> list[str]:
+    """The first few plain columns, which is where ids are. Hashing all would keep unneeded ones from being pruned."""
+    plain = [own.name for own in rows.schema if isinstance(own.dataType, NumericType | StringType)]
+    return [quoted(name) for name in plain if rows.columns.count(name) == 1][:3]
+
+
 def hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     """For each key with more rows than an average task gets, into how many pieces of a quarter that size to cut it.
 

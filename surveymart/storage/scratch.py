@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import json
 import re
 import tempfile
@@ -25,7 +26,10 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="surveymart-"))
+    # A session on one machine gets a folder of its own. That will hold student data, so it goes when the program ends.
+    own = tempfile.TemporaryDirectory(prefix="surveymart-", ignore_cleanup_errors=True)
+    atexit.register(own.cleanup)
+    context.setCheckpointDir(own.name)
     return context.getCheckpointDir()
 
 
