@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -30,13 +30,17 @@ def map_texts(text: ColumnOrName, compute: Callable[..., pa.Array | Sequence], r
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
-    def over_texts(texts: pa.Array, *rest: pa.Array) -> pa.Array:
-        columns = [texts.cast(pa.large_binary()).fill_null(b""), *rest]
-        parts = [compute(*(column[rows] for column in columns)) for rows in _slices(columns[0])]
-        return pa.concat_arrays([pa.array(part, arrow_type) for part in parts or [[]]])
+    def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            texts, *rest = batch.flatten()
+            columns = [texts.cast(pa.large_binary()).fill_null(b""), *rest]
+            for rows in _slices(columns[0]):
+                yield pa.array(compute(*(column[rows] for column in columns)), arrow_type)
+            # A worker outlives its task, and Arrow's allocator would hold on to all that it has ever needed.
+            pa.default_memory_pool().release_unused()
 
     # Left deterministic, the call would be copied into every filter on its result and so run twice.
-    return F.arrow_udf(over_texts, spark_type).asNondeterministic()(text, *others)
+    return F.arrow_udf(over_texts, spark_type).asNondeterministic()(F.struct(text, *others))
 
 
 def _slices(texts: pa.LargeBinaryArray) -> list[slice]:

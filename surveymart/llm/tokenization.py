@@ -6,6 +6,7 @@ import hashlib
 import os
 import re
 import string
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from importlib import metadata
@@ -32,8 +33,8 @@ _IS_SPACE, _IS_LETTER, _IS_MARK = (
 # Any dependence of the ids on spacing, case or a neighbouring word shows in this text.
 _PROBE = " It'S  12 34,\tof THE\r\n(New York). a.'s b,,c; d:e! f?! . \u0301e\x0b'll\x0c\u4e2d \u6587 I\u0307\n\n"
 
-_WORD_CACHE_BYTES = 100 << 20
-_CACHE_ENTRY_BYTES = 120
+_WORD_CACHE_BYTES = 32 << 20
+_MAX_CHUNKS = 256
 _WORDS_PER_CALL = 100
 
 
@@ -92,8 +93,7 @@ class Encoder:
     def __init__(self, file: TokenizerFile) -> None:
         self._file = file
         self._by_word = file.reads_word_by_word
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
 
     @cached_property
     def _tokenizer(self) -> tokenizers.Tokenizer | sentencepiece.SentencePieceProcessor:
@@ -120,25 +120,28 @@ class Encoder:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
 
     def _encode_words(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.to_numpy(zero_copy_only=False)
-        ids = np.array(list(map(self._known.get, words)), object)
-        for places in map(list, batched(np.flatnonzero(np.equal(ids, None)), _WORDS_PER_CALL)):
-            ids[places] = self._learn(words[places])
+        words = distinct.cast(pa.binary())
+        # Looking the known words up among the present ones keeps the hash table small, and the memory free of one.
+        hits = self._known.append_column("place", pc.index_in(self._known["word"], words)).drop_null()
+        missing = np.flatnonzero(np.bincount(hits["place"], minlength=len(words)) == 0)
+        new_words = words.take(missing)
+        new_ids = [ids for some in batched(new_words.to_pylist(), _WORDS_PER_CALL) for ids in self._encode_each(some)]
+        learned = pa.table([new_words, new_ids], schema=self._known.schema)
+        self._known = pa.concat_tables([self._known, learned])
         # The most frequent words are met first, so it is the latest that are forgotten.
-        if self._known_bytes > _WORD_CACHE_BYTES:
-            while self._known_bytes > _WORD_CACHE_BYTES * 3 // 4:
-                self._known_bytes -= _CACHE_ENTRY_BYTES + sum(map(len, self._known.popitem()))
-        return pa.array(ids, pa.large_binary())
-
-    def _learn(self, words: np.ndarray) -> np.ndarray:
+        while self._known.nbytes > _WORD_CACHE_BYTES:
+            self._known = self._known[: len(self._known) * 7 // 8]
+        if self._known["word"].num_chunks > _MAX_CHUNKS:
+            self._known = self._known.combine_chunks()
+        ids = pa.concat_arrays([*hits["ids"].chunks, *learned["ids"].chunks])
+        return ids.take(np.argsort(np.append(hits["place"], missing))).cast(pa.large_binary())
+
+    def _encode_each(self, words: Sequence[bytes]) -> list[bytes]:
         texts = [word.decode(errors="replace") for word in words]
         encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
         joined = np.array(encoding.ids, ID_TYPE).tobytes()
         bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        ids = [joined[start:end] for start, end in pairwise(bounds.tolist())]
-        self._known.update(zip(words, ids))
-        self._known_bytes += len(joined) + sum(map(len, words)) + _CACHE_ENTRY_BYTES * len(words)
-        return np.array(ids, object)
+        return [joined[start:end] for start, end in pairwise(bounds.tolist())]
 
 
 def _words_and_marks(texts: pa.LargeBinaryArray) -> Words:
