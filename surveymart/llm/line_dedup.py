@@ -6,6 +6,9 @@ than lines. Each pair is aligned by patience diff on line hashes. Texts move onl
 
 from __future__ import annotations
 
+from itertools import compress
+from typing import NamedTuple
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,9 +16,14 @@ from pyspark.sql import functions as F
 from surveymart.functions.names import spare_name
 from surveymart.functions.text import strip_white_space
 from surveymart.llm.patience import common_blocks
+from surveymart.operators.grouping import with_group_totals
 from surveymart.operators.joins import lookup_join, skew_safe_join
 from surveymart.storage.scratch import materialize
 
+# Two lines are versions of each other if they begin or end with this many equal characters, and are about as long.
+_EDGE_CHARS = 24
+_SIMILAR_LENGTH = 0.75
+
 
 def remove_repeated_blocks(
     documents: DataFrame, *, min_chars: int = 20, rare_count: int = 16, section_lines: int = 1024
@@ -27,6 +35,10 @@ def remove_repeated_blocks(
     ``earlier_id`` that has them. Every input row gives one output row. A null text stays null, a row with a null id
     takes no part, and rows that share an id are not compared with each other, nor is a document with itself.
 
+    Only exact repeats are cut, so a revision of an earlier document is left with just its edited lines. To tell such a
+    remnant from new text, ``n_chars_edited`` is the size of the remaining lines that are versions of a line in a
+    document with which a block was shared.
+
     Args:
         min_chars: The least size of a block. A line of this size is removed wherever an earlier document has it,
             however frequent it is.
@@ -40,10 +52,19 @@ def remove_repeated_blocks(
         raise ValueError("min_chars and section_lines must be positive")
     sections = materialize(_sections(documents, section_lines), "sections")
     pairs = materialize(_overlapping_pairs(sections, min_chars, rare_count), "pairs")
-    name = spare_name(documents, "blocks")
-    blocks = _aligned_blocks(pairs, sections, min_chars).groupBy("document")
-    blocks = blocks.agg(F.array_sort(F.collect_set("block")).alias(name))
-    return _without_blocks(lookup_join(documents, blocks, {"document": _document()}, "left"), F.col(name)).drop(name)
+    name = spare_name(documents, "found")
+    found = _aligned(pairs, sections, min_chars).withColumnRenamed("found", name)
+    return _without_blocks(lookup_join(documents, found, {"document": _document()}, "left"), F.col(name)).drop(name)
+
+
+class _Lines(NamedTuple):
+    """For each line of a section: its hash, its length, its number in the document and the hashes of its two ends."""
+
+    hash: list[int]
+    chars: list[int]
+    number: list[int]
+    head: list[int]
+    tail: list[int]
 
 
 def _document() -> Column:
@@ -52,10 +73,12 @@ def _document() -> Column:
 
 
 def _sections(documents: DataFrame, section_lines: int) -> DataFrame:
-    """Each ``section`` with the ``hash``, size in ``chars`` and ``number`` of its non-blank ``lines``."""
+    """Each ``section`` with its non-blank ``lines``, as structs of the fields of ``_Lines``."""
 
     def described(line: Column, number: Column) -> Column:
-        return F.struct(F.xxhash64(line).alias("hash"), F.length(line).alias("chars"), number.alias("number"))
+        edges = [F.hash(edge(line, F.lit(_EDGE_CHARS))) for edge in (F.left, F.right)]
+        values = [F.xxhash64(line), F.length(line), number, *edges]
+        return F.struct(*[value.alias(name) for name, value in zip(_Lines._fields, values)])
 
     lines = F.transform(F.transform(F.split("text", "\n"), strip_white_space), described)
     starts = F.sequence(F.lit(1), F.greatest(F.size("lines"), F.lit(1)), F.lit(section_lines))
@@ -73,19 +96,14 @@ def _overlapping_pairs(sections: DataFrame, min_chars: int, rare_count: int) ->
     """Each ``section`` with every ``earlier`` one in which one of its telling lines first occurs."""
     lines = sections.select("section", F.posexplode("lines").alias("place", "line"))
     lines = lines.select("section", "place", "line.hash", "line.chars")
-    shared = (
-        lines.groupBy("hash", "chars")
-        .agg(F.count("*").alias("frequency"), F.min("section").alias("earlier"))
-        .where(F.col("frequency") > 1)
-    )
+    counted = with_group_totals(lines, ["hash", "chars"], frequency=F.count("*"), earlier=F.min("section"))
     # A stretch is a run of lines that earlier documents have. Only there can a block be.
     stretch = Window.partitionBy("section", "stretch")
     ahead = F.min("frequency").over(stretch.orderBy(F.col("end") - F.col("chars")).rangeBetween(0, min_chars - 1))
     behind = F.min("frequency").over(stretch.orderBy("end").rangeBetween(1 - min_chars, 0))
     rare = F.col("frequency") <= F.greatest(F.lit(rare_count), ahead, behind)
     return (
-        skew_safe_join(lines, shared, {"hash": "hash", "chars": "chars"})
-        .where(F.col("earlier.document.id") < F.col("section.document.id"))
+        counted.where(F.col("earlier.document.id") < F.col("section.document.id"))
         .withColumn("stretch", F.col("place") - F.row_number().over(Window.partitionBy("section").orderBy("place")))
         .withColumn("end", F.sum("chars").over(stretch.orderBy("place")))
         .withColumn("telling", rare & (F.max("end").over(stretch) >= min_chars))
@@ -95,40 +113,61 @@ def _overlapping_pairs(sections: DataFrame, min_chars: int, rare_count: int) ->
     )
 
 
-def _aligned_blocks(pairs: DataFrame, sections: DataFrame, min_chars: int) -> DataFrame:
-    """Each later ``document`` with every ``block`` that it has in common with the earlier one of a pair."""
+def _aligned(pairs: DataFrame, sections: DataFrame, min_chars: int) -> DataFrame:
+    """Each later ``document`` with what its pairs ``found``: common ``blocks`` and the numbers of ``edited`` lines."""
+
+    def compare(later: pa.Array, earlier: pa.Array) -> pa.Array:
+        def unpacked(section: pa.ListScalar) -> _Lines:
+            return _Lines(*(field.to_numpy().tolist() for field in section.values.flatten()))
+
+        results = [_compare(*map(unpacked, pair), min_chars) for pair in zip(later, earlier)]
+        numbers = pa.list_(pa.int32())
+        return pa.array(results, pa.struct({"spans": pa.list_(numbers), "edited": numbers}))
 
-    def line_spans(later: pa.Array, sizes: pa.Array, numbers: pa.Array, earlier: pa.Array) -> pa.Array:
-        spans = []
-        for pair in zip(later, sizes, earlier, numbers):
-            *sequences, number = (column.values.to_numpy().tolist() for column in pair)
-            spans.append([[number[first], number[last]] for first, last in common_blocks(*sequences, min_chars)])
-        return pa.array(spans, pa.list_(pa.list_(pa.int32())))
+    def block(span: Column) -> Column:
+        earlier_id = F.col("earlier.document.id").alias("earlier_id")
+        return F.struct(span[0].alias("first_line"), span[1].alias("last_line"), earlier_id)
 
-    align = F.arrow_udf(line_spans, "array<array<int>>").asNondeterministic()
-    earlier = sections.select("section", F.col("lines.hash").alias("earlier_hashes"))
-    block = F.struct(F.col("span")[0].alias("first_line"), F.col("span")[1].alias("last_line"), "earlier_id")
+    def of_all_pairs(values: Column) -> Column:
+        return F.sort_array(F.array_distinct(F.flatten(F.collect_list(values))))
+
+    comparison = F.arrow_udf(compare, "spans array<array<int>>, edited array<int>").asNondeterministic()
+    earlier = sections.withColumnRenamed("lines", "earlier_lines")
+    blocks, edited = of_all_pairs(F.transform("pair.spans", block)), of_all_pairs(F.col("pair.edited"))
     return (
         skew_safe_join(pairs.join(sections, "section"), earlier, {"section": "earlier"}, key_source=pairs)
-        .withColumn("spans", align("lines.hash", "lines.chars", "lines.number", "earlier_hashes"))
-        .select("section.document", F.col("earlier.document.id").alias("earlier_id"), F.explode("spans").alias("span"))
-        .select("document", block.alias("block"))
+        .withColumn("pair", comparison("lines", "earlier_lines"))
+        .groupBy("section.document")
+        .agg(F.struct(blocks.alias("blocks"), edited.alias("edited")).alias("found"))
     )
 
 
-def _without_blocks(documents: DataFrame, blocks: Column) -> DataFrame:
+def _compare(later: _Lines, earlier: _Lines, min_chars: int) -> tuple[list[list[int]], list[int]]:
+    blocks = common_blocks(later.hash, later.chars, earlier.hash, min_chars)
+    spans = [[later.number[first], later.number[last]] for first, last in blocks]
+    by_head, by_tail = (dict(zip(edges, earlier.chars)) for edges in (earlier.head, earlier.tail))
+
+    def is_edited(chars: int, head: int, tail: int) -> bool:
+        originals = by_head.get(head, 0), by_tail.get(tail, 0)
+        return chars > _EDGE_CHARS and any(min(chars, size) >= _SIMILAR_LENGTH * max(chars, size) for size in originals)
+
+    return spans, list(compress(later.number, map(is_edited, later.chars, later.head, later.tail))) if spans else []
+
+
+def _without_blocks(documents: DataFrame, found: Column) -> DataFrame:
     lines, removed = spare_name(documents, "lines"), spare_name(documents, "removed")
-    numbers = F.flatten(F.transform(blocks, lambda block: F.sequence(block["first_line"], block["last_line"])))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-    shortened = F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
-    return (
-        documents.withColumns({lines: F.when(blocks.isNotNull(), F.split("text", "\n")), removed: numbers})
-        .withColumns(
-            {
-                "text": F.when(blocks.isNull(), F.col("text")).otherwise(shortened),
-                "n_lines_removed": F.coalesce(F.array_size(F.array_distinct(removed)), F.lit(0)).cast("bigint"),
-                "removed_blocks": F.coalesce(blocks, F.array()),
-            }
-        )
-        .drop(lines, removed)
-    )
+
+    def joined_without_removed(numbers: Column, separator: str) -> Column:
+        kept = F.transform(F.array_except(numbers, removed), lambda number: F.get(lines, number))
+        return F.array_join(kept, separator)
+
+    in_blocks = F.transform(found["blocks"], lambda block: F.sequence(block["first_line"], block["last_line"]))
+    shortened = joined_without_removed(F.sequence(F.lit(0), F.array_size(lines) - 1), "\n")
+    results = {
+        "text": F.coalesce(shortened, "text"),
+        "n_lines_removed": F.zeroifnull(F.array_size(F.array_distinct(removed))).cast("bigint"),
+        "n_chars_edited": F.zeroifnull(F.length(joined_without_removed(found["edited"], ""))).cast("bigint"),
+        "removed_blocks": F.coalesce(found["blocks"], F.array()),
+    }
+    split = {lines: F.when(found.isNotNull(), F.split("text", "\n")), removed: F.flatten(in_blocks)}
+    return documents.withColumns(split).withColumns(results).drop(*split)

@@ -1,16 +1,22 @@
-"""Small corpora for the tests. All texts are made up."""
+"""Small corpora, and plain versions of what several tests compare with. All texts are made up."""
 
 from __future__ import annotations
 
 import random
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from itertools import accumulate
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import sentencepiece
+import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 
+from surveymart.llm.tokenization import tokenizer_path
+
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
 
 ODD_TEXTS = [None, "", " \n\t\r\n", "...", "one", "Ünï \U0001f600 çödé\x00K", "a" * 100_000, "spam and eggs " * 30_000]
@@ -44,6 +50,25 @@ def sample_column(folder: str, table: str, column: str) -> list:
     return rows.sort_by(rows.column_names[0])[column].to_pylist()
 
 
+def library_ids(name, texts):
+    texts = [text or "" for text in texts]
+    if name.endswith(".model"):
+        return sentencepiece.SentencePieceProcessor(model_file=tokenizer_path(name)).encode(texts)
+    tokenizer = tokenizers.Tokenizer.from_file(tokenizer_path(name))
+    return [encoding.ids for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
+def valid_sequences(rows, capacity):
+    """The number of sequences, once each is known to be gapless and short enough."""
+    sequences = defaultdict(list)
+    for row in rows:
+        sequences[row.sequence_id].append((row.offset, row.length))
+    for pieces in map(sorted, sequences.values()):
+        *offsets, end = accumulate((length for _, length in pieces), initial=0)
+        assert [offset for offset, _ in pieces] == offsets and end <= capacity
+    return len(sequences)
+
+
 def run_corpus_sql(statement: str, folder: str, *tables: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in tables:

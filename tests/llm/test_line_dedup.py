@@ -55,6 +55,13 @@ def test_blocks_go_from_the_later_document_and_short_coincidences_stay(spark):
     ]
 
 
+def test_edited_lines_stay_and_are_told_from_new_ones(spark):
+    edited, extended = line("b") + " again", " ".join(map(line, "cde"))
+    texts = [[line("a"), line("b"), line("c")], [line("a"), edited, extended, line("f")], [line("b") + " alone"]]
+    cleaned = by_id(remove_repeated_blocks(documents(spark, map("\n".join, texts))), "text", "n_chars_edited")
+    assert cleaned[1:] == [("\n".join(texts[1][1:]), len(edited)), (texts[2][0], 0)]
+
+
 def test_frequent_lines_and_passages_stay_only_in_their_first_document(spark):
     chance, passage = random.Random(8), ["short one", "short two", "short three"]
     bodies = [[line(min(chance.randrange(900), 600)) for _ in range(chance.randrange(25))] for _ in range(120)]
@@ -68,7 +75,7 @@ def test_frequent_lines_and_passages_stay_only_in_their_first_document(spark):
 
 
 def test_odd_texts_ids_and_clashing_columns(spark):
-    clashing = {name: F.lit("kept") for name in ("lines", "blocks", "removed", "document", "_key_document", "section")}
+    clashing = {name: F.lit("kept") for name in ("lines", "found", "removed", "document", "_key_document", "section")}
     cleaned = remove_repeated_blocks(documents(spark, ODD_TEXTS * 2).withColumns(clashing))
     assert by_id(cleaned, "text") == [*ODD_TEXTS, *ODD_TEXTS[:-2], "", ""]
     assert set(bag(cleaned, *clashing)) == {("kept",) * len(clashing)}

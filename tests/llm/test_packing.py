@@ -2,8 +2,7 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections import Counter, defaultdict
-from itertools import accumulate
+from collections import Counter
 
 import hypothesis
 import numpy as np
@@ -15,8 +14,7 @@ from surveymart.llm.packing import assemble_sequences, pack_pieces, token_pieces
 from surveymart.llm.queries import TOKENIZER, packed_pieces
 from surveymart.llm.tokenization import ID_TYPE, tokenizer_path
 from tests.helpers import bag, columns
-from tests.llm.corpora import ODD_TEXTS, documents, sample_column
-from tests.llm.test_tokens import library_ids
+from tests.llm.corpora import ODD_TEXTS, documents, library_ids, sample_column, valid_sequences
 
 
 def bound(lengths, capacity):
@@ -31,17 +29,6 @@ def optimum(lengths, capacity, bins=()):
     return min(optimum(rest, capacity, choice) for choice in choices if choice[-1] <= capacity)
 
 
-def valid_sequences(rows, capacity):
-    """The number of sequences, once each is known to be gapless and short enough."""
-    sequences = defaultdict(list)
-    for row in rows:
-        sequences[row.sequence_id].append((row.offset, row.length))
-    for pieces in map(sorted, sequences.values()):
-        *offsets, end = accumulate((length for _, length in pieces), initial=0)
-        assert [offset for offset, _ in pieces] == offsets and end <= capacity
-    return len(sequences)
-
-
 @hypothesis.settings(max_examples=400, deadline=None, derandomize=True, database=None)
 @hypothesis.given(st.lists(st.integers(1, 23), max_size=7), st.sampled_from([23, 24, 30]))
 def test_the_optimum_lies_between_the_bound_and_best_fit(lengths, capacity):

@@ -6,8 +6,6 @@ import hypothesis
 import numpy as np
 import pyarrow as pa
 import pytest
-import sentencepiece
-import tokenizers
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -17,19 +15,11 @@ from surveymart.llm.queries import TOKENIZER, token_counts
 from surveymart.llm.token_counts import count_tokens
 from surveymart.llm.tokenization import ID_TYPE, Encoder, TokenizerFile, tokenizer_path
 from tests.helpers import bag
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, sample_column
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, library_ids, sample_column
 
 TRICKY = [*"aZ1'.,!#< \t\n\r\x0b\x0c\x1c\x85\xa0\u2003\u0301İΣ中\U0001f600", "'s", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
-def library_ids(name, texts):
-    texts = [text or "" for text in texts]
-    if name.endswith(".model"):
-        return sentencepiece.SentencePieceProcessor(model_file=tokenizer_path(name)).encode(texts)
-    tokenizer = tokenizers.Tokenizer.from_file(tokenizer_path(name))
-    return [encoding.ids for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(monkeypatch):
     monkeypatch.setattr(tokenization, "_WORD_CACHE_BYTES", 20_000)
     file = TokenizerFile.read(tokenizer_path(TOKENIZER))
