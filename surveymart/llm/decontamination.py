@@ -2,7 +2,7 @@
 
 The items' words go into a suffix automaton, which is broadcast. Each document's words stream through it, and the
 length of the longest match at each word tells where a passage is too long, or covers too much of an item, to be
-chance. The corpus is not shuffled.
+chance. While one automaton holds the benchmark, that is one pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -24,6 +25,7 @@ from surveymart.functions.names import spare_name
 from surveymart.llm.batches import map_texts, share, with_fields
 from surveymart.llm.suffix_automaton import ROOT, SuffixAutomaton
 from surveymart.llm.words import Words, runs, split_words
+from surveymart.operators.joins import skew_safe_join
 from surveymart.storage.scratch import materialize
 
 _FINDINGS = """
@@ -50,26 +52,40 @@ def decontaminate(
     Args:
         shard_bytes: About how much item text goes into one automaton, which takes some 130 times that in each
             Python process. A larger benchmark takes one pass over the corpus per shard. The findings are
-            the same, except that only the last shard looks for passages brought together by a cut.
+            the same, except that only one shard looks for passages brought together by a cut.
     """
     if window < 1 or not 0 < coverage <= 1:
         raise ValueError("window must be positive, and coverage above 0 and at most 1")
     items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text") != "").distinct()
     shards = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / shard_bytes)
     found = spare_name(documents, "found")
-    scanned = documents.withColumn(found, F.lit(None).cast(f"struct<{_FINDINGS}>"))
-    for shard in range(shards):
+
+    def index_of(shard: int) -> Broadcast:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), shards) == shard).toArrow()
-        index = share(documents.sparkSession, BenchmarkIndex(own, window, coverage))
-        last = shard == shards - 1
-        scanned = scanned.withColumn(found, _scan(index, F.col(found), cut=last))
-        if not last:
-            scanned = materialize(scanned, "decontamination")
-            index.destroy()
+        return share(documents.sparkSession, BenchmarkIndex(own, window, coverage))
+
+    scanned = _with_findings(documents, map(index_of, range(1, shards)), found)
+    scanned = scanned.withColumn(found, _scan(index_of(0), F.col(found), cut=True))
     clean_text = F.coalesce(F.col(found)["clean_text"].cast("string"), "text")
     return with_fields(scanned, F.col(found).withField("clean_text", clean_text)).drop(found)
 
 
+def _with_findings(documents: DataFrame, indexes: Iterable[Broadcast], name: str) -> DataFrame:
+    """Add what the indexes find together, else null. One is in memory at a time, and only its hits are stored."""
+    digest, nothing = F.sha2("text", 256), F.lit(None).cast(f"struct<{_FINDINGS}>")
+    hits = []
+    for index in indexes:
+        scanned = documents.select(digest.alias("digest"), _scan(index, nothing, cut=False).alias("found"))
+        hits.append(materialize(scanned.select("digest", "found.*").where(F.col("n_hit") > 0), "hits"))
+        index.destroy()
+    if not hits:
+        return documents.withColumn(name, nothing)
+    lists = [F.flatten(F.collect_set(column)).alias(column) for column in ("spans", "item_ids")]
+    together = F.struct(*lists, F.max("longest_match").alias("longest_match")).alias(name)
+    findings = reduce(DataFrame.union, hits).groupBy("digest").agg(together)
+    return skew_safe_join(documents, findings, {"digest": digest}, "left")
+
+
 @dataclass
 class Hits:
     """What was found in one text. Its word spans may overlap."""
