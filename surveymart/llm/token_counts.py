@@ -13,7 +13,7 @@ from surveymart.llm.batches import map_texts, share
 from surveymart.llm.tokenization import ID_TYPE, Encoder, TokenizerFile
 from surveymart.operators.joins import skew_safe_join
 from surveymart.storage import files
-from surveymart.storage.scratch import materialize
+from surveymart.storage.scratch import materialize, materialize_and_measure
 
 _CACHE_SCHEMA = "digest binary, n_tokens bigint"
 
@@ -32,9 +32,11 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, cache: str) -> DataF
     digest = F.unhex(F.sha2(_normalised(text, tokenizer), 256)).alias("digest")
 
     wanted = materialize(documents.select("doc_id", F.octet_length(text).alias("n_bytes"), digest), "digests")
-    if not wanted.join(_stored(spark, partition), "digest", "left_anti").isEmpty():
-        misses = documents.select(digest, "text").dropDuplicates(["digest"])
-        misses = misses.join(_stored(spark, partition), "digest", "left_anti")
+    unknown = wanted.select("digest").distinct().join(_stored(spark, partition), "digest", "left_anti")
+    unknown, measured = materialize_and_measure(unknown, "misses", misses=F.count("*"))
+    if measured["misses"]:
+        # If the misses are few, Spark moves the join in front of the shuffle, so that only their texts move.
+        misses = documents.select(digest, "text").dropDuplicates(["digest"]).join(unknown, "digest", "left_semi")
         misses.select("digest", _token_count(spark, tokenizer)).write.parquet(partition, mode="append")
 
     counts = _stored(spark, partition).groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
