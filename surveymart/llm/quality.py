@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from surveymart.llm.batches import as_lists, map_texts
 from surveymart.llm.text_statistics import STATISTICS, text_statistics
+from surveymart.sizing import fits_broadcast
+from surveymart.storage.scratch import materialize
 
 # A statistic that never varies in training is taken to vary this much, so that every covariance can be factored.
 _LEAST_VARIANCE = 1e-4
@@ -103,7 +105,9 @@ def _class_moments(documents: DataFrame, labels: DataFrame, label: str) -> dict[
         .agg(F.avg(label).alias("label"))
         .where(F.col("label").isin(0, 1))
     )
-    # Texts are reduced to statistics before they meet their labels, so no text is shuffled.
+    # No text is shuffled: few labels go to the texts, and otherwise all texts are reduced to statistics first.
+    if fits_broadcast(verdicts := materialize(verdicts, "labels")):
+        documents = documents.join(verdicts, "doc_id", "left_semi")
     statistics = map_texts("text", lambda texts: as_lists(text_statistics(texts)), "array<double>")
     labelled = documents.select("doc_id", statistics.alias("x")).join(verdicts, "doc_id")
     products = F.array(*[F.sum(F.col("value") * F.col("x")[column]) for column in range(len(STATISTICS))])
