@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from surveymart.llm.batches import flat_bytes
 from surveymart.llm.shingles import mix
-from surveymart.operators.joins import skew_safe_join
+from surveymart.operators.grouping import with_group_totals
 from surveymart.storage.scratch import materialize, materialize_and_measure
 
 _POSITIONS = 192
@@ -80,9 +80,8 @@ def _split_recursively(sets: DataFrame, runs: range, threshold: float, bucket_li
     levels = []
     while True:
         split = frontier.mapInArrow(partial(_split, threshold), "set_id bigint, path bigint, parent_size bigint")
-        paths = materialize(split, "paths")
-        buckets = paths.groupBy("path").agg(F.count("*").alias("size"), F.min("set_id").alias("leader"))
-        members = skew_safe_join(paths, buckets.where(F.col("size") > 1), {"path": "path"})
+        members = with_group_totals(materialize(split, "paths"), ["path"], size=F.count("*"), leader=F.min("set_id"))
+        members = members.where(F.col("size") > 1)
         outcome, measured = materialize_and_measure(
             members.groupBy("set_id").agg(
                 F.collect_set(F.when(~worth_splitting, F.col("leader"))).alias("leaders"),
@@ -94,7 +93,10 @@ def _split_recursively(sets: DataFrame, runs: range, threshold: float, bucket_li
         levels.append(outcome.select("set_id", F.explode("leaders").alias("leader")))
         if not measured["unfinished"]:
             return levels
-        frontier = outcome.where(F.size("buckets") > 0).join(sets, "set_id").select("set_id", "sketch", "buckets")
+        unfinished = outcome.where(F.size("buckets") > 0).select("set_id", "buckets")
+        remaining = materialize(unfinished.select("set_id"), "unfinished")
+        sets = materialize(sets.join(remaining, "set_id", "left_semi").select("set_id", "sketch"), "sets")
+        frontier = sets.join(unfinished, "set_id")
 
 
 def _split(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

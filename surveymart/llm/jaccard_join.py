@@ -1,8 +1,7 @@
 """A self-join of documents on the Jaccard similarity of their word n-grams.
 
 Documents with equal sets are reduced to one, and ``chosen_paths`` finds the buckets in which similar sets meet. Only
-the texts in such buckets are read again, and all their pairs are compared exactly. No pair ever becomes a row: a task
-compares two blocks of bounded size as a matrix, and returns a count of links and one spanning edge per set.
+the texts in such buckets are read again, and ``set_links`` decides all their pairs exactly.
 """
 
 from __future__ import annotations
@@ -10,21 +9,17 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveymart.llm.batches import map_texts
 from surveymart.llm.chosen_paths import final_buckets, sketch
-from surveymart.llm.shingles import overlaps, shingle_sets
+from surveymart.llm.set_links import count_links
+from surveymart.llm.shingles import shingle_sets
 from surveymart.operators.components import component_roots
 from surveymart.operators.joins import lookup_join, skew_safe_join
 from surveymart.storage.scratch import materialize
 
-# However few sets a block has, it is cut further if they have more shingles than this together.
-_BLOCK_SHINGLES = 1_000_000
-# A similarity of exactly the threshold must not be lost to rounding.
-_ROUNDING = 1e-9
-
 
 def similarity_classes(
     documents: DataFrame,
@@ -42,7 +37,8 @@ def similarity_classes(
     ``shingle_sets`` says what stands for very short texts. Ids are only labels, so repeated rows are linked like any
     copies, and a class without a non-null id has a null name.
 
-    No link is false. Counting the links among n different near copies takes time in n squared, spread over tasks.
+    No link is false. Any number of exact or very close copies costs linear time. Each looser member of a group is
+    compared with the whole group, in blocks that are spread over tasks.
 
     Args:
         recall: The least probability of finding a link. It is that low only at the threshold itself, in the deepest
@@ -64,9 +60,7 @@ def similarity_classes(
         "sets",
     )
     members = _neighbourhoods(final_buckets(sets, threshold, recall, bucket_limit), sets)
-    links = _tiles(documents, members, width, block_sets).applyInArrow(
-        lambda tile, table: _compare(tile, table, threshold), "set_id bigint, root bigint, links bigint"
-    )
+    links = count_links(_with_shingles(members, documents, width), threshold, block_sets)
     classes = skew_safe_join(rows.select("doc_id", "digest"), _classes(sets, links), {"digest": "digest"})
     return classes.select("doc_id", "class_id", "n_links")
 
@@ -88,8 +82,7 @@ def _neighbourhoods(buckets: DataFrame, sets: DataFrame) -> DataFrame:
     """Merge the many overlapping buckets that a group of similar sets leaves, so that it is compared just once.
 
     A bucket joins the neighbourhood of the smallest set that its leader has met, its ``hub``. Unlike connected
-    components, this never follows a long chain. Each member also lists its ``earlier_hubs``, since a pair that shares
-    several neighbourhoods counts only in the first.
+    components, this never follows a long chain. Returns each set that has met another, with its ``hubs``.
     """
     hubs = buckets.groupBy("set_id").agg(F.min("leader").alias("hub"))
     members = (
@@ -97,53 +90,27 @@ def _neighbourhoods(buckets: DataFrame, sets: DataFrame) -> DataFrame:
         .groupBy("set_id")
         .agg(F.array_sort(F.collect_set("hub")).alias("hubs"))
         .join(sets, "set_id")
-        .select("*", F.posexplode("hubs").alias("place", "hub"))
-        .select("set_id", "copies", "n_shingles", "hub", F.slice("hubs", 1, F.col("place")).alias("earlier_hubs"))
+        .select("set_id", "copies", "n_shingles", "hubs")
     )
     return materialize(members, "neighbourhoods")
 
 
-def _tiles(documents: DataFrame, members: DataFrame, width: int, block_sets: int) -> GroupedData:
-    """The members with their shingles, grouped by each pair of blocks of their neighbourhood."""
-    blocks = F.ceil(F.greatest(F.count("*") / block_sets, F.sum("n_shingles") / _BLOCK_SHINGLES))
-    sizes = members.groupBy("hub").agg(F.least(blocks, F.count("*")).alias("blocks"))
+def _with_shingles(members: DataFrame, documents: DataFrame, width: int) -> DataFrame:
+    """One row per set and ``hub``. A pair that shares several neighbourhoods counts only in the first."""
     shingles = map_texts(
         "text", lambda texts: [found.view(np.int64) for found in shingle_sets(texts, width)], "array<bigint>"
     )
-    member_shingles = (
+    return materialize(
         documents.select(_row_id().alias("set_id"), "text")
         .join(members, "set_id", "left_semi")
         .dropDuplicates(["set_id"])
         .select("set_id", shingles.alias("shingles"))
+        .join(members, "set_id")
+        .select("*", F.posexplode_outer("hubs").alias("place", "hub"))
+        .withColumn("earlier_hubs", F.slice("hubs", 1, F.col("place")))
+        .drop("hubs", "place"),
+        "members",
     )
-    return (
-        member_shingles.join(skew_safe_join(members, sizes, {"hub": "hub"}), "set_id")
-        .withColumn("block", F.pmod("set_id", F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select("hub", "low", "high", "block", "set_id", "copies", "earlier_hubs", "shingles")
-        .groupBy("hub", "low", "high")
-    )
-
-
-def _compare(tile: tuple, members: pa.Table, threshold: float) -> pa.Table:
-    """Each linked set of one pair of blocks, with the rows it is linked to there and its local component's root."""
-    _, low, high = tile
-    ids, blocks, copies = (members[name].to_numpy() for name in ("set_id", "block", "copies"))
-    shingles = members["shingles"].combine_chunks()
-    sizes, shared = shingles.value_lengths().to_numpy(), overlaps(shingles)
-    linked = shared / (sizes[:, None] + sizes - shared) >= threshold - _ROUNDING
-    linked &= overlaps(members["earlier_hubs"].combine_chunks()) == 0
-    linked &= ids[:, None] != ids if low == high else blocks[:, None] != blocks
-
-    found = np.flatnonzero(linked.any(axis=1))
-    roots, unreached = ids.copy(), np.ones(len(ids), bool)
-    for start in found[np.argsort(ids[found])]:
-        frontier = [start] if unreached[start] else []
-        while len(frontier):
-            roots[frontier], unreached[frontier] = ids[start], False
-            frontier = np.flatnonzero(linked[frontier].any(axis=0) & unreached)
-    return pa.table({"set_id": ids[found], "root": roots[found], "links": linked[found] @ copies})
 
 
 def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:

@@ -2,11 +2,12 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
 
-from surveymart.llm import chosen_paths
+from surveymart.llm import chosen_paths, set_links
 from surveymart.llm.jaccard_join import similarity_classes
 from surveymart.llm.queries import near_duplicate_classes
 from tests.helpers import AS_IF_LARGE, bag, configured
@@ -52,6 +53,32 @@ def test_a_hot_group_a_chain_and_a_shared_passage_match_brute_force(spark):
         assert by_id(classes, "class_id", "n_links") == exact_classes(texts)
 
 
+def test_a_crowd_of_close_copies_is_counted_without_comparing_any_two(spark, monkeypatch):
+    compared, compare = [], set_links._compare_tiles
+    monkeypatch.setattr(set_links, "_compare_tiles", lambda *call: compared.append(call[0].count()) or compare(*call))
+    texts = [edited(prose("crowd", 120), seed, 1) for seed in range(3000)]
+    assert bag(similarity_classes(documents(spark, texts)), "class_id", "n_links") == {(0, 2999): 3000}
+    assert compared == [0]
+
+
+def test_a_pair_in_several_large_neighbourhoods_counts_once(spark):
+    chance = random.Random(9)
+    sets = [set(range(100)) ^ set(chance.sample(range(140), chance.randrange(16))) for _ in range(90)]
+    hubs = [sorted(chance.sample([1, 2, 3], chance.choice([1, 2, 3, 3]))) for _ in sets]
+    members = [
+        (hub, set_id, 1 + set_id % 3, hubs[set_id][:place], len(shingles), list(shingles))
+        for set_id, shingles in enumerate(sets)
+        for place, hub in enumerate(hubs[set_id])
+    ]
+    expected = Counter()
+    for (first, one), (second, other) in permutations(enumerate(sets), 2):
+        if set(hubs[first]) & set(hubs[second]) and len(one & other) / len(one | other) >= 0.8:
+            expected[first] += 1 + second % 3
+    schema = "hub long, set_id long, copies long, earlier_hubs array<long>, n_shingles long, shingles array<long>"
+    links = set_links.count_links(spark.createDataFrame(members, schema), 0.8, block_sets=12)
+    assert Counter(dict(links.groupBy("set_id").sum("links").collect())) == expected
+
+
 def test_pairs_at_exactly_the_threshold_are_found_and_those_just_below_are_not(spark):
     # 44 words have 40 shingles, all of which are among the 50 of 54 words and the 51 of 55.
     texts = [" ".join(prose(pair, 55)[:size]) for pair in range(400) for size in (44, 54 + pair % 2)]
