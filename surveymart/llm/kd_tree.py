@@ -6,44 +6,45 @@ from collections.abc import Iterator
 
 import numpy as np
 
+# Each step opens, and each batch holds, this many times as much as the one before.
+_GROWTH = 4
+
 
 class KdTree:
     """Points split at the median of their widest axis until each leaf holds at most ``leaf_size``."""
 
-    def __init__(self, points: np.ndarray, leaf_size: int = 64) -> None:
-        self._points = points
-        self._leaves: list[np.ndarray] = []
-        pending = [np.arange(len(points))]
+    def __init__(self, points: np.ndarray, leaf_size: int = 128) -> None:
+        leaves, pending = [], [np.arange(len(points))]
         while pending:
             rows = pending.pop()
             if len(rows) <= leaf_size:
-                self._leaves.append(rows)
+                leaves.append(rows)
             else:
                 axis = np.ptp(points[rows], axis=0).argmax()
                 pending += np.array_split(rows[np.argsort(points[rows, axis])], 2)
-        self._low = np.array([points[rows].min(axis=0) for rows in self._leaves])
-        self._high = np.array([points[rows].max(axis=0) for rows in self._leaves])
+        self._low = np.array([points[rows].min(axis=0) for rows in leaves])
+        self._high = np.array([points[rows].max(axis=0) for rows in leaves])
+        # Leaves are padded to one size with row -1, so that any number of them can be opened in one operation.
+        width = max(map(len, leaves))
+        self._rows = np.array([np.pad(rows, (0, width - len(rows)), constant_values=-1) for rows in leaves])
+        self._coordinates = np.ascontiguousarray(points[self._rows].transpose(0, 2, 1))
 
     def nearest_first(self, target: np.ndarray, batch: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """All rows with their squared distances, ascending, in batches that grow from the size ``batch``."""
-        to_leaf = _squared_lengths(np.clip(target, self._low, self._high) - target)
+        """All rows with their squared distances, in growing batches. No row is nearer than one of an earlier batch."""
+        to_leaf = np.square(np.maximum(np.maximum(self._low - target, target - self._high), 0)).sum(axis=1)
         closed = np.argsort(to_leaf)
-        rows, distances, step = np.empty(0, np.int64), np.empty(0), 4
+        rows, distances, step = np.empty(0, np.int64), to_leaf[:0], 2 * _GROWTH
         while len(closed):
-            opened = np.concatenate([self._leaves[leaf] for leaf in closed[:step]])
-            closed, step = closed[step:], step * 4
-            rows = np.append(rows, opened)
-            distances = np.append(distances, _squared_lengths(self._points.take(opened, axis=0) - target))
+            opened, closed, step = closed[:step], closed[step:], step * _GROWTH
+            offsets, new_rows = self._coordinates[opened] - target[:, None], self._rows[opened]
+            rows = np.append(rows, new_rows[new_rows >= 0])
+            distances = np.append(distances, np.einsum("lap,lap->lp", offsets, offsets)[new_rows >= 0])
             # A point has to wait while a leaf that is still closed could hold a nearer one.
-            waiting = distances > (to_leaf[closed[0]] if len(closed) else np.inf)
-            ready = np.flatnonzero(~waiting)
-            ready = ready[np.argsort(distances[ready])]
-            while len(ready):
-                taken, ready = ready[:batch], ready[batch:]
-                yield rows[taken], distances[taken]
-                batch += len(taken)
-            rows, distances = rows[waiting], distances[waiting]
-
-
-def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", vectors, vectors)
+            ready = np.count_nonzero(distances <= to_leaf[closed[0]]) if len(closed) else len(rows)
+            while ready:
+                size = min(batch, ready)
+                order = np.argpartition(distances, size - 1)
+                rows, distances = rows[order], distances[order]
+                yield rows[:size], distances[:size]
+                rows, distances, ready = rows[size:], distances[size:], ready - size
+                batch = max(batch, size * _GROWTH)

@@ -22,8 +22,8 @@ from surveymart.llm.kd_tree import KdTree
 from surveymart.operators.joins import skew_safe_join
 from surveymart.storage.scratch import materialize
 
-# Squared distances on the unit sphere get this much slack, so that rounding cannot end a search among equal vectors.
-_ROUNDING = 1e-12
+# The index and the first look at a candidate work in single precision, with this much slack per dimension.
+_ROUNDING = 2 * float(np.finfo(np.float32).eps)
 
 
 def nearest_neighbours(
@@ -99,33 +99,36 @@ class ProjectedIndex:
     """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, projections: int, seed: int) -> None:
-        self._ids, self._vectors = ids, vectors.astype(np.float64)
-        lengths = np.linalg.norm(self._vectors, axis=1)
+        self._ids, self._vectors = ids, vectors
+        lengths = np.hypot.reduce(vectors, axis=1, dtype=np.float64, initial=0)
         self._longest = lengths.max()
-        lifted = np.column_stack([self._vectors / self._longest, np.sqrt(1 - np.square(lengths / self._longest))])
+        self._scaled = (vectors / self._longest).astype(np.float32)
+        lifted = np.column_stack([self._scaled, np.sqrt(1 - np.square(lengths / self._longest))])
         self._projection = np.random.default_rng(seed).standard_normal((lifted.shape[1], projections))
-        self._tree = KdTree(lifted @ self._projection)
+        self._tree = KdTree((lifted @ self._projection).astype(np.float32))
         self.verified = 0
 
     def search(self, own_id: int, query: np.ndarray, k: int, confidence: float) -> tuple[np.ndarray, np.ndarray]:
         """The ids and inner products of the ``k`` best vectors met before the stopping test holds, best first."""
         query = query.astype(np.float64)
-        length = np.linalg.norm(query)
-        quantile = chi_square_quantile(confidence, self._projection.shape[1])
-        ids, scores, reach = self._ids[:0], np.empty(0), np.inf
-        for rows, projected in self._tree.nearest_first(query / length @ self._projection[:-1], batch=4 * k):
-            beyond = projected > reach
-            rows = rows[~beyond & (self._ids[rows] != own_id)]
+        length, slack = np.hypot.reduce(query, initial=0), _ROUNDING * len(query)
+        direction = (query / length).astype(np.float32)
+        target = (direction @ self._projection[:-1]).astype(np.float32)
+        quantile = chi_square_quantile(confidence, len(target))
+        ids, scores, to_beat, reach = self._ids[:0], np.empty(0), -np.inf, np.inf
+        for rows, projected in self._tree.nearest_first(target, batch=8 * k):
+            rows = rows[projected <= reach]
             self.verified += len(rows)
+            rows = rows[self._scaled.take(rows, axis=0) @ direction >= to_beat]
+            rows = rows[self._ids[rows] != own_id]
             # Unlike a BLAS product, this sums every row in the same order, so equal vectors tie exactly.
-            products = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
-            contenders = products >= (scores[-1] if len(scores) == k else -np.inf)
-            ids, scores = np.append(ids, self._ids[rows[contenders]]), np.append(scores, products[contenders])
+            ids, scores = np.append(ids, self._ids[rows]), np.append(scores, (self._vectors[rows] * query).sum(axis=1))
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
             if len(scores) == k:
-                reach = quantile * (2 - 2 * scores[-1] / (length * self._longest) + _ROUNDING)
-            if projected[-1] > reach:
+                to_beat = float(scores[-1] / (length * self._longest)) - slack
+                reach = quantile * (2 - 2 * to_beat)
+            if projected.max() > reach:
                 break
         return ids, scores
 

@@ -31,9 +31,11 @@ def checked_recall(found, vectors, k):
 
 def test_the_tree_gives_every_point_once_and_nearest_first():
     points = np.random.default_rng(0).normal(size=(3000, 3)).round(1)
-    rows, distances = map(np.concatenate, zip(*KdTree(points, leaf_size=8).nearest_first(np.ones(3), batch=5)))
-    assert sorted(rows) == list(range(3000))
-    assert distances == pytest.approx(np.sort(np.square(points - 1).sum(axis=1)))
+    batches = list(KdTree(points, leaf_size=8).nearest_first(np.ones(3), batch=5))
+    rows, distances = map(np.concatenate, zip(*batches))
+    assert sorted(rows) == list(range(3000)) and len(batches[0][0]) <= 5
+    assert distances == pytest.approx(np.square(points[rows] - 1).sum(axis=1))
+    assert np.concatenate([np.sort(own) for _, own in batches]) == pytest.approx(np.sort(distances))
 
 
 def test_chi_square_quantiles_agree_with_the_tables():
