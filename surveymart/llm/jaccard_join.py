@@ -18,7 +18,10 @@ from surveymart.llm.set_links import count_links
 from surveymart.llm.shingles import shingle_sets
 from surveymart.operators.components import component_roots
 from surveymart.operators.joins import lookup_join, skew_safe_join
-from surveymart.storage.scratch import materialize
+from surveymart.storage.scratch import materialize, materialize_and_measure
+
+# Up to this many 8-byte ids are sent to the texts that they name. Beyond that, the texts are shuffled to the ids.
+_MAX_BROADCAST_IDS = 1_000_000
 
 
 def similarity_classes(
@@ -85,14 +88,13 @@ def _neighbourhoods(buckets: DataFrame, sets: DataFrame) -> DataFrame:
     components, this never follows a long chain. Returns each set that has met another, with its ``hubs``.
     """
     hubs = buckets.groupBy("set_id").agg(F.min("leader").alias("hub"))
-    members = (
+    return (
         skew_safe_join(buckets, hubs, {"set_id": "leader"})
         .groupBy("set_id")
         .agg(F.array_sort(F.collect_set("hub")).alias("hubs"))
         .join(sets, "set_id")
         .select("set_id", "copies", "n_shingles", "hubs")
     )
-    return materialize(members, "neighbourhoods")
 
 
 def _with_shingles(members: DataFrame, documents: DataFrame, width: int) -> DataFrame:
@@ -100,12 +102,14 @@ def _with_shingles(members: DataFrame, documents: DataFrame, width: int) -> Data
     shingles = map_texts(
         "text", lambda texts: [found.view(np.int64) for found in shingle_sets(texts, width)], "array<bigint>"
     )
+    members, measured = materialize_and_measure(members, "neighbourhoods", sets=F.count("*"))
+    wanted = members.select("set_id")
     return materialize(
         documents.select(_row_id().alias("set_id"), "text")
-        .join(members, "set_id", "left_semi")
+        .join(F.broadcast(wanted) if measured["sets"] <= _MAX_BROADCAST_IDS else wanted, "set_id", "left_semi")
         .dropDuplicates(["set_id"])
-        .select("set_id", shingles.alias("shingles"))
         .join(members, "set_id")
+        .select(*members.columns, shingles.alias("shingles"))
         .select("*", F.posexplode_outer("hubs").alias("place", "hub"))
         .withColumn("earlier_hubs", F.slice("hubs", 1, F.col("place")))
         .drop("hubs", "place"),
