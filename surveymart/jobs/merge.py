@@ -53,6 +53,7 @@ def merge_facts(warehouse: Warehouse, staged: DataFrame, settings: LoadSettings)
     before = warehouse.read(FACT_RESPONSE)
     added = warehouse.write(FACT_RESPONSE, _distinct_answers(warehouse, staged, settings))
     fresh = warehouse.read(FACT_RESPONSE, [added])
+    # One key per subfolder to replace, however many facts there are.
     touched = [key for (key,) in fresh.select("question_key").distinct().collect()]
     is_touched = F.col("question_key").isin(touched)
 
