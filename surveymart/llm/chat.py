@@ -9,18 +9,23 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveymart.llm.reply_trees import best_branches
 from surveymart.operators.distinct import one_per_key
+from surveymart.operators.joins import hot_keys, skew_safe_join
 from surveymart.operators.numbering import with_place_in_group
+from surveymart.sizing import reads_little
 from surveymart.storage.scratch import materialize
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 TRAINED_ROLE = "assistant"
 
+# A digest only has to tell apart the texts of one tree.
+_DIGEST_BYTES = 16
+
 
 def format_reply_trees(messages: DataFrame, *, per_tree: int = 1, part_turns: int = 1024) -> DataFrame:
     """Format each tree's best root-to-leaf paths, as ``best_branches`` ranks them, as one conversation each.
@@ -77,8 +82,37 @@ def _format(links: DataFrame, texts: DataFrame, per_tree: int, part_turns: int)
     if min(per_tree, part_turns) < 1:
         raise ValueError("per_tree and part_turns must be positive")
     links = materialize(links, "links")
-    chosen = materialize(best_branches(links, per_tree).join(links.drop("score"), ["tree_id", "message_id"]), "paths")
-    texts = texts.select("tree_id", _digest(), "text").dropDuplicates(["tree_id", "digest"])
+    messages = links.select("tree_id", "message_id", "role", "digest")
+    chosen = best_branches(links, per_tree).join(messages, ["tree_id", "message_id"]).drop("message_id")
+    tree_hash = F.xxhash64("tree_id")
+    if reads_little(texts) or not (hot := hot_keys(links, tree_hash)):
+        return _conversations(_with_texts_by_tree(chosen, texts), part_turns)
+    chosen, is_hot = materialize(chosen, "paths"), tree_hash.isin(list(hot))
+    usual = _with_texts_by_tree(chosen.where(~is_hot), texts.where(~is_hot))
+    large = _with_texts_by_digest(chosen.where(is_hot), texts.where(is_hot))
+    return _conversations(usual, part_turns).union(_conversations(large, part_turns))
+
+
+def _with_texts_by_tree(chosen: DataFrame, texts: DataFrame) -> DataFrame:
+    """Bring each tree together in one shuffle, so that its texts need not move again to form its conversations."""
+    return (
+        texts.unionByName(chosen, allowMissingColumns=True)
+        .repartition("tree_id")
+        .withColumn("digest", F.coalesce("digest", _digest()))
+        .withColumn("text", F.first("text", ignorenulls=True).over(Window.partitionBy("tree_id", "digest")))
+        .where(F.isnotnull("position"))
+    )
+
+
+def _with_texts_by_digest(chosen: DataFrame, texts: DataFrame) -> DataFrame:
+    """For trees with more messages than an average task gets: these stay spread out, so their texts move again."""
+    distinct = texts.select("tree_id", _digest(), "text").dropDuplicates(["tree_id", "digest"])
+    # Salts come from the leading columns, and only the position separates the repeats of one text on a path.
+    places = chosen.select("position", *chosen.drop("position").columns)
+    return skew_safe_join(places, distinct, {"tree_id": "tree_id", "digest": "digest"})
+
+
+def _conversations(messages: DataFrame, part_turns: int) -> DataFrame:
     turn = F.struct(
         "position",
         F.concat(F.lit(TURN_START), F.url_encode(F.coalesce("role", F.lit(""))), F.lit("\n")).alias("opening"),
@@ -89,8 +123,7 @@ def _format(links: DataFrame, texts: DataFrame, per_tree: int, part_turns: int)
     n_parts = F.ceil(F.col("n_turns") / part_turns).alias("n_parts")
     written = F.transform("turns", lambda turn: F.concat(turn["opening"], turn["body"], F.lit(TURN_END)))
     return (
-        chosen.join(texts, ["tree_id", "digest"])
-        .groupBy("tree_id", "branch", "score", "n_turns", part, n_parts)
+        messages.groupBy("tree_id", "branch", "score", "n_turns", part, n_parts)
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
         .withColumns({"text": F.array_join(written, ""), "loss_spans": _loss_spans(F.col("turns"))})
         .drop("turns")
@@ -110,7 +143,7 @@ def _loss_spans(turns: Column) -> Column:
 
 
 def _digest() -> Column:
-    return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
+    return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).substr(1, _DIGEST_BYTES).alias("digest")
 
 
 def _escaped(text: Column) -> Column:
