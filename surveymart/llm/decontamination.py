@@ -2,7 +2,8 @@
 
 The items' words go into a suffix automaton, which is broadcast. Each document's words stream through it, and the
 length of the longest match at each word tells where a passage is too long, or covers too much of an item, to be
-chance. While one automaton holds the benchmark, that is one pass without a shuffle.
+chance. While one automaton holds the benchmark, that is one pass without a shuffle. A larger benchmark, of whatever
+size, takes one pass more: a filter picks out the suspect passages, and the further automata read only those.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from surveymart.functions.names import spare_name
 from surveymart.llm.batches import map_texts, share, with_fields
 from surveymart.llm.suffix_automaton import ROOT, SuffixAutomaton
+from surveymart.llm.window_screen import WindowScreen, screen_of, window_sizes
 from surveymart.llm.words import Words, runs, split_words
 from surveymart.operators.joins import skew_safe_join
 from surveymart.storage.scratch import materialize
@@ -35,7 +37,13 @@ _FINDINGS = """
 
 
 def decontaminate(
-    documents: DataFrame, benchmark: DataFrame, *, window: int = 10, coverage: float = 1.0, shard_bytes: int = 2 << 20
+    documents: DataFrame,
+    benchmark: DataFrame,
+    *,
+    window: int = 10,
+    coverage: float = 1.0,
+    shard_bytes: int = 2 << 20,
+    screen_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Compare each row's whole ``text`` with the items (``item_id``, ``text``) and add what was found.
 
@@ -51,39 +59,73 @@ def decontaminate(
 
     Args:
         shard_bytes: About how much item text goes into one automaton, which takes some 130 times that in each
-            Python process. A larger benchmark takes one pass over the corpus per shard. The findings are
-            the same, except that only one shard looks for passages brought together by a cut.
+            Python process. With several, the hits are the same, but ``longest_match`` counts only the items that share
+            an automaton with the one that hit, and only one looks for passages brought together by a cut.
+        screen_bytes: The most that the filter in front of the further automata may take. Once the items are some five
+            times as large, it lets noticeably more passages through, which costs time and changes no result.
     """
     if window < 1 or not 0 < coverage <= 1:
         raise ValueError("window must be positive, and coverage above 0 and at most 1")
     items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text") != "").distinct()
-    shards = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / shard_bytes)
+    item_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    shards = math.ceil(item_bytes / shard_bytes)
     found = spare_name(documents, "found")
 
     def index_of(shard: int) -> Broadcast:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), shards) == shard).toArrow()
         return share(documents.sparkSession, BenchmarkIndex(own, window, coverage))
 
-    scanned = _with_findings(documents, map(index_of, range(1, shards)), found)
+    if shards == 1:
+        scanned = documents.withColumn(found, _no_findings())
+    else:
+        items = materialize(items, "items")
+        suspects = _suspect_passages(documents, screen_of(items, window, coverage, min(item_bytes, screen_bytes)))
+        findings = _findings(suspects, map(index_of, range(1, shards))).withColumnRenamed("found", found)
+        scanned = skew_safe_join(documents, findings, {"document": _digest()}, "left")
     scanned = scanned.withColumn(found, _scan(index_of(0), F.col(found), cut=True))
     clean_text = F.coalesce(F.col(found)["clean_text"].cast("string"), "text")
     return with_fields(scanned, F.col(found).withField("clean_text", clean_text)).drop(found)
 
 
-def _with_findings(documents: DataFrame, indexes: Iterable[Broadcast], name: str) -> DataFrame:
-    """Add what the indexes find together, else null. One is in memory at a time, and only its hits are stored."""
-    digest, nothing = F.sha2("text", 256), F.lit(None).cast(f"struct<{_FINDINGS}>")
-    hits = []
+def _digest() -> Column:
+    return F.unhex(F.sha2("text", 256))
+
+
+def _no_findings() -> Column:
+    return F.lit(None).cast(f"struct<{_FINDINGS}>")
+
+
+def _suspect_passages(documents: DataFrame, screen: WindowScreen) -> DataFrame:
+    """For each different text, its digest as ``document``, with the ``first_word`` and ``text`` of each passage."""
+    shared = share(documents.sparkSession, screen)
+    passages = map_texts(
+        "text", lambda texts: shared.value.passages(texts), "array<struct<first_word: bigint, text: binary>>"
+    )
+    screened = documents.select(_digest().alias("document"), passages.alias("passages"))
+    suspects = materialize(screened.select("document", F.inline("passages")).distinct(), "suspects")
+    shared.destroy()
+    return suspects
+
+
+def _findings(suspects: DataFrame, indexes: Iterable[Broadcast]) -> DataFrame:
+    """Each ``document`` with what the indexes ``found`` together. One at a time reads each different passage."""
+
+    def in_document(span: Column) -> Column:
+        return F.struct(*[(span[end] + F.col("first_word")).alias(end) for end in ("start", "end")])
+
+    passages, hits = materialize(suspects.select("text").distinct(), "passages"), []
     for index in indexes:
-        scanned = documents.select(digest.alias("digest"), _scan(index, nothing, cut=False).alias("found"))
-        hits.append(materialize(scanned.select("digest", "found.*").where(F.col("n_hit") > 0), "hits"))
+        scanned = passages.select(_digest().alias("passage"), _scan(index, _no_findings(), cut=False).alias("found"))
+        hits.append(materialize(scanned.select("passage", "found.*").where(F.col("n_hit") > 0), "hits"))
         index.destroy()
-    if not hits:
-        return documents.withColumn(name, nothing)
     lists = [F.flatten(F.collect_set(column)).alias(column) for column in ("spans", "item_ids")]
-    together = F.struct(*lists, F.max("longest_match").alias("longest_match")).alias(name)
-    findings = reduce(DataFrame.union, hits).groupBy("digest").agg(together)
-    return skew_safe_join(documents, findings, {"digest": digest}, "left")
+    places = suspects.select("document", "first_word", _digest().alias("passage"))
+    return (
+        skew_safe_join(places, reduce(DataFrame.union, hits), {"passage": "passage"})
+        .withColumn("spans", F.transform("spans", in_document))
+        .groupBy("document")
+        .agg(F.struct(*lists, F.max("longest_match").alias("longest_match")).alias("found"))
+    )
 
 
 @dataclass
@@ -103,7 +145,7 @@ class BenchmarkIndex:
         coded = words.values.dictionary_encode()
         tokens = coded.indices.to_pylist()
         sequences = [tokens[start:end] for start, end in pairwise(words.bounds)]
-        sizes = [min(window, math.ceil(round(coverage * len(sequence), 9))) for sequence in sequences]
+        sizes = window_sizes(words, window, coverage).tolist()
         self._vocabulary = coded.dictionary
         self._shortest = min(filter(None, sizes), default=1)
         self._automaton = automaton = SuffixAutomaton(sequences)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from surveymart.llm.words import split_words
+from surveymart.llm.words import Words, split_words
 
 # The membership matrix of a group of sets is built this many columns at a time.
 _STRIP = 4096
@@ -22,14 +22,19 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ values >> 31
 
 
+def word_hashes(words: Words) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    coded = words.values.dictionary_encode()
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64)[coded.indices]
+
+
 def shingle_sets(texts: pa.LargeBinaryArray, width: int) -> list[np.ndarray]:
     """For each text, the sorted different 64-bit hashes of all its runs of ``width`` words.
 
     A text of fewer words is one shingle. A text without words is one too, which only its exact copies share.
     """
     words = split_words(texts)
-    coded = words.values.dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64)[coded.indices]
+    hashes = word_hashes(words)
     weights = mix(np.arange(width, dtype=np.uint64)) | 1
     sets = []
     for text, (start, end) in zip(texts, pairwise(words.bounds.tolist())):

@@ -12,7 +12,8 @@ from surveymart.llm.decontamination import decontaminate
 from surveymart.llm.queries import benchmark_overlap
 from surveymart.llm.sql import BENCHMARK_OVERLAP
 from surveymart.llm.suffix_automaton import SuffixAutomaton
-from tests.helpers import assert_same_rows, physical_plan
+from surveymart.storage.scratch import materialize
+from tests.helpers import assert_same_rows, physical_plan, rows_read_by
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, plain_words, prose, run_corpus_sql
 
 
@@ -43,8 +44,11 @@ def test_the_automaton_tracks_the_longest_match(items, text):
     assert len(automaton.length) <= 2 * sum(map(len, items)) + 1
 
 
-@pytest.mark.parametrize(("coverage", "shard_bytes"), [(1.0, 1 << 20), (0.75, 1 << 20), (1.0, 150)])
-def test_hits_match_a_search_of_every_window(spark, coverage, shard_bytes):
+@pytest.mark.parametrize(
+    ("coverage", "shard_bytes", "screen_bytes"),
+    [(1.0, 1 << 20, 1 << 20), (0.75, 1 << 20, 1 << 20), (1.0, 150, 1 << 20), (0.75, 250, 8)],
+)
+def test_hits_match_a_search_of_every_window(spark, coverage, shard_bytes, screen_bytes):
     chance = random.Random(3)
 
     def words(least, most):
@@ -52,7 +56,7 @@ def test_hits_match_a_search_of_every_window(spark, coverage, shard_bytes):
 
     items = [(item_id, words(3, 14)) for item_id in range(18)]
     texts = [f"{words(0, 40)} unknown {words(0, 9)}" for _ in range(150)]
-    options = {"window": 5, "coverage": coverage, "shard_bytes": shard_bytes}
+    options = {"window": 5, "coverage": coverage, "shard_bytes": shard_bytes, "screen_bytes": screen_bytes}
     scanned = decontaminate(documents(spark, texts), benchmark(spark, items), **options)
     found = by_id(scanned, "n_words", "n_hit", "item_ids")
     assert found == [searched(text, items, 5, coverage) for text in texts]
@@ -75,14 +79,28 @@ def test_passages_are_cut_and_none_forms_at_a_cut(spark):
     assert "Exchange" not in physical_plan(scanned)
 
 
-def test_odd_documents_and_items(spark):
+def test_the_corpus_is_read_twice_however_many_automata_there_are(spark, tmp_path):
+    items = [(item_id, " ".join(prose(("item", item_id), 25))) for item_id in range(40)]
+    texts = [" ".join(prose(seed, 30)) for seed in range(5000)]
+    texts[:40] = [f"{texts[item_id]} {item}. {items[0][1]}" for item_id, item in items]
+    corpus, found = materialize(documents(spark, texts)), []
+
+    def scan():
+        found.extend(by_id(decontaminate(corpus, benchmark(spark, items), shard_bytes=1200), "spans", "longest_match"))
+
+    assert rows_read_by(spark, scan, tmp_path / "events") < 2.2 * len(texts)
+    assert found == [([(30, 80)], 25)] * 40 + [([], 0)] * 4960
+
+
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 9])
+def test_odd_documents_and_items(spark, shard_bytes):
     items = [(1, None), (2, ""), (3, "?!"), (10, "One"), (10, "One"), (9, "one."), (None, "eggs spam")]
     rows = documents(spark, ODD_TEXTS).withColumns({"found": F.lit("kept"), "n_hit": F.lit("replaced")})
-    scanned = decontaminate(rows, benchmark(spark, items))
+    scanned = decontaminate(rows, benchmark(spark, items), shard_bytes=shard_bytes)
     assert by_id(scanned, "n_words", "n_hit", "item_ids") == [searched(text, items, 10) for text in ODD_TEXTS]
     assert by_id(scanned, "clean_text", "found")[:2] == [(None, "kept"), ("", "kept")]
     assert by_id(decontaminate(rows, benchmark(spark, [])), "clean_text") == ODD_TEXTS
-    assert decontaminate(documents(spark, []), benchmark(spark, items)).collect() == []
+    assert decontaminate(documents(spark, []), benchmark(spark, items), shard_bytes=shard_bytes).collect() == []
 
 
 def test_the_query_agrees_with_sql_on_the_sample(spark, sample):
