@@ -10,6 +10,38 @@ import numpy as np
 _GROWTH = 4
 
 
+class KdCells:
+    """The top of a kd-tree: median cuts of a sample, which divide all of space into ``2**depth`` numbered cells."""
+
+    def __init__(self, sample: np.ndarray, depth: int) -> None:
+        self._levels: list[tuple[np.ndarray, np.ndarray]] = []
+        self._high = np.full((1, sample.shape[1]), np.inf)
+        self._low, groups = -self._high, [sample]
+        for _ in range(depth):
+            axes, cuts, halves = np.zeros(len(groups), np.int64), np.zeros(len(groups)), []
+            for cell, points in enumerate(groups):
+                if len(points):
+                    axes[cell] = points.var(axis=0).argmax()
+                    cuts[cell] = np.median(points[:, axes[cell]])
+                above = points[:, axes[cell]] > cuts[cell]
+                halves += [points[~above], points[above]]
+            lower, groups = 2 * np.arange(len(groups)), halves
+            self._low, self._high = self._low.repeat(2, axis=0), self._high.repeat(2, axis=0)
+            self._high[lower, axes] = self._low[lower + 1, axes] = cuts
+            self._levels.append((axes, cuts))
+
+    def cell_of(self, points: np.ndarray) -> np.ndarray:
+        """The cell that each point lies in."""
+        cells = np.zeros(len(points), np.int32)
+        for axes, cuts in self._levels:
+            cells = 2 * cells + (points[np.arange(len(points)), axes[cells]] > cuts[cells])
+        return cells
+
+    def within(self, target: np.ndarray, reach: float) -> np.ndarray:
+        """The cells that could hold a point whose squared distance from the target is at most ``reach``."""
+        return np.flatnonzero(_to_boxes(target, self._low, self._high) <= reach).astype(np.int32)
+
+
 class KdTree:
     """Points split at the median of their widest axis until each leaf holds at most ``leaf_size``."""
 
@@ -31,7 +63,7 @@ class KdTree:
 
     def nearest_first(self, target: np.ndarray, batch: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """All rows with their squared distances, in growing batches. No row is nearer than one of an earlier batch."""
-        to_leaf = np.square(np.maximum(np.maximum(self._low - target, target - self._high), 0)).sum(axis=1)
+        to_leaf = _to_boxes(target, self._low, self._high)
         closed = np.argsort(to_leaf)
         rows, distances, step = np.empty(0, np.int64), to_leaf[:0], 2 * _GROWTH
         while len(closed):
@@ -48,3 +80,8 @@ class KdTree:
                 yield rows[:size], distances[:size]
                 rows, distances, ready = rows[size:], distances[size:], ready - size
                 batch = max(batch, size * _GROWTH)
+
+
+def _to_boxes(target: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The squared distance from the target to each box, given by its lowest and highest corner."""
+    return np.square(np.maximum(np.maximum(low - target, target - high), 0)).sum(axis=1)

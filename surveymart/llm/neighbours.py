@@ -1,29 +1,37 @@
-"""Approximate nearest neighbours by inner product, through small random projections.
+"""Approximate nearest neighbours by inner product, through a kd-tree over small random projections.
 
-The method is from Sun et al., "SRS: Solving c-Approximate Nearest Neighbor Queries in High Dimensional Euclidean Space
-with a Tiny Index" (2014). Under a Gaussian projection to m dimensions, a squared distance is multiplied by a chi-square
-variable with m degrees of freedom. So once the projected distance of the next candidate exceeds a quantile of that
-distribution times the true distance of the k-th best so far, a nearer vector is unlikely to follow.
-
-Vectors and queries are cut into blocks. Each pair of blocks is one task, and Spark merges the blocks' best.
+The top of the tree divides the vectors into cells, and the task that holds a cell's vectors builds the rest. A query
+first searches its own cell. The k-th best found there sets the chi-square stopping test of ``projected_index``, and the
+query goes on only to the cells that this test cannot rule out. A crowded cell is dealt into several blocks, and the
+queries of a busy block into several lanes, so no task holds more than a block of either.
 """
 
 from __future__ import annotations
 
-from statistics import NormalDist
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from surveymart.llm.batches import as_matrix
-from surveymart.llm.kd_tree import KdTree
+from surveymart.llm.batches import as_lists, as_matrix, share
+from surveymart.llm.kd_tree import KdCells
+from surveymart.llm.projected_index import ROUNDING, ProjectedIndex, chi_square_quantile, project
 from surveymart.operators.joins import skew_safe_join
-from surveymart.storage.scratch import materialize
+from surveymart.storage.scratch import materialize, materialize_and_measure
 
-# The index and the first look at a candidate work in single precision, with this much slack per dimension.
-_ROUNDING = 2 * float(np.finfo(np.float32).eps)
+_SEED = 0
+_SAMPLE_PER_CELL = 64
+# A query's list of cells can be long, so Arrow batches are cut down to this many rows.
+_SLICE_ROWS = 512
+_CELL = {"size": "size", "cell": "cell"}
+_BLOCK = _CELL | {"block": "block"}
 
 
 def nearest_neighbours(
@@ -42,98 +50,173 @@ def nearest_neighbours(
     another length. Rows take no part if their id is null, or their vector is null, zero or has a null or non-finite
     component. Of rows that share an id, the one with the greatest vector stands for all.
 
+    The options are those of ``build_index`` and ``VectorIndex.search``; call these to search one index many times.
+    """
+    return build_index(vectors, projections=projections, block_rows=block_rows).search(queries, k, confidence)
+
+
+def build_index(
+    vectors: DataFrame, *, projections: int = 12, block_rows: int = 8192, sample_rows: int = 1 << 20
+) -> VectorIndex:
+    """Store every usable vector with its cell and block.
+
     Args:
-        confidence: The least probability with which each of the true ``k`` is found.
         projections: The number of dimensions of the index.
         block_rows: About how many vectors, and how many queries, one task holds.
+        sample_rows: About the most projections that are sampled to fit the cells' borders, with a cell for every 64.
+            Where the vectors would fill more cells, each gets several blocks.
     """
-    if min(k, projections, block_rows) < 1 or not 0 < confidence < 1:
-        raise ValueError("k, projections and block_rows must be positive, and confidence between 0 and 1")
-    queries, vectors = _usable(queries), _usable(vectors)
-
-    def block_counts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(F.size("embedding").alias("size")).agg(F.ceil(F.count("*") / block_rows).alias(name))
-
-    layout = materialize(block_counts(queries, "query_block").join(block_counts(vectors, "block"), "size"), "blocks")
-
-    def tiles(rows: DataFrame, own: str, other: str) -> GroupedData:
-        """Each row goes to one block of its own side, and there meets every block of the other side."""
-        rows = rows.groupBy("vec_id").agg(F.max("embedding").alias("embedding")).withColumn("size", F.size("embedding"))
-        return (
-            skew_safe_join(rows, layout, {"size": "size"})
-            .withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(own)))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .groupBy("size", "block", "query_block")
+    if min(projections, block_rows) < 1 or sample_rows < _SAMPLE_PER_CELL:
+        raise ValueError(f"projections and block_rows must be positive, and sample_rows at least {_SAMPLE_PER_CELL}")
+    vectors = _usable(vectors)
+    scales = vectors.groupBy("size").agg(F.max(_length()).alias("longest"), F.count("*").alias("rows"))
+    scales, measured = materialize_and_measure(scales, "scales", vectors=F.sum("rows"))
+
+    def projected(rows: DataFrame) -> DataFrame:
+        scaled = skew_safe_join(rows, scales.drop("rows"), {"size": "size"})
+        return scaled.withColumn("point", _point(F.col("longest"), projections))
+
+    n_blocks = math.ceil((measured["vectors"] or 1) / block_rows)
+    depth = min((n_blocks - 1).bit_length(), (sample_rows // _SAMPLE_PER_CELL).bit_length() - 1)
+    sample = np.empty((0, projections), np.float32)
+    if depth:
+        wanted = min(sample_rows, 8 * _SAMPLE_PER_CELL << depth, measured["vectors"])
+        drawn = projected(vectors.sample(wanted / measured["vectors"], seed=_SEED)).select("point").toArrow()["point"]
+        sample = drawn.combine_chunks().flatten().to_numpy().reshape(-1, projections)
+    cells = share(vectors.sparkSession, KdCells(sample, depth))
+
+    placed = projected(_one_per_id(vectors)).withColumn("cell", _cell(cells)).drop("point")
+    placed = materialize(placed, "vectors")
+    blocks = materialize(placed.groupBy(*_CELL).agg(F.ceil(F.count("*") / block_rows).alias("blocks")), "blocks")
+    placed = skew_safe_join(placed, blocks, _CELL).withColumn("block", _dealt("blocks")).drop("blocks")
+    return VectorIndex(placed, blocks, cells, projections, block_rows)
+
+
+@dataclass(frozen=True)
+class VectorIndex:
+    """The ``vectors`` with their cell and block, each cell's number of ``blocks``, and the ``cells``' borders."""
+
+    vectors: DataFrame
+    blocks: DataFrame
+    cells: Broadcast
+    projections: int
+    block_rows: int
+
+    def search(self, queries: DataFrame, k: int = 20, confidence: float = 0.97) -> DataFrame:
+        """The result of ``nearest_neighbours``. Each of the true ``k`` is found with at least that ``confidence``."""
+        nearby, visits = self.route(queries, k, confidence)
+        found = nearby.union(self._visit(visits, k, confidence))
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    def route(self, queries: DataFrame, k: int, confidence: float) -> tuple[DataFrame, DataFrame]:
+        """The best that each query finds in a block of its own cell, and a row for every other block it must visit."""
+        if k < 1 or not 0 < confidence < 1:
+            raise ValueError("k must be positive, and confidence between 0 and 1")
+        queries = _one_per_id(_usable(queries)).withColumn("point", _point(_length(), self.projections))
+        queries = materialize(queries.withColumn("home", _cell(self.cells)), "queries")
+        at_home = skew_safe_join(queries.withColumn("cell", F.col("home")), self.blocks, _CELL)
+        at_home = at_home.withColumns({"block": _dealt("blocks"), "floor": F.lit(-math.inf)})
+        nearby = materialize(self._visit(at_home, k, confidence), "nearby")
+
+        floors = (
+            nearby.groupBy(F.col("query_id").alias("vec_id"))
+            .agg(F.min("score").alias("floor"), F.max("longest").alias("longest"), F.count("*").alias("found"))
+            .where(F.col("found") == k)
+        )
+        cosine = F.col("floor") / _length() / F.col("longest") - ROUNDING * F.col("size")
+        reach = F.coalesce(chi_square_quantile(confidence, self.projections) * (2 - 2 * cosine), F.lit(math.inf))
+        routes = queries.join(floors, "vec_id", "left").select(
+            *queries.drop("point").columns,
+            F.coalesce("floor", F.lit(-math.inf)).alias("floor"),
+            _cells_within(self.cells, reach).alias("cells"),
+        )
+        to_cells = materialize(routes, "routes").withColumn("cell", F.explode("cells")).drop("cells")
+        return nearby, (
+            skew_safe_join(to_cells, self.blocks, _CELL)
+            .withColumn("block", _each_of("blocks"))
+            .where((F.col("cell") != F.col("home")) | (F.col("block") != _dealt("blocks")))
         )
 
-    def search(tile: tuple, asked: pa.Table, block: pa.Table) -> pa.Table:
-        block = block.sort_by("vec_id")
-        index = ProjectedIndex(block["vec_id"].to_numpy(), as_matrix(block["embedding"]), projections, tile[1].as_py())
-        query_ids, targets = asked["vec_id"].to_numpy(), as_matrix(asked["embedding"])
-        ids, scores = zip(*(index.search(own_id, target, k, confidence) for own_id, target in zip(query_ids, targets)))
-        columns = [np.repeat(query_ids, list(map(len, ids))), np.concatenate(ids), np.concatenate(scores)]
-        return pa.table(columns, ["query_id", "vec_id", "score"])
-
-    found = (
-        tiles(queries, "query_block", "block")
-        .cogroup(tiles(vectors, "block", "query_block"))
-        .applyInArrow(search, "query_id bigint, vec_id bigint, score double")
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    def _visit(self, visits: DataFrame, k: int, confidence: float) -> DataFrame:
+        """For each query and block, the ``k`` best vectors that the stopping test lets it meet."""
+        projections = self.projections
+
+        def search(asked: pa.Table, block: pa.Table) -> pa.Table:
+            block = block.sort_by("vec_id")
+            vectors, longest = as_matrix(block["embedding"]), block["longest"][0].as_py()
+            index = ProjectedIndex(block["vec_id"].to_numpy(), vectors, longest, projections, _SEED)
+            query_ids = asked["vec_id"].to_numpy()
+            requests = zip(query_ids, as_matrix(asked["embedding"]), asked["floor"].to_pylist())
+            ids, scores = zip(*(index.search(own, query, k, confidence, floor) for own, query, floor in requests))
+            owners = np.repeat(query_ids, list(map(len, ids)))
+            columns = [owners, np.concatenate(ids), np.concatenate(scores), np.full(len(owners), longest)]
+            return pa.table(columns, ["query_id", "vec_id", "score", "longest"])
+
+        lanes = materialize(visits.groupBy(*_BLOCK).agg(F.ceil(F.count("*") / self.block_rows).alias("lanes")), "lanes")
+        tile = [*_BLOCK, "lane"]
+        asked = skew_safe_join(visits, lanes, _BLOCK).withColumn("lane", _dealt("lanes"))
+        asked = asked.select(*tile, "vec_id", "embedding", "floor").groupBy(*tile)
+        held = skew_safe_join(self.vectors, lanes, _BLOCK).withColumn("lane", _each_of("lanes"))
+        held = held.select(*tile, "vec_id", "embedding", "longest").groupBy(*tile)
+        return asked.cogroup(held).applyInArrow(search, "query_id bigint, vec_id bigint, score double, longest double")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     # Spark orders NaN above infinity, so the largest component also reveals that.
     largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
     complete = F.forall("embedding", F.isnotnull)
-    usable = F.col("vec_id").isNotNull() & complete & (largest > 0) & (largest < float("inf"))
-    return rows.where(usable).select(F.col("vec_id").cast("bigint"), "embedding")
+    usable = F.col("vec_id").isNotNull() & complete & (largest > 0) & (largest < math.inf)
+    return rows.where(usable).select(F.col("vec_id").cast("bigint"), "embedding", F.size("embedding").alias("size"))
 
 
-class ProjectedIndex:
-    """One block of vectors, with a kd-tree over their projections.
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("vec_id").agg(F.max("embedding").alias("embedding")).withColumn("size", F.size("embedding"))
 
-    One further coordinate lifts all vectors onto the unit sphere, where the largest inner product with a query is the
-    smallest distance from it. ``verified`` counts the inner products that searches have had to compute.
-    """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, projections: int, seed: int) -> None:
-        self._ids, self._vectors = ids, vectors
-        lengths = np.hypot.reduce(vectors, axis=1, dtype=np.float64, initial=0)
-        self._longest = lengths.max()
-        self._scaled = (vectors / self._longest).astype(np.float32)
-        lifted = np.column_stack([self._scaled, np.sqrt(1 - np.square(lengths / self._longest))])
-        self._projection = np.random.default_rng(seed).standard_normal((lifted.shape[1], projections))
-        self._tree = KdTree((lifted @ self._projection).astype(np.float32))
-        self.verified = 0
-
-    def search(self, own_id: int, query: np.ndarray, k: int, confidence: float) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and inner products of the ``k`` best vectors met before the stopping test holds, best first."""
-        query = query.astype(np.float64)
-        length, slack = np.hypot.reduce(query, initial=0), _ROUNDING * len(query)
-        direction = (query / length).astype(np.float32)
-        target = (direction @ self._projection[:-1]).astype(np.float32)
-        quantile = chi_square_quantile(confidence, len(target))
-        ids, scores, to_beat, reach = self._ids[:0], np.empty(0), -np.inf, np.inf
-        for rows, projected in self._tree.nearest_first(target, batch=8 * k):
-            rows = rows[projected <= reach]
-            self.verified += len(rows)
-            rows = rows[self._scaled.take(rows, axis=0) @ direction >= to_beat]
-            rows = rows[self._ids[rows] != own_id]
-            # Unlike a BLAS product, this sums every row in the same order, so equal vectors tie exactly.
-            ids, scores = np.append(ids, self._ids[rows]), np.append(scores, (self._vectors[rows] * query).sum(axis=1))
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
-            if len(scores) == k:
-                to_beat = float(scores[-1] / (length * self._longest)) - slack
-                reach = quantile * (2 - 2 * to_beat)
-            if projected.max() > reach:
-                break
-        return ids, scores
-
-
-def chi_square_quantile(probability: float, freedom: int) -> float:
-    """The approximation of Wilson and Hilferty, by which the cube root of such a variable is normal."""
-    variance = 2 / (9 * freedom)
-    return freedom * NormalDist(1 - variance, variance**0.5).inv_cdf(probability) ** 3
+def _length() -> Column:
+    return F.aggregate("embedding", F.lit(0.0), F.hypot)
+
+
+def _dealt(count: str) -> Column:
+    """One of ``count`` places for the row. The name is hashed too, so that blocks and lanes are independent."""
+    return F.pmod(F.xxhash64("vec_id", F.lit(count)), F.col(count))
+
+
+def _each_of(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
+def _point(scale: Column, projections: int) -> Column:
+    def points(embeddings: pa.Array, scales: pa.Array) -> pa.Array:
+        sizes = embeddings.value_lengths().to_numpy()
+        found = np.empty((len(sizes), projections), np.float32)
+        for size in np.unique(sizes):
+            rows = np.flatnonzero(sizes == size)
+            found[rows] = project(as_matrix(embeddings.take(rows)) / scales.to_numpy()[rows, None], projections, _SEED)
+        return as_lists(found)
+
+    return _in_slices(points, "array<float>", F.col("embedding"), scale)
+
+
+def _cell(cells: Broadcast) -> Column:
+    return _in_slices(lambda points: cells.value.cell_of(as_matrix(points)), "int", F.col("point"))
+
+
+def _cells_within(cells: Broadcast, reach: Column) -> Column:
+    def within(points: pa.Array, reaches: pa.Array) -> list[np.ndarray]:
+        return list(map(cells.value.within, as_matrix(points), reaches.to_numpy()))
+
+    return _in_slices(within, "array<int>", F.col("point"), reach)
+
+
+def _in_slices(compute: Callable[..., pa.Array | Sequence], returns: str, *columns: Column) -> Column:
+    spark_type = DataType.fromDDL(returns)
+    arrow_type = to_arrow_type(spark_type)
+
+    def over_rows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for first in range(0, len(batch), _SLICE_ROWS):
+                yield pa.array(compute(*batch[first : first + _SLICE_ROWS].flatten()), arrow_type)
+
+    return F.arrow_udf(over_rows, spark_type)(F.struct(*columns))

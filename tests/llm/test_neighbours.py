@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from surveymart.llm.kd_tree import KdTree
-from surveymart.llm.neighbours import ProjectedIndex, chi_square_quantile, nearest_neighbours
+from surveymart.llm.kd_tree import KdCells, KdTree
+from surveymart.llm.neighbours import build_index, nearest_neighbours
+from surveymart.llm.projected_index import ProjectedIndex, chi_square_quantile
 from surveymart.llm.queries import embedding_neighbours
 from tests.helpers import bag
 from tests.llm.corpora import sample_column
@@ -38,6 +39,15 @@ def test_the_tree_gives_every_point_once_and_nearest_first():
     assert np.concatenate([np.sort(own) for _, own in batches]) == pytest.approx(np.sort(distances))
 
 
+@pytest.mark.parametrize("sampled", [0, 3, 500])
+def test_no_cell_with_a_point_in_reach_is_ruled_out(sampled):
+    points = np.random.default_rng(0).normal(size=(3000, 3)).round(1)
+    cells = KdCells(points[:sampled], depth=6)
+    for target in points[::100]:
+        near = points[np.square(points - target).sum(axis=1) <= 0.305]
+        assert set(cells.cell_of(near)) <= set(cells.within(target, 0.305))
+
+
 def test_chi_square_quantiles_agree_with_the_tables():
     assert [chi_square_quantile(0.95, 6), chi_square_quantile(0.99, 12)] == pytest.approx([12.592, 26.217], rel=3e-3)
 
@@ -46,11 +56,22 @@ def test_the_stopping_test_spares_most_vectors_when_neighbours_stand_out():
     chance = np.random.default_rng(1)
     vectors = np.repeat(chance.normal(size=(100, 64)), 40, axis=0) + 0.2 * chance.normal(size=(4000, 64))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    index = ProjectedIndex(np.arange(4000), vectors, projections=12, seed=0)
+    index = ProjectedIndex(np.arange(4000), vectors, longest=1.0, projections=12, seed=0)
     ids, _ = index.search(0, vectors[0], k=10, confidence=0.97)
     assert len(set(ids) & set(np.argsort(-vectors @ vectors[0])[1:11])) >= 9 and index.verified < 200
 
 
+def test_queries_visit_few_blocks_when_neighbours_stand_out(spark):
+    chance = np.random.default_rng(3)
+    vectors = np.repeat(chance.normal(size=(100, 32)), 60, axis=0) + 0.05 * chance.normal(size=(6000, 32))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32).tolist()
+    rows = embeddings(spark, enumerate(vectors))
+    index, queries = build_index(rows, block_rows=200), rows.where("vec_id % 20 = 0")
+    _, visits = index.route(queries, k=5, confidence=0.97)
+    assert visits.count() < 0.25 * 300 * index.blocks.agg(F.sum("blocks")).first()[0]
+    assert checked_recall(index.search(queries, k=5), vectors, 5) >= 0.95
+
+
 def test_recall_over_several_blocks_of_vectors_of_unequal_length(spark):
     chance = np.random.default_rng(2)
     vectors = (chance.normal(size=(1500, 24)) * chance.lognormal(0, 0.5, (1500, 1))).astype(np.float32).tolist()
