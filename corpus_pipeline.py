@@ -26,8 +26,6 @@ from surveymart.storage.scratch import materialize
 
 # A document with a larger share of its words in benchmark passages is a copy of the benchmark, not a quotation of it.
 MAX_BENCHMARK_SHARE = 0.5
-# With a larger share of edited lines, what remains of a document after its repeated lines are cut is nothing new.
-MAX_EDITED_SHARE = 0.5
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,14 +40,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the blocks of lines that a document of smaller id has, and drop the documents left with nothing new.
 
-    Those are the blank ones, and revisions of which mostly the edited lines remain. Without their other lines, the next
-    stage could no longer recognise these as near duplicates.
+    Those are the blank ones, and the later near duplicates in any class that a cut touches, which the next stage could
+    no longer recognise. They are judged by that stage's measure, on their whole uncut texts.
 
     Null and empty texts, and rows without an id, stay as they are. Repeated rows are all treated alike.
     """
     changed = F.col("n_lines_removed") > 0
-    is_new = has_content("text") & (F.col("n_chars_edited") <= MAX_EDITED_SHARE * F.length("text"))
-    kept = remove_repeated_blocks(_wrapped(docs)).where(~changed | is_new)
+    kept = remove_repeated_blocks(_wrapped(docs), drop_near_copies=True).where(~changed | has_content("text"))
     return _unwrapped(kept, changed=changed)
 
 

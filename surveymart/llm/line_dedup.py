@@ -6,7 +6,6 @@ than lines. Each pair is aligned by patience diff on line hashes. Texts move onl
 
 from __future__ import annotations
 
-from itertools import compress
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -15,18 +14,20 @@ from pyspark.sql import functions as F
 
 from surveymart.functions.names import spare_name
 from surveymart.functions.text import strip_white_space
+from surveymart.llm.jaccard_join import similarity_classes
 from surveymart.llm.patience import common_blocks
 from surveymart.operators.grouping import with_group_totals
 from surveymart.operators.joins import lookup_join, skew_safe_join
 from surveymart.storage.scratch import materialize
 
-# Two lines are versions of each other if they begin or end with this many equal characters, and are about as long.
-_EDGE_CHARS = 24
-_SIMILAR_LENGTH = 0.75
-
 
 def remove_repeated_blocks(
-    documents: DataFrame, *, min_chars: int = 20, rare_count: int = 16, section_lines: int = 1024
+    documents: DataFrame,
+    *,
+    min_chars: int = 20,
+    rare_count: int = 16,
+    section_lines: int = 1024,
+    drop_near_copies: bool = False,
 ) -> DataFrame:
     """Cut from each row's ``text`` the blocks that align with a document of smaller ``doc_id``.
 
@@ -35,10 +36,6 @@ def remove_repeated_blocks(
     ``earlier_id`` that has them. Every input row gives one output row. A null text stays null, a row with a null id
     takes no part, and rows that share an id are not compared with each other, nor is a document with itself.
 
-    Only exact repeats are cut, so a revision of an earlier document is left with just its edited lines. To tell such a
-    remnant from new text, ``n_chars_edited`` is the size of the remaining lines that are versions of a line in a
-    document with which a block was shared.
-
     Args:
         min_chars: The least size of a block. A line of this size is removed wherever an earlier document has it,
             however frequent it is.
@@ -47,24 +44,29 @@ def remove_repeated_blocks(
             frequent lines has one that does.
         section_lines: Longer documents are aligned in sections of this many lines, which bounds the cost of a pair.
             The end of a section also ends a block.
+        drop_near_copies: Cutting leaves near duplicates as remnants that no longer resemble each other. With this, the
+            whole uncut texts are put into ``similarity_classes``, and of each class in which any document loses a
+            line, only the rows with the smallest id are returned. The other classes stay whole.
     """
     if min(min_chars, section_lines) < 1:
         raise ValueError("min_chars and section_lines must be positive")
     sections = materialize(_sections(documents, section_lines), "sections")
     pairs = materialize(_overlapping_pairs(sections, min_chars, rare_count), "pairs")
+    found = _aligned(pairs, sections, min_chars)
+    if drop_near_copies:
+        found = materialize(found, "found")
+        documents = lookup_join(documents, _near_copies(documents, found), {"document": _document()}, "left_anti")
     name = spare_name(documents, "found")
-    found = _aligned(pairs, sections, min_chars).withColumnRenamed("found", name)
+    found = found.withColumnRenamed("found", name)
     return _without_blocks(lookup_join(documents, found, {"document": _document()}, "left"), F.col(name)).drop(name)
 
 
 class _Lines(NamedTuple):
-    """For each line of a section: its hash, its length, its number in the document and the hashes of its two ends."""
+    """For each line of a section: its hash, its length and its number in the document."""
 
     hash: list[int]
     chars: list[int]
     number: list[int]
-    head: list[int]
-    tail: list[int]
 
 
 def _document() -> Column:
@@ -76,8 +78,7 @@ def _sections(documents: DataFrame, section_lines: int) -> DataFrame:
     """Each ``section`` with its non-blank ``lines``, as structs of the fields of ``_Lines``."""
 
     def described(line: Column, number: Column) -> Column:
-        edges = [F.hash(edge(line, F.lit(_EDGE_CHARS))) for edge in (F.left, F.right)]
-        values = [F.xxhash64(line), F.length(line), number, *edges]
+        values = [F.xxhash64(line), F.length(line), number]
         return F.struct(*[value.alias(name) for name, value in zip(_Lines._fields, values)])
 
     lines = F.transform(F.transform(F.split("text", "\n"), strip_white_space), described)
@@ -114,15 +115,14 @@ def _overlapping_pairs(sections: DataFrame, min_chars: int, rare_count: int) ->
 
 
 def _aligned(pairs: DataFrame, sections: DataFrame, min_chars: int) -> DataFrame:
-    """Each later ``document`` with what its pairs ``found``: common ``blocks`` and the numbers of ``edited`` lines."""
+    """Each later ``document`` with the common blocks that its pairs ``found``."""
 
     def compare(later: pa.Array, earlier: pa.Array) -> pa.Array:
         def unpacked(section: pa.ListScalar) -> _Lines:
             return _Lines(*(field.to_numpy().tolist() for field in section.values.flatten()))
 
         results = [_compare(*map(unpacked, pair), min_chars) for pair in zip(later, earlier)]
-        numbers = pa.list_(pa.int32())
-        return pa.array(results, pa.struct({"spans": pa.list_(numbers), "edited": numbers}))
+        return pa.array(results, pa.list_(pa.list_(pa.int32())))
 
     def block(span: Column) -> Column:
         earlier_id = F.col("earlier.document.id").alias("earlier_id")
@@ -131,43 +131,40 @@ def _aligned(pairs: DataFrame, sections: DataFrame, min_chars: int) -> DataFrame
     def of_all_pairs(values: Column) -> Column:
         return F.sort_array(F.array_distinct(F.flatten(F.collect_list(values))))
 
-    comparison = F.arrow_udf(compare, "spans array<array<int>>, edited array<int>").asNondeterministic()
+    comparison = F.arrow_udf(compare, "array<array<int>>").asNondeterministic()
     earlier = sections.withColumnRenamed("lines", "earlier_lines")
-    blocks, edited = of_all_pairs(F.transform("pair.spans", block)), of_all_pairs(F.col("pair.edited"))
     return (
         skew_safe_join(pairs.join(sections, "section"), earlier, {"section": "earlier"}, key_source=pairs)
-        .withColumn("pair", comparison("lines", "earlier_lines"))
+        .withColumn("spans", comparison("lines", "earlier_lines"))
         .groupBy("section.document")
-        .agg(F.struct(blocks.alias("blocks"), edited.alias("edited")).alias("found"))
+        .agg(of_all_pairs(F.transform("spans", block)).alias("found"))
     )
 
 
-def _compare(later: _Lines, earlier: _Lines, min_chars: int) -> tuple[list[list[int]], list[int]]:
+def _compare(later: _Lines, earlier: _Lines, min_chars: int) -> list[list[int]]:
     blocks = common_blocks(later.hash, later.chars, earlier.hash, min_chars)
-    spans = [[later.number[first], later.number[last]] for first, last in blocks]
-    by_head, by_tail = (dict(zip(edges, earlier.chars)) for edges in (earlier.head, earlier.tail))
+    return [[later.number[first], later.number[last]] for first, last in blocks]
 
-    def is_edited(chars: int, head: int, tail: int) -> bool:
-        originals = by_head.get(head, 0), by_tail.get(tail, 0)
-        return chars > _EDGE_CHARS and any(min(chars, size) >= _SIMILAR_LENGTH * max(chars, size) for size in originals)
 
-    return spans, list(compress(later.number, map(is_edited, later.chars, later.head, later.tail))) if spans else []
+def _near_copies(documents: DataFrame, found: DataFrame) -> DataFrame:
+    """Each ``document`` after the first of a class of near duplicates in which some block was ``found``."""
+    texts = documents.dropna(subset=["doc_id", "text"]).select(_document().alias("doc_id"), "text")
+    linked = similarity_classes(texts).where(F.col("n_links") > 0)
+    members = materialize(linked.select(F.col("doc_id").alias("document"), "class_id"), "copies")
+    cut = members.join(found.where(F.size("found") > 0), "document", "left_semi").select("class_id").distinct()
+    later = members.where(F.col("class_id.id") < F.col("document.id"))
+    return skew_safe_join(later, cut, {"class_id": "class_id"}, "left_semi").select("document")
 
 
 def _without_blocks(documents: DataFrame, found: Column) -> DataFrame:
     lines, removed = spare_name(documents, "lines"), spare_name(documents, "removed")
-
-    def joined_without_removed(numbers: Column, separator: str) -> Column:
-        kept = F.transform(F.array_except(numbers, removed), lambda number: F.get(lines, number))
-        return F.array_join(kept, separator)
-
-    in_blocks = F.transform(found["blocks"], lambda block: F.sequence(block["first_line"], block["last_line"]))
-    shortened = joined_without_removed(F.sequence(F.lit(0), F.array_size(lines) - 1), "\n")
+    in_blocks = F.transform(found, lambda block: F.sequence(block["first_line"], block["last_line"]))
+    kept = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), removed)
+    shortened = F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
     results = {
         "text": F.coalesce(shortened, "text"),
         "n_lines_removed": F.zeroifnull(F.array_size(F.array_distinct(removed))).cast("bigint"),
-        "n_chars_edited": F.zeroifnull(F.length(joined_without_removed(found["edited"], ""))).cast("bigint"),
-        "removed_blocks": F.coalesce(found["blocks"], F.array()),
+        "removed_blocks": F.coalesce(found, F.array()),
     }
     split = {lines: F.when(found.isNotNull(), F.split("text", "\n")), removed: F.flatten(in_blocks)}
     return documents.withColumns(split).withColumns(results).drop(*split)

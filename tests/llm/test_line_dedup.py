@@ -55,11 +55,19 @@ def test_blocks_go_from_the_later_document_and_short_coincidences_stay(spark):
     ]
 
 
-def test_edited_lines_stay_and_are_told_from_new_ones(spark):
+def test_edited_and_new_lines_stay(spark):
     edited, extended = line("b") + " again", " ".join(map(line, "cde"))
     texts = [[line("a"), line("b"), line("c")], [line("a"), edited, extended, line("f")], [line("b") + " alone"]]
-    cleaned = by_id(remove_repeated_blocks(documents(spark, map("\n".join, texts))), "text", "n_chars_edited")
-    assert cleaned[1:] == [("\n".join(texts[1][1:]), len(edited)), (texts[2][0], 0)]
+    cleaned = by_id(remove_repeated_blocks(documents(spark, map("\n".join, texts))), "text", "n_lines_removed")
+    assert cleaned[1:] == [("\n".join(texts[1][1:]), 1), (texts[2][0], 0)]
+
+
+def test_a_near_copy_goes_from_four_fifths_of_its_shingles_on_and_takes_no_namesake_with_it(spark):
+    shared = " ".join(prose("shared", 84))
+    near, far = " ".join(prose("near", 20)), " ".join(prose("far", 21))
+    rows = documents(spark, [shared, shared, f"{shared}\n{near}", f"{shared}\n{far}"], [None, 1, 2, 2])
+    kept = remove_repeated_blocks(rows, drop_near_copies=True)
+    assert bag(kept, "doc_id", "text") == {(None, shared): 1, (1, shared): 1, (2, far): 1}
 
 
 def test_frequent_lines_and_passages_stay_only_in_their_first_document(spark):
