@@ -1,7 +1,8 @@
 """Deleting from each document the blocks of lines that it shares with an earlier one.
 
-Shared lines, rare ones above all, pair a document with the first one that has them, so there are never more pairs
-than lines. Each pair is aligned by patience diff on line hashes. Texts move only once, to meet their deletions.
+Shared lines, rare ones above all, pair a document with the first one that has them, and so do the shortest runs of
+lines that make a block. So there are at most three pairs per line. Each pair is aligned by patience diff on line
+hashes. Texts move only once, to meet their deletions.
 """
 
 from __future__ import annotations
@@ -37,8 +38,8 @@ def remove_repeated_blocks(
     takes no part, and rows that share an id are not compared with each other, nor is a document with itself.
 
     Args:
-        min_chars: The least size of a block. A line of this size is removed wherever an earlier document has it,
-            however frequent it is.
+        min_chars: The least size of a block. A line or a run of lines of this size is removed wherever an earlier
+            document has it, however frequent it is.
         rare_count: A line is rare if it occurs at most this often. A more frequent one, such as a closing brace, pairs
             two documents only if it is the rarest within ``min_chars`` to one side. So even a passage of nothing but
             frequent lines has one that does.
@@ -51,7 +52,8 @@ def remove_repeated_blocks(
     if min(min_chars, section_lines) < 1:
         raise ValueError("min_chars and section_lines must be positive")
     sections = materialize(_sections(documents, section_lines), "sections")
-    pairs = materialize(_overlapping_pairs(sections, min_chars, rare_count), "pairs")
+    pairs = _pairs_by_lines(sections, min_chars, rare_count).union(_pairs_by_runs(sections, min_chars))
+    pairs = materialize(pairs.distinct(), "pairs")
     found = _aligned(pairs, sections, min_chars)
     if drop_near_copies:
         found = materialize(found, "found")
@@ -93,7 +95,7 @@ def _sections(documents: DataFrame, section_lines: int) -> DataFrame:
     )
 
 
-def _overlapping_pairs(sections: DataFrame, min_chars: int, rare_count: int) -> DataFrame:
+def _pairs_by_lines(sections: DataFrame, min_chars: int, rare_count: int) -> DataFrame:
     """Each ``section`` with every ``earlier`` one in which one of its telling lines first occurs."""
     lines = sections.select("section", F.posexplode("lines").alias("place", "line"))
     lines = lines.select("section", "place", "line.hash", "line.chars")
@@ -110,7 +112,33 @@ def _overlapping_pairs(sections: DataFrame, min_chars: int, rare_count: int) ->
         .withColumn("telling", rare & (F.max("end").over(stretch) >= min_chars))
         .where("telling")
         .select("section", "earlier")
-        .distinct()
+    )
+
+
+def _pairs_by_runs(sections: DataFrame, min_chars: int) -> DataFrame:
+    """Each ``section`` with every ``earlier`` one in which one of its runs first occurs.
+
+    A run leads from a short line forwards or backwards until it has ``min_chars``. Each short line of a shared block
+    lies in such a run within that block, so it gets a partner that has its neighbours too.
+    """
+
+    def run_from(place: Column, step: int) -> Column:
+        def extended(run: Column, distance: Column) -> Column:
+            line = F.get("lines", place + step * distance)
+            hashed, chars = F.xxhash64(run["hash"], line["hash"]), run["chars"] + line["chars"]
+            return F.when(run["chars"] < min_chars, F.struct(hashed.alias("hash"), chars.alias("chars"))).otherwise(run)
+
+        empty = F.struct(F.lit(step).cast("bigint").alias("hash"), F.lit(0).alias("chars"))
+        return F.aggregate(F.sequence(F.lit(0), F.lit(min_chars - 1)), empty, extended)
+
+    short = F.array_compact(F.transform("lines", lambda line, place: F.when(line["chars"] < min_chars, place)))
+    both_ways = F.flatten(F.transform(short, lambda place: F.array(run_from(place, 1), run_from(place, -1))))
+    # A run that meets the end of its section too soon has a null size.
+    runs = materialize(sections.select("section", F.inline(both_ways)).dropna(subset="chars"), "runs")
+    return (
+        with_group_totals(runs, ["hash", "chars"], earlier=F.min("section"))
+        .where(F.col("earlier.document.id") < F.col("section.document.id"))
+        .select("section", "earlier")
     )
 
 

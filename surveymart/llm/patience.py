@@ -5,7 +5,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from itertools import groupby, product
 
 Match = tuple[int, int]
 
@@ -31,6 +31,44 @@ def align(later: Sequence[int], earlier: Sequence[int]) -> list[Match]:
 
 def common_blocks(
     later: Sequence[int], sizes: Sequence[int], earlier: Sequence[int], min_size: int
+) -> Iterator[tuple[int, int]]:
+    """The first and last places of blocks that cover every shared run whose lines' ``sizes`` add up to ``min_size``.
+
+    An alignment can scatter a run of short lines over other places where ``earlier`` has them singly, so the lines
+    that it leaves are looked up with their neighbours. Blocks found that way may overlap others.
+    """
+    known = set(earlier)
+    shared = {place: sizes[place] for place, line in enumerate(later) if line in known}
+    left = set(shared)
+    for first, last in _aligned_blocks(later, sizes, earlier, min_size):
+        left.difference_update(range(first, last + 1))
+        yield first, last
+    if not left:
+        return
+    by_length: dict[int, set[tuple[int, ...]]] = {}
+    for run in _shortest_runs(shared, min_size):
+        if left.isdisjoint(run):
+            continue
+        if len(run) not in by_length:
+            by_length[len(run)] = set(zip(*(earlier[offset:] for offset in range(len(run)))))
+        if tuple(later[run.start : run.stop]) in by_length[len(run)]:
+            left.difference_update(run)
+            yield run[0], run[-1]
+
+
+def _shortest_runs(sizes: dict[int, int], min_size: int) -> Iterator[range]:
+    """From each place that has a size, forwards and backwards, the fewest such in a row that reach ``min_size``."""
+    for start, step in product(sizes, (1, -1)):
+        end, size = start, sizes[start]
+        while size < min_size and end + step in sizes:
+            end += step
+            size += sizes[end]
+        if size >= min_size:
+            yield range(min(start, end), max(start, end) + 1)
+
+
+def _aligned_blocks(
+    later: Sequence[int], sizes: Sequence[int], earlier: Sequence[int], min_size: int
 ) -> Iterator[tuple[int, int]]:
     """The first and last place of each aligned run of ``later`` whose lines' ``sizes`` add up to ``min_size``.
 

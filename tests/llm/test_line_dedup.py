@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import random
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import hypothesis
 from hypothesis import strategies as st
@@ -82,6 +82,24 @@ def test_frequent_lines_and_passages_stay_only_in_their_first_document(spark):
         assert by_id(remove_repeated_blocks(rows, rare_count=2, section_lines=7), "text") == expected
 
 
+def test_a_passage_of_short_lines_goes_although_each_first_occurs_apart(spark):
+    menu, signed = ["Home", "About us", "Contact us"], [line("a"), "ok"]
+    firsts = [*menu, *signed, "\n".join(menu), "\n".join(signed)]
+    cleaned = remove_repeated_blocks(documents(spark, firsts + firsts[-2:] * 2))
+    assert by_id(cleaned, "text") == [*firsts[:-1], "ok", *[""] * 4]
+
+
+@hypothesis.settings(max_examples=500, deadline=None, derandomize=True, database=None)
+@hypothesis.given(LINES, LINES, st.integers(1, 12))
+@hypothesis.example([1, 2], [1, 0, 2, 0, 1, 2], 5)
+def test_blocks_cover_exactly_the_shared_runs_that_are_long_enough(later, earlier, min_size):
+    sizes = [value + 1 for value in later]
+    runs = combinations(range(len(later) + 1), 2)
+    shared = [range(a, b) for a, b in runs if sum(sizes[a:b]) >= min_size and bytes(later[a:b]) in bytes(earlier)]
+    blocks = [range(first, last + 1) for first, last in common_blocks(later, sizes, earlier, min_size)]
+    assert set().union(*blocks) == set().union(*shared)
+
+
 def test_odd_texts_ids_and_clashing_columns(spark):
     clashing = {name: F.lit("kept") for name in ("lines", "found", "removed", "document", "_key_document", "section")}
     cleaned = remove_repeated_blocks(documents(spark, ODD_TEXTS * 2).withColumns(clashing))
