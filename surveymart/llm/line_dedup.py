@@ -44,14 +44,14 @@ def remove_repeated_blocks(
             two documents only if it is the rarest within ``min_chars`` to one side. So even a passage of nothing but
             frequent lines has one that does.
         section_lines: Longer documents are aligned in sections of this many lines, which bounds the cost of a pair.
-            The end of a section also ends a block.
+            Sections overlap, so a block that crosses a border is cut whole, but may be listed in overlapping parts.
         drop_near_copies: Cutting leaves near duplicates as remnants that no longer resemble each other. With this, the
             whole uncut texts are put into ``similarity_classes``, and of each class in which any document loses a
             line, only the rows with the smallest id are returned. The other classes stay whole.
     """
     if min(min_chars, section_lines) < 1:
         raise ValueError("min_chars and section_lines must be positive")
-    sections = materialize(_sections(documents, section_lines), "sections")
+    sections = materialize(_sections(documents, section_lines, min_chars), "sections")
     pairs = _pairs_by_lines(sections, min_chars, rare_count).union(_pairs_by_runs(sections, min_chars))
     pairs = materialize(pairs.distinct(), "pairs")
     found = _aligned(pairs, sections, min_chars)
@@ -76,16 +76,19 @@ def _document() -> Column:
     return F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("content"))
 
 
-def _sections(documents: DataFrame, section_lines: int) -> DataFrame:
-    """Each ``section`` with its non-blank ``lines``, as structs of the fields of ``_Lines``."""
+def _sections(documents: DataFrame, section_lines: int, min_chars: int) -> DataFrame:
+    """Each ``section`` with its non-blank ``lines``, as structs of the fields of ``_Lines``.
+
+    A section also has the next ``min_chars`` lines, so every shortest run of that many characters lies whole in one.
+    """
 
     def described(line: Column, number: Column) -> Column:
         values = [F.xxhash64(line), F.length(line), number]
         return F.struct(*[value.alias(name) for name, value in zip(_Lines._fields, values)])
 
     lines = F.transform(F.transform(F.split("text", "\n"), strip_white_space), described)
-    starts = F.sequence(F.lit(1), F.greatest(F.size("lines"), F.lit(1)), F.lit(section_lines))
-    sections = F.transform(starts, lambda start: F.slice("lines", start, section_lines))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("lines") - min_chars, F.lit(1)), F.lit(section_lines))
+    sections = F.transform(starts, lambda start: F.slice("lines", start, section_lines + min_chars))
     return (
         documents.dropna(subset=["doc_id", "text"])
         .select(_document().alias("document"), F.filter(lines, lambda line: line["chars"] > 0).alias("lines"))

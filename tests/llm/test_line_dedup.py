@@ -4,6 +4,7 @@ import random
 from itertools import combinations, pairwise
 
 import hypothesis
+import pytest
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -100,6 +101,28 @@ def test_blocks_cover_exactly_the_shared_runs_that_are_long_enough(later, earlie
     assert set().union(*blocks) == set().union(*shared)
 
 
+def test_a_block_across_a_section_border_goes_whole(spark):
+    menu, verse = ["Home", "About us", "Contact us"], ["roses are red", "sky is blue"]
+    first, second = ([f"{name} {place}" for place in range(1023)] for name in "ab")
+    texts = [first + menu, menu, verse, second + verse]
+    cleaned = remove_repeated_blocks(documents(spark, map("\n".join, texts)))
+    assert by_id(cleaned, "n_lines_removed") == [0, 3, 0, 2]
+
+
+@pytest.mark.parametrize("section_lines", [3, 1024])
+def test_cuts_match_a_search_of_every_run_whatever_the_sections(spark, section_lines):
+    chance = random.Random(5)
+    texts = [chance.choices(["a", "b", "cc", "ddd", "eeeeee"], [6, 6, 2, 2, 1], k=size) for size in range(40)]
+    seen, expected = set(), []
+    for text in texts:
+        runs = {range(a, b): tuple(text[a:b]) for a, b in combinations(range(len(text) + 1), 2)}
+        cut = set().union(*(places for places, run in runs.items() if run in seen and sum(map(len, run)) >= 6))
+        expected.append(("\n".join(own for place, own in enumerate(text) if place not in cut), len(cut)))
+        seen.update(runs.values())
+    cleaned = remove_repeated_blocks(documents(spark, map("\n".join, texts)), min_chars=6, section_lines=section_lines)
+    assert by_id(cleaned, "text", "n_lines_removed") == expected
+
+
 def test_odd_texts_ids_and_clashing_columns(spark):
     clashing = {name: F.lit("kept") for name in ("lines", "found", "removed", "document", "_key_document", "section")}
     cleaned = remove_repeated_blocks(documents(spark, ODD_TEXTS * 2).withColumns(clashing))
