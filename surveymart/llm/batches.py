@@ -34,7 +34,7 @@ def map_texts(text: ColumnOrName, compute: Callable[..., pa.Array | Sequence], r
         for batch in batches:
             texts, *rest = batch.flatten()
             columns = [texts.cast(pa.large_binary()).fill_null(b""), *rest]
-            for rows in _slices(columns[0]):
+            for rows in text_slices(columns[0]):
                 yield pa.array(compute(*(column[rows] for column in columns)), arrow_type)
             # A worker outlives its task, and Arrow's allocator would hold on to all that it has ever needed.
             pa.default_memory_pool().release_unused()
@@ -43,7 +43,8 @@ def map_texts(text: ColumnOrName, compute: Callable[..., pa.Array | Sequence], r
     return F.arrow_udf(over_texts, spark_type).asNondeterministic()(F.struct(text, *others))
 
 
-def _slices(texts: pa.LargeBinaryArray) -> list[slice]:
+def text_slices(texts: pa.LargeBinaryArray) -> list[slice]:
+    """Consecutive ranges of whole texts, of about ``SLICE_BYTES`` each."""
     starts = flat_bytes(texts)[1][:-1]
     firsts = np.flatnonzero(np.diff(starts // SLICE_BYTES, prepend=-1))
     return [slice(first, end) for first, end in pairwise([*firsts, len(texts)])]

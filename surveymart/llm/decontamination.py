@@ -3,16 +3,17 @@
 The items' words go into a suffix automaton, which is broadcast. Each document's words stream through it, and the
 length of the longest match at each word tells where a passage is too long, or covers too much of an item, to be
 chance. While one automaton holds the benchmark, that is one pass without a shuffle. A larger benchmark, of whatever
-size, takes one pass more: a filter picks out the suspect passages, and the further automata read only those.
+size, takes one pass more: a filter picks out the suspect passages, and tasks build the automata that read only those.
+Texts that were cut go through the filter and all automata again, until none has a hit.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -21,19 +22,24 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
 from surveymart.functions.names import spare_name
-from surveymart.llm.batches import map_texts, share, with_fields
+from surveymart.llm.batches import map_texts, share, text_slices, with_fields
 from surveymart.llm.suffix_automaton import ROOT, SuffixAutomaton
-from surveymart.llm.window_screen import WindowScreen, screen_of, window_sizes
+from surveymart.llm.window_screen import screen_of, window_sizes
 from surveymart.llm.words import Words, runs, split_words
 from surveymart.operators.joins import skew_safe_join
-from surveymart.storage.scratch import materialize
+from surveymart.storage.scratch import materialize, materialize_and_measure
 
 _FINDINGS = """
     n_words bigint, n_hit bigint, longest_match bigint, item_ids array<string>,
     spans array<struct<start: bigint, end: bigint>>, clean_text binary
 """
+_HITS = "passage binary, longest_match bigint, item_ids array<string>, spans array<struct<start: bigint, end: bigint>>"
+# A task reads about this many bytes of passages per byte of items, so that building its automaton pays.
+_BLOCK_RATIO = 8
 
 
 def decontaminate(
@@ -59,9 +65,9 @@ def decontaminate(
 
     Args:
         shard_bytes: About how much item text goes into one automaton, which takes some 130 times that in each
-            Python process. With several, the hits are the same, but ``longest_match`` counts only the items that share
-            an automaton with the one that hit, and only one looks for passages brought together by a cut.
-        screen_bytes: The most that the filter in front of the further automata may take. Once the items are some five
+            Python process. With several, the hits and ``clean_text`` are the same, but ``longest_match`` counts only
+            the items that share an automaton with the one that hit.
+        screen_bytes: The most that the filter in front of several automata may take. Once the items are some five
             times as large, it lets noticeably more passages through, which costs time and changes no result.
     """
     if window < 1 or not 0 < coverage <= 1:
@@ -70,19 +76,17 @@ def decontaminate(
     item_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     shards = math.ceil(item_bytes / shard_bytes)
     found = spare_name(documents, "found")
-
-    def index_of(shard: int) -> Broadcast:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), shards) == shard).toArrow()
-        return share(documents.sparkSession, BenchmarkIndex(own, window, coverage))
-
     if shards == 1:
-        scanned = documents.withColumn(found, _no_findings())
+        index = share(documents.sparkSession, BenchmarkIndex(items.toArrow(), window, coverage))
+        scanned = documents.withColumn(found, _scan(index))
     else:
         items = materialize(items, "items")
-        suspects = _suspect_passages(documents, screen_of(items, window, coverage, min(item_bytes, screen_bytes)))
-        findings = _findings(suspects, map(index_of, range(1, shards))).withColumnRenamed("found", found)
-        scanned = skew_safe_join(documents, findings, {"document": _digest()}, "left")
-    scanned = scanned.withColumn(found, _scan(index_of(0), F.col(found), cut=True))
+        screen = share(documents.sparkSession, screen_of(items, window, coverage, min(item_bytes, screen_bytes)))
+        index_of = partial(BenchmarkIndex, window=window, coverage=coverage)
+        findings = _findings(documents, screen, partial(_search, items, shards, _BLOCK_RATIO * shard_bytes, index_of))
+        screen.destroy()
+        joined = skew_safe_join(documents, findings.withColumnRenamed("found", found), {"document": _digest()}, "left")
+        scanned = joined.withColumn(found, F.coalesce(found, _no_findings()))
     clean_text = F.coalesce(F.col(found)["clean_text"].cast("string"), "text")
     return with_fields(scanned, F.col(found).withField("clean_text", clean_text)).drop(found)
 
@@ -92,40 +96,100 @@ def _digest() -> Column:
 
 
 def _no_findings() -> Column:
-    return F.lit(None).cast(f"struct<{_FINDINGS}>")
+    def counted(texts: pa.Array) -> list[tuple]:
+        return [(n_words, 0, 0, [], [], None) for n_words in np.diff(split_words(texts).bounds).tolist()]
 
+    return map_texts("text", counted, _FINDINGS)
 
-def _suspect_passages(documents: DataFrame, screen: WindowScreen) -> DataFrame:
-    """For each different text, its digest as ``document``, with the ``first_word`` and ``text`` of each passage."""
-    shared = share(documents.sparkSession, screen)
-    passages = map_texts(
-        "text", lambda texts: shared.value.passages(texts), "array<struct<first_word: bigint, text: binary>>"
-    )
-    screened = documents.select(_digest().alias("document"), passages.alias("passages"))
-    suspects = materialize(screened.select("document", F.inline("passages")).distinct(), "suspects")
-    shared.destroy()
-    return suspects
+
+def _findings(documents: DataFrame, screen: Broadcast, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """For each different text with a hit, its digest as ``document`` and what was ``found``.
+
+    Every cut removes a word, so the cutting comes to an end.
+    """
+    texts, cuts = documents.select(_digest().alias("document"), "text"), []
+    while True:
+        cut = materialize(_cut_once(texts, screen, search), "cut")
+        cuts.append(cut.withColumn("depth", F.lit(len(cuts))))
+        if cut.isEmpty():
+            break
+        texts = cut.select("document", F.col("found.clean_text").alias("text"))
+    found = F.min_by("found", "depth").withField("clean_text", F.max_by("found.clean_text", "depth"))
+    return reduce(DataFrame.union, cuts).groupBy("document").agg(found.alias("found"))
 
 
-def _findings(suspects: DataFrame, indexes: Iterable[Broadcast]) -> DataFrame:
-    """Each ``document`` with what the indexes ``found`` together. One at a time reads each different passage."""
+def _cut_once(texts: DataFrame, screen: Broadcast, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each ``document`` whose ``text`` has a hit, with what was ``found``. Its ``clean_text`` may have new hits."""
 
     def in_document(span: Column) -> Column:
         return F.struct(*[(span[end] + F.col("first_word")).alias(end) for end in ("start", "end")])
 
-    passages, hits = materialize(suspects.select("text").distinct(), "passages"), []
-    for index in indexes:
-        scanned = passages.select(_digest().alias("passage"), _scan(index, _no_findings(), cut=False).alias("found"))
-        hits.append(materialize(scanned.select("passage", "found.*").where(F.col("n_hit") > 0), "hits"))
-        index.destroy()
+    passages = map_texts(
+        "text", lambda batch: screen.value.passages(batch), "array<struct<first_word: bigint, text: binary>>"
+    )
+    screened = texts.withColumn("passages", passages).where(F.size("passages") > 0)
+    suspects = materialize(screened.dropDuplicates(["document"]), "suspects")
+    places = suspects.select("document", F.inline("passages")).withColumn("passage", _digest())
+    hits = materialize(search(places.select("passage", "text").distinct()), "hits")
     lists = [F.flatten(F.collect_set(column)).alias(column) for column in ("spans", "item_ids")]
-    places = suspects.select("document", "first_word", _digest().alias("passage"))
-    return (
-        skew_safe_join(places, reduce(DataFrame.union, hits), {"passage": "passage"})
+    together = (
+        skew_safe_join(places.drop("text"), hits, {"passage": "passage"})
         .withColumn("spans", F.transform("spans", in_document))
         .groupBy("document")
-        .agg(F.struct(*lists, F.max("longest_match").alias("longest_match")).alias("found"))
+        .agg(F.struct(*lists, F.max("longest_match").alias("longest_match")).alias("hits"))
     )
+    found = map_texts("text", _cut_hits, _FINDINGS, F.col("hits"))
+    return suspects.join(together, "document").select("document", found.alias("found"))
+
+
+def _cut_hits(texts: pa.Array, found: pa.Array) -> list[tuple]:
+    rows = []
+    for text, hits in zip(texts.to_pylist(), found.to_pylist()):
+        words = _words_of(text)
+        spans = _merged((span["start"], span["end"]) for span in hits["spans"])
+        n_hit, item_ids = sum(end - start for start, end in spans), sorted(set(hits["item_ids"]))
+        rows.append((len(words.text), n_hit, hits["longest_match"], item_ids, spans, _cut(text, words, spans)))
+    return rows
+
+
+def _search(
+    items: DataFrame, shards: int, block_bytes: int, index_of: Callable[[pa.Table], BenchmarkIndex], passages: DataFrame
+) -> DataFrame:
+    """A row of ``_HITS`` per passage and shard with a hit. A task reads one block of passages with one automaton."""
+    schema = to_arrow_schema(DataType.fromDDL(_HITS))
+
+    def scan(shard: pa.Table, block: pa.Table) -> pa.Table:
+        if not (shard.num_rows and block.num_rows):
+            return schema.empty_table()
+        index, texts = index_of(shard), block["text"].cast(pa.large_binary()).combine_chunks()
+        rows = [
+            {
+                "passage": block["passage"][part.start + place].as_py(),
+                "longest_match": hits.longest_match,
+                "item_ids": sorted(hits.item_ids - {None}),
+                "spans": _merged(hits.spans),
+            }
+            for part in text_slices(texts)
+            for place, hits in index.find(split_words(texts[part])).items()
+        ]
+        return pa.Table.from_pylist(rows, schema)
+
+    def one_of(count: int, *keys: str) -> Column:
+        return F.pmod(F.xxhash64(*keys), count).cast("int")
+
+    def each_of(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    passages, measured = materialize_and_measure(passages, "passages", size=F.sum(F.octet_length("text")))
+    if not measured["size"]:
+        return passages.sparkSession.createDataFrame(schema.empty_table())
+    blocks = math.ceil(measured["size"] / block_bytes)
+    sides = (
+        items.withColumn("shard", one_of(shards, "item_id", "text")).withColumn("block", each_of(blocks)),
+        passages.withColumn("block", one_of(blocks, "passage")).withColumn("shard", each_of(shards)),
+    )
+    by_items, by_passages = (side.groupBy("shard", "block") for side in sides)
+    return by_items.cogroup(by_passages).applyInArrow(scan, _HITS)
 
 
 @dataclass
@@ -185,24 +249,20 @@ class BenchmarkIndex:
         return zip(starts[long_enough].tolist(), ends[long_enough].tolist())
 
 
-def _scan(index: Broadcast, found_before: Column, *, cut: bool) -> Column:
-    def scan(texts: pa.Array, earlier: pa.Array) -> list[tuple]:
+def _scan(index: Broadcast) -> Column:
+    def scan(texts: pa.Array) -> list[tuple]:
         words = split_words(texts)
         found = index.value.find(words)
         rows = []
-        for place, (n_words, before) in enumerate(zip(np.diff(words.bounds).tolist(), earlier.to_pylist())):
+        for place, n_words in enumerate(np.diff(words.bounds).tolist()):
             hits = found.get(place) or Hits()
-            if before:
-                hits.spans += [(span["start"], span["end"]) for span in before["spans"]]
-                hits.item_ids.update(before["item_ids"])
-                hits.longest_match = max(hits.longest_match, before["longest_match"])
             spans = _merged(hits.spans)
-            clean = _without(texts[place].as_py(), spans, index.value) if cut and spans else None
+            clean = _without(texts[place].as_py(), spans, index.value) if spans else None
             n_hit = sum(end - start for start, end in spans)
             rows.append((n_words, n_hit, hits.longest_match, sorted(hits.item_ids - {None}), spans, clean))
         return rows
 
-    return map_texts("text", scan, _FINDINGS, found_before)
+    return map_texts("text", scan, _FINDINGS)
 
 
 def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -216,11 +276,19 @@ def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def _without(text: bytes, spans: list[tuple[int, int]], index: BenchmarkIndex) -> bytes:
-    words = split_words(pa.array([text], pa.large_binary()))
+    words = _words_of(text)
     while spans:
-        ends = words.starts + words.sizes
-        kept = zip([0, *(ends[end - 1] for _, end in spans)], [*(words.starts[start] for start, _ in spans), None])
-        text = b"\n".join(text[start:end] for start, end in kept)
-        words = split_words(pa.array([text], pa.large_binary()))
+        text = _cut(text, words, spans)
+        words = _words_of(text)
         spans = _merged(index.find(words).get(0, Hits()).spans)
     return text
+
+
+def _words_of(text: bytes) -> Words:
+    return split_words(pa.array([text], pa.large_binary()))
+
+
+def _cut(text: bytes, words: Words, spans: list[tuple[int, int]]) -> bytes:
+    ends = words.starts + words.sizes
+    kept = zip([0, *(ends[end - 1] for _, end in spans)], [*(words.starts[start] for start, _ in spans), None])
+    return b"\n".join(text[start:end] for start, end in kept)

@@ -79,6 +79,16 @@ def test_passages_are_cut_and_none_forms_at_a_cut(spark):
     assert "Exchange" not in physical_plan(scanned)
 
 
+def test_no_passage_forms_at_a_cut_whichever_automaton_has_its_item(spark):
+    items = [prose(("item", item_id), 12) for item_id in range(8)]
+    nested = [[*a[:6], *b[:6], *c, *b[6:], *a[6:]] for a, b, c in zip(items, items[1:], items[2:])]
+    rows = documents(spark, [" ".join(["before", *words, "after"]) for words in [*nested, items[0]]])
+    table, columns = benchmark(spark, enumerate(map(" ".join, items))), ("clean_text", "n_hit", "item_ids", "spans")
+    found = by_id(decontaminate(rows, table, shard_bytes=100), *columns)
+    assert [clean_text for clean_text, *_ in found] == ["before \n after"] * 7
+    assert found == by_id(decontaminate(rows, table), *columns)
+
+
 def test_the_corpus_is_read_twice_however_many_automata_there_are(spark, tmp_path):
     items = [(item_id, " ".join(prose(("item", item_id), 25))) for item_id in range(40)]
     texts = [" ".join(prose(seed, 30)) for seed in range(5000)]
