@@ -40,7 +40,9 @@ _HEX = re.compile(r"[0-9A-Fa-f]{40,}")
 _ANY_CANDIDATE = "(?i:passw|secret|token|api_?key)|AKIA|[0-9a-f]{24}|[A-Za-z0-9+/_-]{40}|-----BEGIN "
 
 
-def scan_secrets(documents: DataFrame, *, text: str = "text", wrappings: int = 2) -> DataFrame:
+def scan_secrets(
+    documents: DataFrame, *, text: str = "text", wrappings: int = 2, whole_matches: bool = False
+) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and exclusive ``end`` of every finding in the whole text.
 
     Places count code points from 0 and cover the secret itself, so that of an assignment is its value. Findings of
@@ -49,22 +51,23 @@ def scan_secrets(documents: DataFrame, *, text: str = "text", wrappings: int = 2
 
     Args:
         wrappings: How many further layers of base64 or hex to look through, such as a key file inside a manifest.
+        whole_matches: Whether an assignment starts at its keyword instead of its value.
     """
 
     def scan(texts: pa.Array) -> list[list[Span]]:
         suspects = pc.match_substring_regex(texts, _ANY_CANDIDATE).to_pylist()
         return [
-            find_secrets(raw.as_py().decode(errors="replace"), wrappings) if suspect else []
+            find_secrets(raw.as_py().decode(errors="replace"), wrappings, whole_matches) if suspect else []
             for raw, suspect in zip(texts, suspects)
         ]
 
     return documents.withColumn("secrets", map_texts(text, scan, "array<struct<kind:string,start:bigint,end:bigint>>"))
 
 
-def find_secrets(text: str, wrappings: int = 2) -> list[Span]:
+def find_secrets(text: str, wrappings: int = 2, whole_matches: bool = False) -> list[Span]:
     """The findings of ``scan_secrets`` for one text."""
     plain = [
-        (kind, *match.span("value"))
+        (kind, *match.span(0 if whole_matches else "value"))
         for kind, (pattern, least) in _PLAIN.items()
         for match in pattern.finditer(text)
         if len(match["value"]) >= least

@@ -81,9 +81,9 @@ def confirmed(text: str) -> list[tuple]:
     return [span for span in find_secrets(text) if span[0] not in PLAIN_KINDS]
 
 
-def plain_spans(text: str) -> list[tuple]:
+def plain_spans(text: str, assign_group: int = 2) -> list[tuple]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *match.span(2)) for match in re.finditer(assign, text) if len(match[2]) >= 6]
+    spans = [("assign", *match.span(assign_group)) for match in re.finditer(assign, text) if len(match[2]) >= 6]
     spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
     spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -129,8 +129,22 @@ def test_secrets_are_found_in_every_slice_of_a_large_batch(spark):
 
 def test_the_query_lists_and_digests_the_spans_of_the_sample(spark, sample):
     expected = []
-    for spans in map(plain_spans, sample_column(sample, "documents", "text")):
+    for text in sample_column(sample, "documents", "text"):
+        spans = plain_spans(text, assign_group=0)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in PLAIN_KINDS]
         expected.append((*counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
     assert by_id(secret_spans(spark, sample), "n_assign", "n_access", "n_hex", "base_sha256", "spans") == expected
+
+
+def test_the_query_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    cases = {
+        "\U0001f600 my_PassWord = 'hunter22' token=short": (1, 0, 0, "assign:5:25"),
+        f'token = "{"f" * 24}"': (1, 0, 1, "assign:0:33,hex:9:33"),
+        f"AKIA{'B' * 16}TOKEN=abcdef": (1, 1, 0, "access:0:25,assign:20:32"),
+        "password: 12345": (0, 0, 0, ""),
+        None: (0, 0, 0, ""),
+    }
+    documents(spark, list(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(secret_spans(spark, str(tmp_path)), "n_assign", "n_access", "n_hex", "spans", "base_sha256")
+    assert found == [(*row, hashlib.sha256(row[-1].encode()).hexdigest()) for row in cases.values()]
