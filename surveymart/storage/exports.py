@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 
 from surveymart.sizing import reads_little, spread_over_cores
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# Each open file takes memory. A task that meets this many subfolders sorts the rest of its rows after all.
+_OPEN_FILES = 16
+
 
 def balance_for_write(rows: DataFrame, divided_by: str | None) -> DataFrame:
     """Bring each subfolder's rows together, so that small ones get one file and a hot one gets many writers."""
@@ -14,6 +20,21 @@ def balance_for_write(rows: DataFrame, divided_by: str | None) -> DataFrame:
     return spread_over_cores(rows, divided_by) if reads_little(rows) else rows.hint("rebalance", divided_by)
 
 
+def write_unsorted(rows: DataFrame, folder: str, divided_by: str) -> None:
+    """Write subfolders of which each task meets only a few, keeping a file open for each.
+
+    By default Spark first sorts every task's rows by subfolder, which spills them all to disk once they outgrow memory.
+    Only a session setting prevents that, so it is raised for the time of the write.
+    """
+    conf = rows.sparkSession.conf
+    before = conf.get(_OPEN_FILES_SETTING)
+    with ExitStack() as cleanup:
+        if int(before) < _OPEN_FILES:
+            conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+            cleanup.callback(conf.set, _OPEN_FILES_SETTING, before)
+        rows.write.parquet(folder, partitionBy=divided_by)
+
+
 def export(rows: DataFrame, folder: str, divided_by: str | None = None) -> DataFrame:
     """Write the rows to a folder that must not exist yet, and return them as read from there."""
     balance_for_write(rows, divided_by).write.parquet(folder, partitionBy=divided_by)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from surveymart.schemas import Table
 from surveymart.sizing import reads_little
 from surveymart.storage import files
-from surveymart.storage.exports import balance_for_write
+from surveymart.storage.exports import balance_for_write, write_unsorted
 
 log = logging.getLogger(__name__)
 
@@ -132,7 +132,7 @@ class Warehouse:
         folder = self._new_folder(if_true)
         counted = Observation()
         counts = F.count_if(flag).alias("true"), F.count_if(~F.col(flag)).alias("false")
-        rows.observe(counted, *counts).write.parquet(f"{self.root}/{folder}", partitionBy=flag)
+        write_unsorted(rows.observe(counted, *counts), f"{self.root}/{folder}", flag)
         return (
             Part(if_true.name, f"{folder}/{flag}=true", counted.get["true"]),
             Part(if_false.name, f"{folder}/{flag}=false", counted.get["false"]),

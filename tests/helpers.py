@@ -107,6 +107,11 @@ def physical_plan(rows: DataFrame) -> str:
 
 def rows_read_by(spark: SparkSession, action: Callable[[], object], folder: Path) -> int:
     """The number of rows that tasks read from files during the action, by an event log written to a new folder."""
+    return sum(task["Input Metrics"]["Records Read"] for task in task_metrics(spark, action, folder))
+
+
+def task_metrics(spark: SparkSession, action: Callable[[], object], folder: Path) -> list[dict[str, Any]]:
+    """What Spark measured for each task of the action, by an event log written to a new folder."""
     folder.mkdir()
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -123,4 +128,4 @@ def rows_read_by(spark: SparkSession, action: Callable[[], object], folder: Path
         context.removeSparkListener(log)
         log.stop()
     events = map(json.loads, (folder / "events").read_text().splitlines())
-    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]

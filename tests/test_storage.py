@@ -15,7 +15,7 @@ from surveymart.sources.tables import trial_warehouse
 from surveymart.storage.exports import export
 from surveymart.storage.scratch import scratch_folder
 from surveymart.storage.warehouse import ConcurrentChange, Warehouse
-from tests.helpers import bag, columns
+from tests.helpers import bag, columns, configured, task_metrics
 
 NUMBERS = Table("numbers", struct(id=LONG))
 
@@ -80,6 +80,20 @@ def test_each_half_of_a_split_write_is_released_on_its_own(spark, warehouse):
     assert warehouse.unused_folders() == [f"{warehouse.root}/{odd.folder}"]
 
 
+def test_a_split_write_holds_no_rows_back_to_sort_them_in_an_untuned_session(spark, warehouse, tmp_path):
+    rows = spark.range(1000, numPartitions=2).withColumn("even", F.col("id") % 2 == 0)
+    open_files = "spark.sql.maxConcurrentOutputFileWriters"
+
+    def write():
+        warehouse.commit(add=warehouse.write_split(rows, "even", NUMBERS, Table("odd_numbers", NUMBERS.schema)))
+
+    with configured(spark, {open_files: "0"}):
+        tasks = task_metrics(spark, write, tmp_path / "events")
+        assert spark.conf.get(open_files) == "0"
+    assert {task["Peak Execution Memory"] for task in tasks} == {0}
+    assert stored(warehouse) == list(range(0, 1000, 2))
+
+
 def test_compaction_merges_the_small_folders(spark, warehouse):
     parts = [warehouse.append(NUMBERS, spark.range(size)) for size in (1, 4, 2)]
     warehouse.compact(NUMBERS, max_parts=2)
