@@ -13,15 +13,26 @@ from pyspark.sql import functions as F
 from surveymart.functions.parsing import flag
 from surveymart.functions.text import ColumnOrName, has_content, is_digits, person_key
 from surveymart.operators.distinct import one_per_key
+from surveymart.operators.sieve import key_hash, sieve
+from surveymart.sizing import reads_little
 
 
 def latest_versions(submissions: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """``id``, ``received_at`` and the given columns of each submission's last version."""
-    return latest_submissions(submissions.select("id", "received_at", *columns))
+    return _last_received(submissions.select("id", "received_at", *columns))
 
 
 def latest_submissions(submissions: DataFrame) -> DataFrame:
-    """Each submission's last version, whole."""
+    """Each submission's last version, whole. Of most that arrived only once, just a hash of the id is shuffled."""
+    if reads_little(submissions):
+        return _last_received(submissions)
+    is_settled = (F.count("*") == 1) & (F.count("received_at") == 1)
+    unsettled = submissions.groupBy(key_hash("id")).agg(is_settled.alias("settled")).where(~F.col("settled"))
+    candidates, only_versions = sieve(submissions, "id", unsettled)
+    return only_versions.unionByName(_last_received(candidates))
+
+
+def _last_received(submissions: DataFrame) -> DataFrame:
     return one_per_key(submissions, ["id"], ["received_at"], last=True)
 
 

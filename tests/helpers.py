@@ -110,6 +110,10 @@ def rows_read_by(spark: SparkSession, action: Callable[[], object], folder: Path
     return sum(task["Input Metrics"]["Records Read"] for task in task_metrics(spark, action, folder))
 
 
+def bytes_shuffled_by(spark: SparkSession, action: Callable[[], object], folder: Path) -> int:
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in task_metrics(spark, action, folder))
+
+
 def task_metrics(spark: SparkSession, action: Callable[[], object], folder: Path) -> list[dict[str, Any]]:
     """What Spark measured for each task of the action, by an event log written to a new folder."""
     folder.mkdir()
