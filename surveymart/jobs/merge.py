@@ -11,6 +11,7 @@ from surveymart.functions.text import person_key
 from surveymart.jobs.load import require_no_open_load
 from surveymart.operators.distinct import distinct_spellings, one_per_key
 from surveymart.operators.joins import skew_safe_join
+from surveymart.operators.sieve import key_hash, sieve
 from surveymart.plans import lookups, star
 from surveymart.plans.scoring import person
 from surveymart.plans.submissions import latest_submissions
@@ -28,7 +29,9 @@ from surveymart.schemas import (
     struct,
 )
 from surveymart.settings import LoadSettings
+from surveymart.sizing import reads_little
 from surveymart.sources.pages import extract_pages
+from surveymart.storage.exports import balance_for_write
 from surveymart.storage.warehouse import Part, Warehouse
 
 # Edits mostly concern recent windows. Window ids are free text, so they are hashed to a bounded number of groups.
@@ -101,12 +104,23 @@ def merge_submissions(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     )
     added, rejected = warehouse.write_split(changes, "valid", CURRENT_SUBMISSIONS, QUARANTINED_SUBMISSIONS)
     fresh = warehouse.read(CURRENT_SUBMISSIONS.with_columns(merge_action=TEXT, stored_in=INT), [added])
-    groups = [group for (group,) in fresh.select("stored_in").dropna().distinct().collect()]
-    change = warehouse.rewrite_divisions(CURRENT_SUBMISSIONS, groups, lambda old: old.join(fresh, "id", "left_anti"))
+    updated = fresh.where(F.isnotnull("stored_in"))
+    groups = [group for (group,) in updated.select("stored_in").distinct().collect()]
+    change = warehouse.rewrite_divisions(
+        CURRENT_SUBMISSIONS, groups, lambda old: _without_ids(old, updated.select("id")), keeps_balance=True
+    )
     warehouse.commit([*change.add, added, rejected], change.remove)
     return fresh.drop("stored_in").unionByName(_kept_rows(warehouse, CURRENT_SUBMISSIONS, added))
 
 
+def _without_ids(stored: DataFrame, ids: DataFrame) -> DataFrame:
+    """An anti join that shuffles only the submissions that may match, and brings those that stay together again."""
+    if reads_little(stored):
+        return stored.join(ids, "id", "left_anti")
+    candidates, others = sieve(stored, "id", ids.select(key_hash("id")))
+    return others.unionByName(balance_for_write(candidates.join(ids, "id", "left_anti"), "window_group"))
+
+
 def _window_group() -> Column:
     return F.pmod(F.hash("pulse_window_id"), _WINDOW_GROUPS)
 

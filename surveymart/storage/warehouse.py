@@ -116,15 +116,21 @@ class Warehouse:
             scans.append(scan.where(~_lies_in(dropped)) if dropped else scan)
         return reduce(DataFrame.union, [scan.select(*table.schema.names) for scan in scans])
 
-    def write(self, table: Table, rows: DataFrame) -> Part:
-        """Write rows to a new folder. They belong to the table only once the part is committed."""
+    def write(self, table: Table, rows: DataFrame, balanced: bool = False) -> Part:
+        """Write rows to a new folder. They belong to the table only once the part is committed.
+
+        ``balanced`` says that the rows of each subfolder already lie together, so that they need no shuffle.
+        """
         folder = self._new_folder(table)
         counted = Observation()
         rows = rows.select(*table.schema.names)
         divided = bool(table.divided_by) and (table.always_divided or not reads_little(rows))
         divided_by = table.divided_by if divided else None
-        rows = balance_for_write(rows, divided_by).observe(counted, F.count("*").alias("rows"))
-        rows.write.parquet(f"{self.root}/{folder}", partitionBy=divided_by)
+        rows = (rows if balanced else balance_for_write(rows, divided_by)).observe(counted, F.count("*").alias("rows"))
+        if balanced and divided:
+            write_unsorted(rows, f"{self.root}/{folder}", divided_by)
+        else:
+            rows.write.parquet(f"{self.root}/{folder}", partitionBy=divided_by)
         return Part(table.name, folder, counted.get["rows"], divided)
 
     def write_split(self, rows: DataFrame, flag: str, if_true: Table, if_false: Table) -> tuple[Part, Part]:
@@ -138,31 +144,35 @@ class Warehouse:
             Part(if_false.name, f"{folder}/{flag}=false", counted.get["false"]),
         )
 
-    def rewrite(self, table: Table, concerned: Transform, change: Transform) -> Change:
+    def rewrite(self, table: Table, concerned: Transform, change: Transform, *, keeps_balance: bool = False) -> Change:
         """Prepare to pass the folders that hold any ``concerned`` row through ``change``; all others stay as they are.
 
-        Of a divided folder, only the subfolders that hold such rows are replaced.
+        Of a divided folder, only the subfolders that hold such rows are replaced. ``keeps_balance`` says that
+        ``change`` leaves the rows of a subfolder together, so that they can be written back without a shuffle.
         """
         parts = self.parts(table)
         holding = self._subfolders_holding(table, parts, concerned)
         if not holding:
             return Change()
-        whole = [parts[place] for place in holding if not parts[place].divided]
-        affected, remainders = [self.read(table, whole)], []
+        whole = self.read(table, [parts[place] for place in holding if not parts[place].divided])
+        affected, remainders = [balance_for_write(whole, table.divided_by) if keeps_balance else whole], []
         for place, subfolders in holding.items():
             if (part := parts[place]).divided:
                 affected.append(self.read(table, [part]).where(_lies_in(subfolders)))
                 remaining = part.rows - affected[-1].count()
                 remainders.append(replace(part, rows=remaining, dropped=part.dropped + subfolders))
-        rewritten = self.write(table, change(reduce(DataFrame.union, affected)))
+        rewritten = self.write(table, change(reduce(DataFrame.union, affected)), keeps_balance)
         return Change([*remainders, rewritten], [parts[place] for place in holding])
 
-    def rewrite_divisions(self, table: Table, values: Collection[object], change: Transform) -> Change:
+    def rewrite_divisions(
+        self, table: Table, values: Collection[object], change: Transform, *, keeps_balance: bool = False
+    ) -> Change:
         """``rewrite`` for the rows with some values in the dividing column. No other subfolder is even opened."""
         if not values:
             return Change()
         wanted = [F.lit(value).cast(table.schema[table.divided_by].dataType) for value in values]
-        return self.rewrite(table, lambda rows: rows.where(F.col(table.divided_by).isin(wanted)), change)
+        is_wanted = F.col(table.divided_by).isin(wanted)
+        return self.rewrite(table, lambda rows: rows.where(is_wanted), change, keeps_balance=keeps_balance)
 
     def without(self, table: Table, condition: Column) -> Change:
         """Prepare to delete the rows for which the condition is true."""
