@@ -33,6 +33,7 @@ from surveymart.session import side_by_side
 from surveymart.settings import LoadSettings
 from surveymart.sizing import reads_little, spread_over_cores
 from surveymart.sources.pages import FeedRequest
+from surveymart.storage.scratch import materialize
 from surveymart.storage.warehouse import Part, Warehouse
 
 log = logging.getLogger(__name__)
@@ -223,9 +224,13 @@ def _finish(warehouse: Warehouse, load: Load, stop_after: Table | None = None) -
 
 def _append_star_tables(warehouse: Warehouse, load: Load, stop_after: Table | None) -> Load:
     staged, settings = warehouse.read(STAGING, [load.batch]), load.settings
+    # One pass over a large batch serves all the dimensions that do not depend on who answered.
+    outlined = [table for table in star.OUTLINED_TABLES if table.name not in load.appended]
+    outline = materialize(star.outline(staged), "outline") if outlined and not reads_little(staged) else staged
 
     def write(table: Table) -> Part:
-        return warehouse.write(table, star.new_rows(table, staged, warehouse.read, settings))
+        rows = outline if table in outlined else staged
+        return warehouse.write(table, star.new_rows(table, rows, warehouse.read, settings))
 
     for step in _STEPS:
         waiting = [table for table in step if table.name not in load.appended]

@@ -83,7 +83,9 @@ def freshness(staged: DataFrame) -> DataFrame:
 
 def next_query_date(staged: DataFrame) -> str | None:
     """The cursor: the ``yyyy-MM-dd`` date after the latest staged response, or ``None`` if there is none."""
-    return freshness(staged).select("query_date").first()[0]
+    # Each day is parsed once instead of once per row. Without a use of the count, the optimizer would undo that.
+    days = staged.groupBy(F.substring("responded_at", 1, len("yyyy-MM-dd")).alias("responded_at")).count()
+    return freshness(days.where(F.col("count") > 0)).select("query_date").first()[0]
 
 
 def with_load_time(staged: DataFrame, settings: LoadSettings) -> DataFrame:

@@ -33,10 +33,22 @@ from surveymart.settings import LoadSettings
 
 TableReader = Callable[[Table], DataFrame]
 
+# The tables that get the same rows from a batch's ``outline`` as from the batch.
+OUTLINED_TABLES = (DIM_SURVEY, DIM_RESPONSE_ITEM, DIM_QUESTION)
+
+_SURVEY_COLUMNS = (*WINDOW_COLUMNS, "pulse_respondent_type", "pulse_window_start_date")
+_QUESTION_COLUMNS = ("responses_question_id", "responses_stem", "responses_dimension")
+_OPTION_COLUMNS = ("choice", "responses_is_favorable", "number")
+
+
+def outline(staged: DataFrame) -> DataFrame:
+    """Which options were chosen for which question in which window, no matter by whom or how often."""
+    return staged.select(*_SURVEY_COLUMNS, *_QUESTION_COLUMNS, *_OPTION_COLUMNS).distinct()
+
 
 def staged_windows(staged: DataFrame) -> DataFrame:
     """The batch's survey windows, in every spelling that occurs."""
-    return staged.select(*WINDOW_COLUMNS, "pulse_respondent_type", "pulse_window_start_date").distinct()
+    return staged.select(*_SURVEY_COLUMNS).distinct()
 
 
 def as_survey_rows(windows: DataFrame, settings: LoadSettings) -> DataFrame:
@@ -97,7 +109,7 @@ def new_respondents(
 
 def new_response_items(staged: DataFrame, items: DataFrame) -> DataFrame:
     """The batch's answer options with a text not seen before. Their response type is left for a person to fill in."""
-    options = staged.select("choice", "responses_is_favorable", "number").distinct()
+    options = staged.select(*_OPTION_COLUMNS).distinct()
     fresh = lookups.without_loaded_item(options, items).select(
         F.col("choice").alias("response_orig"),
         sentiment("responses_is_favorable").alias("sentiment"),
@@ -114,8 +126,7 @@ def new_questions(
     A question takes its scale from the options that were chosen for it, so it is left out until one of them has a
     plain response type. Overrides apply only after that test.
     """
-    question_columns = ("responses_question_id", "responses_stem", "responses_dimension")
-    asked = staged.select(*WINDOW_COLUMNS, *question_columns, "choice", "responses_is_favorable").distinct()
+    asked = staged.select(*WINDOW_COLUMNS, *_QUESTION_COLUMNS, "choice", "responses_is_favorable").distinct()
     typed = lookups.with_response_type(asked, items.where(lookups.is_plain_scale()))
     keyed = lookups.with_survey_key(typed, lookups.feed_surveys(surveys, settings), "left")
     fresh = lookups.without_loaded_question(keyed, questions).select(
