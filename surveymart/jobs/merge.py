@@ -32,6 +32,7 @@ from surveymart.settings import LoadSettings
 from surveymart.sizing import reads_little
 from surveymart.sources.pages import extract_pages
 from surveymart.storage.exports import balance_for_write
+from surveymart.storage.scratch import materialize
 from surveymart.storage.warehouse import Part, Warehouse
 
 # Edits mostly concern recent windows. Window ids are free text, so they are hashed to a bounded number of groups.
@@ -41,6 +42,7 @@ CURRENT_SUBMISSIONS = Table(
     "current_submissions",
     struct(**RAW_SUBMISSION_FIELDS, version_at=TIMESTAMP, window_group=INT),
     divided_by="window_group",
+    wide_rows=True,
 )
 QUARANTINED_SUBMISSIONS = Table(
     "quarantined_submissions", struct(extract_id=LONG, page_number=INT, record_index=INT, **RAW_SUBMISSION_FIELDS)
@@ -85,22 +87,14 @@ def merge_submissions(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     A submission replaces the stored one if it was fetched later. Those without an id are quarantined. Returns the
     merged table with a ``merge_action`` of ``inserted``, ``updated`` or ``kept`` on each row.
     """
-    place = ["extract_id", "page_number", "record_index"]
-    # A submission without an id is keyed by its place, so that each reaches the quarantine and none piles up on null.
-    by_id = F.concat(F.lit("id "), "id")
-    fetched = extract_pages(warehouse, pages).withColumn("key", F.coalesce(by_id, F.concat_ws(" ", *place)))
-    stored = warehouse.read(CURRENT_SUBMISSIONS).select(
-        by_id.alias("key"), F.col("version_at").alias("stored_at"), F.col("window_group").alias("stored_in")
-    )
+    # Parsed submissions are many times the size of their pages. Stored once, they can be compared by a few columns.
+    fetched = materialize(extract_pages(warehouse, pages).withColumn("row", F.monotonically_increasing_id()), "fetched")
     action = F.when(F.isnull("stored_at"), "inserted").otherwise("updated")
     changes = (
-        one_per_key(fetched, ["key"], ["fetched_at", *place], last=True)
-        .join(stored, "key", "left")
-        .where(F.isnull("stored_at") | (F.col("fetched_at") > F.col("stored_at")))
-        .join(warehouse.read(QUARANTINED_SUBMISSIONS).select(*place), place, "left_anti")
+        _take_rows(fetched, materialize(_rows_to_merge(warehouse, fetched), "chosen"))
         .withColumns({"merge_action": action, "window_group": _window_group(), "valid": F.isnotnull("id")})
         .withColumnRenamed("fetched_at", "version_at")
-        .drop("key", "stored_at")
+        .drop("row", "stored_at")
     )
     added, rejected = warehouse.write_split(changes, "valid", CURRENT_SUBMISSIONS, QUARANTINED_SUBMISSIONS)
     fresh = warehouse.read(CURRENT_SUBMISSIONS.with_columns(merge_action=TEXT, stored_in=INT), [added])
@@ -113,6 +107,31 @@ def merge_submissions(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     return fresh.drop("stored_in").unionByName(_kept_rows(warehouse, CURRENT_SUBMISSIONS, added))
 
 
+def _rows_to_merge(warehouse: Warehouse, fetched: DataFrame) -> DataFrame:
+    """The ``row`` of each id's last fetch, if it is news, with the time and window group of the version it replaces."""
+    place = ["extract_id", "page_number", "record_index"]
+    # A submission without an id is keyed by its place, so that each reaches the quarantine and none piles up on null.
+    by_id = F.concat(F.lit("id "), "id")
+    fetches = fetched.select("row", "fetched_at", *place, F.coalesce(by_id, F.concat_ws(" ", *place)).alias("key"))
+    stored = warehouse.read(CURRENT_SUBMISSIONS).select(
+        by_id.alias("key"), F.col("version_at").alias("stored_at"), F.col("window_group").alias("stored_in")
+    )
+    return (
+        one_per_key(fetches, ["key"], ["fetched_at", *place], last=True)
+        .join(stored, "key", "left")
+        .where(F.isnull("stored_at") | (F.col("fetched_at") > F.col("stored_at")))
+        .join(warehouse.read(QUARANTINED_SUBMISSIONS).select(*place), place, "left_anti")
+        .select("row", "stored_at", "stored_in")
+    )
+
+
+def _take_rows(fetched: DataFrame, chosen: DataFrame) -> DataFrame:
+    """An inner join on ``row`` that shuffles only the submissions that may be left out or replace a stored one."""
+    not_new = fetched.select("row").join(chosen.where(F.isnull("stored_in")), "row", "left_anti")
+    candidates, new = sieve(fetched, "row", not_new.select(key_hash("row")))
+    return candidates.join(chosen, "row").unionByName(new, allowMissingColumns=True)
+
+
 def _without_ids(stored: DataFrame, ids: DataFrame) -> DataFrame:
     """An anti join that shuffles only the submissions that may match, and brings those that stay together again."""
     if reads_little(stored):

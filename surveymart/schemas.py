@@ -89,12 +89,14 @@ class Table:
     Attributes:
         divided_by: An integer or date column with few values. Each gets a subfolder, which a change can replace alone.
         always_divided: Whether to make subfolders even for rows so few that rewriting them all costs nothing.
+        wide_rows: Whether rows are so large that keeping a file open per subfolder takes less memory than sorting them.
     """
 
     name: str
     schema: StructType = field(compare=False, repr=False)
     divided_by: str | None = field(default=None, compare=False)
     always_divided: bool = field(default=False, compare=False)
+    wide_rows: bool = field(default=False, compare=False)
 
     def with_columns(self, **fields: DataType) -> Table:
         """The same table, with columns added or declared differently."""

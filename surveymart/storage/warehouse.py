@@ -127,7 +127,7 @@ class Warehouse:
         divided = bool(table.divided_by) and (table.always_divided or not reads_little(rows))
         divided_by = table.divided_by if divided else None
         rows = (rows if balanced else balance_for_write(rows, divided_by)).observe(counted, F.count("*").alias("rows"))
-        if balanced and divided:
+        if divided and (balanced or table.wide_rows):
             write_unsorted(rows, f"{self.root}/{folder}", divided_by)
         else:
             rows.write.parquet(f"{self.root}/{folder}", partitionBy=divided_by)

@@ -100,6 +100,18 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
+@contextmanager
+def sorts_spilling_after(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Have every sort go to disk once it holds so many rows, as it would if they filled the task's memory."""
+    conf = spark._jvm.org.apache.spark.SparkEnv.get().conf()
+    setting = "spark.shuffle.spill.numElementsForceSpillThreshold"
+    conf.set(setting, str(rows))
+    try:
+        yield
+    finally:
+        conf.remove(setting)
+
+
 def physical_plan(rows: DataFrame) -> str:
     with configured(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "5000"}):
         return rows._jdf.queryExecution().executedPlan().toString()
