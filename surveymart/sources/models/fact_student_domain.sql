run_sql_models: shuffle the facts once instead of four times

Symptom: The bundled models shuffled 204 MB to build a mart from 7 MB of tables.
Evidence: Each run of fact_student_domain moved about one row per fact four times: 17 MB to join the small question tables, whose joined size Spark overestimates, 17 MB to join the accounts, and twice 14 MB for count(DISTINCT).
Fix: Join the small dimensions one by one and apply the cutoff first, let one shuffle by survey and account serve both the DISTINCT and a hash join to the accounts, and count each domain's questions as a set. No broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 526 -> 431 s, shuffle 1.99 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.31 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 336 -> 671 MB; at 6 GB of input CPU 2272 -> 1374 s, shuffle 13.18 -> 5.25 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.84 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 1409 -> 1208 MB; with hot keys, at 1 GB of input CPU 518 -> 378 s, shuffle 1.57 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.28 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 512 -> 403 MB.

@@ -1,26 +1,33 @@
 -- How many questions of each domain each student answered in each survey that ended before :until.
--- Facts are reduced to one per account and question first, so a shared account cannot skew the join to respondents.
 -- columns: survey_key BIGINT, student_key BIGINT, domain_key BIGINT, questions_answered BIGINT
-WITH questions AS (
-    SELECT question_key, survey_key, domain_key
-    FROM dim_question
+WITH facts AS (
+    -- The dimensions are joined one by one: Spark knows the size of each, but far overestimates a join of them.
+    -- One shuffle by account then serves both the DISTINCT and the join to respondents.
+    SELECT /*+ REPARTITION(survey_key, account) */
+        survey_key, rtrim(respondent_key) AS account, domain_key, question_key
+    FROM fact_response
+    JOIN dim_question USING (question_key)
     JOIN dim_survey USING (survey_key)
     JOIN dim_domain ON dim_domain.question_domain = lower(rtrim(dim_question.question_domain))
     WHERE window_end < :until
 ),
+-- With one row per account and question, the facts of a shared account are not multiplied by its students.
 answered AS (
-    SELECT DISTINCT survey_key, domain_key, question_key, rtrim(respondent_key) AS account
-    FROM fact_response JOIN questions USING (question_key)
+    SELECT DISTINCT survey_key, account, domain_key, question_key FROM facts
 ),
 accounts AS (
-    SELECT survey_key, account, student_key
-    FROM (SELECT DISTINCT survey_key, rtrim(respondent_key) AS account, local_id FROM dim_respondent)
+    SELECT survey_key, rtrim(respondent_key) AS account, student_key
+    FROM dim_respondent
+    JOIN dim_survey USING (survey_key)
     JOIN dim_student USING (local_id)
-)
-SELECT *
-FROM (
-    SELECT survey_key, student_key, domain_key, count(DISTINCT question_key) AS questions_answered
+    WHERE window_end < :until
+),
+counted AS (
+    -- A student may have several accounts. Unlike count(DISTINCT), a set of a domain's questions takes a single
+    -- shuffle. Hashing a task's accounts spares it from sorting its answers, which are several times as many.
+    SELECT /*+ SHUFFLE_HASH(accounts) */
+        survey_key, student_key, domain_key, size(collect_set(question_key)) AS questions_answered
     FROM answered JOIN accounts USING (survey_key, account)
     GROUP BY survey_key, student_key, domain_key
 )
-ANTI JOIN fact_student_domain USING (survey_key, student_key, domain_key)
+SELECT * FROM counted ANTI JOIN fact_student_domain USING (survey_key, student_key, domain_key)
