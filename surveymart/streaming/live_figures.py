@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -19,12 +19,17 @@ from surveymart.plans.submissions import answer_list, participant
 from surveymart.schemas import DATE, LONG, TEXT, Table, struct
 from surveymart.storage.scratch import materialize_and_measure
 from surveymart.storage.warehouse import Warehouse
-from surveymart.streaming.runner import Progress, drain, run_stream, stream_folder, version_histories
+from surveymart.streaming.runner import Progress, drain, has_started, run_stream, stream_folder, version_histories
 
 _QUESTION = {"pulse_window_id": TEXT, "question_id": TEXT}
 _DAY = {"pulse_window_id": TEXT, "district_id": TEXT, "response_date": DATE}
 _FIRST, _LAST = 1, -1
 
+# Spark would misread versions that were saved in another layout. So each layout has a stream name of its own, and a
+# warehouse whose stream began with ratings as text goes on with them.
+_RATINGS_STREAM = "question_ratings"
+_TEXT_RATINGS_STREAM = "question_favorability"
+
 QUESTION_FAVORABILITY = Table(
     "question_favorability", struct(**_QUESTION, rated=LONG, favorable=LONG, favorable_rate=DoubleType())
 )
@@ -33,20 +38,26 @@ WINDOW_PROGRESS = Table("window_progress", struct(**_DAY, submissions=LONG, part
 
 def track_question_favorability(warehouse: Warehouse, submissions: DataFrame, every: str | None = None) -> None:
     """Keep each question's share of favorable answers current, counting the last version of every submission."""
+    answers = answer_list("question_id", "is_favorable")
+    if has_started(warehouse, _TEXT_RATINGS_STREAM):
+        stream, is_favorable = _TEXT_RATINGS_STREAM, flag("is_favorable")
+        arrivals = version_histories(submissions, F.struct("pulse_window_id", answers.alias("responses")))
+    else:
+        stream, is_favorable = _RATINGS_STREAM, F.col("is_favorable")
+        arrivals = _rating_histories(submissions)
 
     def apply_batch(histories: DataFrame, progress: Progress) -> None:
         changes = (
             _signed(histories, _LAST)
-            .select("pulse_window_id", "sign", F.inline("answers"))
-            .withColumns({"rated": F.col("sign"), "favorable": F.col("sign") * flag("is_favorable").cast("int")})
+            .select("pulse_window_id", "sign", F.inline(answers))
+            .withColumns({"rated": F.col("sign"), "favorable": F.col("sign") * is_favorable.cast("int")})
             .where(F.isnotnull("favorable"))
         )
         totals = _adjusted(warehouse.read(QUESTION_FAVORABILITY), changes, list(_QUESTION), ["rated", "favorable"])
         totals = totals.where(F.col("rated") > 0).withColumn("favorable_rate", F.col("favorable") / F.col("rated"))
         _commit(warehouse, QUESTION_FAVORABILITY, totals, progress)
 
-    content = F.struct("pulse_window_id", answer_list("question_id", "is_favorable").alias("answers"))
-    run_stream(warehouse, "question_favorability", version_histories(submissions, content), apply_batch, every)
+    run_stream(warehouse, stream, arrivals, apply_batch, every)
 
 
 def track_window_progress(warehouse: Warehouse, submissions: DataFrame, every: str | None = None) -> None:
@@ -74,6 +85,32 @@ def track_window_progress(warehouse: Warehouse, submissions: DataFrame, every: s
     run_stream(warehouse, "window_progress", version_histories(dated, content), apply_batch, every)
 
 
+def _rating_histories(submissions: DataFrame) -> DataFrame:
+    """``version_histories`` of the window and its ``responses``, as one list of questions and one of booleans.
+
+    Those take far less room than pairs of texts, both in the shuffle and in the state. Versions received at the same
+    moment are ordered by their answers as written, so the texts are kept where the booleans cannot tell them.
+    """
+    texts = F.col("responses.is_favorable")
+    responses = F.struct(
+        F.col("responses.question_id").alias("question_id"),
+        F.transform(texts, flag).alias("is_favorable"),
+        F.when(F.exists(texts, lambda text: ~text.isin("true", "false")), texts).alias("odd_texts"),
+    )
+
+    def as_written(version: Column) -> Column:
+        window, lists = version["content"]["pulse_window_id"], version["content"]["responses"]
+        ratings = F.coalesce(lists["odd_texts"], lists["is_favorable"].cast("array<string>"))
+        return F.struct(version["received_at"], window, F.arrays_zip(lists["question_id"], ratings))
+
+    def compare(first: Column, second: Column) -> Column:
+        first, second = as_written(first), as_written(second)
+        return F.when(first < second, -1).when(first > second, 1).otherwise(0)
+
+    histories = version_histories(submissions, F.struct("pulse_window_id", responses.alias("responses")))
+    return histories.withColumns({name: F.array_sort(name, compare) for name in ("versions", "versions_before")})
+
+
 def _apply_visits(warehouse: Warehouse, progress: Progress, visits: DataFrame, _: int) -> bool:
     """After a stop, the second stream may first repeat what an earlier micro-batch handed over. That is left out."""
     ((note, batch_id),) = progress.items()

@@ -61,6 +61,12 @@ def run_stream(
     drain(arrivals, apply_once, stream_folder(warehouse, name), every)
 
 
+def has_started(warehouse: Warehouse, name: str) -> bool:
+    """Whether the stream of that name has left progress or a checkpoint in the warehouse."""
+    checkpoint = files.last_match(warehouse.spark, stream_folder(warehouse, name))
+    return warehouse.note(f"stream:{name}") is not None or checkpoint is not None
+
+
 def stream_folder(warehouse: Warehouse, name: str) -> str:
     """A folder inside the warehouse for a stream's own use."""
     return f"{warehouse.root}/_streams/{name}"
